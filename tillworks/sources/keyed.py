@@ -1,0 +1,121 @@
+"""Upserts on plain Parquet, as an append-only log of changed rows.
+
+Parquet has no MERGE, and rewriting a whole table for every micro-batch does not scale. So each
+upsert writes only its own rows, to a new numbered folder, and a reader takes every key from the
+newest folder that has it. A folder counts once Spark has marked it `_SUCCESS`: a write that
+stopped halfway is never read, and repeating an upsert gives the same table.
+"""
+
+import re
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillworks.sources import files
+from tillworks.sources.frames import empty_frame
+
+_FOLDER_NAME = re.compile(r"writes-([0-9]+)-([0-9]+)")
+_MAX_FOLDERS = 8
+
+
+class _Writes(NamedTuple):
+    """A folder that holds the outcome of the upserts numbered `first` to `last`."""
+
+    first: int
+    last: int
+
+
+class KeyedTable:
+    """A table whose rows are replaced key by key. It takes one writer at a time."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.keys = list(keys)
+        self._made_here: dict[_Writes, files.NewFolder] = {}
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._current())
+
+    def create_if_absent(self, rows: DataFrame | None = None) -> None:
+        """Create the table, empty or with the given rows, unless it exists."""
+        if not self.exists():
+            self.upsert(empty_frame(self.spark, self.schema) if rows is None else rows)
+
+    def read(self) -> DataFrame:
+        """The table as it is now; later upserts do not change the returned DataFrame."""
+        return self._newest_rows(self._current())
+
+    def count(self) -> int:
+        """The number of rows."""
+        return self.read().count()
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Replace all stored rows of the keys in `rows`, insert new keys and delete nothing."""
+        number = max((writes.last for writes in self._listed()), default=0) + 1
+        fields = StructType.fromDDL(self.schema)
+        declared = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+        self._write(declared, _Writes(number, number))
+        current = self._current()
+        if len(current) > _MAX_FOLDERS:
+            self._compact(current)
+
+    def _newest_rows(self, folders: Sequence[_Writes]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        parts = [self.spark.read.schema(self.schema).parquet(self._folder(f)) for f in folders]
+        if len(parts) == 1:
+            return parts[0]
+        numbered = [part.withColumn("_write", F.lit(n)) for n, part in enumerate(parts)]
+        changes = reduce(DataFrame.union, numbered[1:])
+        newest = changes.groupBy(F.struct(*self.keys).alias("_key")).agg(
+            F.max("_write").alias("_newest")
+        )
+        same_key = [F.col(key).eqNullSafe(F.col("_key")[key]) for key in self.keys]
+        return (
+            numbered[0]
+            .union(changes)
+            .join(newest, [*same_key, F.col("_write") < F.col("_newest")], "left_anti")
+            .drop("_write")
+        )
+
+    def _compact(self, current: list[_Writes]) -> None:
+        """Fold the newest folders into one, stopping at an older one that outweighs them."""
+        # What an earlier compaction superseded has had time to lose its readers.
+        for superseded in set(self._made_here) - set(current):
+            self._made_here.pop(superseded).remove()
+        sizes = [files.size_in_bytes(self.spark, self._folder(writes)) for writes in current]
+        start = len(current) - 2
+        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        folded = current[start:]
+        self._write(self._newest_rows(folded), _Writes(folded[0].first, folded[-1].last))
+
+    def _write(self, rows: DataFrame, writes: _Writes) -> None:
+        folder = files.NewFolder(self.spark, self._folder(writes))
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
+            folder.path
+        )
+        self._made_here[writes] = folder
+
+    def _folder(self, writes: _Writes) -> str:
+        return f"{self.path}/writes-{writes.first:09d}-{writes.last:09d}"
+
+    def _listed(self) -> list[_Writes]:
+        matches = map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path))
+        return [_Writes(int(match[1]), int(match[2])) for match in matches if match]
+
+    def _current(self) -> list[_Writes]:
+        """The finished folders that no compaction has superseded, oldest first."""
+        current: list[_Writes] = []
+        for writes in sorted(self._listed(), key=lambda each: (-each.last, each.first)):
+            covered = current and writes.last >= current[-1].first
+            if not covered and files.exists(self.spark, f"{self._folder(writes)}/_SUCCESS"):
+                current.append(writes)
+        return current[::-1]

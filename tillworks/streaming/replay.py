@@ -1,0 +1,24 @@
+"""Replaying an archive of messages in the order of their arrival."""
+
+from collections.abc import Iterator
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillworks.functions.times import time_literal
+
+
+def arrival_spans(archive: DataFrame, spans: int) -> Iterator[DataFrame]:
+    """Cut the archive into at most `spans` consecutive stretches of arrival time, of like size.
+
+    An archive's files are in no order. Fed to a job with a watermark as they lie, a file of new
+    messages could make it drop older ones that were never late. Each stretch must therefore go
+    in as one micro-batch.
+    """
+    shares = [step / spans for step in range(1, spans + 1)]
+    cuts = archive.agg(F.percentile_approx("arrived_at", shares)).first()[0] or []
+    arrived = F.col("arrived_at")
+    for after, until in pairwise([None, *sorted(set(cuts[:-1])), None]):
+        stretch = archive if after is None else archive.where(arrived > time_literal(after))
+        yield stretch if until is None else stretch.where(arrived <= time_literal(until))
