@@ -19,7 +19,7 @@ from tillworks.operators.features import RFM
 from tillworks.sources import files
 from tillworks.sources.frames import small_frame
 
-_ROWS_PER_TASK = 100_000
+_MAX_ROWS_PER_TASK = 500_000
 _WEIGHT_STEPS = 2**12
 _CALIBRATION_BINS = 1000
 _INPUT_PREFIX = "_input_"
@@ -42,6 +42,11 @@ def _inputs(features: Sequence[str]) -> dict[str, Column]:
     return {_INPUT_PREFIX + name: round_money(F.zeroifnull(name)).cast("double") for name in features}
 
 
+def _training_tasks(rows: int) -> int:
+    """More tasks scan faster, but each ships a histogram per tree node; a root balances the two."""
+    return math.ceil(max(math.sqrt(rows) / 24, rows / _MAX_ROWS_PER_TASK))
+
+
 def _without_summary(fitted: Model) -> Model:
     """Drop a forest's training summary, which would take the whole session to every task.
 
@@ -78,9 +83,9 @@ class ChurnModel:
         assembler = VectorAssembler(inputCols=list(_inputs(features)), outputCol="features")
         # Bootstrap samples follow the partitions and row order, so both are made canonical.
         examples = (
-            train.repartition(math.ceil(sum(sizes.values()) / _ROWS_PER_TASK), "customer_id")
+            train.withColumns(_inputs(features))
+            .repartition(_training_tasks(sum(sizes.values())), "customer_id")
             .sortWithinPartitions("customer_id")
-            .withColumns(_inputs(features))
             .transform(assembler.transform)
             .select("features", label, weight.alias("weight"))
         )

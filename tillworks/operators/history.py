@@ -1,13 +1,14 @@
 """Type 2 history: turning observations of a customer into versions with validity periods.
 
 One customer may account for a large share of all observations, so no window here spans a
-customer's whole history. Observations are compared within a customer's day; then one summary row
-per customer and day carries the state from day to day.
+customer's whole history. Observations are first compared within a customer's day. Then only the
+row that opens each day meets the openers of the other days, and takes what it learns back to its
+own. A window thus holds one day of one customer, or one row per day.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import EPOCH, time_literal
@@ -57,45 +58,63 @@ def _within_day() -> WindowSpec:
     return Window.partitionBy("customer_id", "_day").orderBy("observed_at")
 
 
-def _day_boundaries(observations: DataFrame) -> DataFrame:
-    """What each customer-day must know of the days around it."""
-    days = observations.groupBy("customer_id", "_day").agg(
-        F.min("observed_at").alias("opens_at"),
-        F.min_by("_state", "observed_at").alias("first_state"),
-        F.max_by("_state", "observed_at").alias("last_state"),
-        F.count("_changed_at").alias("changes"),
-        F.min("_changed_at").alias("first_change"),
-        F.max("_changed_at").alias("last_change"),
+def _changes_within_days(observations: DataFrame, tracked: Sequence[str]) -> DataFrame:
+    """Mark each day's opener and changes, and give every row a summary of its day."""
+    previous = F.lag("_state").over(_within_day())
+    day = _within_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        observations.withColumns({"_day": F.to_date("observed_at"), "_state": F.struct(*tracked)})
+        .withColumns(
+            {
+                "_opens_day": previous.isNull(),
+                # Structs compare null fields as equal, which makes null a value of its own.
+                "_changed_at": F.when(previous != F.col("_state"), F.col("observed_at")),
+            }
+        )
+        .withColumns(
+            {
+                "_closing_state": F.last("_state").over(day),
+                "_changes": F.count("_changed_at").over(day),
+                "_first_change": F.min("_changed_at").over(day),
+                "_last_change": F.max("_changed_at").over(day),
+            }
+        )
     )
-    customer = Window.partitionBy("customer_id")
-    earlier = customer.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    later = customer.orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
-    continues = F.lag("last_state").over(customer.orderBy("_day")).eqNullSafe(F.col("first_state"))
-    starts = F.col("changes") + F.col("_opening_start").isNotNull().cast("int")
-    return days.withColumn("_opening_start", F.when(~continues, F.col("opens_at"))).select(
-        "customer_id",
-        "_day",
-        "_opening_start",
-        F.sum(starts).over(earlier).alias("_versions_before"),
-        F.max(F.coalesce("last_change", "_opening_start")).over(earlier).alias("_start_before"),
-        F.min(F.coalesce("_opening_start", "first_change")).over(later).alias("_start_after"),
+
+
+def _carry_across_days(rows: DataFrame) -> DataFrame:
+    """Tell each opener whether it starts a version, and where versions start on other days."""
+    opens_day = F.col("_opens_day")
+    # The other rows ride along in their own day's group, which spares joining them back.
+    rows = rows.withColumn("_group", F.when(~opens_day, F.col("_day")))
+    openers = Window.partitionBy("customer_id", "_group")
+    earlier = openers.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.lag("_closing_state").over(openers.orderBy("_day")).eqNullSafe(F.col("_state"))
+    start = F.when(opens_day & ~continues, F.col("observed_at")).otherwise(F.col("_changed_at"))
+    starts_today = F.col("_changes") + F.col("_start").isNotNull().cast("int")
+    first_start, last_start = F.least("_start", "_first_change"), F.greatest("_start", "_last_change")
+    later = openers.orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("_start", start).withColumns(
+        {
+            "_versions_before": F.sum(starts_today).over(earlier),
+            "_start_before": F.max(last_start).over(earlier),
+            "_start_after": F.min(first_start).over(later),
+        }
     )
 
 
 def _versioned(observations: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    at = F.col("observed_at")
-    # Structs compare their null fields as equal, which makes null a value of its own.
-    changed = F.lag("_state").over(_within_day()) != F.col("_state")
-    marked = observations.withColumns(
-        {"_day": F.to_date(at), "_state": F.struct(*tracked)}
-    ).withColumn("_changed_at", F.when(changed, at))
-    start = F.when(at == F.col("_opening_start"), at).otherwise(F.col("_changed_at"))
     so_far = _within_day().rowsBetween(Window.unboundedPreceding, 0)
-    version_no = F.zeroifnull("_versions_before") + F.count(start).over(so_far)
-    return marked.join(_day_boundaries(marked), ["customer_id", "_day"]).withColumns(
+
+    def of_opener(column: str) -> Column:
+        return F.first(column).over(so_far)
+
+    version_no = F.coalesce(of_opener("_versions_before"), F.lit(0)) + F.count("_start").over(so_far)
+    return _carry_across_days(_changes_within_days(observations, tracked)).withColumns(
         {
             "version_no": version_no.cast("int"),
-            "valid_from": F.coalesce(F.max(start).over(so_far), "_start_before"),
+            "valid_from": F.coalesce(F.max("_start").over(so_far), of_opener("_start_before")),
+            "_start_after": of_opener("_start_after"),
         }
     )
 

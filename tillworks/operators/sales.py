@@ -19,25 +19,13 @@ def dated(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("invoice_date").isNotNull())
 
 
-def invoice_subtotals(lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Lines, units and revenue per group and invoice: the finest grain that totals need.
-
-    Subtotals of separate loads can be put together without counting an invoice twice.
-    """
-    return lines.groupBy(*by, "invoice_id").agg(
+def line_totals(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Lines, distinct orders, units and revenue per group."""
+    return lines.groupBy(*by).agg(
         F.count("*").alias("line_count"),
-        F.sum("quantity").alias("units"),
-        F.sum(line_revenue()).alias("revenue"),
-    )
-
-
-def totals_of_subtotals(subtotals: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Lines, distinct orders, units and revenue per group, from invoice subtotals."""
-    return subtotals.groupBy(*by).agg(
-        F.sum("line_count").alias("line_count"),
         F.count_distinct("invoice_id").alias("order_count"),
-        F.sum("units").alias("units"),
-        money_sum("revenue").alias("revenue"),
+        F.sum("quantity").alias("units"),
+        money_sum(line_revenue()).alias("revenue"),
     )
 
 
@@ -57,9 +45,11 @@ def daily_totals(lines: DataFrame) -> DataFrame:
 
 def monthly_trend(lines: DataFrame) -> DataFrame:
     """Revenue, orders, units and customers per month, with the change from the month before."""
-    in_month = dated(lines).withColumn("sale_month", month_of("invoice_date"))
+    # Two distinct counts triple the rows that they read, so invoices are collapsed first.
     months = (
-        invoice_subtotals(in_month, ["sale_month", "customer_id"])
+        dated(lines)
+        .groupBy(month_of("invoice_date").alias("sale_month"), "customer_id", "invoice_id")
+        .agg(F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("revenue"))
         .groupBy("sale_month")
         .agg(
             money_sum("revenue").alias("revenue"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.sources.frames import materialize
 
 _SALTS = 1024
+_MAX_BROADCAST_ROWS = 200_000
 _MAX_HOT_KEYS = 10_000
 _ROWS_PER_CHUNK = 10_000
 
@@ -29,20 +30,29 @@ def with_group_aggregate(rows: DataFrame, key: str, aggregate: Column, spread_by
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], matches: str, hot_from: int = 50_000
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    matches: str,
+    hot_from: int = 50_000,
+    broadcast_rows: int = _MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left-join rows to a table with one row per key, without shuffling the rows of hot keys.
 
-    The table's column `matches` says how many rows each key has. The heaviest keys, at most ten
-    thousand, are served from a broadcast. All others take the ordinary join, in which no key
-    then has more than `hot_from` rows or a ten-thousandth of them.
+    The table's column `matches` says how many rows each key has. The table is counted, and
+    broadcast whole only if it is small. Otherwise just its heaviest keys are, at most ten
+    thousand. The rest take the ordinary join, in which no key then has more than `hot_from` rows
+    or a ten-thousandth of them.
     """
     keys = list(keys)
     table = materialize(table)
-    hot = table.where(F.col(matches) >= hot_from)
-    if hot.isEmpty():
+    size, hot_keys = table.agg(F.count("*"), F.count_if(F.col(matches) >= hot_from)).first()
+    if size <= broadcast_rows:
+        return rows.join(F.broadcast(table.drop(matches)), keys, "left")
+    if not hot_keys:
         return _left_join_spreading_nulls(rows, table.drop(matches), keys)
-    hot = F.broadcast(hot.orderBy(F.desc(matches), *keys).limit(_MAX_HOT_KEYS).drop(matches))
+    heaviest = table.where(F.col(matches) >= hot_from).orderBy(F.desc(matches), *keys)
+    hot = F.broadcast(heaviest.limit(_MAX_HOT_KEYS).drop(matches))
     others = rows.join(hot, keys, "left_anti")
     return _left_join_spreading_nulls(others, table.drop(matches), keys).unionByName(
         rows.join(hot, keys)

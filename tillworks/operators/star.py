@@ -1,6 +1,7 @@
 """The gold star schema: customer and product dimensions, the order fact and the monthly mart.
 
-Surrogate keys are hashes of the natural keys, so every rebuild gives the same ones.
+Dimension keys are spelled out from the natural keys. So they cannot collide, every rebuild gives
+the same ones, and the fact can form them without a join.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,17 +10,17 @@ from pyspark.sql import functions as F
 from tillworks.functions.measures import line_revenue, or_unknown
 from tillworks.functions.times import month_of
 from tillworks.operators import history
-from tillworks.operators.sales import dated, invoice_subtotals, totals_of_subtotals
+from tillworks.operators.sales import dated, line_totals
 from tillworks.operators.skew import lookup
 
 
 def _customer_key() -> Column:
-    natural = F.concat(F.col("valid_from").cast("string"), F.lit("|"), "customer_id")
-    return F.md5(natural).alias("customer_key")
+    since = F.col("valid_from").cast("string")
+    return F.concat(F.lit("C:"), "customer_id", F.lit("@"), since).alias("customer_key")
 
 
 def _product_key() -> Column:
-    return F.md5("product_id").alias("product_key")
+    return F.concat(F.lit("P:"), "product_id").alias("product_key")
 
 
 def customer_dimension(observations: DataFrame) -> DataFrame:
@@ -95,5 +96,4 @@ def monthly_mart(fact: DataFrame, customers: DataFrame, products: DataFrame) ->
         .join(products.select("product_id", "category"), "product_id", "left")
         .withColumns({"category": or_unknown("category"), "home_country": or_unknown("country")})
     )
-    grain = ["sale_month", "category", "home_country"]
-    return totals_of_subtotals(invoice_subtotals(described, grain), grain)
+    return line_totals(described, ["sale_month", "category", "home_country"])

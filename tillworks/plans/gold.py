@@ -95,23 +95,24 @@ def correct_live_days(
 class MonthlyProductTotals:
     """Totals per month and product, kept current load by load.
 
-    Distinct orders cannot be added up across loads, so every load is also kept as invoice
-    subtotals, in one folder per load and month. Applying a load replaces its subtotals and
-    recomputes only the months that it touches; doing so twice changes nothing.
+    Distinct orders cannot be added up across loads, so a ledger keeps the few columns that the
+    totals need, in one folder per load and month. Applying a load replaces its part of the ledger
+    and recomputes only the months that it touches; doing so twice changes nothing.
     """
 
     _GRAIN = ("sale_month", "product_id")
-    _MEASURES = "line_count bigint, units bigint, revenue double"
 
     def __init__(self, lake: Lakehouse):
         self._totals = lake.gold(
             "monthly_product_totals",
-            f"product_id string, order_count bigint, {self._MEASURES}, sale_month date",
+            "product_id string, line_count bigint, order_count bigint, units bigint, "
+            "revenue double, sale_month date",
             partition_by=["sale_month"],
         )
-        self._subtotals = lake.gold(
-            "monthly_product_subtotals",
-            f"product_id string, invoice_id string, {self._MEASURES}, load string, sale_month date",
+        self._ledger = lake.gold(
+            "monthly_product_ledger",
+            "product_id string, invoice_id string, quantity int, price double, load string, "
+            "sale_month date",
         )
 
     def read(self) -> DataFrame:
@@ -121,17 +122,21 @@ class MonthlyProductTotals:
 
     def apply(self, load: str, lines: DataFrame) -> None:
         """Count the typed lines of a named load, in place of any earlier load of that name."""
-        months = self._replace_subtotals(load, lines)
-        touched = self._subtotals.read().where(F.col("sale_month").isin(months))
-        totals = sales.totals_of_subtotals(touched, self._GRAIN)
-        self._totals.replace_partitions(totals, months)
-
-    def _replace_subtotals(self, load: str, lines: DataFrame) -> list[date]:
-        """Store a load's subtotals; return the months it has now or had before."""
-        spark, folder = self._subtotals.spark, f"{self._subtotals.path}/load={load}"
-        own = Table(spark, folder, partition_by=["sale_month"])
-        keyed = sales.dated(lines).withColumns(
-            {"sale_month": month_of("invoice_date"), "product_id": or_unknown("product_id")}
+        months = self._enter_in_ledger(load, lines)
+        touched = self._ledger.read().where(F.col("sale_month").isin(months))
+        totals = sales.line_totals(touched, self._GRAIN)
+        self._totals.replace_partitions(totals.hint("rebalance", "sale_month"), months)
+
+    def _enter_in_ledger(self, load: str, lines: DataFrame) -> list[date]:
+        """Store a load's lines; return the months that it has now or had before."""
+        folder = f"{self._ledger.path}/load={load}"
+        entries = Table(self._ledger.spark, folder, partition_by=["sale_month"])
+        narrow = sales.dated(lines).select(
+            or_unknown("product_id").alias("product_id"),
+            "invoice_id",
+            "quantity",
+            "price",
+            month_of("invoice_date").alias("sale_month"),
         )
-        own.replace_partitions(sales.invoice_subtotals(keyed, self._GRAIN), own.partition_dates())
-        return own.partition_dates()
+        entries.replace_partitions(narrow, entries.partition_dates())
+        return entries.partition_dates()

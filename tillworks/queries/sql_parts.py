@@ -95,7 +95,7 @@ version_starts AS (
 versions AS (
     SELECT *, (row_number() OVER history)::INTEGER AS version_no,
            lead(valid_from) OVER history AS valid_to,
-           md5(valid_from::VARCHAR || '|' || customer_id) AS customer_key
+           'C:' || customer_id || '@' || valid_from AS customer_key
     FROM version_starts
     WINDOW history AS (PARTITION BY customer_id ORDER BY valid_from)
 )"""

@@ -51,7 +51,7 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DIM_PRODUCT_SQL = """
-SELECT md5(product_id) AS product_key, product_id,
+SELECT 'P:' || product_id AS product_key, product_id,
        last(description ORDER BY invoice_date NULLS FIRST, invoice_id, description)
            FILTER (description IS NOT NULL) AS description,
        last(price ORDER BY invoice_date NULLS FIRST, invoice_id, price)
@@ -73,7 +73,7 @@ FACT_ORDERS_SQL = f"""
 WITH {_CUSTOMER_VERSIONS}
 SELECT invoice_id, product_id, l.customer_id, invoice_date, quantity, price,
        quantity * price AS revenue, valid_from AS version_from, v.country AS version_country,
-       customer_key, md5(product_id) AS product_key
+       customer_key, 'P:' || product_id AS product_key
 FROM retail_transactions l
 LEFT JOIN versions v ON l.customer_id = v.customer_id
     AND invoice_date >= valid_from AND invoice_date < coalesce(valid_to, 'infinity')

@@ -8,17 +8,16 @@ stopped halfway is never read, and repeating an upsert gives the same table.
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.sources import files
 from tillworks.sources.frames import empty_frame
 
-_FOLDER_NAME = re.compile(r"writes-([0-9]+)-([0-9]+)")
+_FOLDER_NAME = re.compile(r"writes=([0-9]+)-([0-9]+)")
 _MAX_FOLDERS = 8
 
 
@@ -28,6 +27,13 @@ class _Writes(NamedTuple):
     first: int
     last: int
 
+    def __str__(self) -> str:
+        return f"{self.first:09d}-{self.last:09d}"
+
+
+def _last_write() -> Column:
+    return F.substring_index("writes", "-", -1).cast("int")
+
 
 class KeyedTable:
     """A table whose rows are replaced key by key. It takes one writer at a time."""
@@ -69,21 +75,18 @@ class KeyedTable:
     def _newest_rows(self, folders: Sequence[_Writes]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self.schema)
-        parts = [self.spark.read.schema(self.schema).parquet(self._folder(f)) for f in folders]
-        if len(parts) == 1:
-            return parts[0]
-        numbered = [part.withColumn("_write", F.lit(n)) for n, part in enumerate(parts)]
-        changes = reduce(DataFrame.union, numbered[1:])
-        newest = changes.groupBy(F.struct(*self.keys).alias("_key")).agg(
-            F.max("_write").alias("_newest")
-        )
-        same_key = [F.col(key).eqNullSafe(F.col("_key")[key]) for key in self.keys]
-        return (
-            numbered[0]
-            .union(changes)
-            .join(newest, [*same_key, F.col("_write") < F.col("_newest")], "left_anti")
-            .drop("_write")
-        )
+        reader = self.spark.read.schema(f"{self.schema}, writes string")
+        rows = reader.option("basePath", self.path).parquet(*map(self._folder, folders))
+        if len(folders) > 1:
+            # Only keys written after the oldest, and by far the largest, folder have stale rows.
+            rewritten = (
+                rows.where(F.col("writes") > str(folders[0]))
+                .groupBy(*(F.col(key).alias(f"_{key}") for key in self.keys))
+                .agg(F.max(_last_write()).alias("_newest"))
+            )
+            same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
+            rows = rows.join(rewritten, [*same_key, _last_write() < F.col("_newest")], "left_anti")
+        return rows.drop("writes")
 
     def _compact(self, current: list[_Writes]) -> None:
         """Fold the newest folders into one, stopping at an older one that outweighs them."""
@@ -105,7 +108,7 @@ class KeyedTable:
         self._made_here[writes] = folder
 
     def _folder(self, writes: _Writes) -> str:
-        return f"{self.path}/writes-{writes.first:09d}-{writes.last:09d}"
+        return f"{self.path}/writes={writes}"
 
     def _listed(self) -> list[_Writes]:
         matches = map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path))
