@@ -20,7 +20,7 @@ def quote_numbers(text: Column, keys: Iterable[str]) -> Column:
     '1.2345678E7'.
     """
     names = "|".join(map(re.escape, keys))
-    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_NUMBER})(?=\s*[,}}])', '$1"$2"')
+    return F.regexp_replace(text, rf'"({names})"\s*+:\s*+({_NUMBER})(?=\s*[,}}])', '"$1":"$2"')
 
 
 def with_json_object(

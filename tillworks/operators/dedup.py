@@ -4,15 +4,13 @@ A line has no key, so two lines are the same if all eight columns are equal, nul
 operator here groups before it shuffles, so that a much-repeated line travels as one row per task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.measures import line_revenue
-from tillworks.functions.times import time_literal
 from tillworks.operators.conform import empty_as_null, typed_field
 from tillworks.operators.skew import repeat_rows
 from tillworks.schemas import LINE_COLUMNS, RAW_FIELDS
-from tillworks.sources.frames import materialize
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -24,23 +22,31 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _sold_on_days_of(lines: DataFrame) -> Column:
+    """A filter for undated lines and those of the same days as `lines`; the scan can apply it."""
+    sold_at = F.col("invoice_date")
+    days = lines.agg(F.collect_set(F.to_date(sold_at))).first()[0]
+    if not days:
+        return sold_at.isNull()
+    since = F.lit(min(days)).cast("timestamp_ntz")
+    return sold_at.isNull() | ((sold_at >= since) & F.to_date(sold_at).isin(days))
+
+
 def unseen_lines(arriving: DataFrame, held: DataFrame) -> DataFrame:
     """Each arriving line that `held` lacks, once, with the first `ds` that carried it.
 
-    `held` is the whole history and dwarfs what arrives. It is cut down at the scan, to the
-    arriving lines' span of sale times and then to their invoices, before lines are compared.
+    `held` is the whole history and dwarfs what arrives, so only its lines of the arriving days
+    are compared. Both sides go through one grouping, in which a held line has no `ds`.
     """
-    fresh = materialize(arriving.groupBy(*LINE_COLUMNS).agg(F.min("ds").alias("ds")))
-    oldest, newest = fresh.agg(F.min("invoice_date"), F.max("invoice_date")).first()
-    sold_at = F.col("invoice_date")
-    candidates = (
-        held.where(sold_at.isNull() | sold_at.between(time_literal(oldest), time_literal(newest)))
-        .join(fresh.select("invoice_id").distinct(), "invoice_id", "left_semi")
-        .select(*(F.col(name).alias(f"held_{name}") for name in LINE_COLUMNS))
-        .distinct()
+    candidates = held.where(_sold_on_days_of(arriving)).select(*LINE_COLUMNS)
+    return (
+        arriving.select(*LINE_COLUMNS, "ds")
+        .unionByName(candidates, allowMissingColumns=True)
+        .groupBy(*LINE_COLUMNS)
+        .agg(F.min("ds").alias("ds"), F.bool_or(F.isnull("ds")).alias("is_held"))
+        .where(~F.col("is_held"))
+        .drop("is_held")
     )
-    same_line = [F.col(name).eqNullSafe(F.col(f"held_{name}")) for name in LINE_COLUMNS]
-    return fresh.join(candidates, same_line, "left_anti")
 
 
 def first_snapshot_copies(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ lines themselves are never grouped by file, so one file may be of any size.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tillworks.errors import QualityError
 from tillworks.functions.columns import quoted, with_column_once
 from tillworks.functions.text import csv_fields, decimal_number, non_empty, whole_number
 from tillworks.operators.conform import typed_columns
+from tillworks.operators.skew import lookup
 from tillworks.schemas import HEADER, LINE_COLUMNS, RAW_FIELDS
 from tillworks.sources.frames import materialize
 
@@ -21,32 +23,40 @@ SOURCE_FILE = "_source_file_id"
 
 
 class Exports:
-    """Export files, split into each file's header and its data lines."""
+    """Export files, split into each file's header and its data lines.
+
+    A header has its `names` and `lower_names`, its `width`, and the `places` in it of the eight
+    standard fields, -1 for a missing one.
+    """
 
     def __init__(self, text_lines: DataFrame):
         self._text_lines = text_lines
+        places = F.transform(_expected_names(), lambda name: F.array_position("lower_names", name))
         self.headers = materialize(
             text_lines.groupBy("file_id")
-            .agg(F.min("line_no").alias("line_no"), F.min_by("raw_line", "line_no").alias("raw_line"))
-            .withColumn("names", csv_fields(F.col("raw_line")))
+            .agg(F.min_by(F.struct("line_no", "raw_line"), "line_no").alias("first"))
+            .select("file_id", "first.*", csv_fields(F.col("first.raw_line")).alias("names"))
             .withColumn("lower_names", F.transform("names", lambda name: F.lower(name)))
+            .withColumn("width", F.size("names"))
+            .withColumn("places", F.transform(places, lambda place: place.cast("int") - 1))
         )
 
-    def data_lines(self, *layout: Column | str) -> DataFrame:
-        """The lines after the header that hold more than spaces, with `layout` of their header.
-
-        Spark broadcasts the stored headers if their size allows, and else splits a skewed join.
-        """
-        headers = self.headers.select("file_id", F.col("line_no").alias("_header_no"), *layout)
+    @cached_property
+    def data_lines(self) -> DataFrame:
+        """The lines after the header that hold more than spaces, with that header's layout."""
+        layouts = self.headers.select(
+            "file_id", F.col("line_no").alias("_header_no"), "lower_names", "width", "places"
+        )
         return (
-            self._text_lines.join(headers, "file_id")
+            lookup(self._text_lines, layouts, ["file_id"], "inner")
             .where((F.col("line_no") > F.col("_header_no")) & (F.trim("raw_line") != ""))
             .drop("_header_no")
         )
 
-    def records(self, *layout: Column | str) -> DataFrame:
+    @cached_property
+    def records(self) -> DataFrame:
         """The data lines with their `fields` as an array."""
-        return with_column_once(self.data_lines(*layout), "fields", csv_fields(F.col("raw_line")))
+        return with_column_once(self.data_lines, "fields", csv_fields(F.col("raw_line")))
 
 
 def _field(index: Column | int) -> Column:
@@ -64,11 +74,8 @@ def _unknown_names() -> Column:
 def infer_column_types(exports: Exports) -> DataFrame:
     """Per file and header position, the narrowest type that fits every value, and fill counts."""
     value = F.col("value")
-    values = (
-        exports.records(F.size("names").alias("width"))
-        .select("file_id", "fields", F.explode(F.sequence(F.lit(1), "width")).alias("column_no"))
-        .select("file_id", "column_no", _field(F.col("column_no") - 1).alias("value"))
-    )
+    cells = exports.records.withColumn("column_no", F.explode(F.sequence(F.lit(1), "width")))
+    values = cells.select("file_id", "column_no", _field(F.col("column_no") - 1).alias("value"))
     whole, decimal, boolean, other = 1, 2, 4, 8
     kind = (
         F.when(value.isNull(), 0)
@@ -103,13 +110,9 @@ def infer_column_types(exports: Exports) -> DataFrame:
 
 def layout_drift(exports: Exports) -> DataFrame:
     """Per file, the names added to or missing from the standard header, and its ragged lines."""
-    line_counts = (
-        exports.records(F.size("names").alias("width"))
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("data_lines"),
-            F.count_if(F.size("fields") != F.col("width")).alias("ragged_lines"),
-        )
+    line_counts = exports.records.groupBy("file_id").agg(
+        F.count("*").alias("data_lines"),
+        F.count_if(F.size("fields") != F.col("width")).alias("ragged_lines"),
     )
     names, expected = F.col("lower_names"), _expected_names()
     missing = F.filter(F.lit(list(HEADER)), lambda name: ~F.array_contains(names, F.lower(name)))
@@ -137,13 +140,12 @@ def align_to_silver(exports: Exports) -> DataFrame:
     An 'accepted' line carries its eight typed values. Any other status names the line's first
     fault, and the line carries only its raw text.
     """
-    places = F.transform(_expected_names(), lambda name: F.array_position("lower_names", name) - 1)
-    raw = exports.records(F.size("names").alias("width"), places.alias("places")).select(
+    raw = exports.records.select(
         "file_id",
         "line_no",
         "raw_line",
         (F.size("fields") != F.col("width")).alias("ragged"),
-        *(_field(F.col("places")[i].cast("int")).alias(f) for i, f in enumerate(RAW_FIELDS)),
+        *(_field(F.col("places")[index]).alias(field) for index, field in enumerate(RAW_FIELDS)),
     )
     typed = F.col("typed")
 
@@ -169,19 +171,18 @@ def rows_by_layout(exports: Exports) -> Iterator[DataFrame]:
     Files that share a header come together, so there are as many frames as layouts, not files.
     Of a repeated name the first counts, and a field without a name is dropped.
     """
-    with_data = exports.data_lines().select("file_id").distinct()
+    with_data = exports.data_lines.select("file_id").distinct()
     layouts = (
         exports.headers.join(with_data, "file_id", "left_semi")
         .groupBy("lower_names")
         .agg(F.min("file_id").alias("first_file"), F.max("file_id").alias("last_file"))
         .collect()
     )
-    records = exports.records("lower_names")
     for names, first_file, last_file in sorted(layouts, key=lambda layout: layout.first_file):
         if SOURCE_FILE in names:
             raise QualityError(f"file {first_file} uses the reserved column name {SOURCE_FILE}")
         in_span = F.col("file_id").between(first_file, last_file)
-        yield records.where(in_span & (F.col("lower_names") == F.lit(names))).select(
+        yield exports.records.where(in_span & (F.col("lower_names") == F.lit(names))).select(
             F.col("file_id").alias(SOURCE_FILE),
             *(_field(names.index(name)).alias(name) for name in dict.fromkeys(names) if name),
         )

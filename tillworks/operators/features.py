@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.measures import line_revenue, money_sum, settled
 from tillworks.functions.times import month_of, plus_days, time_literal
+from tillworks.operators.skew import lookup
 
 # The newest 180 days are held out, and a customer who is silent for their first 90 has churned.
 HOLDOUT_DAYS = 180
@@ -121,10 +122,9 @@ def extended_features(
     before = F.col("invoice_date") < at
     return_rate = F.try_divide(F.count_if(before & (F.col("quantity") < 0)), F.count_if(before))
     # A second distinct count in the same aggregation would triple the rows that it reads.
+    categories = catalog.select("product_id", "category")
     breadth = (
-        customer_lines(lines)
-        .where(before)
-        .join(catalog.select("product_id", "category"), "product_id")
+        lookup(customer_lines(lines).where(before), categories, ["product_id"], "inner")
         .groupBy("customer_id")
         .agg(F.count_distinct("category").alias("categories"))
     )

@@ -1,9 +1,9 @@
 """Type 2 history: turning observations of a customer into versions with validity periods.
 
 One customer may account for a large share of all observations, so no window here spans a
-customer's whole history. Observations are first compared within a customer's day. Then only the
-row that opens each day meets the openers of the other days, and takes what it learns back to its
-own. A window thus holds one day of one customer, or one row per day.
+customer's whole history. Observations are first compared within a customer's hour. Then only the
+row that opens each hour meets the openers of the other hours, and takes what it learns back to its
+own. A window thus holds one hour of one customer, or one row per hour.
 """
 
 from collections.abc import Sequence
@@ -11,27 +11,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import EPOCH, time_literal
+from tillworks.functions.times import EPOCH, hour_of, time_literal
 from tillworks.operators.features import customer_lines
 
 TRACKED = ("country",)
 
 
 def sale_observations(lines: DataFrame) -> DataFrame:
-    """The country of each customer at each instant of sale, and that instant's `line_count`.
+    """The country of each customer at each instant of sale.
 
     Where lines disagree, the greatest invoice and then the greatest country decides.
     """
     # Collapsing an invoice's lines by hashing leaves few rows for the sort-based maximum.
     return (
         customer_lines(lines)
-        .groupBy("customer_id", F.col("invoice_date").alias("observed_at"), "invoice_id", "country")
-        .count()
+        .select("customer_id", F.col("invoice_date").alias("observed_at"), "invoice_id", "country")
+        .distinct()
         .groupBy("customer_id", "observed_at")
-        .agg(
-            F.max(F.struct("invoice_id", "country"))["country"].alias("country"),
-            F.sum("count").alias("line_count"),
-        )
+        .agg(F.max(F.struct("invoice_id", "country"))["country"].alias("country"))
     )
 
 
@@ -54,88 +51,89 @@ def edit_observations(edits: DataFrame) -> DataFrame:
     )
 
 
-def _within_day() -> WindowSpec:
-    return Window.partitionBy("customer_id", "_day").orderBy("observed_at")
+def _within_hour(order: Column | str = "observed_at") -> WindowSpec:
+    return Window.partitionBy("customer_id", "_hour").orderBy(order)
+
 
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
-def _changes_within_days(observations: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """Mark each day's opener and changes, and give every row a summary of its day."""
-    previous = F.lag("_state").over(_within_day())
-    day = _within_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+def _summarize_hours(observations: DataFrame, tracked: Sequence[str]) -> DataFrame:
+    """Mark each hour's opener and changes, and give every row a summary of its hour."""
+    previous = F.lag("_state").over(_within_hour())
+    whole_hour = _within_hour().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        observations.withColumns({"_day": F.to_date("observed_at"), "_state": F.struct(*tracked)})
+        observations.withColumns({"_hour": hour_of("observed_at"), "_state": F.struct(*tracked)})
         .withColumns(
             {
-                "_opens_day": previous.isNull(),
+                "_opens_hour": previous.isNull(),
                 # Structs compare null fields as equal, which makes null a value of its own.
                 "_changed_at": F.when(previous != F.col("_state"), F.col("observed_at")),
             }
         )
         .withColumns(
             {
-                "_closing_state": F.last("_state").over(day),
-                "_changes": F.count("_changed_at").over(day),
-                "_first_change": F.min("_changed_at").over(day),
-                "_last_change": F.max("_changed_at").over(day),
+                "_closing_state": F.last("_state").over(whole_hour),
+                "_changes": F.count("_changed_at").over(whole_hour),
+                "_first_change": F.min("_changed_at").over(whole_hour),
+                "_last_change": F.max("_changed_at").over(whole_hour),
             }
         )
     )
 
 
-def _carry_across_days(rows: DataFrame) -> DataFrame:
-    """Tell each opener whether it starts a version, and where versions start on other days."""
-    opens_day = F.col("_opens_day")
-    # The other rows ride along in their own day's group, which spares joining them back.
-    rows = rows.withColumn("_group", F.when(~opens_day, F.col("_day")))
+def _link_hours(rows: DataFrame) -> DataFrame:
+    """Tell each opener whether it starts a version, and where versions start in other hours."""
+    opens_hour = F.col("_opens_hour")
+    # The other rows ride along in their own hour's group, which spares joining them back.
+    rows = rows.withColumn("_group", F.when(~opens_hour, F.col("_hour")))
     openers = Window.partitionBy("customer_id", "_group")
-    earlier = openers.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    continues = F.lag("_closing_state").over(openers.orderBy("_day")).eqNullSafe(F.col("_state"))
-    start = F.when(opens_day & ~continues, F.col("observed_at")).otherwise(F.col("_changed_at"))
-    starts_today = F.col("_changes") + F.col("_start").isNotNull().cast("int")
-    first_start, last_start = F.least("_start", "_first_change"), F.greatest("_start", "_last_change")
-    later = openers.orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    forwards, backwards = openers.orderBy("_hour"), openers.orderBy(F.desc("_hour"))
+    continues = F.lag("_closing_state").over(forwards).eqNullSafe(F.col("_state"))
+    start = F.when(opens_hour & ~continues, F.col("observed_at")).otherwise(F.col("_changed_at"))
+    starts_in_hour = F.col("_changes") + F.col("_start").isNotNull().cast("int")
     return rows.withColumn("_start", start).withColumns(
         {
-            "_versions_before": F.sum(starts_today).over(earlier),
-            "_start_before": F.max(last_start).over(earlier),
-            "_start_after": F.min(first_start).over(later),
-        }
-    )
-
-
-def _versioned(observations: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    so_far = _within_day().rowsBetween(Window.unboundedPreceding, 0)
-
-    def of_opener(column: str) -> Column:
-        return F.first(column).over(so_far)
-
-    version_no = F.coalesce(of_opener("_versions_before"), F.lit(0)) + F.count("_start").over(so_far)
-    return _carry_across_days(_changes_within_days(observations, tracked)).withColumns(
-        {
-            "version_no": version_no.cast("int"),
-            "valid_from": F.coalesce(F.max("_start").over(so_far), of_opener("_start_before")),
-            "_start_after": of_opener("_start_after"),
+            "_versions_before": F.sum(starts_in_hour).over(_before(forwards)),
+            "_start_before": F.max(F.greatest("_start", "_last_change")).over(_before(forwards)),
+            "_start_after": F.min(F.least("_start", "_first_change")).over(_before(backwards)),
         }
     )
 
 
 def with_version(observations: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
-    """Add to each observation the `version_no` and `valid_from` of the version it falls in.
+    """Add to each observation the `version_no`, `valid_from` and `valid_to` of its version.
 
     Observations are unique by `customer_id` and `observed_at`. A version starts at a customer's
     first observation and at each one whose tracked values differ from the one before.
     """
-    return _versioned(observations, tracked).select(
-        *observations.columns, "version_no", "valid_from"
+    so_far = _within_hour().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    still_to_come = _before(_within_hour(F.desc("observed_at")))
+    versions_before, start_before, start_after = (
+        F.first(name).over(so_far) for name in ("_versions_before", "_start_before", "_start_after")
     )
+    version_no = F.coalesce(versions_before, F.lit(0)) + F.count("_start").over(so_far)
+    return _link_hours(_summarize_hours(observations, tracked)).select(
+        *observations.columns,
+        version_no.cast("int").alias("version_no"),
+        F.coalesce(F.max("_start").over(so_far), start_before).alias("valid_from"),
+        F.coalesce(F.min("_start").over(still_to_come), start_after).alias("valid_to"),
+    )
+
 
+def versioned_sales(lines: DataFrame) -> DataFrame:
+    """Every instant at which a customer bought, with the version of their country then."""
+    return with_version(sale_observations(lines))
 
-def versions(observations: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
+
+def versions(versioned: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
     """One row per version, valid from `valid_from` up to but not including `valid_to`."""
-    valid_to = F.coalesce(F.lead("observed_at").over(_within_day()), "_start_after")
-    return (
-        _versioned(observations.select("customer_id", "observed_at", *tracked), tracked)
-        .where(F.col("observed_at") == F.col("valid_from"))
-        .select("customer_id", "version_no", *tracked, "valid_from", valid_to.alias("valid_to"))
-        .withColumn("is_current", F.col("valid_to").isNull())
+    return versioned.where(F.col("observed_at") == F.col("valid_from")).select(
+        "customer_id",
+        "version_no",
+        *tracked,
+        "valid_from",
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )

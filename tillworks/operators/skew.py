@@ -7,12 +7,58 @@ from pyspark.sql import functions as F
 
 from tillworks.sources.frames import materialize
 
+BROADCAST_BYTES = 32 * 2**20
+# A key is hot from about this many rows. Only the heaviest are treated so, which leaves no other
+# key with more than a ten-thousandth of the rows.
+HOT_KEY_ROWS = 10_000
+MAX_HOT_KEYS = 10_000
+
+_HITS_PER_HOT_KEY = 100
 _SALTS = 1024
-_MAX_BROADCAST_ROWS = 200_000
-_MAX_HOT_KEYS = 10_000
 _ROWS_PER_CHUNK = 10_000
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's values add up to at most `BROADCAST_BYTES`.
+
+    Spark's own estimate is the size of the compressed files, which can be many times too low.
+    """
+    lengths = (
+        F.zeroifnull(F.octet_length(table[name].cast("string")))
+        for name, kind in table.dtypes
+        if kind.startswith(("string", "binary", "array", "map", "struct"))
+    )
+    row_bytes = sum(lengths, F.lit(8 * len(table.columns)))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The heaviest keys, told from a sample and stored so that every reader sees the same ones."""
+    sample = rows.select(*keys).sample(min(1.0, _HITS_PER_HOT_KEY / HOT_KEY_ROWS), seed=0)
+    hits = sample.dropna().groupBy(*keys).count().where(F.col("count") >= _HITS_PER_HOT_KEY)
+    return materialize(hits.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*keys))
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows to a table with one row per key; `how` is 'left', 'inner' or 'left_semi'.
+
+    The table is measured, and broadcast if it is small. Otherwise only its entries for hot keys
+    are: rows with a hot or null key stay where they are, and the rest are shuffled. Both sides
+    are read more than once, so pass stored or materialized ones.
+    """
+    keys = list(keys)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    if rows.isStreaming:
+        return rows.join(table, keys, how)
+    hot = _hot_keys(rows, keys)
+    hot_entries = table.join(F.broadcast(hot), keys, "left_semi")
+    marked = rows.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), keys, "left")
+    stays = F.greatest(F.col("_hot").isNotNull(), *map(F.isnull, keys))
+    in_place = marked.where(stays).join(F.broadcast(hot_entries), keys, how)
+    return marked.where(~stays).join(table, keys, how).union(in_place).drop("_hot")
+
+
 def with_group_aggregate(rows: DataFrame, key: str, aggregate: Column, spread_by: str) -> DataFrame:
     """Add an aggregate of each row's group, like a window but without one task per group.
 
@@ -29,43 +75,6 @@ def with_group_aggregate(rows: DataFrame, key: str, aggregate: Column, spread_by
     return salted.join(groups, [key, "_salt"]).drop("_salt")
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    matches: str,
-    hot_from: int = 50_000,
-    broadcast_rows: int = _MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Left-join rows to a table with one row per key, without shuffling the rows of hot keys.
-
-    The table's column `matches` says how many rows each key has. The table is counted, and
-    broadcast whole only if it is small. Otherwise just its heaviest keys are, at most ten
-    thousand. The rest take the ordinary join, in which no key then has more than `hot_from` rows
-    or a ten-thousandth of them.
-    """
-    keys = list(keys)
-    table = materialize(table)
-    size, hot_keys = table.agg(F.count("*"), F.count_if(F.col(matches) >= hot_from)).first()
-    if size <= broadcast_rows:
-        return rows.join(F.broadcast(table.drop(matches)), keys, "left")
-    if not hot_keys:
-        return _left_join_spreading_nulls(rows, table.drop(matches), keys)
-    heaviest = table.where(F.col(matches) >= hot_from).orderBy(F.desc(matches), *keys)
-    hot = F.broadcast(heaviest.limit(_MAX_HOT_KEYS).drop(matches))
-    others = rows.join(hot, keys, "left_anti")
-    return _left_join_spreading_nulls(others, table.drop(matches), keys).unionByName(
-        rows.join(hot, keys)
-    )
-
-
-def _left_join_spreading_nulls(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows with a null key match nothing, yet would all hash alike; keep them apart by salt."""
-    incomplete = F.greatest(F.lit(False), *(F.col(key).isNull() for key in keys))
-    salted = rows.withColumn("_salt", F.when(incomplete, F.spark_partition_id()).otherwise(0))
-    return salted.join(table.withColumn("_salt", F.lit(0)), [*keys, "_salt"], "left").drop("_salt")
-
-
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Undo a grouping: give each row as many times as its column `copies` says.
 

@@ -23,9 +23,9 @@ def _product_key() -> Column:
     return F.concat(F.lit("P:"), "product_id").alias("product_key")
 
 
-def customer_dimension(observations: DataFrame) -> DataFrame:
+def customer_dimension(versioned_sales: DataFrame) -> DataFrame:
     """One row per customer and stretch of time in one country."""
-    return history.versions(observations).select(_customer_key(), "*")
+    return history.versions(versioned_sales).select(_customer_key(), "*")
 
 
 def product_dimension(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -50,24 +50,23 @@ def product_dimension(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def order_fact(lines: DataFrame, observations: DataFrame) -> DataFrame:
+def order_fact(lines: DataFrame, versioned_sales: DataFrame) -> DataFrame:
     """Every line with the keys of its product and of the customer version valid at the sale.
 
-    `observations` are those of the same lines. Each dated line of a customer is one of them, so
-    its version is found by equality. A range join would compare all of a customer's lines with
-    all of that customer's versions. Guests and undated lines get no version.
+    `versioned_sales` are those of the same lines, materialized. Each dated line of a customer is
+    one of them, so its version is found by equality. A range join would compare all of a
+    customer's lines with all of that customer's versions. Guests and undated lines get no version.
     """
-    version_at_sale = history.with_version(observations).select(
+    version_at_sale = versioned_sales.select(
         "customer_id",
         F.col("observed_at").alias("invoice_date"),
         F.col("valid_from").alias("version_from"),
         F.col("country").alias("version_country"),
         _customer_key(),
-        "line_count",
     )
-    sold = lines.select("invoice_id", "product_id", "customer_id", "invoice_date", "quantity", "price")
-    return lookup(sold, version_at_sale, ["customer_id", "invoice_date"], "line_count").select(
-        *sold.columns,
+    kept = ["invoice_id", "product_id", "customer_id", "invoice_date", "quantity", "price"]
+    return lookup(lines.select(*kept), version_at_sale, ["customer_id", "invoice_date"]).select(
+        *kept,
         line_revenue().alias("revenue"),
         "version_from",
         "version_country",
@@ -78,22 +77,12 @@ def order_fact(lines: DataFrame, observations: DataFrame) -> DataFrame:
 
 def monthly_mart(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Sales of the dated lines by month, product category and the buyer's current country."""
-    sold = dated(fact).select(
-        "invoice_id",
-        "product_id",
-        "customer_id",
-        "quantity",
-        "price",
-        month_of("invoice_date").alias("sale_month"),
-    )
-    homes = (
-        customers.where("is_current")
-        .select("customer_id", "country")
-        .join(fact.groupBy("customer_id").count(), "customer_id")
-    )
-    described = (
-        lookup(sold, homes, ["customer_id"], "count")
-        .join(products.select("product_id", "category"), "product_id", "left")
-        .withColumns({"category": or_unknown("category"), "home_country": or_unknown("country")})
-    )
-    return line_totals(described, ["sale_month", "category", "home_country"])
+    categories = products.select("product_id", "category")
+    homes = customers.where("is_current").select("customer_id", "country")
+    described = lookup(lookup(dated(fact), categories, ["product_id"]), homes, ["customer_id"])
+    grain = {
+        "sale_month": month_of("invoice_date"),
+        "category": or_unknown("category"),
+        "home_country": or_unknown("country"),
+    }
+    return line_totals(described.withColumns(grain), list(grain))

@@ -13,7 +13,6 @@ from tillworks.operators import features
 from tillworks.reporting import log
 from tillworks.sources.frames import materialize
 from tillworks.sources.lakehouse import Lakehouse
-from tillworks.sources.tables import distinct_values
 
 
 class ScoreTable(Protocol):
@@ -29,29 +28,24 @@ class ScoreTable(Protocol):
         """The number of rows."""
 
 
-def upsert_run(crm: ScoreTable, run: DataFrame) -> int:
-    """Upsert one scoring run and return its number of customers.
+def upsert_runs(crm: ScoreTable, runs: DataFrame) -> None:
+    """Upsert the waiting scoring runs, one per `scored_at`, from the oldest to the newest.
 
     A row sent twice counts once. A run with a null key, or with two different rows for one key,
-    is refused before anything is written.
+    is refused before any of it is written, and holds up the runs after it.
     """
-    scores = materialize(run.distinct())
+    scores = materialize(runs.distinct())
     is_faulty = F.col("customer_id").isNull() | (F.col("count") > 1)
-    keys = scores.groupBy("customer_id").count()
-    customers, faulty = keys.agg(F.count("*"), F.count_if(is_faulty)).first()
-    if faulty:
-        raise QualityError(f"scoring run refused: {faulty} customer ids are null or have two scores")
-    crm.create_if_absent()
-    crm.upsert(scores)
-    return customers
-
-
-def upsert_runs(crm: ScoreTable, runs: DataFrame) -> None:
-    """Upsert the waiting runs, one per `scored_at`, from the oldest to the newest."""
+    keys = scores.groupBy("scored_at", "customer_id").count()
+    checks = keys.groupBy("scored_at").agg(F.count("*"), F.count_if(is_faulty)).collect()
+    if any(check.scored_at is None for check in checks):
+        raise QualityError("scoring runs refused: some rows have no scored_at")
     crm.create_if_absent()
-    for scored_at in distinct_values(runs, "scored_at"):
-        upserted = upsert_run(crm, runs.where(F.col("scored_at") == time_literal(scored_at)))
-        log.info("Upserted %d scores of the run of %s", upserted, scored_at)
+    for scored_at, customers, faulty in sorted(checks):
+        if faulty:
+            raise QualityError(f"run of {scored_at} refused: {faulty} ids are null or scored twice")
+        crm.upsert(scores.where(F.col("scored_at") == time_literal(scored_at)))
+        log.info("Upserted %d scores of the run of %s", customers, scored_at)
     log.info("The score table has %d rows", crm.count())
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.masks import Mask
 from tillworks.operators import accounts, history
+from tillworks.operators.skew import lookup
 from tillworks.schemas import ACCOUNT
 from tillworks.sources.frames import materialize
 from tillworks.sources.keyed import KeyedTable
@@ -84,11 +85,8 @@ class AccountHistory:
             return
         edits = history.account_edits(crm_accounts)
         self._edits.replace_partitions(edits.withColumn("ds", F.lit(self._FIRST_LOAD)))
-        self.dimension.upsert(
-            edits.withColumns(
-                {"valid_from": F.col("updated_at"), "valid_to": F.lit(None), "is_current": F.lit(True)}
-            )
-        )
+        opened = edits.withColumns({"valid_to": F.lit(None), "is_current": F.lit(True)})
+        self.dimension.upsert(opened.withColumnRenamed("updated_at", "valid_from"))
 
     def merge(self, updates: DataFrame) -> None:
         """Splice each delivery (`ds`) into the dimension, in one atomic upsert per delivery."""
@@ -97,8 +95,9 @@ class AccountHistory:
             edits = usable.where(F.col("ds") == delivery)
             self._edits.replace_partitions(edits)
             edited = edits.select("customer_id").distinct()
-            their_edits = self._edits.read().join(edited, "customer_id", "left_semi")
-            self.dimension.upsert(history.versions(history.edit_observations(their_edits)))
+            their_edits = lookup(self._edits.read(), edited, ["customer_id"], "left_semi")
+            versioned = history.with_version(history.edit_observations(their_edits))
+            self.dimension.upsert(history.versions(versioned))
 
 
 def create_masked_view(

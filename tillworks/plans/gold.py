@@ -29,9 +29,9 @@ def store_churn_features(lake: Lakehouse) -> DataFrame:
     return lake.gold("churn_features").replace(labelled)
 
 
-def store_customer_dimension(lake: Lakehouse, observations: DataFrame) -> DataFrame:
+def store_customer_dimension(lake: Lakehouse, versioned_sales: DataFrame) -> DataFrame:
     """Replace the customer history dimension."""
-    return lake.gold("dim_customer").replace(star.customer_dimension(observations))
+    return lake.gold("dim_customer").replace(star.customer_dimension(versioned_sales))
 
 
 def store_product_dimension(lake: Lakehouse, lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -39,9 +39,9 @@ def store_product_dimension(lake: Lakehouse, lines: DataFrame, catalog: DataFram
     return lake.gold("dim_product").replace(star.product_dimension(lines, catalog))
 
 
-def store_order_fact(lake: Lakehouse, lines: DataFrame, observations: DataFrame) -> DataFrame:
+def store_order_fact(lake: Lakehouse, lines: DataFrame, versioned_sales: DataFrame) -> DataFrame:
     """Replace the order fact table."""
-    return lake.gold("fact_orders").replace(star.order_fact(lines, observations))
+    return lake.gold("fact_orders").replace(star.order_fact(lines, versioned_sales))
 
 
 def refresh_star(lake: Lakehouse, catalog: DataFrame) -> DataFrame:
@@ -50,8 +50,8 @@ def refresh_star(lake: Lakehouse, catalog: DataFrame) -> DataFrame:
     If a dimension's key is null or repeated, the refresh stops before the fact is replaced.
     """
     lines = store_distinct_lines(lake)
-    observations = materialize(history.sale_observations(lines))
-    customers = store_customer_dimension(lake, observations)
+    versioned_sales = materialize(history.versioned_sales(lines))
+    customers = store_customer_dimension(lake, versioned_sales)
     products = store_product_dimension(lake, lines, catalog)
     keys = {
         "dim_customer.customer_key": customers.select("customer_key"),
@@ -61,7 +61,7 @@ def refresh_star(lake: Lakehouse, catalog: DataFrame) -> DataFrame:
     log_table("Dimension keys", tests)
     if failed := [f"{test.checked_column} {test.test}" for test in tests if not test.passed]:
         raise QualityError(f"dimension keys failed their tests: {', '.join(failed)}")
-    fact = store_order_fact(lake, lines, observations)
+    fact = store_order_fact(lake, lines, versioned_sales)
     return lake.gold("monthly_sales").replace(star.monthly_mart(fact, customers, products))
 
 

@@ -4,10 +4,10 @@ Every job takes any number of run dates and handles them in one pass, so a backf
 Spark job per stage instead of one per date. Every job can be run again for the same dates.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.errors import QualityError
@@ -23,7 +23,8 @@ from tillworks.sources.topics import Topic
 
 def landing_report(landing: LandingZone, run_dates: Sequence[date]) -> DataFrame:
     """Every landing rule's outcome for every date's file; fail if a file is missing."""
-    report = quality.quality_report(landing.read(run_dates), quality.landing_rules(), by=["ds"])
+    rows = landing.read_dates(run_dates)
+    report = quality.quality_report(rows, quality.landing_rules(), by=["ds"])
     return report.withColumnRenamed("all_passed", "file_passed")
 
 
@@ -48,19 +49,26 @@ def check_landing_file(landing: LandingZone, run_date: date) -> None:
 
 def snapshot_to_bronze(lake: Lakehouse, landing: LandingZone, run_dates: Sequence[date]) -> None:
     """Store each date's file unchanged in bronze, replacing only that date's snapshot."""
-    lake.bronze.replace_partitions(landing.read(run_dates), run_dates)
+    lake.bronze.replace_partitions(landing.read_dates(run_dates), run_dates)
 
 
 def load_silver(
-    lake: Lakehouse, run_dates: Sequence[date] | None = None, ingested_at: datetime | None = None
+    lake: Lakehouse,
+    run_dates: Sequence[date] | None = None,
+    csv_snapshots: LandingZone | None = None,
+    added_columns: Mapping[str, Column] | None = None,
+    ingested_at: datetime | None = None,
 ) -> None:
     """Conform the dates' snapshots, by default today's, and add them to silver.
 
-    Each date has its own partition, so loading it again does not double its lines.
+    The snapshots are the lakehouse's bronze, or `csv_snapshots` where bronze is kept as the
+    headered files themselves. Each date has its own partition, so loading it again does not double
+    its lines. Earlier loads read `added_columns` as null in `read_all_columns`.
     """
     run_dates = [date.today()] if run_dates is None else run_dates
-    lines = conform.typed_lines(lake.bronze.read_dates(run_dates))
-    lake.silver.daily.replace_partitions(conform.with_load_columns(lines, ingested_at), run_dates)
+    lines = conform.typed_lines((csv_snapshots or lake.bronze).read_dates(run_dates))
+    loaded = conform.with_load_columns(lines, ingested_at).withColumns(dict(added_columns or {}))
+    lake.silver.daily.replace_partitions(loaded, run_dates)
 
 
 def merge_into_silver(lake: Lakehouse, raw: DataFrame) -> None:
@@ -99,4 +107,4 @@ def quarantine_faulty_rows(lake: Lakehouse, raw: DataFrame, run_dates: Sequence[
 
 def publish_orders(landing: LandingZone, run_dates: Sequence[date], topic: Topic) -> None:
     """Send every line of the dates' files to the order topic, for a backfill or a replay."""
-    topic.publish(encode_events(landing.read(run_dates)))
+    topic.publish(encode_events(landing.read_dates(run_dates)))

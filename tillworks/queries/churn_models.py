@@ -10,7 +10,7 @@ from tillworks.operators.customer_value import lifetime_rfm
 from tillworks.plans import experiments, training
 from tillworks.queries.inputs import silver_lake, silver_lines
 from tillworks.reporting import log_table
-from tillworks.sources.extracts import read_extract
+from tillworks.sources.extracts import read_extract, read_messages
 
 
 def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,8 @@ def churn_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = silver_lake(spark, data_dir)
     training.train_churn_model(lake)
     model = ChurnModel.load(spark, lake.churn_model_path)
-    return answer_requests(model, read_extract(spark, data_dir, "predict_requests")).drop("received_at")
+    requests = read_messages(spark, data_dir, "predict_requests")
+    return answer_requests(model, requests).drop("received_at")
 
 
 def churn_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

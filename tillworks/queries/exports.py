@@ -45,7 +45,7 @@ def _exports(spark: SparkSession, data_dir: str) -> drift.Exports:
 def csv_positional_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports read as CSV files by position, with unreadable values as nulls."""
     exports, path = _exports(spark, data_dir), f"{scratch_folder(spark, 'restored')}/exports"
-    restore_export_files(exports.headers, exports.data_lines(), path)
+    restore_export_files(exports.headers, exports.data_lines, path)
     return read_export_files(spark, path)
 
 

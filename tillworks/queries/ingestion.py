@@ -57,11 +57,9 @@ BRONZE_SNAPSHOT_INGEST_SQL = f"WITH {sql.RAW_ROWS} SELECT * FROM raw_rows"
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new silver table with the typed lines of every run date's snapshot."""
-    lake, landing = Lakehouse.scratch(spark), landing_zone(spark, data_dir)
-    run_dates = landing.run_dates()
-    ingest.snapshot_to_bronze(lake, landing, run_dates)
-    ingest.load_silver(lake, run_dates)
+    """A new silver table with the typed lines of every run date's CSV snapshot."""
+    lake, snapshots = Lakehouse.scratch(spark), landing_zone(spark, data_dir)
+    ingest.load_silver(lake, snapshots.run_dates(), snapshots)
     return lake.silver.read()
 
 

@@ -7,8 +7,8 @@ from tillworks.operators.events import decode_orders
 from tillworks.plans.gold import correct_live_days
 from tillworks.plans.training import train_churn_model
 from tillworks.queries import sql_parts as sql
-from tillworks.queries.inputs import order_stream, silver_lake
-from tillworks.sources.extracts import read_extract, stream_extract
+from tillworks.queries.inputs import order_events, order_stream, silver_lake
+from tillworks.sources.extracts import read_extract, stream_messages
 from tillworks.sources.files import scratch_folder
 from tillworks.sources.frames import materialize
 from tillworks.sources.lakehouse import Lakehouse
@@ -113,7 +113,8 @@ GROUP BY invoice_id
 
 def live_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live lines, units and revenue per hour of sale and catalog category."""
-    orders, catalog = order_stream(spark, data_dir), read_extract(spark, data_dir, "product_catalog")
+    orders = order_stream(spark, data_dir)
+    catalog = read_extract(spark, data_dir, "product_catalog")
     return live_tables.CATEGORY_REVENUE.catch_up(Lakehouse.scratch(spark), orders, catalog)
 
 
@@ -129,7 +130,8 @@ GROUP BY 1, 2
 
 def stream_lag_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, whether order events arrived within two minutes of the sale."""
-    return live_tables.ARRIVAL_LAG.catch_up(Lakehouse.scratch(spark), order_stream(spark, data_dir))
+    orders = order_stream(spark, data_dir)
+    return live_tables.ARRIVAL_LAG.catch_up(Lakehouse.scratch(spark), orders)
 
 
 STREAM_LAG_SLA_SQL = f"""
@@ -206,7 +208,7 @@ def live_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly serving figures after the saved model has answered the stream of requests."""
     lake = silver_lake(spark, data_dir)
     train_churn_model(lake)
-    requests = stream_extract(spark, data_dir, "predict_requests")
+    requests = stream_messages(spark, data_dir, "predict_requests")
     finish(jobs.start_request_answering(lake, requests, CATCH_UP))
     finish(jobs.start_serving_figures(lake, CATCH_UP))
     return live_tables.SERVING_FIGURES.table(lake).read()
@@ -247,9 +249,8 @@ FROM batch FULL JOIN live USING (sale_date)
 
 def stream_batch_invoice_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices behind any drift: those that one path lost, doubled or altered."""
-    live = decode_orders(read_extract(spark, data_dir, "live_orders"))
     landed = conform.typed_lines(read_extract(spark, data_dir, "landing_rows"))
-    return reconcile.invoice_gaps(live, landed)
+    return reconcile.invoice_gaps(order_events(spark, data_dir), landed)
 
 
 _INVOICE_TOTALS = "invoice_id, count(*) AS lines, round(sum(quantity * price), 4) AS revenue"

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators import quality, timeliness
-from tillworks.operators.events import decode_orders
 from tillworks.plans.sql_models import CUSTOMER_ID_MODELS, build_models, check_models
 from tillworks.queries import sql_parts as sql
-from tillworks.queries.inputs import silver_lines
+from tillworks.queries.inputs import order_events, silver_lines
 from tillworks.reporting import log
 from tillworks.sources.extracts import read_extract
 from tillworks.sources.frames import materialize
@@ -159,7 +158,7 @@ GROUP BY sale_date
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order events that came more than ten minutes behind the newest sale before them."""
-    return timeliness.late_events(decode_orders(read_extract(spark, data_dir, "live_orders")))
+    return timeliness.late_events(order_events(spark, data_dir))
 
 
 LATE_EVENT_AUDIT_SQL = f"""

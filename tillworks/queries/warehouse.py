@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators import conform, sales
-from tillworks.operators.history import sale_observations
+from tillworks.operators.history import versioned_sales
 from tillworks.plans import gold
 from tillworks.queries import sql_parts as sql
 from tillworks.queries.inputs import bronze_lake, silver_lake, silver_lines
 from tillworks.sources.extracts import read_extract
+from tillworks.sources.frames import materialize
 from tillworks.sources.lakehouse import Lakehouse
 from tillworks.sources.tables import distinct_values
 
@@ -32,8 +33,8 @@ _LINE_TOTALS = f"""count(*) AS line_count, count(DISTINCT invoice_id) AS order_c
 
 def dim_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension: a new version whenever sales show a customer in another country."""
-    observations = sale_observations(silver_lines(spark, data_dir))
-    return gold.store_customer_dimension(Lakehouse.scratch(spark), observations)
+    versioned = versioned_sales(silver_lines(spark, data_dir))
+    return gold.store_customer_dimension(Lakehouse.scratch(spark), versioned)
 
 
 DIM_CUSTOMER_SCD2_SQL = f"""
@@ -66,7 +67,8 @@ GROUP BY product_id, category
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact: every line, keyed to its product and to the customer version at the sale."""
     lines = silver_lines(spark, data_dir)
-    return gold.store_order_fact(Lakehouse.scratch(spark), lines, sale_observations(lines))
+    versioned = materialize(versioned_sales(lines))
+    return gold.store_order_fact(Lakehouse.scratch(spark), lines, versioned)
 
 
 FACT_ORDERS_SQL = f"""

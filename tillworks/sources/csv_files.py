@@ -68,7 +68,7 @@ class LandingZone:
         names = files.child_names(self.spark, date_folder(self.path, run_date))
         return any(not name.startswith(("_", ".")) for name in names)
 
-    def read(self, run_dates: Iterable[date]) -> DataFrame:
+    def read_dates(self, run_dates: Iterable[date]) -> DataFrame:
         """The text fields and `ds` of the given dates' files; fail if one is missing."""
         schema = f"{RAW_LINE}, ds date"
         folders = []
@@ -90,7 +90,7 @@ def restore_landing_files(rows: DataFrame, path: str) -> LandingZone:
     """
     fields = [F.col(field).alias(name) for field, name in zip(RAW_FIELDS, HEADER)]
     writer = rows.select(*fields, "ds").write.partitionBy("ds")
-    writer.options(**_DIALECT, quoteAll=True).csv(path)
+    writer.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=_LINES_PER_PART).csv(path)
     return LandingZone(rows.sparkSession, path, multiline=True)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import schemas
+from tillworks.sources import files
 from tillworks.sources.topics import stream_parquet
 
 SCHEMAS = {
@@ -18,6 +19,10 @@ SCHEMAS = {
     "product_catalog": schemas.PRODUCT,
 }
 
+# Spark starts a reading task for every 4 MB, but 64 KB of compressed JSON is worth a task to parse.
+_BYTES_PER_SPLIT = 4 * 2**20
+_JSON_BYTES_PER_TASK = 64 * 2**10
+
 
 def extract_path(data_dir: str, table: str) -> str:
     """Where a table lies in a folder of extracts."""
@@ -29,6 +34,21 @@ def read_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(extract_path(data_dir, table))
 
 
-def stream_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table in place as a stream, from its first file."""
-    return stream_parquet(spark, extract_path(data_dir, table), SCHEMAS[table])
+def _over_idle_cores(messages: DataFrame, path: str) -> DataFrame:
+    """Deal out a table too small for a split per core. A larger one is never shuffled."""
+    spark = messages.sparkSession
+    size = files.size_in_bytes(spark, path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
+    splits = size // _BYTES_PER_SPLIT + 1
+    return messages.repartition(tasks, messages.columns[0]) if tasks >= 2 * splits else messages
+
+
+def read_messages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table of JSON messages, whose first column is their id, for parsing."""
+    return _over_idle_cores(read_extract(spark, data_dir, table), extract_path(data_dir, table))
+
+
+def stream_messages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table of JSON messages in place as a stream, from its first file."""
+    path = extract_path(data_dir, table)
+    return _over_idle_cores(stream_parquet(spark, path, SCHEMAS[table]), path)

@@ -23,6 +23,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def as_declared(rows: DataFrame, schema: str) -> DataFrame:
+    """The columns of a DDL schema, taken from the rows by name and cast to their declared types."""
+    fields = StructType.fromDDL(schema)
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, with the columns of a DDL schema."""
     fields = StructType.fromDDL(schema)

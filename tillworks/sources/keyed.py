@@ -12,10 +12,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillworks.sources import files
-from tillworks.sources.frames import empty_frame
+from tillworks.sources.frames import as_declared, empty_frame
 
 _FOLDER_NAME = re.compile(r"writes=([0-9]+)-([0-9]+)")
 _MAX_FOLDERS = 8
@@ -65,9 +64,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Replace all stored rows of the keys in `rows`, insert new keys and delete nothing."""
         number = max((writes.last for writes in self._listed()), default=0) + 1
-        fields = StructType.fromDDL(self.schema)
-        declared = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-        self._write(declared, _Writes(number, number))
+        self._write(as_declared(rows, self.schema), _Writes(number, number))
         current = self._current()
         if len(current) > _MAX_FOLDERS:
             self._compact(current)

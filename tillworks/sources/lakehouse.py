@@ -10,6 +10,7 @@ from tillworks import schemas
 from tillworks.functions.measures import line_revenue
 from tillworks.functions.text import canonical_customer_id
 from tillworks.sources.files import scratch_folder
+from tillworks.sources.frames import as_declared
 from tillworks.sources.keyed import KeyedTable
 from tillworks.sources.tables import DatedTable, Table
 
@@ -35,9 +36,10 @@ class Silver:
 
     def read(self) -> DataFrame:
         """The lines loaded in batch, which are the authoritative record of sales."""
-        parts = [self.daily.read(), self.exports.read()]
+        parts = [table.read() for table in (self.daily, self.exports) if table.exists()]
         if self.history is not None:
-            parts.append(self.history)
+            parts.append(as_declared(self.history, schemas.LOADED_LINE))
+        parts = parts or [self.daily.read()]
         columns = [*schemas.LINE_COLUMNS, "ingested_at", line_revenue().alias("revenue")]
         return reduce(DataFrame.union, [part.select(*columns) for part in parts])
 

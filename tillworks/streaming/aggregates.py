@@ -4,6 +4,7 @@ Tasks pre-aggregate before the shuffle, so a busy day, category or invoice reach
 one row per task. Only `windowed_volume` gives up on late events; the others count every one.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from tillworks.functions.text import canonical_customer_id
 from tillworks.functions.times import from_instant, hour_of, seconds_between, to_instant
 from tillworks.operators.features import customer_lines
 from tillworks.operators.sales import dated
+from tillworks.operators.skew import lookup
 from tillworks.operators.timeliness import ALLOWED_LATENESS, STREAM_LAG_TARGET
 from tillworks.schemas import LINE_COLUMNS
 
@@ -87,9 +89,9 @@ def invoice_totals(orders: DataFrame) -> DataFrame:
 def category_totals(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines, units and revenue per hour of sale and catalog category."""
     return (
-        dated(orders)
-        .join(catalog.select("product_id", "category"), "product_id", "left")
-        .groupBy(hour_of("invoice_date").alias("sale_hour"), or_unknown("category").alias("category"))
+        lookup(dated(orders), catalog.select("product_id", "category"), ["product_id"])
+        .withColumn("category", or_unknown("category"))
+        .groupBy(hour_of("invoice_date").alias("sale_hour"), "category")
         .agg(*_line_totals())
     )
 
@@ -112,23 +114,28 @@ def arrival_lag(orders: DataFrame, target: timedelta = STREAM_LAG_TARGET) -> Dat
     )
 
 
-def first_sightings(orders: DataFrame) -> DataFrame:
-    """In update mode, each distinct line in the micro-batch that first brings it, and never again.
+def _first_sightings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """In update mode, each distinct value in the micro-batch that first brings it, and never again.
 
     `dropDuplicates` would shuffle every copy of a much-resent line to one task. An aggregation
     merges the copies first. The clock is constant within a micro-batch and is kept for a replay,
-    so a line is new exactly when its first and last sightings agree.
+    so a value is new exactly when its first and last sightings agree.
     """
     return (
-        orders.dropna(subset=["invoice_id", "invoice_date"])
-        .withColumn("batch_clock", F.current_timestamp())
-        .groupBy(*LINE_COLUMNS)
+        rows.withColumn("batch_clock", F.current_timestamp())
+        .groupBy(*columns)
         .agg(F.min("batch_clock").alias("first_seen"), F.max("batch_clock").alias("last_seen"))
         .where(F.col("first_seen") == F.col("last_seen"))
-        .select(*LINE_COLUMNS, line_revenue().alias("revenue"))
+        .select(*columns)
     )
 
 
+def new_lines(orders: DataFrame) -> DataFrame:
+    """Each distinct line that has an invoice and a sale time, when it is first seen."""
+    lines = _first_sightings(orders.dropna(subset=["invoice_id", "invoice_date"]), LINE_COLUMNS)
+    return lines.withColumn("revenue", line_revenue())
+
+
 def purchases(lines: DataFrame) -> DataFrame:
     """What running features need of batch or streamed lines, with one id per customer on both."""
     return (
@@ -149,7 +156,7 @@ def running_rfm(bought: DataFrame) -> DataFrame:
     A streaming aggregate cannot count distinct values. So each invoice also passes once through
     a deduplication, and the aggregate counts those passes.
     """
-    new_invoices = bought.select("customer_id", "invoice_id").dropDuplicates()
+    new_invoices = _first_sightings(bought, ["customer_id", "invoice_id"])
     return (
         bought.drop("invoice_id")
         .unionByName(new_invoices, allowMissingColumns=True)

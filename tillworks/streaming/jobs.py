@@ -94,8 +94,8 @@ def start_order_dedup(
     def store(lines: DataFrame, batch: int) -> None:
         table.replace_partitions(lines.withColumn("batch", F.lit(batch)))
 
-    writer = aggregates.first_sightings(orders).writeStream.outputMode("update")
-    return runner.start(lake, "unique_orders", writer.foreachBatch(store), interval, True)
+    writer = aggregates.new_lines(orders).writeStream.outputMode("update").foreachBatch(store)
+    return runner.start(lake, "unique_orders", writer, interval, runner.STATE_ON_DISK)
 
 
 def start_customer_features(
@@ -124,7 +124,8 @@ def current_customer_features(lake: Lakehouse) -> DataFrame:
     """
     stored = CUSTOMER_FEATURES.table(lake).read()
     latest = time_literal(stored.agg(F.max("last_purchase")).first()[0])
-    return stored.select("customer_id", "last_purchase", recency_at(latest), "frequency", "monetary")
+    recency = recency_at(latest)
+    return stored.select("customer_id", "last_purchase", recency, "frequency", "monetary")
 
 
 def start_request_answering(
@@ -132,7 +133,8 @@ def start_request_answering(
 ) -> StreamingQuery:
     """Answer each prediction request once, with the model that is saved when the job starts."""
     responses = answer_requests(ChurnModel.load(lake.spark, lake.churn_model_path), requests)
-    return _start_appending(lake, "prediction_responses", responses, responses_table(lake), interval)
+    table = responses_table(lake)
+    return _start_appending(lake, "prediction_responses", responses, table, interval)
 
 
 def start_serving_figures(

@@ -1,6 +1,6 @@
 """Gold tables that a streaming aggregate keeps current, row by changed row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ class LiveTable:
     aggregate: Callable[..., DataFrame]
     keys: tuple[str, ...]
     schema: str
-    large_state: bool = False
+    settings: Mapping[str, str] | None = None
 
     def table(self, lake: Lakehouse) -> KeyedTable:
         """The stored table in a lakehouse."""
@@ -32,7 +32,7 @@ class LiveTable:
         table = self.table(lake)
         writer = self.aggregate(*inputs).writeStream.outputMode("update")
         writer = writer.foreachBatch(lambda changed, _: table.upsert(changed))
-        return runner.start(lake, self.name, writer, interval, self.large_state)
+        return runner.start(lake, self.name, writer, interval, self.settings)
 
     def catch_up(self, lake: Lakehouse, *inputs: DataFrame) -> DataFrame:
         """Work off the waiting messages, stop, and return the table as it then is."""
@@ -60,7 +60,7 @@ INVOICE_TOTALS = LiveTable(
     keys=("invoice_id",),
     schema=f"invoice_id string, {_LINE_TOTALS}, ordered_at timestamp_ntz, "
     "first_arrival timestamp_ntz, last_arrival timestamp_ntz",
-    large_state=True,
+    settings=runner.STATE_ON_DISK,
 )
 CATEGORY_REVENUE = LiveTable(
     "live_category_revenue",
@@ -80,7 +80,7 @@ CUSTOMER_FEATURES = LiveTable(
     aggregates.running_rfm,
     keys=("customer_id",),
     schema="customer_id string, last_purchase timestamp_ntz, frequency bigint, monetary double",
-    large_state=True,
+    settings=runner.STATE_ON_DISK | runner.CHAINED_AGGREGATES,
 )
 SERVING_FIGURES = LiveTable(
     "serving_figures",

@@ -19,7 +19,8 @@ REFRESH_INTERVAL = "10 seconds"
 # In place of an interval: work off the messages that are there, then stop.
 CATCH_UP = None
 
-_STATE_ON_DISK = {
+# For a job whose state grows with the data: keep it in RocksDB, off the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -27,6 +28,10 @@ _STATE_ON_DISK = {
     # Counting the state's rows would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Spark refuses an aggregate over another's updates, because rows could come twice or fall behind
+# a watermark. This is for jobs without a watermark whose inner aggregate gives each row once.
+CHAINED_AGGREGATES = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+
 _starting = threading.Lock()
 
 
@@ -52,12 +57,12 @@ def start(
     job: str,
     writer: DataStreamWriter,
     interval: str | None,
-    large_state: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start or resume a job. State that grows with the data is kept in RocksDB, off the heap."""
+    """Start or resume a job, with `settings` that apply to it alone."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", lake.checkpoint_path(job))
-    with _query_settings(lake.spark, _STATE_ON_DISK if large_state else {}):
+    with _query_settings(lake.spark, settings or {}):
         return writer.start()
 
 
