@@ -1,0 +1,311 @@
+"""The command line: one subcommand per job, for a scheduler or spark-submit to call.
+
+The exit status is 0 on success, 1 if a job refused its input and 2 for a wrong call.
+"""
+
+import argparse
+import logging
+import os
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillworks import schemas
+from tillworks.errors import JobError, QualityError
+from tillworks.operators import drift, features, reconcile
+from tillworks.operators.events import decode_orders
+from tillworks.plans import crm, customers, exports, gold, ingest, training
+from tillworks.plans.daily import run_daily_batch
+from tillworks.plans.product_totals import MonthlyProductTotals
+from tillworks.queries.catalog import all_queries
+from tillworks.reporting import log
+from tillworks.session import build_session, local_settings
+from tillworks.sources import files
+from tillworks.sources.csv_files import LandingZone
+from tillworks.sources.jdbc import JdbcTable
+from tillworks.sources.lakehouse import Lakehouse
+from tillworks.sources.topics import FileTopic, KafkaTopic, Topic, stream_parquet
+from tillworks.streaming import jobs, live_tables, runner
+
+Job = Callable[[SparkSession, Namespace], None]
+
+_ORDER_STREAM_JOBS = {
+    "order-metrics": jobs.start_order_metrics,
+    "daily-metrics": live_tables.DAILY_METRICS.start,
+    "order-volume": live_tables.ORDER_VOLUME.start,
+    "invoice-totals": live_tables.INVOICE_TOTALS.start,
+    "arrival-lag": live_tables.ARRIVAL_LAG.start,
+    "customer-features": jobs.start_customer_features,
+    "decode": jobs.start_order_decoding,
+    "dedup": jobs.start_order_dedup,
+    "silver": jobs.start_silver_feed,
+}
+
+_OPTIONS = {
+    "--lake": dict(required=True, help="root folder of the lakehouse"),
+    "--history": dict(help="invoice lines loaded before this lakehouse, read in place"),
+    "--history-format": dict(default="parquet", help="format of --history, such as delta"),
+    "--landing": dict(required=True, help="folder with one ds=YYYY-MM-DD folder per run date"),
+    "--multiline": dict(action="store_true", help="quoted CSV fields may hold line breaks"),
+    "--date": dict(type=date.fromisoformat, nargs="+", help="run dates (default: today)"),
+    "--new-lines-only": dict(action="store_true", help="skip lines that silver already holds"),
+    "--exports": dict(required=True, help="Parquet table of the exports' text lines"),
+    "--catalog": dict(required=True, help="Parquet table of products and their categories"),
+    "--accounts": dict(required=True, help="Parquet table of the CRM's accounts"),
+    "--updates": dict(required=True, help="Parquet table of corrections to accounts"),
+    "--requests": dict(required=True, help="Parquet folder where prediction requests arrive"),
+    "--holdout-days": dict(type=int, default=features.HOLDOUT_DAYS, help="age of the cutoff"),
+    "--horizon-days": dict(type=int, default=features.HORIZON_DAYS, help="silence that is churn"),
+    "--current": dict(action="store_true", help="score customers as of now, not of the cutoff"),
+    "--crm-url": dict(help="JDBC URL of the CRM (default: a table in the lakehouse)"),
+    "--crm-table": dict(default="churn_scores", help="name of the score table in the CRM"),
+    "--tolerance": dict(type=float, default=reconcile.REVENUE_TOLERANCE, help="gap that is drift"),
+    "--topic": dict(required=True, help="topic name with --brokers, otherwise a folder"),
+    "--brokers": dict(help="Kafka bootstrap servers"),
+    "--interval": dict(default=runner.REFRESH_INTERVAL, help="time between refreshes"),
+    "--catch-up": dict(action="store_true", help="work off the waiting messages, then stop"),
+    "--data": dict(required=True, help="folder of source extracts"),
+    "--output": dict(help="new Parquet folder for the result (default: print its first rows)"),
+    "job": dict(choices=_ORDER_STREAM_JOBS, help="the table to keep current"),
+    "name": dict(choices=all_queries(), metavar="NAME", help="one of: %(choices)s"),
+}
+_SILVER = ("--lake", "--history", "--history-format")
+_LANDING = ("--landing", "--multiline", "--date")
+_CRM = ("--crm-url", "--crm-table")
+_TOPIC = ("--topic", "--brokers")
+_TRIGGER = ("--interval", "--catch-up")
+
+# Credentials come from the environment, so that they show up in no process list or log.
+_CRM_LOGIN = {"user": "TILLWORKS_CRM_USER", "password": "TILLWORKS_CRM_PASSWORD"}
+
+_commands: dict[str, tuple[Job, Sequence[str]]] = {}
+
+
+def _command(name: str, *options: str) -> Callable[[Job], Job]:
+    def register(job: Job) -> Job:
+        _commands[name] = (job, options)
+        return job
+
+    return register
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    files.require(spark, path, "table")
+    return spark.read.schema(schema).parquet(path)
+
+
+def _lake(spark: SparkSession, args: Namespace) -> Lakehouse:
+    if not getattr(args, "history", None):
+        return Lakehouse(spark, args.lake)
+    files.require(spark, args.history, "history")
+    return Lakehouse(spark, args.lake, spark.read.load(args.history, args.history_format))
+
+
+def _landing(spark: SparkSession, args: Namespace) -> LandingZone:
+    return LandingZone(spark, args.landing, args.multiline)
+
+
+def _run_dates(args: Namespace) -> list[date]:
+    return args.date or [date.today()]
+
+
+def _topic(spark: SparkSession, args: Namespace) -> Topic:
+    if args.brokers:
+        return KafkaTopic(spark, args.brokers, args.topic)
+    return FileTopic(spark, args.topic)
+
+
+def _interval(args: Namespace) -> str | None:
+    return runner.CATCH_UP if args.catch_up else args.interval
+
+
+def _score_table(lake: Lakehouse, args: Namespace) -> crm.ScoreTable:
+    if not args.crm_url:
+        return lake.crm_scores
+    login = {key: os.environ[name] for key, name in _CRM_LOGIN.items() if name in os.environ}
+    keys = lake.crm_scores.keys
+    return JdbcTable(lake.spark, args.crm_url, args.crm_table, schemas.SCORE, keys, login)
+
+
+@_command("daily", *_SILVER, *_LANDING, *_CRM, "--new-lines-only")
+def _daily(spark: SparkSession, args: Namespace) -> None:
+    """Check and load the landing files, retrain the churn model and update the CRM."""
+    lake = _lake(spark, args)
+    outcome = run_daily_batch(
+        lake, _landing(spark, args), _run_dates(args), _score_table(lake, args), args.new_lines_only
+    )
+    if outcome.refused:
+        raise QualityError(f"refused run dates: {', '.join(map(str, sorted(outcome.refused)))}")
+
+
+@_command("check-landing", *_LANDING)
+def _check_landing(spark: SparkSession, args: Namespace) -> None:
+    """Report the landing rules, and fail unless every file exists and passes them all."""
+    ingest.check_landing_files(_landing(spark, args), _run_dates(args))
+
+
+@_command("snapshot", "--lake", *_LANDING)
+def _snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Store the landing files unchanged in bronze."""
+    ingest.snapshot_to_bronze(_lake(spark, args), _landing(spark, args), _run_dates(args))
+
+
+@_command("quarantine", "--lake", *_LANDING)
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Divide the landing files into clean rows and faulty rows with their reasons."""
+    run_dates = _run_dates(args)
+    raw = _landing(spark, args).read_dates(run_dates)
+    ingest.quarantine_faulty_rows(_lake(spark, args), raw, run_dates)
+
+
+@_command("load-silver", *_SILVER, "--date", "--new-lines-only")
+def _load_silver(spark: SparkSession, args: Namespace) -> None:
+    """Type the bronze snapshots of the run dates and add them to silver."""
+    lake = _lake(spark, args)
+    if args.new_lines_only:
+        ingest.merge_into_silver(lake, lake.bronze.read_dates(_run_dates(args)))
+    else:
+        ingest.load_silver(lake, _run_dates(args))
+
+
+@_command("rebuild-silver", "--lake")
+def _rebuild_silver(spark: SparkSession, args: Namespace) -> None:
+    """Replace silver's daily loads by all of bronze, less the overlap between snapshots."""
+    ingest.rebuild_silver(_lake(spark, args))
+
+
+@_command("load-exports", "--lake", "--exports")
+def _load_exports(spark: SparkSession, args: Namespace) -> None:
+    """Add the export lines that fit silver's schema to it and quarantine the others."""
+    text_lines = _read(spark, args.exports, schemas.EXPORT_LINE)
+    exports.enforce_schema(_lake(spark, args), drift.Exports(text_lines))
+
+
+@_command("refresh-star", *_SILVER, "--catalog")
+def _refresh_star(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the dimensions, the order fact and the monthly mart from silver."""
+    gold.refresh_star(_lake(spark, args), _read(spark, args.catalog, schemas.PRODUCT))
+
+
+@_command("refresh-totals", *_SILVER, "--date")
+def _refresh_totals(spark: SparkSession, args: Namespace) -> None:
+    """Update the monthly product totals for the months that the run dates' loads touch."""
+    totals = MonthlyProductTotals(_lake(spark, args))
+    totals.create_if_absent()
+    totals.apply(_run_dates(args))
+
+
+@_command("reconcile", "--lake", "--tolerance")
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Recompute the daily totals from bronze and correct the live figures with them."""
+    lake = _lake(spark, args)
+    gold.correct_live_days(lake, gold.refresh_daily_sales(lake), args.tolerance)
+
+
+@_command("merge-accounts", "--lake", "--accounts", "--updates")
+def _merge_accounts(spark: SparkSession, args: Namespace) -> None:
+    """Merge corrections into the account table and into the accounts' history."""
+    lake = _lake(spark, args)
+    accounts = _read(spark, args.accounts, schemas.ACCOUNT)
+    updates = _read(spark, args.updates, schemas.ACCOUNT_UPDATE)
+    customers.import_accounts(lake, accounts)
+    customers.merge_corrections(lake, updates)
+    history = customers.AccountHistory(lake)
+    history.start_from(accounts)
+    history.merge(updates)
+
+
+@_command("train", *_SILVER, "--holdout-days", "--horizon-days")
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train and evaluate the churn model, and save it in place of the previous one."""
+    training.train_churn_model(_lake(spark, args), args.holdout_days, args.horizon_days)
+
+
+@_command("calibrate", *_SILVER)
+def _calibrate(spark: SparkSession, args: Namespace) -> None:
+    """Train and save a churn model whose scores read as probabilities."""
+    training.train_calibrated_model(_lake(spark, args))
+
+
+@_command("push-scores", *_SILVER, *_CRM, "--current")
+def _push_scores(spark: SparkSession, args: Namespace) -> None:
+    """Score all customers with the saved model and upsert the scores into the CRM."""
+    lake = _lake(spark, args)
+    described = features.current_rfm(lake.silver.read()) if args.current else None
+    crm.push_scores(lake, _score_table(lake, args), described)
+
+
+@_command("publish", *_LANDING, *_TOPIC)
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Send the lines of the landing files to the order topic as JSON events."""
+    ingest.publish_orders(_landing(spark, args), _run_dates(args), _topic(spark, args))
+
+
+@_command("stream", "job", *_SILVER, *_TOPIC, *_TRIGGER)
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep one table current from the order topic, until stopped."""
+    start, orders = _ORDER_STREAM_JOBS[args.job], decode_orders(_topic(spark, args).stream())
+    runner.finish(start(_lake(spark, args), orders, interval=_interval(args)))
+
+
+@_command("stream-categories", "--lake", "--catalog", *_TOPIC, *_TRIGGER)
+def _stream_categories(spark: SparkSession, args: Namespace) -> None:
+    """Keep revenue by hour and product category current, until stopped."""
+    lake, orders = _lake(spark, args), decode_orders(_topic(spark, args).stream())
+    catalog = _read(spark, args.catalog, schemas.PRODUCT)
+    query = live_tables.CATEGORY_REVENUE.start(lake, orders, catalog, interval=_interval(args))
+    runner.finish(query)
+
+
+@_command("answer-requests", "--lake", "--requests", *_TRIGGER)
+def _answer_requests(spark: SparkSession, args: Namespace) -> None:
+    """Answer arriving prediction requests with the saved model, until stopped."""
+    files.require(spark, args.requests, "request folder")
+    requests = stream_parquet(spark, args.requests, schemas.REQUEST)
+    runner.finish(jobs.start_request_answering(_lake(spark, args), requests, _interval(args)))
+
+
+@_command("serving-figures", "--lake", *_TRIGGER)
+def _serving_figures(spark: SparkSession, args: Namespace) -> None:
+    """Keep hourly figures of the answered requests, until stopped."""
+    runner.finish(jobs.start_serving_figures(_lake(spark, args), _interval(args)))
+
+
+@_command("query", "name", "--data", "--output")
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query over a folder of source extracts."""
+    result = all_queries()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands; `run` in its result is the chosen job."""
+    parser = argparse.ArgumentParser(prog="tillworks", description=__doc__)
+    parser.add_argument("--cores", type=int, help="run on this machine, with so many cores")
+    subcommands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+    for name, (job, options) in _commands.items():
+        subcommand = subcommands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        subcommand.set_defaults(run=job)
+        for option in options:
+            subcommand.add_argument(option, **_OPTIONS[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job and return the exit status."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    settings = local_settings(args.cores) if args.cores else None
+    spark = SparkSession.getActiveSession() or build_session(f"tillworks {args.command}", settings)
+    try:
+        args.run(spark, args)
+    except JobError as error:
+        log.error("%s", error)
+        return 1
+    return 0

@@ -4,7 +4,8 @@
 around daylight-saving changes. These expressions do not.
 """
 
-from datetime import UTC, datetime
+from collections.abc import Iterable
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,16 @@ def time_literal(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def date_literal(day: date) -> Column:
+    """A constant date. `lit` fails on the early years that placeholders such as 0001-01-01 use."""
+    return F.expr(f"DATE'{day.isoformat()}'")
+
+
+def is_one_of(day: Column, days: Iterable[date]) -> Column:
+    """Whether a date is among some constant ones."""
+    return day.isin([date_literal(each) for each in sorted(days)])
+
+
 def plus_days(time: Column, days: Column | int) -> Column:
     """The same time of day, whole days later or earlier."""
     return time + F.make_dt_interval(F.lit(days))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.measures import line_revenue
+from tillworks.functions.times import date_literal, is_one_of
 from tillworks.operators.conform import empty_as_null, typed_field
 from tillworks.operators.skew import repeat_rows
 from tillworks.schemas import LINE_COLUMNS, RAW_FIELDS
@@ -28,8 +29,8 @@ def _sold_on_days_of(lines: DataFrame) -> Column:
     days = lines.agg(F.collect_set(F.to_date(sold_at))).first()[0]
     if not days:
         return sold_at.isNull()
-    since = F.lit(min(days)).cast("timestamp_ntz")
-    return sold_at.isNull() | ((sold_at >= since) & F.to_date(sold_at).isin(days))
+    since = date_literal(min(days)).cast("timestamp_ntz")
+    return sold_at.isNull() | ((sold_at >= since) & is_one_of(F.to_date(sold_at), days))
 
 
 def unseen_lines(arriving: DataFrame, held: DataFrame) -> DataFrame:

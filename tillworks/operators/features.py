@@ -77,6 +77,11 @@ def rfm_features(lines: DataFrame, cutoff: datetime | None) -> DataFrame:
     )
 
 
+def current_rfm(lines: DataFrame) -> DataFrame:
+    """The RFM features of all customers as they are now."""
+    return rfm_features(lines, current_cutoff(lines))
+
+
 def _around_cutoff(
     lines: DataFrame, cutoff: Column, horizon_days: int, *more_features: Column
 ) -> DataFrame:

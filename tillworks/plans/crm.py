@@ -50,16 +50,17 @@ def upsert_runs(crm: ScoreTable, runs: DataFrame) -> None:
 
 
 def score_customers(
-    lake: Lakehouse, cutoff: datetime | None = None, scored_at: datetime | None = None
+    lake: Lakehouse, customers: DataFrame | None = None, scored_at: datetime | None = None
 ) -> DataFrame:
-    """Score silver's customers with the saved model, in the shape of the CRM's table.
+    """Score customers' RFM features with the saved model, in the shape of the CRM's table.
 
-    By default they are described at the training cutoff. Pass `features.current_cutoff` of the
-    lines to describe them as they are now.
+    By default these are all of silver's customers at the training cutoff. Pass
+    `features.current_rfm` of the lines to describe them as they are now.
     """
     model = ChurnModel.load(lake.spark, lake.churn_model_path)
-    lines = lake.silver.read()
-    customers = features.rfm_features(lines, cutoff or features.holdout_cutoff(lines))
+    if customers is None:
+        lines = lake.silver.read()
+        customers = features.rfm_features(lines, features.holdout_cutoff(lines))
     return model.score(customers).select(
         "customer_id",
         "churn_probability",
@@ -71,9 +72,9 @@ def score_customers(
     )
 
 
-def push_scores(lake: Lakehouse, crm: ScoreTable, cutoff: datetime | None = None) -> None:
-    """Score all customers with the saved model and upsert them into the CRM."""
-    scores = materialize(score_customers(lake, cutoff))
+def push_scores(lake: Lakehouse, crm: ScoreTable, customers: DataFrame | None = None) -> None:
+    """Score the customers, by default all, with the saved model and upsert them into the CRM."""
+    scores = materialize(score_customers(lake, customers))
     customers, churners = scores.agg(F.count("*"), F.count_if(F.col("churn_label") == 1)).first()
     log.info("Scored %d customers, of whom %d are predicted to churn", customers, churners)
     crm.create_if_absent()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.masks import Mask
+from tillworks.functions.times import date_literal, is_one_of
 from tillworks.operators import accounts, history
 from tillworks.operators.skew import lookup
 from tillworks.schemas import ACCOUNT
@@ -89,14 +90,19 @@ class AccountHistory:
         self.dimension.upsert(opened.withColumnRenamed("updated_at", "valid_from"))
 
     def merge(self, updates: DataFrame) -> None:
-        """Splice each delivery (`ds`) into the dimension, in one atomic upsert per delivery."""
+        """Splice each delivery (`ds`) into the dimension, in one atomic upsert per delivery.
+
+        However many deliveries are waiting, the stored edits are searched only once.
+        """
         usable = updates.where(accounts.is_usable_update()).select(*self._edits.read().columns)
-        for delivery in distinct_values(usable, "ds"):
-            edits = usable.where(F.col("ds") == delivery)
-            self._edits.replace_partitions(edits)
-            edited = edits.select("customer_id").distinct()
-            their_edits = lookup(self._edits.read(), edited, ["customer_id"], "left_semi")
-            versioned = history.with_version(history.edit_observations(their_edits))
+        deliveries = distinct_values(usable, "ds")
+        self._edits.replace_partitions(usable)
+        edited = materialize(usable.groupBy("customer_id").agg(F.collect_set("ds").alias("due")))
+        their_edits = materialize(lookup(self._edits.read(), edited, ["customer_id"], "inner"))
+        for done, delivery in enumerate(deliveries, start=1):
+            is_due = F.array_contains("due", date_literal(delivery))
+            edits = their_edits.where(is_due & ~is_one_of(F.col("ds"), deliveries[done:]))
+            versioned = history.with_version(history.edit_observations(edits))
             self.dimension.upsert(history.versions(versioned))
 
 

@@ -20,18 +20,25 @@ class DailyOutcome:
 
 
 def run_daily_batch(
-    lake: Lakehouse, landing: LandingZone, run_dates: Sequence[date], crm: ScoreTable
+    lake: Lakehouse,
+    landing: LandingZone,
+    run_dates: Sequence[date],
+    crm: ScoreTable,
+    new_lines_only: bool = False,
 ) -> DailyOutcome:
     """Check, snapshot and conform each date's file; then retrain, score and update the CRM.
 
     A refused file loads nothing and does not hold up the other dates. A stage that fails raises,
-    so the later ones do not run. Every stage replaces its own output, so a stopped run is resumed
-    by starting it again.
+    so the later ones do not run. Every stage can be repeated, so a stopped run is resumed by
+    starting it again. Set `new_lines_only` for a source that resends earlier lines in every file.
     """
     refused = ingest.refused_dates(landing, run_dates)
     passed = sorted(set(run_dates) - set(refused))
     ingest.snapshot_to_bronze(lake, landing, passed)
-    ingest.load_silver(lake, passed)
-    training = train_churn_model(lake)
-    push_scores(lake, crm, training.cutoff)
+    if new_lines_only:
+        ingest.merge_into_silver(lake, lake.bronze.read_dates(passed))
+    else:
+        ingest.load_silver(lake, passed)
+    # Scoring takes the features that training has stored, which spares a pass over silver.
+    push_scores(lake, crm, train_churn_model(lake).customers)
     return DailyOutcome(passed, refused)

@@ -6,7 +6,7 @@ from tillworks.operators import drift
 from tillworks.operators.conform import with_load_columns
 from tillworks.reporting import log_table
 from tillworks.sources.lakehouse import Lakehouse
-from tillworks.sources.tables import Table
+from tillworks.sources.tables import Table, distinct_values
 
 
 def rejected_lines_table(lake: Lakehouse) -> Table:
@@ -18,16 +18,15 @@ def rejected_lines_table(lake: Lakehouse) -> Table:
 def enforce_schema(lake: Lakehouse, exports: drift.Exports) -> None:
     """Add the lines that fit silver's schema to it and quarantine the others.
 
-    Both tables have a partition per file, so loading a file again does not double its lines.
+    Both tables have a partition per file, so a file that is loaded again replaces its own lines.
     """
     aligned = drift.align_to_silver(exports)
-    accepted = F.col("status") == "accepted"
-    lake.silver.exports.replace_partitions(
-        with_load_columns(aligned.where(accepted).drop("status", "raw_line"))
-    )
-    rejected_lines_table(lake).replace_partitions(
-        aligned.where(~accepted).select("line_no", "status", "raw_line", "file_id")
-    )
+    is_accepted = F.col("status") == "accepted"
+    accepted = with_load_columns(aligned.where(is_accepted).drop("status", "raw_line"))
+    rejected = aligned.where(~is_accepted).select("line_no", "status", "raw_line", "file_id")
+    file_ids = set(map(str, distinct_values(exports.headers, "file_id")))
+    for table, rows in ((lake.silver.exports, accepted), (rejected_lines_table(lake), rejected)):
+        table.replace_partitions(rows, covering=file_ids.intersection(table.partition_values()))
     log_table("Columns left out of silver", sorted(drift.unknown_columns(exports).collect()))
 
 

@@ -1,13 +1,9 @@
 """Building and maintaining the gold tables that dashboards read."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.errors import QualityError
-from tillworks.functions.measures import or_unknown
-from tillworks.functions.times import month_of
 from tillworks.operators import conform, dedup, features, history, quality, reconcile, sales, star
 from tillworks.reporting import log_table
 from tillworks.sources.frames import materialize
@@ -90,53 +86,3 @@ def correct_live_days(
         )
     )
     return report
-
-
-class MonthlyProductTotals:
-    """Totals per month and product, kept current load by load.
-
-    Distinct orders cannot be added up across loads, so a ledger keeps the few columns that the
-    totals need, in one folder per load and month. Applying a load replaces its part of the ledger
-    and recomputes only the months that it touches; doing so twice changes nothing.
-    """
-
-    _GRAIN = ("sale_month", "product_id")
-
-    def __init__(self, lake: Lakehouse):
-        self._totals = lake.gold(
-            "monthly_product_totals",
-            "product_id string, line_count bigint, order_count bigint, units bigint, "
-            "revenue double, sale_month date",
-            partition_by=["sale_month"],
-        )
-        self._ledger = lake.gold(
-            "monthly_product_ledger",
-            "product_id string, invoice_id string, quantity int, price double, load string, "
-            "sale_month date",
-        )
-
-    def read(self) -> DataFrame:
-        """The stored totals."""
-        measures = ["line_count", "order_count", "units", "revenue"]
-        return self._totals.read().select(*self._GRAIN, *measures)
-
-    def apply(self, load: str, lines: DataFrame) -> None:
-        """Count the typed lines of a named load, in place of any earlier load of that name."""
-        months = self._enter_in_ledger(load, lines)
-        touched = self._ledger.read().where(F.col("sale_month").isin(months))
-        totals = sales.line_totals(touched, self._GRAIN)
-        self._totals.replace_partitions(totals.hint("rebalance", "sale_month"), months)
-
-    def _enter_in_ledger(self, load: str, lines: DataFrame) -> list[date]:
-        """Store a load's lines; return the months that it has now or had before."""
-        folder = f"{self._ledger.path}/load={load}"
-        entries = Table(self._ledger.spark, folder, partition_by=["sale_month"])
-        narrow = sales.dated(lines).select(
-            or_unknown("product_id").alias("product_id"),
-            "invoice_id",
-            "quantity",
-            "price",
-            month_of("invoice_date").alias("sale_month"),
-        )
-        entries.replace_partitions(narrow, entries.partition_dates())
-        return entries.partition_dates()

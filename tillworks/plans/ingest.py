@@ -15,6 +15,7 @@ from tillworks.operators import conform, dedup, quality
 from tillworks.operators.events import encode_events
 from tillworks.reporting import log, log_table
 from tillworks.schemas import RAW_LINE
+from tillworks.sources import files
 from tillworks.sources.csv_files import LandingZone
 from tillworks.sources.lakehouse import Lakehouse
 from tillworks.sources.tables import DatedTable
@@ -41,10 +42,11 @@ def refused_dates(landing: LandingZone, run_dates: Sequence[date]) -> dict[date,
     return refused
 
 
-def check_landing_file(landing: LandingZone, run_date: date) -> None:
-    """The gate for one file: report all rules, then fail unless it exists and passes them all."""
-    if reason := refused_dates(landing, [run_date]).get(run_date):
-        raise QualityError(f"landing file of {run_date} is refused: {reason}")
+def check_landing_files(landing: LandingZone, run_dates: Sequence[date]) -> None:
+    """The gate: report all rules, then fail unless every file exists and passes them all."""
+    if refused := refused_dates(landing, run_dates):
+        reasons = (f"{day} is refused: {reason}" for day, reason in sorted(refused.items()))
+        raise QualityError("; ".join(reasons))
 
 
 def snapshot_to_bronze(lake: Lakehouse, landing: LandingZone, run_dates: Sequence[date]) -> None:
@@ -83,6 +85,7 @@ def merge_into_silver(lake: Lakehouse, raw: DataFrame) -> None:
 
 def rebuild_silver(lake: Lakehouse) -> None:
     """Replace silver's daily loads by all of bronze, less the overlap between snapshots."""
+    files.require(lake.spark, lake.bronze.path, "bronze")
     lines = dedup.first_snapshot_copies(conform.typed_lines(lake.bronze.read()))
     lake.silver.daily.replace(conform.with_load_columns(lines).hint("rebalance", "ds"))
 

@@ -31,7 +31,7 @@ def _stored_and_waiting(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def churn_score_push(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM's table after the saved model's scores for all customers are upserted."""
     lake = _crm_lake(spark, data_dir)
-    crm.push_scores(lake, lake.crm_scores, train_churn_model(lake).cutoff)
+    crm.push_scores(lake, lake.crm_scores, train_churn_model(lake).customers)
     return lake.crm_scores.read()
 
 
@@ -39,7 +39,7 @@ def churn_scores_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's scores for all customers as they are now, not as of the holdout cutoff."""
     lake = silver_lake(spark, data_dir)
     train_churn_model(lake)
-    return crm.score_customers(lake, features.current_cutoff(lake.silver.read()))
+    return crm.score_customers(lake, features.current_rfm(lake.silver.read()))
 
 
 def daily_landing_to_crm(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tillworks.operators import conform, sales
 from tillworks.operators.history import versioned_sales
 from tillworks.plans import gold
+from tillworks.plans.product_totals import MonthlyProductTotals
 from tillworks.queries import sql_parts as sql
 from tillworks.queries.inputs import bronze_lake, silver_lake, silver_lines
 from tillworks.sources.extracts import read_extract
 from tillworks.sources.frames import materialize
 from tillworks.sources.lakehouse import Lakehouse
-from tillworks.sources.tables import distinct_values
 
 _CUSTOMER_VERSIONS = f"""{sql.CUSTOMER_LINES},
 observations AS (
@@ -122,12 +122,12 @@ GROUP BY sale_date
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly product totals that start from silver and then take in one run date at a time."""
-    totals = gold.MonthlyProductTotals(Lakehouse.scratch(spark))
-    totals.apply("history", silver_lines(spark, data_dir))
-    raw = read_extract(spark, data_dir, "landing_rows")
-    lines = conform.typed_lines(raw)
-    for run_date in distinct_values(raw, "ds"):
-        totals.apply(run_date.isoformat(), lines.where(F.col("ds") == run_date))
+    lake = silver_lake(spark, data_dir)
+    totals = MonthlyProductTotals(lake)
+    totals.create_if_absent()
+    landed = conform.typed_lines(read_extract(spark, data_dir, "landing_rows"))
+    lake.silver.daily.append(conform.with_load_columns(landed))
+    totals.apply(lake.silver.daily.run_dates())
     return totals.read()
 
 

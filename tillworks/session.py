@@ -15,10 +15,35 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat their plans for every run date and micro-batch. With one class loader and a
+    # larger cache, the generated code is compiled only the first time.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# One JVM that both plans and executes: collect for throughput, and leave room for generated code.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+)
 
-def build_session(name: str = "tillworks", settings: Mapping[str, str] | None = None) -> SparkSession:
+
+def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
+    """The settings for running on one machine, with one shuffle partition per core."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+    }
+
+
+def build_session(
+    name: str = "tillworks", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session; the master and the sizing come from spark-submit or from `settings`."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

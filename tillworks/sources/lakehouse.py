@@ -36,12 +36,18 @@ class Silver:
 
     def read(self) -> DataFrame:
         """The lines loaded in batch, which are the authoritative record of sales."""
-        parts = [table.read() for table in (self.daily, self.exports) if table.exists()]
-        if self.history is not None:
-            parts.append(as_declared(self.history, schemas.LOADED_LINE))
-        parts = parts or [self.daily.read()]
-        columns = [*schemas.LINE_COLUMNS, "ingested_at", line_revenue().alias("revenue")]
-        return reduce(DataFrame.union, [part.select(*columns) for part in parts])
+        return self.read_with_run_date().drop("ds")
+
+    def read_with_run_date(self) -> DataFrame:
+        """The batch lines with the `ds` of their daily load; it is null for all others."""
+        others = [] if self.history is None else [self.history]
+        if self.exports.exists():
+            others.append(self.exports.read())
+        parts = [part.withColumn("ds", F.lit(None)) for part in others]
+        if self.daily.exists() or not parts:
+            parts.append(self.daily.read())
+        declared = (as_declared(part, f"{schemas.LOADED_LINE}, ds date") for part in parts)
+        return reduce(DataFrame.union, declared).withColumn("revenue", line_revenue())
 
     def read_with_stream(self) -> DataFrame:
         """Batch and streamed lines, marked by `origin`, with one id per customer on both paths."""

@@ -55,7 +55,7 @@ class Table:
         stored = self.spark.read.load(self.path, self.file_format, rows.schema)
         return stored.select(*map(quoted, rows.columns))
 
-    def replace_partitions(self, rows: DataFrame, covering: Iterable[date] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, covering: Iterable[date | str] = ()) -> None:
         """Replace the partitions that the rows fall in.
 
         A partition in `covering` that gets no rows is emptied. All others stay untouched.
@@ -70,10 +70,10 @@ class Table:
             if set(files.child_names(self.spark, folder)) == names:
                 rows.drop(column).limit(0).write.save(folder, self.file_format, mode="overwrite")
 
-    def partition_dates(self) -> list[date]:
-        """The stored values of a partition column of dates, oldest first."""
+    def partition_values(self) -> list[str]:
+        """The stored values of the partition column, as their folders spell them."""
         (column,) = self.partition_by
-        return stored_dates(self.spark, self.path, column)
+        return stored_values(self.spark, self.path, column)
 
     def select_by_path(self) -> str:
         """The SQL that reads the folder without any catalog entry."""
@@ -94,14 +94,19 @@ def date_folder(root: str, run_date: date) -> str:
     return f"{root}/ds={run_date.isoformat()}"
 
 
-def stored_dates(spark: SparkSession, root: str, column: str = "ds") -> list[date]:
-    """The dates that have a partition folder under the root, oldest first."""
+def stored_values(spark: SparkSession, root: str, column: str) -> list[str]:
+    """The values of a column that have a partition folder under the root."""
     folders = (name.partition("=") for name in files.child_names(spark, root))
-    return sorted(date.fromisoformat(value) for key, _, value in folders if key == column)
+    return sorted(value for key, _, value in folders if key == column)
+
+
+def stored_dates(spark: SparkSession, root: str) -> list[date]:
+    """The run dates that have a folder under the root, oldest first."""
+    return list(map(date.fromisoformat, stored_values(spark, root, "ds")))
 
 
 def distinct_values(rows: DataFrame, column: str) -> list:
-    """The values of a column that names runs or deliveries, of which there are few, in order."""
+    """The values of a column that names runs or files, of which there are few, in order."""
     return sorted(value for (value,) in rows.select(column).distinct().collect())
 
 
@@ -111,6 +116,10 @@ class DatedTable(Table):
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path, f"{schema}, ds date", partition_by=["ds"])
 
+    def run_dates(self) -> list[date]:
+        """The stored run dates, oldest first."""
+        return stored_dates(self.spark, self.path)
+
     def read_dates(self, run_dates: Iterable[date]) -> DataFrame:
         """Read some run dates without listing the others; fail if one is not stored."""
         folders = [date_folder(self.path, run_date) for run_date in sorted(set(run_dates))]

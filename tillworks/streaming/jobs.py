@@ -14,6 +14,7 @@ from tillworks.ml.serving import RESPONSE, answer_requests
 from tillworks.operators.features import recency_at
 from tillworks.schemas import LINE_COLUMNS, TYPED_LINE
 from tillworks.sources import files
+from tillworks.sources.frames import small_frame
 from tillworks.sources.lakehouse import Lakehouse
 from tillworks.sources.tables import Table
 from tillworks.sources.topics import stream_parquet
@@ -60,9 +61,14 @@ def start_order_metrics(
 ) -> StreamingQuery:
     """Replace the all-time totals with the full result after every micro-batch."""
     table = order_metrics_table(lake)
+
+    def store(totals: DataFrame, _batch: int) -> None:
+        # An overwrite clears the folder first. With the one row computed beforehand, the last
+        # totals stay readable while the micro-batch runs, and also if it fails.
+        table.replace(small_frame(lake.spark, totals.collect(), table.schema))
+
     writer = aggregates.all_time_totals(orders).writeStream.outputMode("complete")
-    writer = writer.foreachBatch(lambda totals, _: table.replace(totals))
-    return runner.start(lake, "live_order_metrics", writer, interval)
+    return runner.start(lake, "live_order_metrics", writer.foreachBatch(store), interval)
 
 
 def start_order_decoding(
@@ -141,5 +147,7 @@ def start_serving_figures(
     lake: Lakehouse, interval: str | None = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Keep hourly figures of the stored responses. Start it after the answering job."""
-    responses = stream_parquet(lake.spark, responses_table(lake).path, RESPONSE)
+    path = responses_table(lake).path
+    files.require(lake.spark, path, "response table")
+    responses = stream_parquet(lake.spark, path, RESPONSE)
     return SERVING_FIGURES.start(lake, responses, interval=interval)
