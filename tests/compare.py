@@ -2,11 +2,14 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from tillworks.queries.catalog import Query
 from tillworks.sources.extracts import SCHEMAS, extract_path
 
 _SPARK_TYPES = {
@@ -58,11 +61,54 @@ def assert_same_rows(actual: Iterable[Sequence] | DataFrame, expected: Iterable[
     got, wanted = sorted(map(tuple, rows), key=_order), sorted(map(tuple, expected), key=_order)
     for left, right in zip(got, wanted):
         assert len(left) == len(right) and all(map(same_value, left, right)), f"{left} != {right}"
-    assert len(got) == len(wanted)
-
-
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the columns, types and rows of the SQL."""
-    columns, rows = run_sql(sql, data_dir)
-    assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-    assert_same_rows(result, rows)
+    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as `explain` prints it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@dataclass(frozen=True)
+class Result:
+    """What a query gave for a folder of extracts."""
+
+    name: str
+    data_dir: str
+    columns: list[tuple[str, str]]
+    rows: list[Row]
+    plan: str
+
+    @classmethod
+    def of(cls, query: Query, spark: SparkSession, data_dir: str) -> "Result":
+        """Run the query and collect its rows."""
+        rows = query(spark, data_dir)
+        return cls(query.__name__, data_dir, rows.dtypes, rows.collect(), physical_plan(rows))
+
+    def assert_matches(self, sql: str) -> None:
+        """The result has the columns, types and rows of the SQL."""
+        columns, rows = run_sql(sql, self.data_dir)
+        assert self.columns == columns, f"{self.columns} != {columns}"
+        assert_same_rows(self.rows, rows)
+
+    def assert_matches_on(self, names: Sequence[str], sql: str) -> None:
+        """The result has the rows of the SQL as far as the named columns go."""
+        records = sql_records(sql, self.data_dir)
+        assert_same_rows(
+            ([row[name] for name in names] for row in self.rows),
+            ([record[name] for name in names] for record in records),
+        )
+
+    def beside(self, sql: str, *keys: str) -> list[tuple[Row, dict]]:
+        """Each row with the SQL's record of the same key; both must have the same keys."""
+        records = {tuple(map(each.get, keys)): each for each in sql_records(sql, self.data_dir)}
+        own_keys = [tuple(row[key] for key in keys) for row in self.rows]
+        assert sorted(own_keys) == sorted(records)
+        return [(row, records[key]) for row, key in zip(self.rows, own_keys)]
+
+
+def results_of(*queries: Query, on: Sequence[str] = ("sample", "odd")) -> pytest.MarkDecorator:
+    """Run a test once for each query and named folder, with what it gave as `result`."""
+    cases = [(query, data) for query in queries for data in on]
+    names = [f"{query.__name__}-{data}" for query, data in cases]
+    return pytest.mark.parametrize("result", cases, ids=names, indirect=True)
