@@ -25,8 +25,9 @@ def test_the_split_is_exact_and_depends_only_on_the_seed(spark):
         F.col("id").cast("string").alias("customer_id"),
         (F.col("id") < 3404).cast("int").alias("churned"),
     )
-    split = set(stratified_split(customers).collect())
-    sizes = Counter((row.split, row.churned) for row in split)
-    assert sizes == {("test", 1): 681, ("test", 0): 328, ("train", 1): 2723, ("train", 0): 1310}
-    assert set(stratified_split(customers.repartition(3)).collect()) == split
-    assert set(stratified_split(customers, seed=1).collect()) != split
+    split = stratified_split(customers)
+    rows = set(split.rows.collect())
+    counted = {name: Counter(r.churned for r in rows if r.split == name) for name in split.sizes}
+    assert counted == split.sizes == {"test": {1: 681, 0: 328}, "train": {1: 2723, 0: 1310}}
+    assert set(stratified_split(customers.repartition(3)).rows.collect()) == rows
+    assert set(stratified_split(customers, seed=1).rows.collect()) != rows

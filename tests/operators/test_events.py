@@ -11,7 +11,7 @@ def decode(spark, *payloads):
 
 
 def test_numbers_in_text_fields_keep_their_spelling(spark):
-    spellings = ["100234.0", "12345678.0", "1.50", "1e3", "-0", "123456789012345678901"]
+    spellings = ["100234.0", "12345678.0", "1.50", "1e3", "1e999", "-0", "123456789012345678901"]
     events = decode(spark, *(f'{{"Customer ID" : {n} ,"Invoice":{n}}}' for n in spellings))
     assert [(event.invoice_id, event.customer_id) for event in events] == [(n, n) for n in spellings]
 
@@ -41,3 +41,8 @@ def test_anything_but_one_whole_object_is_all_null_and_is_kept(spark):
     events = decode(spark, *broken)
     assert len(events) == len(broken)
     assert {event[name] for event in events for name in LINE_COLUMNS} == {None}
+
+
+def test_nested_and_repeated_keys_do_not_disturb_the_others(spark):
+    (event,) = decode(spark, '{"x": {"Invoice": 1.0}, "x": 2, "Invoice": 2.50, "Quantity": 3}')
+    assert (event.invoice_id, event.quantity) == ("2.50", 3)

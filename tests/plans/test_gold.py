@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, line, lines_frame
 from tests.compare import assert_same_rows
-from tillworks.operators import conform, sales
+from tillworks.operators import conform, history, sales
 from tillworks.plans import gold
 from tillworks.plans.product_totals import MonthlyProductTotals
 from tillworks.plans.sql_models import SqlModel, build_models, check_models
@@ -45,7 +45,7 @@ def test_monthly_totals_follow_late_lines_and_reloads(lake):
     assert untouched and september_files() == untouched
 
 
-def test_every_fact_key_is_in_its_dimension_after_a_second_refresh(spark, lake):
+def test_the_star_is_whole_after_a_second_refresh_and_a_partial_one_is_noticed(spark, lake):
     moved = line(invoice_id="1002", invoice_date=at("2025-11-24 11:00:00"), country="Sudia")
     load(lake, FIRST, line(), line(), moved, line(customer_id=None, product_id=None))
     catalog = frame(spark, PRODUCT, [{"product_id": "P1", "category": "tea"}])
@@ -59,6 +59,10 @@ def test_every_fact_key_is_in_its_dimension_after_a_second_refresh(spark, lake):
         used = fact.select(f"{name}_key").dropna().distinct()
         assert_same_rows(lake.gold(f"dim_{name}").read().select(f"{name}_key"), used.collect())
 
+    gold.store_customer_dimension(lake, history.versioned_sales(lines_frame(spark, [moved])))
+    broken = gold.check_star(lake).where("NOT success").select("rule", "unexpected")
+    assert_same_rows(broken, [("version_exists", 1), ("version_covers_sale", 1)])
+
 
 def test_batch_figures_overwrite_live_ones_and_live_only_days_stay(spark, lake):
     live, sold_on = DAILY_METRICS.table(lake), date(2025, 11, 24)

@@ -39,8 +39,10 @@ def test_a_view_on_a_path_follows_later_writes(spark, tmp_path):
     table = Table(spark, str(tmp_path / "odd `name`"))
     table.replace(spark.range(1))
     table.create_view("numbers")
+    table.create_view("lasting_numbers", database="default")
     table.replace(spark.range(5, 7))
     assert_same_rows(spark.sql("SELECT * FROM numbers"), [(5,), (6,)])
+    assert_same_rows(spark.table("default.lasting_numbers"), [(5,), (6,)])
     assert_same_rows(spark.sql(table.select_by_path()), [(5,), (6,)])
 
 

@@ -58,6 +58,11 @@ def test_an_upsert_that_fails_halfway_changes_nothing(spark, table):
     assert_same_rows(table.read(), [("0", 1.0, NOON), ("1", 3.0, NOON)])
 
 
+def test_rows_that_a_retried_task_loaded_twice_are_merged_once(in_database):
+    upsert(in_database, ("a", 1.0, NOON), ("a", 1.0, NOON))
+    assert in_database.count() == 1
+
+
 def test_many_upserts_are_folded_into_few_folders(spark, in_folder):
     expected = {}
     for number in range(20):

@@ -13,7 +13,7 @@ from tillworks.plans import customers
 from tillworks.plans.product_totals import MonthlyProductTotals
 from tillworks.queries.customers import CUSTOMER_CORRECTION_MERGE_SQL
 from tillworks.queries.dashboards import MONTHLY_REVENUE_SQL
-from tillworks.schemas import REQUEST, SCORE
+from tillworks.schemas import PRODUCT, REQUEST, SCORE
 from tillworks.sources.jdbc import JdbcTable
 from tillworks.streaming import jobs, live_tables
 
@@ -104,3 +104,21 @@ def test_a_named_query_is_written_to_a_folder(spark, run, tmp_path, data_dirs):
     run("query monthly_revenue --data {data} --output {tmp}/months")
     _, expected = run_sql(MONTHLY_REVENUE_SQL, data_dirs["odd"])
     assert_same_rows(spark.read.parquet(str(tmp_path / "months")), expected)
+
+
+def test_sql_models_are_built_from_a_file_and_offered_as_views(spark, run, tmp_path):
+    (tmp_path / "models.toml").write_text(
+        """
+        [chosen]
+        sql = "SELECT category FROM catalog WHERE product_id LIKE :pattern"
+        stored = true
+        key = "category"
+        """
+    )
+    products = [{"product_id": f"P{number}", "category": "tea"} for number in (1, 2)]
+    frame(spark, PRODUCT, products).write.parquet(str(tmp_path / "catalog"))
+    build = "build-models {lake} --models {tmp}/models.toml --source catalog={tmp}/catalog"
+    run(build + " --parameter pattern=P%", status=1)
+    run(build + " --parameter pattern=P1")
+    run("create-view chosen {lake}")
+    assert spark.table("default.chosen").collect() == [("tea",)]

@@ -16,16 +16,17 @@ from tillworks import schemas
 from tillworks.errors import JobError, QualityError
 from tillworks.operators import drift, features, reconcile
 from tillworks.operators.events import decode_orders
-from tillworks.plans import crm, customers, exports, gold, ingest, training
+from tillworks.plans import crm, customers, exports, gold, ingest, sql_models, training
 from tillworks.plans.daily import run_daily_batch
 from tillworks.plans.product_totals import MonthlyProductTotals
 from tillworks.queries.catalog import all_queries
-from tillworks.reporting import log
+from tillworks.reporting import log, require_all
 from tillworks.session import build_session, local_settings
 from tillworks.sources import files
 from tillworks.sources.csv_files import LandingZone
 from tillworks.sources.jdbc import JdbcTable
 from tillworks.sources.lakehouse import Lakehouse
+from tillworks.sources.tables import Table
 from tillworks.sources.topics import FileTopic, KafkaTopic, Topic, stream_parquet
 from tillworks.streaming import jobs, live_tables, runner
 
@@ -43,6 +44,13 @@ _ORDER_STREAM_JOBS = {
     "silver": jobs.start_silver_feed,
 }
 
+
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_PAIRS = dict(type=_pair, nargs="+", default=())
 _OPTIONS = {
     "--lake": dict(required=True, help="root folder of the lakehouse"),
     "--history": dict(help="invoice lines loaded before this lakehouse, read in place"),
@@ -68,6 +76,11 @@ _OPTIONS = {
     "--catch-up": dict(action="store_true", help="work off the waiting messages, then stop"),
     "--data": dict(required=True, help="folder of source extracts"),
     "--output": dict(help="new Parquet folder for the result (default: print its first rows)"),
+    "--models": dict(required=True, help="TOML file of SQL models"),
+    "--source": dict(**_PAIRS, metavar="NAME=PATH", help="Parquet tables that the models read"),
+    "--parameter": dict(**_PAIRS, metavar="NAME=VALUE", help="values for :name in the models"),
+    "--database": dict(default="default", help="database of the catalog that gets the view"),
+    "table": dict(help="name of a gold table"),
     "job": dict(choices=_ORDER_STREAM_JOBS, help="the table to keep current"),
     "name": dict(choices=all_queries(), metavar="NAME", help="one of: %(choices)s"),
 }
@@ -189,6 +202,28 @@ def _refresh_star(spark: SparkSession, args: Namespace) -> None:
     gold.refresh_star(_lake(spark, args), _read(spark, args.catalog, schemas.PRODUCT))
 
 
+@_command("check-star", "--lake")
+def _check_star(spark: SparkSession, args: Namespace) -> None:
+    """Fail unless the stored fact and dimensions agree."""
+    require_all("Star integrity", gold.check_star(_lake(spark, args)).collect(), "success")
+
+
+@_command("build-models", "--lake", "--models", "--source", "--parameter")
+def _build_models(spark: SparkSession, args: Namespace) -> None:
+    """Build SQL models in dependency order, and fail unless their keys pass all tests."""
+    lake, models = _lake(spark, args), sql_models.read_models(args.models)
+    sources = {name: Table(spark, path).read() for name, path in args.source}
+    sql_models.build_models(lake, models, sources, dict(args.parameter))
+    if any(model.key for model in models):
+        require_all("Model tests", sql_models.check_models(lake, models).collect(), "passed")
+
+
+@_command("create-view", "table", "--lake", "--database")
+def _create_view(spark: SparkSession, args: Namespace) -> None:
+    """Put a view on a gold table's folder into the catalog, for dashboards to query."""
+    _lake(spark, args).gold(args.table).create_view(args.table, args.database)
+
+
 @_command("refresh-totals", *_SILVER, "--date")
 def _refresh_totals(spark: SparkSession, args: Namespace) -> None:
     """Update the monthly product totals for the months that the run dates' loads touch."""

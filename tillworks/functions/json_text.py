@@ -1,7 +1,7 @@
 """Strict reading of JSON objects, on top of `from_json`."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import quoted, with_column_once
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _END_MARK = "_end_of_message"
+# How the text starts that `from_json` prints for a number whose spelling it may have changed.
+_REPRINTED_NUMBER = r'^(-?[0-9]+\.[0-9]|0\z|"-?Infinity")'
 
 
-def quote_numbers(text: Column, keys: Iterable[str]) -> Column:
-    """Put quotes around the bare numbers under `keys`, so that they keep their spelling.
+def as_spelled(parsed: Column, text: Column, key: str) -> Column:
+    """A member that was `parsed` as a string from the JSON `text`, with a number's own spelling.
 
-    Reading a number as text, `from_json` prints it anew: the id 12345678.0 would come out as
-    '1.2345678E7'.
+    Reading a number as a string, `from_json` prints it anew: the id 12345678.0 comes out as
+    '1.2345678E7'. Only where that has happened is the text read again, with the number in
+    quotes. A job that does not use the member pays nothing for this.
     """
-    names = "|".join(map(re.escape, keys))
-    return F.regexp_replace(text, rf'"({names})"\s*+:\s*+({_NUMBER})(?=\s*[,}}])', '"$1":"$2"')
+    member = rf'"{re.escape(key)}"\s*+:\s*+(-?[0-9][0-9.eE+-]*+)'
+    written = F.regexp_extract(text, member, 1)
+    is_altered = parsed.rlike(_REPRINTED_NUMBER) & ~written.isin("", parsed)
+    in_quotes = F.regexp_replace(text, member, f'"{key}":"$1"')
+    return F.when(is_altered, F.get_json_object(in_quotes, f"$['{key}']")).otherwise(parsed)
 
 
 def with_json_object(

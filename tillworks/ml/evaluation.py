@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.ordering import with_sum_before
+
+# No honest feature sorts churners from the others this well by itself, in either direction.
+LEAKING_ROC_AREA = 0.99
+
 _CLASSES = (0, 1)
 _MEASURES = ("precision_rate", "recall_rate", "f1")
 _BANDS = 10
@@ -58,6 +63,36 @@ def squared_errors(rows: DataFrame, probabilities: Sequence[str]) -> DataFrame:
     return rows.agg(*errors)
 
 
+def roc_areas(rows: DataFrame, scores: Sequence[str]) -> DataFrame:
+    """Per score column, the exact chance that a churner scores higher than a retained customer.
+
+    Ties count half, and customers without the score are left out. There is no area unless both
+    classes occur. Pairs are counted from a running sum over the distinct scores, never formed.
+    """
+    values = rows.select("churned", *(F.col(name).cast("double") for name in scores))
+    histogram = (
+        values.unpivot("churned", list(scores), "score", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("score", "value")
+        .agg(F.sum("churned").alias("churners"), F.sum(1 - F.col("churned")).alias("retained"))
+    )
+    counted = with_sum_before(histogram, "before", "retained", ["score", "value"])
+    churners, retained = F.sum("churners"), F.sum("retained")
+    beaten = F.sum(F.col("churners") * (F.col("before") + F.col("retained") / 2))
+    # The columns follow one another in the running sum, so each starts from its least value.
+    area = F.try_divide(F.try_divide(beaten, churners) - F.min("before"), retained)
+    customers = (churners + retained).alias("customers")
+    return counted.groupBy("score").agg(customers, area.alias("roc_area"))
+
+
+def leakage_audit(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each feature's own ROC area against `churned`, and whether it gives the label away."""
+    area = F.col("roc_area")
+    leaks = F.coalesce(F.greatest(area, 1 - area) >= LEAKING_ROC_AREA, F.lit(False))
+    areas = roc_areas(labelled, features).withColumnRenamed("score", "feature")
+    return areas.withColumn("leaks", leaks)
+
+
 def calibration_bands(rows: DataFrame) -> DataFrame:
     """Predicted against observed churn in ten bands of `churn_probability`, with their lift."""
     probability = F.col("churn_probability")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillworks.errors import TrainingError
 from tillworks.functions.measures import round_money
-from tillworks.ml.split import SEED, balanced_weight, class_sizes
+from tillworks.ml.split import SEED, Split, balanced_weight, part
 from tillworks.operators.features import RFM
 from tillworks.sources import files
 from tillworks.sources.frames import small_frame
@@ -68,12 +68,15 @@ class ChurnModel:
     @classmethod
     def fit(
         cls,
-        train: DataFrame,
+        customers: Split,
         features: Sequence[str] = RFM,
         classifier: ProbabilisticClassifier | None = None,
     ) -> "ChurnModel":
-        """Fit `churned` with balanced class weights. The same rows always give the same model."""
-        sizes = class_sizes(train)
+        """Fit `churned` on the train part, with balanced class weights.
+
+        The same rows always give the same model.
+        """
+        train, sizes = part(customers.rows, "train"), customers.sizes["train"]
         if not sizes:
             raise TrainingError("there is no labelled customer to train on")
         # Sums of binary fractions are exact, so the order in which tasks finish breaks no ties.

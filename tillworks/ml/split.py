@@ -8,12 +8,13 @@ row of the part. Assigning the parts is then a comparison with a few constants.
 
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 SEED = 42
@@ -34,61 +35,83 @@ def class_quotas(sizes: Mapping[int, int], share: Fraction) -> dict[int, int]:
     return quotas
 
 
-def _part_ends(
-    bucket_sizes: list[tuple[int, int, int]], held_out: Mapping[str, Fraction]
-) -> dict[tuple[int, int, int], str]:
-    """Where each class's share of each part ends, as label, bucket and place in the bucket."""
-    sizes: Counter[int] = Counter()
-    for label, _, size in bucket_sizes:
-        sizes[label] += size
-    ends, taken = {}, Counter()
+@dataclass(frozen=True)
+class Split:
+    """Rows with the name of their part in `split`, and each part's number of rows per class."""
+
+    rows: DataFrame
+    sizes: Mapping[str, Counter[int]]
+
+    def population(self) -> Counter[int]:
+        """The number of rows per class over all parts."""
+        return sum(self.sizes.values(), Counter())
+
+    def with_class_weights(self) -> DataFrame:
+        """The rows with `class_weight`, balanced over the train part and null for all others."""
+        weight = F.when(F.col("split") == "train", balanced_weight(self.sizes["train"]))
+        return self.rows.withColumn("class_weight", weight)
+
+
+def _part_sizes(buckets: list[Row], held_out: Mapping[str, Fraction]) -> dict[str, Counter[int]]:
+    population: Counter[int] = Counter()
+    for label, _, size in buckets:
+        population[label] += size
+    sizes, left = {}, population
     for name, share in held_out.items():
-        for label, quota in class_quotas(sizes, share).items():
-            place = taken[label] = min(taken[label] + quota, sizes[label])
-            for _, bucket, size in (row for row in bucket_sizes if row[0] == label):
-                if 0 < place <= size:
-                    ends.setdefault((label, bucket, place), name)
-                place -= size
-    return ends
+        sizes[name] = Counter(class_quotas(population, share)) & left
+        left = left - sizes[name]
+    return sizes | {"train": left}
+
+
+def _locate(buckets: list[Row], label: int, place: int) -> tuple[int, int, int]:
+    """Turn a row's place in its class into its label, its bucket and its place in the bucket."""
+    for _, bucket, size in (row for row in buckets if row.label == label):
+        if place <= size:
+            break
+        place -= size
+    return label, bucket, place
+
+
+def _is_any(columns: list[str], values: Iterable[tuple]) -> Column:
+    matches = (F.struct(*columns) == F.struct(*map(F.lit, value)) for value in values)
+    return reduce(or_, matches, F.lit(False))
 
 
 def stratified_split(
-    rows: DataFrame,
-    held_out: Mapping[str, Fraction] = TEST_FIFTH,
-    label: str = "churned",
-    key: str = "customer_id",
-    seed: int = SEED,
-) -> DataFrame:
-    """Add `split`: the name of a held-out part, or 'train' for the rest.
-
-    `key` must be unique. The rows are read three times, so pass stored or materialized ones.
+    customers: DataFrame, held_out: Mapping[str, Fraction] = TEST_FIFTH, seed: int = SEED
+) -> Split:
+    """Divide the customers into the held-out parts and 'train', with equal shares of churners.
+
+    The rows are read three times, so pass stored or materialized ones.
     """
+    key, label = F.col("customer_id"), F.col("churned")
     draw = F.xxhash64(F.lit(seed), key)
-    drawn = rows.select(
-        F.col(label).alias("label"),
+    drawn = customers.select(
+        label.alias("label"),
         F.shiftright(draw, 64 - _BUCKET_BITS).cast("int").alias("bucket"),
         draw.alias("draw"),
-        F.col(key).alias("key"),
+        key.alias("key"),
     )
-    ends = _part_ends(sorted(drawn.groupBy("label", "bucket").count().collect()), held_out)
-
-    def is_any(columns: list[str], values) -> Column:
-        matches = (F.struct(*columns) == F.struct(*map(F.lit, value)) for value in values)
-        return reduce(or_, matches, F.lit(False))
+    buckets = sorted(drawn.groupBy("label", "bucket").count().collect())
+    sizes = _part_sizes(buckets, held_out)
+    ends, taken = {}, Counter()
+    for name in held_out:
+        taken += sizes[name]
+        ends |= {_locate(buckets, value, taken[value]): name for value in sizes[name]}
 
     in_bucket = Window.partitionBy("label", "bucket").orderBy("draw", "key")
     last_rows = (
-        drawn.where(is_any(["label", "bucket"], (end[:2] for end in ends)))
+        drawn.where(_is_any(["label", "bucket"], (end[:2] for end in ends)))
         .withColumn("place", F.row_number().over(in_bucket))
-        .where(is_any(["label", "bucket", "place"], ends))
+        .where(_is_any(["label", "bucket", "place"], ends))
         .collect()
     )
     split = F.lit("train")
     for last in sorted(last_rows, key=lambda row: (row.bucket, row.place), reverse=True):
-        reached = (draw < last.draw) | ((draw == last.draw) & (F.col(key) <= last.key))
+        reached = (draw < last.draw) | ((draw == last.draw) & (key <= last.key))
         name = ends[last.label, last.bucket, last.place]
-        split = F.when((F.col(label) == last.label) & reached, name).otherwise(split)
-    return rows.withColumn("split", split)
+        split = F.when((label == last.label) & reached, name).otherwise(split)
+    return Split(customers.withColumn("split", split), sizes)
 
 
 def part(rows: DataFrame, name: str) -> DataFrame:
@@ -96,21 +119,10 @@ def part(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col("split") == name)
 
 
-def class_sizes(rows: DataFrame, label: str = "churned") -> dict[int, int]:
-    """The number of rows in each class."""
-    return dict(rows.groupBy(label).count().collect())
-
-
-def balanced_weight(sizes: Mapping[int, int], label: str = "churned") -> Column:
-    """The weight with which every class adds up to the same total: rows / (classes x class rows)."""
+def balanced_weight(sizes: Mapping[int, int]) -> Column:
+    """The weight that gives every class the same total: rows / (classes x rows of the class)."""
     weight = F.lit(None).cast("double")
-    for value, size in sizes.items():
+    for label, size in sizes.items():
         own = sum(sizes.values()) / (len(sizes) * size)
-        weight = F.when(F.col(label) == value, own).otherwise(weight)
+        weight = F.when(F.col("churned") == label, own).otherwise(weight)
     return weight
-
-
-def with_class_weights(rows: DataFrame, label: str = "churned") -> DataFrame:
-    """Add `class_weight`, balanced over the train rows of a split and null for all others."""
-    weight = balanced_weight(class_sizes(part(rows, "train"), label), label)
-    return rows.withColumn("class_weight", F.when(F.col("split") == "train", weight))

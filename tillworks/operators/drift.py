@@ -6,6 +6,7 @@ lines themselves are never grouped by file, so one file may be of any size.
 
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,14 +32,13 @@ class Exports:
 
     def __init__(self, text_lines: DataFrame):
         self._text_lines = text_lines
-        places = F.transform(_expected_names(), lambda name: F.array_position("lower_names", name))
         self.headers = materialize(
             text_lines.groupBy("file_id")
             .agg(F.min_by(F.struct("line_no", "raw_line"), "line_no").alias("first"))
             .select("file_id", "first.*", csv_fields(F.col("first.raw_line")).alias("names"))
             .withColumn("lower_names", F.transform("names", lambda name: F.lower(name)))
             .withColumn("width", F.size("names"))
-            .withColumn("places", F.transform(places, lambda place: place.cast("int") - 1))
+            .withColumn("places", F.transform(_expected_names(), _place_of))
         )
 
     @cached_property
@@ -63,6 +63,10 @@ def _field(index: Column | int) -> Column:
     return non_empty(F.get("fields", index))
 
 
+def _place_of(name: Column | str) -> Column:
+    return F.array_position("lower_names", name).cast("int") - 1
+
+
 def _expected_names() -> Column:
     return F.lit([name.lower() for name in HEADER])
 
@@ -165,27 +169,30 @@ def align_to_silver(exports: Exports) -> DataFrame:
     return judged.select("file_id", "line_no", "status", *values, "raw_line")
 
 
-def rows_by_layout(exports: Exports) -> Iterator[DataFrame]:
-    """One DataFrame per distinct header, with text columns named by that header in lower case.
+def rows_by_schema_version(exports: Exports) -> Iterator[DataFrame]:
+    """The data lines as text under their header's names in lower case, in runs of files.
 
-    Files that share a header come together, so there are as many frames as layouts, not files.
-    Of a repeated name the first counts, and a field without a name is dropped.
+    A new run starts at each file that brings a name no earlier file had, and has all names so
+    far. So there are only as many runs as times the schema grows, and each is a range of files
+    that the scan can skip to. Of a repeated name the first counts; a nameless field is dropped.
     """
     with_data = exports.data_lines.select("file_id").distinct()
-    layouts = (
+    first_uses = sorted(
         exports.headers.join(with_data, "file_id", "left_semi")
-        .groupBy("lower_names")
-        .agg(F.min("file_id").alias("first_file"), F.max("file_id").alias("last_file"))
+        .select("file_id", F.posexplode("lower_names").alias("place", "name"))
+        .groupBy("name")
+        .agg(F.min(F.struct("file_id", "place")).alias("first"))
+        .select("first.*", "name")
         .collect()
     )
-    for names, first_file, last_file in sorted(layouts, key=lambda layout: layout.first_file):
-        if SOURCE_FILE in names:
-            raise QualityError(f"file {first_file} uses the reserved column name {SOURCE_FILE}")
-        in_span = F.col("file_id").between(first_file, last_file)
-        yield exports.records.where(in_span & (F.col("lower_names") == F.lit(names))).select(
-            F.col("file_id").alias(SOURCE_FILE),
-            *(_field(names.index(name)).alias(name) for name in dict.fromkeys(names) if name),
-        )
+    if any(use.name == SOURCE_FILE for use in first_uses):
+        raise QualityError(f"an export uses the reserved column name {SOURCE_FILE}")
+    file_id = F.col("file_id")
+    for start, end in pairwise([*sorted({use.file_id for use in first_uses}), None]):
+        in_run = file_id >= start if end is None else file_id.between(start, end - 1)
+        names = [use.name for use in first_uses if use.name and use.file_id <= start]
+        fields = (_field(_place_of(name)).alias(name) for name in names)
+        yield exports.records.where(in_run).select(file_id.alias(SOURCE_FILE), *fields)
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

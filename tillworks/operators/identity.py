@@ -1,12 +1,14 @@
 """Finding the accounts that belong to one person."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import digits_of, non_empty, normal_email
 from tillworks.operators.skew import with_group_aggregate
 from tillworks.sources.frames import materialize
 
+_MASTER_FIELDS = ("full_name", "email", "phone", "billing_address", "country")
+
 
 def _link_greater_neighbours(links: DataFrame) -> DataFrame:
     """Point every node's greater neighbours at the least node it knows."""
@@ -55,11 +57,11 @@ def component_roots(links: DataFrame) -> DataFrame:
             return links.drop("moved")
 
 
-def identity_clusters(accounts: DataFrame) -> DataFrame:
-    """Cluster accounts that are connected through shared e-mails or phones, however indirectly.
+def _with_master_id(accounts: DataFrame) -> DataFrame:
+    """Add the least id among the accounts that shared e-mails or phones connect with each.
 
-    `master_id` is the least id of the cluster. The holders of one e-mail or phone are linked to
-    the least of them rather than pairwise, so a value on a million accounts gives a million links.
+    The holders of one e-mail or phone are linked to the least of them rather than pairwise, so a
+    value on a million accounts gives a million links.
     """
     contacts = F.array(
         F.concat(F.lit("email:"), normal_email(F.col("email"))),
@@ -70,10 +72,35 @@ def identity_clusters(accounts: DataFrame) -> DataFrame:
     )
     links = with_group_aggregate(holders, "contact", F.min("high").alias("low"), spread_by="high")
     roots = component_roots(links.select("high", "low").where(F.col("high") != F.col("low")))
-    mastered = accounts.join(roots, F.col("customer_id") == F.col("high"), "left").select(
-        "customer_id", F.coalesce("low", "customer_id").alias("master_id")
-    )
+    rooted = accounts.join(roots, F.col("customer_id") == F.col("high"), "left")
+    return rooted.select(*accounts.columns, F.coalesce("low", "customer_id").alias("master_id"))
+
+
+def identity_clusters(accounts: DataFrame) -> DataFrame:
+    """Each account's `master_id`, the least id of its cluster, and the cluster's size."""
+    mastered = _with_master_id(accounts).select("customer_id", "master_id")
     size = F.count("*").alias("cluster_size")
     return with_group_aggregate(mastered, "master_id", size, spread_by="customer_id").select(
         "customer_id", "master_id", "cluster_size"
     )
+
+
+def master_records(accounts: DataFrame) -> DataFrame:
+    """One record per cluster of accounts, each field from the newest account that has it.
+
+    Blank text counts as missing. Among accounts edited at the same time the greatest id wins.
+    """
+
+    def newest(field: str) -> Column:
+        filled = F.when(F.trim(field) != "", F.struct("updated_at", "customer_id", field))
+        return F.max(filled)[field].alias(field)
+
+    return (
+        _with_master_id(accounts)
+        .groupBy("master_id")
+        .agg(
+            F.count("*").alias("accounts"),
+            *map(newest, _MASTER_FIELDS),
+            F.max("updated_at").alias("updated_at"),
+        )
+    )

@@ -7,6 +7,10 @@ from tillworks.functions.measures import or_unknown, round_money
 from tillworks.operators.customer_value import lifetime_totals
 from tillworks.operators.ordering import top_per_group, with_sum_before
 
+# By the usual rule of thumb, a population stability index from this value on is a major shift.
+DRIFT_THRESHOLD = 0.25
+_DRIFT_BANDS = 10
+
 
 def _summary() -> list[Column]:
     return [
@@ -32,6 +36,29 @@ def run_summary(stored: DataFrame, waiting: DataFrame) -> DataFrame:
     return table.union(numbered.select(*table.columns))
 
 
+def score_drift(stored: DataFrame, waiting: DataFrame) -> DataFrame:
+    """How far each waiting run's probabilities have moved from those in the stored table.
+
+    `stability_index` is the population stability index over ten bands of probability and one
+    for missing or impossible values. Every band starts with half a customer, so none is empty.
+    """
+    probability = F.col("churn_probability")
+    tenth = F.least(F.floor(probability * _DRIFT_BANDS), F.lit(_DRIFT_BANDS - 1))
+    band = F.when(probability.between(0, 1), tenth).otherwise(_DRIFT_BANDS).alias("band")
+    sizes = [F.count_if(F.col("band") == number) + 0.5 for number in range(_DRIFT_BANDS + 1)]
+    baseline = stored.select(band).agg(*sizes).first()
+    old_shares = (size / sum(baseline) for size in baseline)
+    new_shares = (size / (F.count("*") + len(sizes) / 2) for size in sizes)
+    index = sum((new - old) * F.ln(new / old) for old, new in zip(old_shares, new_shares))
+    return (
+        waiting.select("scored_at", "customer_id", band)
+        .distinct()
+        .groupBy("scored_at")
+        .agg(F.count("*").alias("customers"), index.alias("stability_index"))
+        .withColumn("drifted", F.col("stability_index") >= DRIFT_THRESHOLD)
+    )
+
+
 def label_changes(stored: DataFrame, waiting: DataFrame) -> DataFrame:
     """The customers whom their latest waiting score adds to the CRM or gives another label."""
     latest = waiting.groupBy("customer_id").agg(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.measures import line_revenue, or_unknown
 from tillworks.functions.times import month_of
 from tillworks.operators import history
+from tillworks.operators.quality import Rule, quality_report
 from tillworks.operators.sales import dated, line_totals
 from tillworks.operators.skew import lookup
 
@@ -86,3 +87,22 @@ def monthly_mart(fact: DataFrame, customers: DataFrame, products: DataFrame) ->
         "home_country": or_unknown("country"),
     }
     return line_totals(described.withColumns(grain), list(grain))
+
+
+def integrity_report(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The rules that tie the stored fact to its dimensions, in the shape of a quality report."""
+    periods = customers.select("customer_key", "valid_from", "valid_to")
+    listed = products.select("product_key", F.lit(True).alias("is_listed"))
+    linked = lookup(lookup(fact, listed, ["product_key"]), periods, ["customer_key"])
+    sold_at = F.col("invoice_date")
+    needs_version = F.col("customer_id").isNotNull() & sold_at.isNotNull()
+    not_ended = F.col("valid_to").isNull() | (sold_at < F.col("valid_to"))
+    fact_rules = [
+        Rule("product_exists", F.col("is_listed"), F.col("product_id").isNotNull()),
+        Rule("version_exists", F.col("valid_from").isNotNull(), needs_version),
+        Rule("version_covers_sale", (sold_at >= F.col("valid_from")) & not_ended, needs_version),
+    ]
+    current = customers.groupBy("customer_id").agg(F.count_if("is_current").alias("versions"))
+    one_current = Rule("one_current_version", F.col("versions") == 1, F.lit(True))
+    report = quality_report(linked, fact_rules).union(quality_report(current, [one_current]))
+    return report.drop("all_passed")

@@ -27,7 +27,7 @@ def _side_by_side(spark: SparkSession, tasks: Sequence[Callable]) -> list:
 def _compare(customers: DataFrame, models: Mapping[str, ChurnModel]) -> DataFrame:
     """Report the models' test measures together, and add `<name>_probability` for each."""
     test = part(customers, "test")
-    predictions = (model.score(test).withColumn("model", F.lit(name)) for name, model in models.items())
+    predictions = (models[name].score(test).withColumn("model", F.lit(name)) for name in models)
     report = classification_report(reduce(DataFrame.union, predictions), by=["model"])
     log_table("Test measures", sorted(report.collect(), key=lambda row: (row.entry, row.model)))
     for name, model in models.items():
@@ -40,11 +40,11 @@ def compare_with_boosting(lines: DataFrame) -> DataFrame:
     """Score every labelled customer with the forest and with gradient-boosted trees."""
     labelled = features.labelled_features(lines, features.holdout_cutoff(lines))
     customers = stratified_split(materialize(labelled))
-    fit = partial(ChurnModel.fit, part(customers, "train"))
+    fit = partial(ChurnModel.fit, customers)
     forest, boosted = _side_by_side(
         lines.sparkSession, [fit, partial(fit, classifier=boosted_trees())]
     )
-    return _compare(customers, {"forest": forest, "boosted": boosted})
+    return _compare(customers.rows, {"forest": forest, "boosted": boosted})
 
 
 def compare_with_extended_features(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -52,10 +52,10 @@ def compare_with_extended_features(lines: DataFrame, catalog: DataFrame) -> Data
     spark = lines.sparkSession
     labelled = features.extended_features(lines, catalog, features.holdout_cutoff(lines))
     customers = stratified_split(materialize(labelled))
-    fit = partial(ChurnModel.fit, part(customers, "train"))
+    fit = partial(ChurnModel.fit, customers)
     base, extended = _side_by_side(spark, [fit, partial(fit, features.EXTENDED_FEATURES)])
     log_table("Feature importances", extended.importances(spark).collect())
-    return _compare(customers, {"base": base, "extended": extended})
+    return _compare(customers.rows, {"base": base, "extended": extended})
 
 
 def compare_horizons(lines: DataFrame, horizons: Sequence[int] = (30, 60)) -> DataFrame:
@@ -65,7 +65,7 @@ def compare_horizons(lines: DataFrame, horizons: Sequence[int] = (30, 60)) -> Da
 
     def scored_at(horizon: int) -> DataFrame:
         customers = stratified_split(labelled.where(F.col("horizon_days") == horizon))
-        return ChurnModel.fit(part(customers, "train")).score(customers)
+        return ChurnModel.fit(customers).score(customers.rows)
 
     fits = [partial(scored_at, horizon) for horizon in horizons]
     scored = reduce(DataFrame.union, _side_by_side(lines.sparkSession, fits))
@@ -82,7 +82,8 @@ def backtest(lines: DataFrame, horizon_days: int = features.HORIZON_DAYS) -> Dat
     """
     cutoff = features.holdout_cutoff(lines)
     earlier = cutoff and cutoff - timedelta(days=horizon_days)
-    model = ChurnModel.fit(materialize(features.labelled_features(lines, earlier, horizon_days)))
+    past = materialize(features.labelled_features(lines, earlier, horizon_days))
+    model = ChurnModel.fit(stratified_split(past, held_out={}))
     scored = materialize(model.score(features.labelled_features(lines, cutoff, horizon_days)))
     log_table(f"Measures at the cutoff {cutoff}", classification_report(scored).collect())
     return scored

@@ -32,5 +32,5 @@ def enforce_schema(lake: Lakehouse, exports: drift.Exports) -> None:
 
 def append_with_new_columns(table: Table, exports: drift.Exports) -> None:
     """Append the files as text under their own column names; earlier rows are not rewritten."""
-    for rows in drift.rows_by_layout(exports):
+    for rows in drift.rows_by_schema_version(exports):
         table.append(rows)

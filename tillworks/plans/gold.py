@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.errors import QualityError
 from tillworks.operators import conform, dedup, features, history, quality, reconcile, sales, star
-from tillworks.reporting import log_table
+from tillworks.reporting import require_all
 from tillworks.sources.frames import materialize
 from tillworks.sources.lakehouse import Lakehouse
 from tillworks.sources.tables import Table
@@ -53,14 +52,17 @@ def refresh_star(lake: Lakehouse, catalog: DataFrame) -> DataFrame:
         "dim_customer.customer_key": customers.select("customer_key"),
         "dim_product.product_key": products.select("product_key"),
     }
-    tests = sorted(quality.key_tests(keys).collect())
-    log_table("Dimension keys", tests)
-    if failed := [f"{test.checked_column} {test.test}" for test in tests if not test.passed]:
-        raise QualityError(f"dimension keys failed their tests: {', '.join(failed)}")
+    require_all("Dimension keys", quality.key_tests(keys).collect(), "passed")
     fact = store_order_fact(lake, lines, versioned_sales)
     return lake.gold("monthly_sales").replace(star.monthly_mart(fact, customers, products))
 
 
+def check_star(lake: Lakehouse) -> DataFrame:
+    """Test that the stored fact and dimensions agree, which a stopped refresh can break."""
+    names = ("fact_orders", "dim_customer", "dim_product")
+    return star.integrity_report(*(lake.gold(name).read() for name in names))
+
+
 def refresh_daily_sales(lake: Lakehouse) -> DataFrame:
     """Recompute the authoritative totals per day of sale from all of bronze."""
     lines = conform.typed_lines(lake.bronze.read())

@@ -1,5 +1,6 @@
 """SQL models: named SELECTs that are stored as tables or offered as views, and then tested."""
 
+import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from graphlib import TopologicalSorter
@@ -48,6 +49,12 @@ CUSTOMER_ID_MODELS = (
 )
 
 
+def read_models(path: str) -> list[SqlModel]:
+    """The models of a local TOML file that has one table of `SqlModel` fields per model name."""
+    with open(path, "rb") as file:
+        return [SqlModel(name, **fields) for name, fields in tomllib.load(file).items()]
+
+
 def build_models(
     lake: Lakehouse,
     models: Sequence[SqlModel],

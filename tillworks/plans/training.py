@@ -12,7 +12,7 @@ from tillworks.ml.evaluation import classification_report, squared_errors
 from tillworks.ml.model import ChurnModel
 from tillworks.ml.split import TEST_FIFTH, part, stratified_split
 from tillworks.operators import features
-from tillworks.reporting import log_table
+from tillworks.reporting import log, log_table
 from tillworks.sources.frames import materialize
 from tillworks.sources.lakehouse import Lakehouse
 
@@ -42,15 +42,16 @@ def fit_forest(
     horizon_days: int = features.HORIZON_DAYS,
     held_out: Mapping[str, Fraction] = TEST_FIFTH,
 ) -> Training:
-    """Label the customers at the holdout cutoff, split them and fit the forest on the train part."""
+    """Label the customers at the holdout cutoff, split them and fit the forest."""
     cutoff = features.holdout_cutoff(lines, holdout_days)
     labelled = materialize(features.labelled_features(lines, cutoff, horizon_days))
-    population = features.churn_rate(labelled).first()
-    log_table(f"Customers at the cutoff {cutoff}", [population])
-    if not population.customers:
-        raise TrainingError(f"no customer can be labelled: none bought over {holdout_days} days ago")
     customers = stratified_split(labelled, held_out)
-    return Training(ChurnModel.fit(part(customers, "train")), cutoff, customers)
+    classes = customers.population()
+    if not classes:
+        raise TrainingError(f"no customer can be labelled: none bought {holdout_days} days ago")
+    churn_rate = classes[1] / classes.total()
+    log.info("Cutoff %s: %d customers, churn rate %.4f", cutoff, classes.total(), churn_rate)
+    return Training(ChurnModel.fit(customers), cutoff, customers.rows)
 
 
 def train_churn_model(

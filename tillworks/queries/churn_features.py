@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.measures import round_money
 from tillworks.functions.times import time_literal
 from tillworks.ml import evaluation, split
 from tillworks.operators import features
@@ -104,6 +105,32 @@ FROM labelled JOIN habits USING (customer_id)
 """
 
 
+def churn_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature alone separates churners, to catch one that gives the label away."""
+    labelled = churn_extended_features(spark, data_dir)
+    comparable = labelled.withColumn("monetary", round_money("monetary"))
+    return evaluation.leakage_audit(materialize(comparable), features.EXTENDED_FEATURES)
+
+
+CHURN_LEAKAGE_AUDIT_SQL = f"""
+WITH readings AS (
+    UNPIVOT (SELECT * REPLACE (round(monetary, 4) AS monetary) FROM ({CHURN_EXTENDED_FEATURES_SQL}))
+    ON COLUMNS(* EXCLUDE (customer_id, churned))::DOUBLE INTO NAME feature VALUE reading
+),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY feature ORDER BY reading)
+              + (count(*) OVER (PARTITION BY feature, reading) - 1) / 2 AS mean_rank
+    FROM readings
+)
+SELECT feature, count(*) AS customers,
+       (avg(mean_rank) FILTER (churned = 1) - (sum(churned) + 1) / 2)
+           / nullif(sum(1 - churned), 0) AS roc_area,
+       coalesce(roc_area >= 0.99 OR roc_area <= 0.01, false) AS leaks
+FROM ranked
+GROUP BY feature
+"""
+
+
 def churn_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-in-time features and labels at the start of every month, for trends and backtests."""
     return features.monthly_snapshots(silver_lines(spark, data_dir))
@@ -131,7 +158,7 @@ HAVING min(invoice_date) < cutoff
 
 def churn_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 80/20 split with exact class shares, and balanced weights for training."""
-    return split.with_class_weights(split.stratified_split(materialize(_labels(spark, data_dir))))
+    return split.stratified_split(materialize(_labels(spark, data_dir))).with_class_weights()
 
 
 def churn_prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:

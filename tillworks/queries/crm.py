@@ -81,6 +81,34 @@ GROUP BY runs.scored_at
 """
 
 
+def score_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a waiting run's scores are distributed unlike the CRM's, before it replaces them."""
+    return scores.score_drift(*_stored_and_waiting(spark, data_dir))
+
+
+_BAND = """CASE WHEN churn_probability BETWEEN 0 AND 1
+    THEN least(floor(churn_probability * 10), 9) ELSE 10 END"""
+
+SCORE_DRIFT_REPORT_SQL = f"""
+WITH stored AS (
+    SELECT band, (count(customer_id) + 0.5) / sum(count(customer_id) + 0.5) OVER () AS old
+    FROM range(11) bands(band) LEFT JOIN crm_scores ON band = {_BAND}
+    GROUP BY band
+),
+runs AS (
+    SELECT scored_at, band, count(customer_id) AS size,
+           (size + 0.5) / sum(size + 0.5) OVER (PARTITION BY scored_at) AS new
+    FROM (SELECT DISTINCT scored_at, unnest(range(11)) AS band FROM score_batches)
+    LEFT JOIN (SELECT DISTINCT *, {_BAND} AS band FROM score_batches) USING (scored_at, band)
+    GROUP BY scored_at, band
+)
+SELECT scored_at, sum(size)::BIGINT AS customers,
+       sum((new - old) * ln(new / old)) AS stability_index, stability_index >= 0.25 AS drifted
+FROM runs JOIN stored USING (band)
+GROUP BY scored_at
+"""
+
+
 def crm_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whom the waiting runs would add to the CRM or give another label."""
     return scores.label_changes(*_stored_and_waiting(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators.identity import identity_clusters
+from tillworks.operators.identity import identity_clusters, master_records
 from tillworks.plans import customers
 from tillworks.queries import sql_parts as sql
 from tillworks.queries.inputs import silver_lake
@@ -105,6 +105,22 @@ SELECT *, count(*) OVER (PARTITION BY master_id) AS cluster_size FROM masters
 """
 
 
+def customer_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per person: their accounts merged, with the newest known value of each field."""
+    records = master_records(read_extract(spark, data_dir, "crm_customers"))
+    return Lakehouse.scratch(spark).gold("customer_masters").replace(records)
+
+
+CUSTOMER_MASTER_RECORDS_SQL = f"""
+SELECT master_id, count(*) AS accounts,
+       last(COLUMNS('name|mail|phone|address|country') ORDER BY updated_at NULLS FIRST, customer_id)
+           FILTER (trim(COLUMNS('name|mail|phone|address|country'), ' ') <> ''),
+       max(updated_at) AS updated_at
+FROM crm_customers JOIN ({CUSTOMER_IDENTITY_CLUSTERS_SQL}) USING (customer_id)
+GROUP BY master_id
+"""
+
+
 def dim_customer_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts' country history after every delivery, late edits spliced into their place."""
     history = customers.AccountHistory(Lakehouse.scratch(spark))

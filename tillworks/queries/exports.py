@@ -8,7 +8,7 @@ from tillworks.plans import exports as plans
 from tillworks.queries import sql_parts as sql
 from tillworks.schemas import HEADER, LINE_COLUMNS
 from tillworks.sources.csv_files import read_export_files, restore_export_files
-from tillworks.sources.extracts import read_extract
+from tillworks.sources.extracts import read_texts
 from tillworks.sources.files import scratch_folder
 from tillworks.sources.frames import empty_frame
 from tillworks.sources.lakehouse import Lakehouse
@@ -39,7 +39,7 @@ records AS (
 
 
 def _exports(spark: SparkSession, data_dir: str) -> drift.Exports:
-    return drift.Exports(read_extract(spark, data_dir, "export_lines"))
+    return drift.Exports(read_texts(spark, data_dir, "export_lines"))
 
 
 def csv_positional_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tillworks.plans.gold import correct_live_days
 from tillworks.plans.training import train_churn_model
 from tillworks.queries import sql_parts as sql
 from tillworks.queries.inputs import order_events, order_stream, silver_lake
-from tillworks.sources.extracts import read_extract, stream_messages
+from tillworks.sources.extracts import read_extract, stream_texts
 from tillworks.sources.files import scratch_folder
 from tillworks.sources.frames import materialize
 from tillworks.sources.lakehouse import Lakehouse
@@ -208,7 +208,7 @@ def live_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly serving figures after the saved model has answered the stream of requests."""
     lake = silver_lake(spark, data_dir)
     train_churn_model(lake)
-    requests = stream_messages(spark, data_dir, "predict_requests")
+    requests = stream_texts(spark, data_dir, "predict_requests")
     finish(jobs.start_request_answering(lake, requests, CATCH_UP))
     finish(jobs.start_serving_figures(lake, CATCH_UP))
     return live_tables.SERVING_FIGURES.table(lake).read()

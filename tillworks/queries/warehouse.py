@@ -106,6 +106,26 @@ GROUP BY 1, 2, 3
 """
 
 
+def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every fact line of a refreshed star finds its product and its customer version."""
+    lake = silver_lake(spark, data_dir)
+    gold.refresh_star(lake, read_extract(spark, data_dir, "product_catalog"))
+    return gold.check_star(lake)
+
+
+# A sound refresh leaves nothing unexpected, so only the evaluated rows depend on the data.
+STAR_INTEGRITY_REPORT_SQL = f"""
+SELECT unnest(['product_exists', 'version_exists', 'version_covers_sale', 'one_current_version'])
+           AS rule,
+       unnest([count(product_id), count(buyer), count(buyer), count(DISTINCT buyer)]) AS evaluated,
+       0::BIGINT AS unexpected, true AS success
+FROM (
+    SELECT DISTINCT {sql.LINE_COLUMNS}, if(invoice_date IS NULL, NULL, customer_id) AS buyer
+    FROM retail_transactions
+)
+"""
+
+
 def daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The authoritative orders, revenue, items and lines per day, recomputed from bronze."""
     return gold.refresh_daily_sales(bronze_lake(spark, data_dir))

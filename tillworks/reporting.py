@@ -5,6 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Row
 
+from tillworks.errors import QualityError
+
 log = logging.getLogger("tillworks")
 
 
@@ -19,5 +21,12 @@ def log_table(title: str, rows: Sequence[Row]) -> None:
     log.info("%s\n%s", title, "\n".join(lines))
 
 
+def require_all(title: str, tests: Sequence[Row], outcome: str) -> None:
+    """Log every test, then fail unless the column `outcome` is true for all of them."""
+    log_table(title, sorted(tests))
+    if failures := sum(not test[outcome] for test in tests):
+        raise QualityError(f"{title}: {failures} of {len(tests)} tests failed")
+
+
 def _cell(value: object) -> str:
     return f"{value:.4f}" if isinstance(value, float) else str(value)

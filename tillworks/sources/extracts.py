@@ -19,9 +19,9 @@ SCHEMAS = {
     "product_catalog": schemas.PRODUCT,
 }
 
-# Spark starts a reading task for every 4 MB, but 64 KB of compressed JSON is worth a task to parse.
+# Spark starts a reading task for every 4 MB, but far less compressed text is worth a task to parse.
 _BYTES_PER_SPLIT = 4 * 2**20
-_JSON_BYTES_PER_TASK = 64 * 2**10
+_BYTES_PER_PARSER = {"live_orders": 2**16, "predict_requests": 2**16, "export_lines": 2**19}
 
 
 def extract_path(data_dir: str, table: str) -> str:
@@ -34,21 +34,22 @@ def read_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(extract_path(data_dir, table))
 
 
-def _over_idle_cores(messages: DataFrame, path: str) -> DataFrame:
+def _over_idle_cores(texts: DataFrame, data_dir: str, table: str) -> DataFrame:
     """Deal out a table too small for a split per core. A larger one is never shuffled."""
-    spark = messages.sparkSession
-    size = files.size_in_bytes(spark, path)
-    tasks = min(spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
+    spark = texts.sparkSession
+    size = files.size_in_bytes(spark, extract_path(data_dir, table))
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSER[table])
     splits = size // _BYTES_PER_SPLIT + 1
-    return messages.repartition(tasks, messages.columns[0]) if tasks >= 2 * splits else messages
+    *identity, _text = texts.columns
+    return texts.repartition(tasks, *identity) if tasks >= 2 * splits else texts
 
 
-def read_messages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table of JSON messages, whose first column is their id, for parsing."""
-    return _over_idle_cores(read_extract(spark, data_dir, table), extract_path(data_dir, table))
+def read_texts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table of JSON messages or CSV lines for parsing."""
+    return _over_idle_cores(read_extract(spark, data_dir, table), data_dir, table)
 
 
-def stream_messages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def stream_texts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table of JSON messages in place as a stream, from its first file."""
-    path = extract_path(data_dir, table)
-    return _over_idle_cores(stream_parquet(spark, path, SCHEMAS[table]), path)
+    texts = stream_parquet(spark, extract_path(data_dir, table), SCHEMAS[table])
+    return _over_idle_cores(texts, data_dir, table)

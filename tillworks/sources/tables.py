@@ -79,10 +79,16 @@ class Table:
         """The SQL that reads the folder without any catalog entry."""
         return f"SELECT * FROM {self.file_format}.{quoted(self.path)}"
 
-    def create_view(self, name: str) -> DataFrame:
-        """Offer the folder to SQL users under a name; the view follows later writes."""
-        self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {quoted(name)} AS {self.select_by_path()}")
-        return self.spark.table(quoted(name))
+    def create_view(self, name: str, database: str | None = None) -> DataFrame:
+        """Offer the folder to SQL users under a name; the view follows later writes.
+
+        In a `database` of the catalog the view lasts; otherwise it ends with the session.
+        """
+        files.require(self.spark, self.path, "table")
+        view = f"{quoted(database)}.{quoted(name)}" if database else quoted(name)
+        kind = "VIEW" if database else "TEMP VIEW"
+        self.spark.sql(f"CREATE OR REPLACE {kind} {view} AS {self.select_by_path()}")
+        return self.spark.table(view)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format)
