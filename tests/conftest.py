@@ -1,8 +1,9 @@
 """The Spark session, the folders of extracts and the query results that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from threading import Lock
 
 import pytest
 from pyspark.sql import SparkSession
@@ -37,11 +38,23 @@ def lake(spark, tmp_path) -> Lakehouse:
 
 
 @pytest.fixture
-def many_partitions(spark) -> Iterator[None]:
+def configure(spark) -> Iterator[Callable[[str, str], None]]:
+    """Give settings another value than their default for the length of one test."""
+    changed = []
+
+    def change(key: str, value: str) -> None:
+        changed.append(key)
+        spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def many_partitions(configure) -> None:
     """Keep Spark from merging small shuffles into one task, which would hide boundary faults."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 @pytest.fixture(scope="session")
@@ -59,11 +72,15 @@ def started_queries(request, spark, data_dirs) -> Iterator[dict[tuple, Future]]:
     """Run the queries of a module's selected tests side by side; one alone leaves cores idle."""
     tests = (test for test in request.session.items if test.path == request.path)
     cases = [test.callspec.params["result"] for test in tests if "result" in test.fixturenames]
+    turns = {query: Lock() for query, _ in cases}
+
+    def run(query, data: str) -> Result:
+        # Two runs of one query would replace each other's named views.
+        with turns[query]:
+            return Result.of(query, spark, data_dirs[data])
+
     pool = ThreadPoolExecutor(_QUERIES_AT_ONCE)
-    yield {
-        (query, data): pool.submit(Result.of, query, spark, data_dirs[data])
-        for query, data in dict.fromkeys(cases)
-    }
+    yield {case: pool.submit(run, *case) for case in sorted(cases, key=lambda case: case[1])}
     pool.shutdown(cancel_futures=True)
 
 

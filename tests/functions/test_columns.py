@@ -1,7 +1,7 @@
 """Column expressions, each against a table of inputs and the values they must give."""
 
-import hashlib
 from datetime import date
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ TEXT_CASES = {
     },
     text.canonical_customer_id: {"007.0": "007", "7": "7", "7.00": "7.00", "a7.0": "a7.0"},
     # The address and the card numbers are made up for the test.
-    masks.hash_email: {" Ada@Mail.Example": hashlib.sha256(b"ada@mail.example").hexdigest(), " ": None},
+    masks.hash_email: {" Ada@Mail.Example": sha256(b"ada@mail.example").hexdigest(), " ": None},
     masks.last_four_digits: {"0000 1111 2222 3-456": "****3456", "1234": "****", "none": "****"},
     masks.redact: {"": "REDACTED"},
 }

@@ -4,20 +4,25 @@ import math
 from collections import Counter
 from fractions import Fraction
 
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tillworks.ml.split import class_quotas, stratified_split
+from tillworks.ml.split import part_sizes, stratified_split
 
 
-@given(st.dictionaries(st.integers(0, 4), st.integers(1, 10**12), min_size=1))
-def test_quotas_add_up_and_stay_within_a_row_of_each_share(sizes):
-    population = sum(sizes.values())
-    wanted = math.ceil(Fraction(population, 5))
-    quotas = class_quotas(sizes, Fraction(1, 5))
-    assert sum(quotas.values()) == wanted
-    assert all(abs(quotas[c] - Fraction(n * wanted, population)) < 1 for c, n in sizes.items())
+@given(st.dictionaries(st.integers(0, 1), st.integers(1, 10**12), min_size=1))
+@example({0: 2, 1: 29})
+def test_every_part_stays_close_to_its_share_of_each_class(classes):
+    fifth = Fraction(1, 5)
+    sizes = part_sizes(Counter(classes), {"test": fifth, "calibrate": fifth})
+    population = sum(classes.values())
+    assert sum(sizes.values(), Counter()) == classes
+    assert sizes["test"].total() == math.ceil(population * fifth)
+    for label, size in classes.items():
+        assert abs(sizes["test"][label] - Fraction(size * sizes["test"].total(), population)) < 1
+        assert abs(sizes["calibrate"][label] - size * fifth) < 2
+        assert abs(sizes["train"][label] - size * 3 * fifth) < 2
 
 
 def test_the_split_is_exact_and_depends_only_on_the_seed(spark):

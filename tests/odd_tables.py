@@ -128,9 +128,10 @@ def _export_lines() -> list[dict]:
             '#1005,P1, "padded",2,2025-02-30 10:00:00,1.5,7,Norland',
             "1006,P1,見本,-2,,NaN,,",
             '1007,P1,"""",2,,,,',
+            '1007,stray\rreturn,"in\rquotes",2,,,,last\r',
         ],
         2: [header],
-        4: ["PRICE,Invoice,invoice,a.b `c`,,Customer ID ", "2,1008,other,TRUE,x,7", ".5,1009,,false,,"],
+        4: ["PRICE,Invoice,invoice,a.b `c`,,Customer ID ", "2,18,other,TRUE,x,7", ".5,19,,false,,"],
         7: ['Quantity,Invoice,"with, comma",empty', "9223372036854775808,1010,1,", "3,1011,true,"],
         9: ["Invoice,only here", " "],
         11: [header.upper(), plain],
@@ -156,7 +157,7 @@ def _live_orders(draw: Random) -> list[dict]:
             invoice=draw.choice(("1001", 1001, "1003", "2001", "12", "", None)),
             stockcode=draw.choice(_PRODUCTS),
             description=draw.choice((*ODD_TEXTS, True, '"Invoice": 5,')),
-            quantity=draw.choice((1, 2, -3, 2.0, "6", 2**31, True, [1], None)),
+            quantity=draw.choice((1, 2, -3, 2.0, "6", "", 2**31, True, [1], None)),
             invoicedate=str(sold_at),
             price=draw.choice((2.5, 3, 0, -0.5, "2.5", {"a": 1}, None)),
             customer_id=draw.choice((7.0, "7", 7, "7.0", "7.00", 12345678.0, "a.0", None)),
@@ -174,7 +175,7 @@ def _account(draw: Random, customer_id: str | None) -> dict:
     return {
         "customer_id": customer_id,
         "full_name": draw.choice(("Ada Example", "", None)),
-        "email": draw.choice((f"p{number}@mail.example", f" P{number}@Mail.Example", " ", "", None)),
+        "email": draw.choice((f"p{number}@box.example", f" P{number}@Box.Example", " ", "", None)),
         "phone": draw.choice((f"(555) 01-{number % 7}", f"55501{number % 9}", "n/a", "", None)),
         "billing_address": draw.choice(("1 Sample Row\nTestville", None)),
         "card_number": draw.choice(("0000 1111 2222 3333", "12-345", "1234", "none", "", None)),

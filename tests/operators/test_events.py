@@ -13,7 +13,8 @@ def decode(spark, *payloads):
 def test_numbers_in_text_fields_keep_their_spelling(spark):
     spellings = ["100234.0", "12345678.0", "1.50", "1e3", "1e999", "-0", "123456789012345678901"]
     events = decode(spark, *(f'{{"Customer ID" : {n} ,"Invoice":{n}}}' for n in spellings))
-    assert [(event.invoice_id, event.customer_id) for event in events] == [(n, n) for n in spellings]
+    assert [event.invoice_id for event in events] == spellings
+    assert [event.customer_id for event in events] == spellings
 
 
 def test_text_that_looks_like_a_member_is_left_alone(spark):

@@ -8,8 +8,8 @@ from tillworks.queries.inputs import silver_lines
 CUTOFF = at("2011-06-12 12:00:00")
 
 SALES = [
-    line(customer_id=customer, invoice_id=invoice, invoice_date=time and at(time), quantity=quantity)
-    for customer, invoice, time, quantity in [
+    line(customer_id=customer, invoice_id=invoice, invoice_date=time and at(time), quantity=units)
+    for customer, invoice, time, units in [
         ("back on the last second", "1", "2011-06-01 10:00:00", 2),
         ("back on the last second", "1", "2011-06-01 10:00:00", 4),
         ("back on the last second", "2", "2011-09-10 12:00:00", 1),

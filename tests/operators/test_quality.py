@@ -37,7 +37,8 @@ def test_a_file_fails_only_beyond_a_threshold(spark):
 
 def test_range_bounds_are_inclusive(spark):
     rule = quality.in_range("small", "id", low=1, high=3)
-    assert quality.quality_report(spark.range(5), [rule]).collect() == [("small", 5, 2, False, False)]
+    report = quality.quality_report(spark.range(5), [rule])
+    assert report.collect() == [("small", 5, 2, False, False)]
 
 
 def test_key_tests_count_null_rows_and_repeated_values(spark):

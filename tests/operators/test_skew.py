@@ -26,15 +26,15 @@ def test_a_small_table_is_broadcast(rows, table):
     assert "BroadcastHashJoin" in physical_plan(skew.lookup(rows, table, ["key"]))
 
 
-def test_the_size_check_counts_uncompressed_values(spark, monkeypatch):
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 10_000)
+def test_the_size_check_counts_uncompressed_values(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10KB")
     assert skew.fits_broadcast(spark.range(100))
     assert not skew.fits_broadcast(spark.range(100).withColumn("text", F.lit("x" * 100)))
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
-def test_lookup_in_a_large_table_equals_a_join(rows, table, how, monkeypatch, many_partitions):
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+def test_lookup_in_a_large_table_equals_a_join(rows, table, how, monkeypatch, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 200)
     joined = skew.lookup(rows, table, ["key"], how).withColumn("task", F.spark_partition_id())
     found = joined.collect()

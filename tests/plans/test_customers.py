@@ -14,15 +14,15 @@ from tillworks.sources.lakehouse import Lakehouse
 JANUARY, FEBRUARY, MARCH = at("2025-01-01"), at("2025-02-01"), at("2025-03-01")
 
 ACCOUNTS = [{"customer_id": "7", "full_name": "Ada", "country": "Norland", "updated_at": JANUARY}]
-NO_MOVE = ACCOUNTS[0] | {"update_id": 1, "updated_at": MARCH, "ds": date(2025, 7, 1)}
-LATE_MOVE = NO_MOVE | {"update_id": 2, "country": "Sudia", "updated_at": FEBRUARY, "ds": date(2025, 8, 1)}
+NO_MOVE = dict(ACCOUNTS[0], update_id=1, updated_at=MARCH, ds=date(2025, 7, 1))
+LATE_MOVE = dict(NO_MOVE, update_id=2, country="Sudia", updated_at=FEBRUARY, ds=date(2025, 8, 1))
 
 
 @pytest.mark.parametrize("deliveries", [(NO_MOVE, LATE_MOVE), (LATE_MOVE, NO_MOVE, LATE_MOVE)])
 def test_a_late_edit_splits_the_history_and_does_not_win_the_account(spark, lake, deliveries):
-    history = customers.AccountHistory(lake)
+    accounts, history = frame(spark, ACCOUNT, ACCOUNTS), customers.AccountHistory(lake)
     for delivery in deliveries:
-        accounts, updates = frame(spark, ACCOUNT, ACCOUNTS), frame(spark, ACCOUNT_UPDATE, [delivery])
+        updates = frame(spark, ACCOUNT_UPDATE, [delivery])
         customers.import_accounts(lake, accounts)
         customers.merge_corrections(lake, updates)
         history.start_from(accounts)

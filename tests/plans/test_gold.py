@@ -52,7 +52,10 @@ def test_the_star_is_whole_after_a_second_refresh_and_a_partial_one_is_noticed(s
     gold.refresh_star(lake, catalog)
     assert_same_rows(
         gold.refresh_star(lake, catalog),
-        [(NOVEMBER, "tea", "Sudia", 2, 2, 4, 20.0), (NOVEMBER, "unknown", "unknown", 1, 1, 2, 10.0)],
+        [
+            (NOVEMBER, "tea", "Sudia", 2, 2, 4, 20.0),
+            (NOVEMBER, "unknown", "unknown", 1, 1, 2, 10.0),
+        ],
     )
     fact = lake.gold("fact_orders").read()
     for name in ("customer", "product"):
@@ -76,11 +79,11 @@ def test_batch_figures_overwrite_live_ones_and_live_only_days_stay(spark, lake):
 
 def test_sql_models_are_built_in_dependency_order_and_all_are_tested(spark, lake):
     models = [
-        SqlModel("chosen", "SELECT n FROM halves WHERE n = :wanted", depends_on=["halves"], key="n"),
+        SqlModel("chosen", "SELECT n FROM halves WHERE n = :pick", depends_on=["halves"], key="n"),
         SqlModel("halves", "SELECT nullif(id div 2, 0) AS n FROM counts", stored=True, key="n"),
     ]
     for size in (9, 5):
-        build_models(lake, models, {"counts": spark.range(size)}, {"wanted": 2})
+        build_models(lake, models, {"counts": spark.range(size)}, {"pick": 2})
     assert_same_rows(
         check_models(lake, models),
         [

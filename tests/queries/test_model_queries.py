@@ -30,8 +30,8 @@ def part(rows, name: str) -> list:
     return [row for row in rows if row.split == name]
 
 
-def stratified_fifth(rows, name: str = "test") -> list:
-    held_out = part(rows, name)
+def stratified_fifth(rows) -> list:
+    held_out = part(rows, "test")
     assert len(held_out) == math.ceil(len(rows) / 5)
     drawn = Counter(row.churned for row in held_out)
     for label, size in Counter(row.churned for row in rows).items():
@@ -119,7 +119,11 @@ def test_calibration_keeps_the_order_and_meets_the_churn_rate(result):
     by_score = sorted(result.rows, key=lambda row: row.raw_probability)
     calibrated = [row.calibrated_probability for row in by_score]
     assert calibrated == sorted(calibrated) and 0 <= calibrated[0] and calibrated[-1] <= 1
-    learned_on = stratified_fifth(result.rows, "calibrate")
+    sizes = Counter((row.churned, row.split) for row in result.rows)
+    for label, size in Counter(row.churned for row in result.rows).items():
+        assert abs(sizes[label, "calibrate"] - 0.2 * size) < 2
+        assert abs(sizes[label, "train"] - 0.6 * size) < 2
+    learned_on = part(result.rows, "calibrate")
     bias = np.mean([row.calibrated_probability - row.churned for row in learned_on])
     assert bias == pytest.approx(0, abs=1e-6)
 
@@ -149,8 +153,12 @@ def test_every_request_gets_a_score_or_an_error(result):
 
 @results_of(live.live_request_scoring)
 def test_serving_figures_count_every_request(result):
-    hours = "SELECT date_trunc('hour', received_at) AS received_hour, count(*) AS requests"
-    result.assert_matches_on(["received_hour", "requests"], f"{hours} FROM predict_requests GROUP BY 1")
+    hours = """
+        SELECT date_trunc('hour', received_at) AS received_hour, count(*) AS requests
+        FROM predict_requests
+        GROUP BY received_hour
+    """
+    result.assert_matches_on(["received_hour", "requests"], hours)
     for row in result.rows:
         assert row.rejected + row.predicted_churners <= row.requests
         assert (row.mean_probability is None) == (row.rejected == row.requests)

@@ -65,3 +65,9 @@ def test_intermediate_results_lie_in_the_sessions_shared_folder(spark):
 def test_a_folder_that_was_there_before_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(JobError):
         files.NewFolder(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("name", ["", "..", "../bronze"])
+def test_a_table_name_cannot_point_at_another_folder(lake, name):
+    with pytest.raises(JobError):
+        lake.gold(name)

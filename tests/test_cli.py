@@ -21,8 +21,8 @@ from tillworks.streaming import jobs, live_tables
 @pytest.fixture
 def run(lake, tmp_path, data_dirs):
     landing = tmp_path / "landing"
-    old_sale = raw(invoice="1", invoicedate="2025-01-05 10:00:00")
-    write_landing_file(landing, date(2025, 11, 25), [old_sale, old_sale | {"customer_id": "9"}, raw()])
+    old_sales = [raw(invoice="1", invoicedate="2025-01-05 10:00:00", customer_id=c) for c in "79"]
+    write_landing_file(landing, date(2025, 11, 25), [*old_sales, raw()])
     write_landing_file(landing, date(2025, 11, 26), [raw(), raw(invoice="1002", customer_id="8")])
     write_landing_file(landing, date(2025, 11, 27), [raw(invoice=None)])
     places = {

@@ -35,8 +35,8 @@ def classification_report(
     )
 
     def class_measures(label: int) -> list[Column]:
-        correct, said, support = (F.col(f"{n}_{label}") for n in ("correct", "predicted", "support"))
-        return [_share(correct, said), _share(correct, support), _share(2 * correct, said + support)]
+        hits, said, support = (F.col(f"{n}_{label}") for n in ("correct", "predicted", "support"))
+        return [_share(hits, said), _share(hits, support), _share(2 * hits, said + support)]
 
     def entry(name: str, values: Sequence[Column], support: Column) -> Column:
         named = (value.alias(measure) for measure, value in zip(_MEASURES, values))

@@ -3,21 +3,22 @@
 import math
 from collections.abc import Sequence
 
-from pyspark import SparkContext
-from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import GBTClassifier, ProbabilisticClassifier, RandomForestClassifier
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import ProbabilisticClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.errors import TrainingError
+from tillworks.errors import MissingInputError, TrainingError
 from tillworks.functions.measures import round_money
-from tillworks.ml.split import SEED, Split, balanced_weight, part
+from tillworks.ml.classifiers import random_forest
+from tillworks.ml.split import Split, balanced_weight, part
 from tillworks.operators.features import RFM
 from tillworks.sources import files
 from tillworks.sources.frames import small_frame
+from tillworks.sources.tables import stored_values
 
 _MAX_ROWS_PER_TASK = 500_000
 _WEIGHT_STEPS = 2**12
@@ -25,21 +26,9 @@ _CALIBRATION_BINS = 1000
 _INPUT_PREFIX = "_input_"
 
 
-def random_forest(trees: int = 100, depth: int = 6, seed: int = SEED) -> RandomForestClassifier:
-    """The production classifier. Deeper trees only fit noise in so few features."""
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=seed)
-
-
-def boosted_trees(trees: int = 12, depth: int = 3, seed: int = SEED) -> GBTClassifier:
-    """A gradient-boosted challenger to the forest."""
-    return GBTClassifier(
-        maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=5, seed=seed
-    )
-
-
 def _inputs(features: Sequence[str]) -> dict[str, Column]:
     """What the model sees: nulls as 0, and no digits that depend on the order of a sum."""
-    return {_INPUT_PREFIX + name: round_money(F.zeroifnull(name)).cast("double") for name in features}
+    return {_INPUT_PREFIX + name: round_money(F.zeroifnull(name)) for name in features}
 
 
 def _training_tasks(rows: int) -> int:
@@ -47,14 +36,8 @@ def _training_tasks(rows: int) -> int:
     return math.ceil(max(math.sqrt(rows) / 24, rows / _MAX_ROWS_PER_TASK))
 
 
-def _without_summary(fitted: Model) -> Model:
-    """Drop a forest's training summary, which would take the whole session to every task.
-
-    In Spark 4.1 a session that has used an `Observation` cannot even be serialized.
-    """
-    if getattr(fitted, "hasSummary", False):
-        fitted._java_obj.setSummary(SparkContext.getOrCreate()._jvm.scala.Option.empty())
-    return fitted
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return list(map(int, stored_values(spark, path, "version")))
 
 
 class ChurnModel:
@@ -93,17 +76,25 @@ class ChurnModel:
             .select("features", label, weight.alias("weight"))
         )
         estimator = (classifier or random_forest()).copy().setWeightCol("weight")
-        return cls(PipelineModel([assembler, _without_summary(estimator.fit(examples))]))
+        return cls(PipelineModel([assembler, estimator.fit(examples)]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
-        """Load a saved model; fail if there is none."""
-        files.require(spark, f"{path}/metadata", "saved churn model")
-        return cls(PipelineModel.load(path))
+        """Load the model that was saved last; fail if there is none."""
+        for version in sorted(_versions(spark, path), reverse=True):
+            if files.is_complete(spark, folder := f"{path}/version={version}"):
+                return cls(PipelineModel.load(folder))
+        raise MissingInputError(f"saved churn model is missing: {path}")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Make this the model that other jobs load, in place of the previous one.
 
-    def save(self, path: str) -> None:
-        """Save the model for other jobs, replacing the previous one."""
-        self.pipeline.write().overwrite().save(path)
+        It goes into a new folder that counts once it is complete. So no job ever loads half a
+        model, and if saving fails the previous one stays in use.
+        """
+        folder = f"{path}/version={max(_versions(spark, path), default=0) + 1}"
+        self.pipeline.save(folder)
+        files.mark_complete(spark, folder)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `churn_probability` and `churn_label` to a batch or a stream of feature rows.

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -23,7 +24,7 @@ TEST_FIFTH = {"test": Fraction(1, 5)}
 _BUCKET_BITS = 10
 
 
-def class_quotas(sizes: Mapping[int, int], share: Fraction) -> dict[int, int]:
+def _class_quotas(sizes: Mapping[int, int], share: Fraction) -> dict[int, int]:
     """Deal a share of all rows, rounded up, out to the classes by largest remainder."""
     population = sum(sizes.values())
     wanted = math.ceil(population * share)
@@ -52,15 +53,13 @@ class Split:
         return self.rows.withColumn("class_weight", weight)
 
 
-def _part_sizes(buckets: list[Row], held_out: Mapping[str, Fraction]) -> dict[str, Counter[int]]:
-    population: Counter[int] = Counter()
-    for label, _, size in buckets:
-        population[label] += size
-    sizes, left = {}, population
-    for name, share in held_out.items():
-        sizes[name] = Counter(class_quotas(population, share)) & left
-        left = left - sizes[name]
-    return sizes | {"train": left}
+def part_sizes(classes: Counter[int], held_out: Mapping[str, Fraction]) -> dict[str, Counter[int]]:
+    """Each part's rows per class. Cutting at running shares keeps rounding from adding up."""
+    sizes, taken = {}, Counter()
+    for name, share in zip(held_out, accumulate(held_out.values())):
+        sizes[name] = Counter(_class_quotas(classes, share)) - taken
+        taken += sizes[name]
+    return sizes | {"train": classes - taken}
 
 
 def _locate(buckets: list[Row], label: int, place: int) -> tuple[int, int, int]:
@@ -93,7 +92,10 @@ def stratified_split(
         key.alias("key"),
     )
     buckets = sorted(drawn.groupBy("label", "bucket").count().collect())
-    sizes = _part_sizes(buckets, held_out)
+    classes: Counter[int] = Counter()
+    for value, _, size in buckets:
+        classes[value] += size
+    sizes = part_sizes(classes, held_out)
     ends, taken = {}, Counter()
     for name in held_out:
         taken += sizes[name]

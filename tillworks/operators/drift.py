@@ -27,15 +27,21 @@ class Exports:
     """Export files, split into each file's header and its data lines.
 
     A header has its `names` and `lower_names`, its `width`, and the `places` in it of the eight
-    standard fields, -1 for a missing one.
+    standard fields, -1 for a missing one. It also tells the file's `length` and if it `has_data`.
     """
 
     def __init__(self, text_lines: DataFrame):
         self._text_lines = text_lines
+        last_filled = F.max(F.when(_is_filled(), F.col("line_no")))
         self.headers = materialize(
             text_lines.groupBy("file_id")
-            .agg(F.min_by(F.struct("line_no", "raw_line"), "line_no").alias("first"))
-            .select("file_id", "first.*", csv_fields(F.col("first.raw_line")).alias("names"))
+            .agg(
+                F.min("line_no").alias("line_no"),
+                F.min_by("raw_line", "line_no").alias("raw_line"),
+                F.count("*").alias("length"),
+                (last_filled > F.min("line_no")).alias("has_data"),
+            )
+            .withColumn("names", csv_fields(F.col("raw_line")))
             .withColumn("lower_names", F.transform("names", lambda name: F.lower(name)))
             .withColumn("width", F.size("names"))
             .withColumn("places", F.transform(_expected_names(), _place_of))
@@ -44,12 +50,13 @@ class Exports:
     @cached_property
     def data_lines(self) -> DataFrame:
         """The lines after the header that hold more than spaces, with that header's layout."""
+        header_no = F.col("line_no").alias("_header_no")
         layouts = self.headers.select(
-            "file_id", F.col("line_no").alias("_header_no"), "lower_names", "width", "places"
+            "file_id", header_no, "length", "lower_names", "width", "places"
         )
         return (
             lookup(self._text_lines, layouts, ["file_id"], "inner")
-            .where((F.col("line_no") > F.col("_header_no")) & (F.trim("raw_line") != ""))
+            .where((F.col("line_no") > F.col("_header_no")) & _is_filled())
             .drop("_header_no")
         )
 
@@ -59,6 +66,10 @@ class Exports:
         return with_column_once(self.data_lines, "fields", csv_fields(F.col("raw_line")))
 
 
+def _is_filled() -> Column:
+    return F.trim("raw_line") != ""
+
+
 def _field(index: Column | int) -> Column:
     return non_empty(F.get("fields", index))
 
@@ -165,8 +176,10 @@ def align_to_silver(exports: Exports) -> DataFrame:
         .otherwise("accepted")
     )
     judged = with_column_once(raw, "typed", F.struct(*typed_columns())).withColumn("status", status)
-    values = (F.when(F.col("status") == "accepted", typed[c]).alias(c) for c in LINE_COLUMNS)
-    return judged.select("file_id", "line_no", "status", *values, "raw_line")
+    is_accepted = F.col("status") == "accepted"
+    values = (F.when(is_accepted, typed[name]).alias(name) for name in LINE_COLUMNS)
+    rejected_text = F.when(~is_accepted, F.col("raw_line")).alias("raw_line")
+    return judged.select("file_id", "line_no", "status", *values, rejected_text)
 
 
 def rows_by_schema_version(exports: Exports) -> Iterator[DataFrame]:
@@ -176,9 +189,8 @@ def rows_by_schema_version(exports: Exports) -> Iterator[DataFrame]:
     far. So there are only as many runs as times the schema grows, and each is a range of files
     that the scan can skip to. Of a repeated name the first counts; a nameless field is dropped.
     """
-    with_data = exports.data_lines.select("file_id").distinct()
     first_uses = sorted(
-        exports.headers.join(with_data, "file_id", "left_semi")
+        exports.headers.where("has_data")
         .select("file_id", F.posexplode("lower_names").alias("place", "name"))
         .groupBy("name")
         .agg(F.min(F.struct("file_id", "place")).alias("first"))

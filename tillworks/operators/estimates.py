@@ -85,7 +85,7 @@ def active_customers(lines: DataFrame, spans: Sequence[int] = (30, 90)) -> DataF
     age = F.col("age")
     reach = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
     return (
-        calendar.join(reach.withColumn("report_date", F.date_add("day", age)), "report_date", "left")
+        calendar.join(reach, F.col("report_date") == F.date_add("day", age), "left")
         .groupBy("report_date")
         .agg(
             F.sum(F.when(age == 0, F.col("lines")).otherwise(0)).alias("line_count"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.times import EPOCH, hour_of, time_literal
 from tillworks.operators.features import customer_lines
 
+CUSTOMER = ("customer_id",)
 TRACKED = ("country",)
 
 
@@ -42,29 +43,30 @@ def account_edits(accounts: DataFrame) -> DataFrame:
     )
 
 
-def edit_observations(edits: DataFrame) -> DataFrame:
-    """One observation per customer and instant of edit: that of the greatest `update_id`."""
+def edit_observations(edits: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFrame:
+    """One observation per history and instant of edit: that of the greatest `update_id`."""
     return (
-        edits.groupBy("customer_id", F.col("updated_at").alias("observed_at"))
+        edits.groupBy(*keys, F.col("updated_at").alias("observed_at"))
         .agg(F.max(F.struct("update_id", *TRACKED)).alias("winner"))
-        .select("customer_id", "observed_at", *(f"winner.{name}" for name in TRACKED))
+        .select(*keys, "observed_at", *(f"winner.{name}" for name in TRACKED))
     )
 
 
-def _within_hour(order: Column | str = "observed_at") -> WindowSpec:
-    return Window.partitionBy("customer_id", "_hour").orderBy(order)
+def _within_hour(keys: Sequence[str], order: Column | str = "observed_at") -> WindowSpec:
+    return Window.partitionBy(*keys, "_hour").orderBy(order)
 
 
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _summarize_hours(observations: DataFrame, tracked: Sequence[str]) -> DataFrame:
+def _summarize_hours(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Mark each hour's opener and changes, and give every row a summary of its hour."""
-    previous = F.lag("_state").over(_within_hour())
-    whole_hour = _within_hour().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = _within_hour(keys)
+    previous = F.lag("_state").over(in_order)
+    whole_hour = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        observations.withColumns({"_hour": hour_of("observed_at"), "_state": F.struct(*tracked)})
+        observations.withColumns({"_hour": hour_of("observed_at"), "_state": F.struct(*TRACKED)})
         .withColumns(
             {
                 "_opens_hour": previous.isNull(),
@@ -83,12 +85,12 @@ def _summarize_hours(observations: DataFrame, tracked: Sequence[str]) -> DataFra
     )
 
 
-def _link_hours(rows: DataFrame) -> DataFrame:
+def _link_hours(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Tell each opener whether it starts a version, and where versions start in other hours."""
     opens_hour = F.col("_opens_hour")
     # The other rows ride along in their own hour's group, which spares joining them back.
     rows = rows.withColumn("_group", F.when(~opens_hour, F.col("_hour")))
-    openers = Window.partitionBy("customer_id", "_group")
+    openers = Window.partitionBy(*keys, "_group")
     forwards, backwards = openers.orderBy("_hour"), openers.orderBy(F.desc("_hour"))
     continues = F.lag("_closing_state").over(forwards).eqNullSafe(F.col("_state"))
     start = F.when(opens_hour & ~continues, F.col("observed_at")).otherwise(F.col("_changed_at"))
@@ -102,19 +104,19 @@ def _link_hours(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_version(observations: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
+def with_version(observations: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFrame:
     """Add to each observation the `version_no`, `valid_from` and `valid_to` of its version.
 
-    Observations are unique by `customer_id` and `observed_at`. A version starts at a customer's
-    first observation and at each one whose tracked values differ from the one before.
+    The `keys` name a history, in which `observed_at` is unique. A version starts at the first
+    observation and at each one whose tracked values differ from the one before.
     """
-    so_far = _within_hour().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    still_to_come = _before(_within_hour(F.desc("observed_at")))
+    so_far = _within_hour(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    still_to_come = _before(_within_hour(keys, F.desc("observed_at")))
     versions_before, start_before, start_after = (
         F.first(name).over(so_far) for name in ("_versions_before", "_start_before", "_start_after")
     )
     version_no = F.coalesce(versions_before, F.lit(0)) + F.count("_start").over(so_far)
-    return _link_hours(_summarize_hours(observations, tracked)).select(
+    return _link_hours(_summarize_hours(observations, keys), keys).select(
         *observations.columns,
         version_no.cast("int").alias("version_no"),
         F.coalesce(F.max("_start").over(so_far), start_before).alias("valid_from"),
@@ -127,12 +129,12 @@ def versioned_sales(lines: DataFrame) -> DataFrame:
     return with_version(sale_observations(lines))
 
 
-def versions(versioned: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
+def versions(versioned: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFrame:
     """One row per version, valid from `valid_from` up to but not including `valid_to`."""
     return versioned.where(F.col("observed_at") == F.col("valid_from")).select(
-        "customer_id",
+        *keys,
         "version_no",
-        *tracked,
+        *TRACKED,
         "valid_from",
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),

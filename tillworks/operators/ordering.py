@@ -36,7 +36,8 @@ def _with_preceding(
         zip((number for number, _ in totals[1:]), running),
         f"_slice int, _carried {rows.schema[value].dataType.simpleString()}",
     )
-    earlier = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("_slice").orderBy(*order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return sliced.withColumn("_in_slice", aggregate(value).over(earlier)).join(
         F.broadcast(carried), "_slice", "left"
     )

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.session import size_setting
 from tillworks.sources.frames import materialize
 
-BROADCAST_BYTES = 32 * 2**20
 # A key is hot from about this many rows. Only the heaviest are treated so, which leaves no other
 # key with more than a ten-thousandth of the rows.
 HOT_KEY_ROWS = 10_000
@@ -19,7 +19,7 @@ _ROWS_PER_CHUNK = 10_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's values add up to at most `BROADCAST_BYTES`.
+    """Whether the table's values add up to at most the session's limit for broadcasts.
 
     Spark's own estimate is the size of the compressed files, which can be many times too low.
     """
@@ -29,7 +29,8 @@ def fits_broadcast(table: DataFrame) -> bool:
         if kind.startswith(("string", "binary", "array", "map", "struct"))
     )
     row_bytes = sum(lengths, F.lit(8 * len(table.columns)))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    limit = size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return limit >= 0 and (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

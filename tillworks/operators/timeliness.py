@@ -70,10 +70,11 @@ def load_punctuality(lines: DataFrame, deadline: timedelta = DAILY_DEADLINE) ->
 def late_events(orders: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
     """The decoded messages that an earlier arrival had overtaken by more than the lateness."""
     # Range partitioning reads its input twice; storing it first decodes every message only once.
-    events = materialize(dated(orders).select("message_id", "invoice_id", "invoice_date", "arrived_at"))
+    events = materialize(orders.select("message_id", "invoice_id", "invoice_date", "arrived_at"))
     behind = seconds_between(F.col("invoice_date"), F.col("newest_before"))
+    arrival_order = ["arrived_at", "message_id"]
     return (
-        with_max_before(events, "newest_before", "invoice_date", ["arrived_at", "message_id"])
+        with_max_before(dated(events), "newest_before", "invoice_date", arrival_order)
         .where(F.col("newest_before") > F.col("invoice_date") + F.lit(lateness))
         .withColumn("behind_seconds", behind.cast("bigint"))
     )

@@ -1,6 +1,6 @@
 """Keeping the customer tables current: golden records, corrections, history and masking."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -92,18 +92,27 @@ class AccountHistory:
     def merge(self, updates: DataFrame) -> None:
         """Splice each delivery (`ds`) into the dimension, in one atomic upsert per delivery.
 
-        However many deliveries are waiting, the stored edits are searched only once.
+        However many deliveries are waiting, their upserts are all prepared in one pass.
         """
         usable = updates.where(accounts.is_usable_update()).select(*self._edits.read().columns)
         deliveries = distinct_values(usable, "ds")
         self._edits.replace_partitions(usable)
-        edited = materialize(usable.groupBy("customer_id").agg(F.collect_set("ds").alias("due")))
-        their_edits = materialize(lookup(self._edits.read(), edited, ["customer_id"], "inner"))
-        for done, delivery in enumerate(deliveries, start=1):
-            is_due = F.array_contains("due", date_literal(delivery))
-            edits = their_edits.where(is_due & ~is_one_of(F.col("ds"), deliveries[done:]))
-            versioned = history.with_version(history.edit_observations(edits))
-            self.dimension.upsert(history.versions(versioned))
+        versions = materialize(self._versions_after(usable, deliveries))
+        for delivery in deliveries:
+            self.dimension.upsert(versions.where(F.col("delivery") == date_literal(delivery)))
+
+    def _versions_after(self, arriving: DataFrame, deliveries: Sequence[date]) -> DataFrame:
+        """For each `delivery`, all versions of its customers from the edits known by then."""
+        due = arriving.groupBy("customer_id").agg(F.collect_set("ds").alias("deliveries"))
+        still_waits = is_one_of(F.col("ds"), deliveries) & (F.col("ds") > F.col("delivery"))
+        known = (
+            lookup(self._edits.read(), materialize(due), ["customer_id"], "inner")
+            .withColumn("delivery", F.explode("deliveries"))
+            .where(~still_waits)
+        )
+        keys = ("customer_id", "delivery")
+        versioned = history.with_version(history.edit_observations(known, keys), keys)
+        return history.versions(versioned, keys).drop("version_no")
 
 
 def create_masked_view(

@@ -1,29 +1,22 @@
 """Experiments that ask whether the churn model should change. None replaces the saved model."""
 
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.ml.classifiers import boosted_trees
 from tillworks.ml.evaluation import classification_report
-from tillworks.ml.model import ChurnModel, boosted_trees
+from tillworks.ml.model import ChurnModel
 from tillworks.ml.split import part, stratified_split
 from tillworks.operators import features
 from tillworks.reporting import log_table
+from tillworks.session import side_by_side
 from tillworks.sources.frames import materialize
 
 
-def _side_by_side(spark: SparkSession, tasks: Sequence[Callable]) -> list:
-    """Run independent fits at once: each is a long chain of short jobs that leaves cores idle."""
-    with ThreadPoolExecutor(len(tasks)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
-        return [task.result() for task in running]
-
-
 def _compare(customers: DataFrame, models: Mapping[str, ChurnModel]) -> DataFrame:
     """Report the models' test measures together, and add `<name>_probability` for each."""
     test = part(customers, "test")
@@ -41,7 +34,7 @@ def compare_with_boosting(lines: DataFrame) -> DataFrame:
     labelled = features.labelled_features(lines, features.holdout_cutoff(lines))
     customers = stratified_split(materialize(labelled))
     fit = partial(ChurnModel.fit, customers)
-    forest, boosted = _side_by_side(
+    forest, boosted = side_by_side(
         lines.sparkSession, [fit, partial(fit, classifier=boosted_trees())]
     )
     return _compare(customers.rows, {"forest": forest, "boosted": boosted})
@@ -53,7 +46,7 @@ def compare_with_extended_features(lines: DataFrame, catalog: DataFrame) -> Data
     labelled = features.extended_features(lines, catalog, features.holdout_cutoff(lines))
     customers = stratified_split(materialize(labelled))
     fit = partial(ChurnModel.fit, customers)
-    base, extended = _side_by_side(spark, [fit, partial(fit, features.EXTENDED_FEATURES)])
+    base, extended = side_by_side(spark, [fit, partial(fit, features.EXTENDED_FEATURES)])
     log_table("Feature importances", extended.importances(spark).collect())
     return _compare(customers.rows, {"base": base, "extended": extended})
 
@@ -68,7 +61,7 @@ def compare_horizons(lines: DataFrame, horizons: Sequence[int] = (30, 60)) -> Da
         return ChurnModel.fit(customers).score(customers.rows)
 
     fits = [partial(scored_at, horizon) for horizon in horizons]
-    scored = reduce(DataFrame.union, _side_by_side(lines.sparkSession, fits))
+    scored = reduce(DataFrame.union, side_by_side(lines.sparkSession, fits))
     by = ["horizon_days"]
     log_table("Churn rates", sorted(features.churn_rate(labelled, by).collect()))
     log_table("Test measures", sorted(classification_report(part(scored, "test"), by=by).collect()))

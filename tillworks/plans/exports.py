@@ -1,10 +1,11 @@
-"""Loading older CSV exports whose layout drifts: strictly into silver, or whole into a wide table."""
+"""Loading CSV exports whose layout drifts: strictly into silver, or whole into a wide table."""
 
 from pyspark.sql import functions as F
 
 from tillworks.operators import drift
 from tillworks.operators.conform import with_load_columns
 from tillworks.reporting import log_table
+from tillworks.sources.frames import materialize
 from tillworks.sources.lakehouse import Lakehouse
 from tillworks.sources.tables import Table, distinct_values
 
@@ -20,7 +21,8 @@ def enforce_schema(lake: Lakehouse, exports: drift.Exports) -> None:
 
     Both tables have a partition per file, so a file that is loaded again replaces its own lines.
     """
-    aligned = drift.align_to_silver(exports)
+    # Storing the lines in between costs less than parsing them once for each table.
+    aligned = materialize(drift.align_to_silver(exports))
     is_accepted = F.col("status") == "accepted"
     accepted = with_load_columns(aligned.where(is_accepted).drop("status", "raw_line"))
     rejected = aligned.where(~is_accepted).select("line_no", "status", "raw_line", "file_id")

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from tillworks.operators import conform, dedup, features, history, quality, reconcile, sales, star
 from tillworks.reporting import require_all
+from tillworks.session import side_by_side
 from tillworks.sources.frames import materialize
 from tillworks.sources.lakehouse import Lakehouse
 from tillworks.sources.tables import Table
 from tillworks.streaming.live_tables import DAILY_METRICS
 
 
-def store_distinct_lines(lake: Lakehouse) -> DataFrame:
+def store_distinct_lines(lake: Lakehouse, lines: DataFrame) -> DataFrame:
     """Store silver without repeated and reloaded lines."""
     table = Table(lake.spark, f"{lake.root}/silver/distinct_transactions")
-    return table.replace(dedup.distinct_lines(lake.silver.read()))
+    return table.replace(dedup.distinct_lines(lines))
 
 
 def store_churn_features(lake: Lakehouse) -> DataFrame:
@@ -44,16 +45,23 @@ def refresh_star(lake: Lakehouse, catalog: DataFrame) -> DataFrame:
 
     If a dimension's key is null or repeated, the refresh stops before the fact is replaced.
     """
-    lines = store_distinct_lines(lake)
-    versioned_sales = materialize(history.versioned_sales(lines))
+    # Repeats don't matter to the dimensions, and in silver an invoice's lines still lie together.
+    lines = lake.silver.read()
+    distinct_lines, versioned_sales, products = side_by_side(
+        lake.spark,
+        [
+            lambda: store_distinct_lines(lake, lines),
+            lambda: materialize(history.versioned_sales(lines)),
+            lambda: store_product_dimension(lake, lines, catalog),
+        ],
+    )
     customers = store_customer_dimension(lake, versioned_sales)
-    products = store_product_dimension(lake, lines, catalog)
     keys = {
         "dim_customer.customer_key": customers.select("customer_key"),
         "dim_product.product_key": products.select("product_key"),
     }
     require_all("Dimension keys", quality.key_tests(keys).collect(), "passed")
-    fact = store_order_fact(lake, lines, versioned_sales)
+    fact = store_order_fact(lake, distinct_lines, versioned_sales)
     return lake.gold("monthly_sales").replace(star.monthly_mart(fact, customers, products))
 
 

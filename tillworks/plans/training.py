@@ -63,7 +63,7 @@ def train_churn_model(
     training = fit_forest(lake.silver.read(), holdout_days, horizon_days)
     log_table("Test measures", training.test_report().collect())
     log_table("Feature importances", training.model.importances(lake.spark).collect())
-    training.model.save(lake.churn_model_path)
+    training.model.save(lake.spark, lake.churn_model_path)
     return training
 
 
@@ -80,5 +80,5 @@ def train_calibrated_model(lake: Lakehouse) -> Training:
         part(training.scored(), "test"), ["churn_probability", "calibrated_probability"]
     )
     log_table("Mean squared test error before and after calibration", errors.collect())
-    model.save(lake.calibrated_model_path)
+    model.save(lake.spark, lake.calibrated_model_path)
     return training

@@ -140,7 +140,8 @@ CHURN_MONTHLY_SNAPSHOTS_SQL = f"""
 WITH {sql.CUSTOMER_LINES},
 cutoffs AS (
     SELECT unnest(generate_series(
-        date_trunc('month', min(invoice_date)), max(invoice_date) - INTERVAL 90 DAY, INTERVAL 1 MONTH
+        date_trunc('month', min(invoice_date)), max(invoice_date) - INTERVAL 90 DAY,
+        INTERVAL 1 MONTH
     )) AS cutoff
     FROM customer_lines
 )

@@ -25,7 +25,8 @@ def _crm_lake(spark: SparkSession, data_dir: str) -> Lakehouse:
 
 
 def _stored_and_waiting(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_extract(spark, data_dir, "crm_scores"), read_extract(spark, data_dir, "score_batches")
+    stored = read_extract(spark, data_dir, "crm_scores")
+    return stored, read_extract(spark, data_dir, "score_batches")
 
 
 def churn_score_push(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,11 +111,14 @@ def customer_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lakehouse.scratch(spark).gold("customer_masters").replace(records)
 
 
+_NEWEST_FIELDS = ", ".join(
+    f"""last({field} ORDER BY updated_at NULLS FIRST, customer_id)
+            FILTER (trim({field}, ' ') <> '') AS {field}"""
+    for field in ("full_name", "email", "phone", "billing_address", "country")
+)
+
 CUSTOMER_MASTER_RECORDS_SQL = f"""
-SELECT master_id, count(*) AS accounts,
-       last(COLUMNS('name|mail|phone|address|country') ORDER BY updated_at NULLS FIRST, customer_id)
-           FILTER (trim(COLUMNS('name|mail|phone|address|country'), ' ') <> ''),
-       max(updated_at) AS updated_at
+SELECT master_id, count(*) AS accounts, {_NEWEST_FIELDS}, max(updated_at) AS updated_at
 FROM crm_customers JOIN ({CUSTOMER_IDENTITY_CLUSTERS_SQL}) USING (customer_id)
 GROUP BY master_id
 """

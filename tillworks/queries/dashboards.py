@@ -106,12 +106,13 @@ customers AS (
 ),
 graded AS (
     SELECT *,
-        (1 + 5 * (rank() OVER (ORDER BY -recency_days) - 1) // count(*) OVER ())::INTEGER AS r_score,
-        (1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER ())::INTEGER AS f_score,
-        (1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // count(*) OVER ())::INTEGER AS m_score
+           count(*) OVER () AS n,
+           (1 + 5 * (rank() OVER (ORDER BY -recency_days) - 1) // n)::INTEGER AS r_score,
+           (1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // n)::INTEGER AS f_score,
+           (1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // n)::INTEGER AS m_score
     FROM customers
 )
-SELECT *, concat(r_score, f_score, m_score) AS segment FROM graded
+SELECT * EXCLUDE (n), concat(r_score, f_score, m_score) AS segment FROM graded
 """
 
 

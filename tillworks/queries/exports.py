@@ -16,7 +16,8 @@ from tillworks.sources.tables import Table
 
 _RECORDS = f"""
 split_lines AS (
-    SELECT file_id, line_no, raw_line, line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header,
+    SELECT file_id, line_no, raw_line,
+           line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header,
            [
                CASE WHEN field[2] = '"'
                     THEN replace(regexp_replace(field, '^,"((?:[^"]|"")*)"?', '\\1'), '""', '"')
@@ -59,14 +60,15 @@ FROM records
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each file's values give each of its columns, to reveal changes at the source."""
+    """The type that its values give each column of each file, to reveal changes at the source."""
     return drift.infer_column_types(_exports(spark, data_dir))
 
 
 CSV_TYPE_INFERENCE_SQL = f"""
 WITH {_RECORDS},
 header_columns AS (
-    SELECT file_id, generate_subscripts(names, 1)::INTEGER AS column_no, unnest(names) AS column_name
+    SELECT file_id, generate_subscripts(names, 1)::INTEGER AS column_no,
+           unnest(names) AS column_name
     FROM headers
 ),
 cells AS (

@@ -6,7 +6,7 @@ from tillworks.operators import dedup
 from tillworks.operators.events import with_event_fields
 from tillworks.plans import gold, ingest
 from tillworks.queries import sql_parts as sql
-from tillworks.queries.inputs import bronze_lake, landing_zone, silver_lake
+from tillworks.queries.inputs import bronze_lake, landing_zone, silver_lake, silver_lines
 from tillworks.schemas import LINE_COLUMNS, RAW_FIELDS
 from tillworks.sources.extracts import read_extract
 from tillworks.sources.files import scratch_folder
@@ -156,7 +156,7 @@ QUALIFY ds = min(ds) OVER (PARTITION BY {sql.LINE_COLUMNS})
 
 def transactions_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with each line once, its first load time and how many copies it had."""
-    return gold.store_distinct_lines(silver_lake(spark, data_dir))
+    return gold.store_distinct_lines(Lakehouse.scratch(spark), silver_lines(spark, data_dir))
 
 
 TRANSACTIONS_DEDUP_SQL = f"""

@@ -9,12 +9,9 @@ from tillworks.plans.training import train_churn_model
 from tillworks.queries import sql_parts as sql
 from tillworks.queries.inputs import order_events, order_stream, silver_lake
 from tillworks.sources.extracts import read_extract, stream_texts
-from tillworks.sources.files import scratch_folder
 from tillworks.sources.frames import materialize
 from tillworks.sources.lakehouse import Lakehouse
-from tillworks.sources.topics import FileTopic
 from tillworks.streaming import jobs, live_tables
-from tillworks.streaming.replay import arrival_spans
 from tillworks.streaming.runner import CATCH_UP, finish
 
 _ONE_ID = "regexp_replace(customer_id, '^([0-9]+)[.]0$', '\\1')"
@@ -67,14 +64,14 @@ GROUP BY sale_date
 """
 
 
-def live_order_volume(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Order volume in ten-minute windows, from a replay of the topic in arrival order."""
-    lake = Lakehouse.scratch(spark)
-    topic = FileTopic(spark, scratch_folder(spark, "topic"), batch_bytes=None)
-    for messages in arrival_spans(read_extract(spark, data_dir, "live_orders"), batches):
-        topic.messages.append(messages)
-        live_tables.ORDER_VOLUME.catch_up(lake, decode_orders(topic.stream()))
-    return live_tables.ORDER_VOLUME.table(lake).read()
+def live_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order volume in ten-minute windows of sale time.
+
+    An archive's files are in no order, so it goes in as one micro-batch. Otherwise a file of new
+    messages could move the watermark past older ones that were never late.
+    """
+    orders = decode_orders(stream_texts(spark, data_dir, "live_orders", batch_bytes=None))
+    return live_tables.ORDER_VOLUME.catch_up(Lakehouse.scratch(spark), orders)
 
 
 # A late message may or may not count, so each window has a least and a greatest value.
@@ -193,7 +190,8 @@ def live_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LIVE_CUSTOMER_RFM_SQL = f"""
 WITH purchases AS (
-    SELECT * FROM ({STREAM_TO_SILVER_SQL}) WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL
+    SELECT * FROM ({STREAM_TO_SILVER_SQL})
+    WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL
 )
 SELECT customer_id, max(invoice_date) AS last_purchase,
        ((SELECT max(invoice_date) FROM purchases)::DATE - max(invoice_date)::DATE)::INTEGER
@@ -258,9 +256,12 @@ _INVOICE_TOTALS = "invoice_id, count(*) AS lines, round(sum(quantity * price), 4
 STREAM_BATCH_INVOICE_GAPS_SQL = f"""
 WITH {sql.LANDED_LINES}, {sql.ORDER_EVENTS},
 batch AS (SELECT {_INVOICE_TOTALS} FROM landed_lines GROUP BY invoice_id),
-live AS (SELECT {_INVOICE_TOTALS} FROM order_events WHERE invoice_id IS NOT NULL GROUP BY invoice_id),
+live AS (
+    SELECT {_INVOICE_TOTALS} FROM order_events WHERE invoice_id IS NOT NULL GROUP BY invoice_id
+),
 invoices AS (
-    SELECT invoice_id, coalesce(batch.lines, 0) AS batch_lines, coalesce(live.lines, 0) AS live_lines,
+    SELECT invoice_id,
+           coalesce(batch.lines, 0) AS batch_lines, coalesce(live.lines, 0) AS live_lines,
            coalesce(batch.revenue, 0) AS batch_revenue, coalesce(live.revenue, 0) AS live_revenue
     FROM batch FULL JOIN live USING (invoice_id)
 )

@@ -32,7 +32,8 @@ SERVICE_LEVELS = (
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's load of silver checked against the rules that guard gold."""
     loads = silver_lines(spark, data_dir).withColumn("load_date", F.to_date("ingested_at"))
-    return quality.quality_report(loads, quality.silver_rules(), by=["load_date"]).drop("all_passed")
+    report = quality.quality_report(loads, quality.silver_rules(), by=["load_date"])
+    return report.drop("all_passed")
 
 
 SILVER_QUALITY_REPORT_SQL = """
@@ -53,7 +54,7 @@ GROUP BY load_date, rule, per_mille
 
 
 def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every repeated value in the columns that are taken for keys; each column's verdict is logged."""
+    """Every repeated value in the candidate key columns; each column's verdict is logged."""
     columns = {
         f"{table}.{column}": read_extract(spark, data_dir, table).select(column)
         for table, column in CANDIDATE_KEYS

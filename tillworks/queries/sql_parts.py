@@ -1,18 +1,20 @@
 """Pieces of DuckDB SQL that several of the `_SQL` statements share."""
 
-LINE_COLUMNS = "invoice_id, product_id, description, quantity, invoice_date, price, customer_id, country"
+LINE_COLUMNS = (
+    "invoice_id, product_id, description, quantity, invoice_date, price, customer_id, country"
+)
 
 
 def whole(text: str, width: str = "INTEGER") -> str:
     """SQL that reads text as a whole number."""
-    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS {width}) END"
+    return f"if(regexp_full_match({text}, '[+-]?[0-9]+'), try_cast({text} AS {width}), NULL)"
 
 
 def decimal(text: str) -> str:
     """SQL that reads text as a finite decimal number."""
     shape = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
     number = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') AND isfinite({number}) THEN {number} END"
+    return f"if(regexp_full_match({text}, '{shape}') AND isfinite({number}), {number}, NULL)"
 
 
 def time(text: str) -> str:

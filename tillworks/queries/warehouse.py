@@ -1,7 +1,6 @@
 """The stored gold tables: the star schema and the totals built beside it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.operators import conform, sales
 from tillworks.operators.history import versioned_sales

@@ -1,7 +1,10 @@
-"""The Spark session that the command line uses. The library itself accepts any session."""
+"""Starting and using a Spark session. The library works in any session, not just in this one."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -37,6 +40,8 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
         "spark.sql.shuffle.partitions": str(cores),
+        # A local file opens fast, so even a small one is worth splitting between cores.
+        "spark.sql.files.openCostInBytes": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
 
@@ -47,3 +52,17 @@ def build_session(
     """Start a session; the master and the sizing come from spark-submit or from `settings`."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def size_setting(spark: SparkSession, key: str) -> int:
+    """The bytes of a setting that Spark lets be written like '1024', '64m' or '10MB'."""
+    written = spark.conf.get(key).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", written).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable]) -> list:
+    """Run independent steps at once, so that each can use the cores that the others leave idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -21,7 +21,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_LINES_PER_PART = 1_000_000
+# How long a part of a file should be to be worth a task, and not too much for one.
+_MIN_PART_LINES = 20_000
+_MAX_PART_LINES = 1_000_000
 
 
 def read_raw_csv(
@@ -35,9 +37,11 @@ def read_raw_csv(
     return rows.withColumns({name: non_empty(F.col(name)) for name in RAW_FIELDS})
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: str = RAW_LINE) -> DataFrame:
+def read_typed_csv(
+    spark: SparkSession, path: str, schema: str = RAW_LINE, **options: object
+) -> DataFrame:
     """Read by position with quantity and price as numbers; an unreadable one is null."""
-    return read_raw_csv(spark, path, schema).withColumns(
+    return read_raw_csv(spark, path, schema, **options).withColumns(
         {"quantity": whole_number(F.col("quantity")), "price": decimal_number(F.col("price"))}
     )
 
@@ -90,19 +94,21 @@ def restore_landing_files(rows: DataFrame, path: str) -> LandingZone:
     """
     fields = [F.col(field).alias(name) for field, name in zip(RAW_FIELDS, HEADER)]
     writer = rows.select(*fields, "ds").write.partitionBy("ds")
-    writer.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=_LINES_PER_PART).csv(path)
+    writer.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=_MAX_PART_LINES).csv(path)
     return LandingZone(rows.sparkSession, path, multiline=True)
 
 
 def restore_export_files(headers: DataFrame, data_lines: DataFrame, path: str) -> None:
     """Turn archived text lines back into CSV files under `file_id=N`.
 
-    Both inputs have `file_id`, `line_no` and `raw_line`. A long export is cut into parts of at
-    most a million lines, each of which starts with the export's header.
+    Both inputs have `file_id`, `line_no` and `raw_line`, and a data line has its file's `length`.
+    A long export is dealt out to several parts, each of which starts with the export's header.
     """
-    data = data_lines.select(
-        "file_id", F.expr(f"line_no div {_LINES_PER_PART}").alias("part"), "line_no", "raw_line"
-    )
+    cores = headers.sparkSession.sparkContext.defaultParallelism
+    length = F.col("length")
+    parts = F.greatest(length / _MAX_PART_LINES, F.least(length / _MIN_PART_LINES, F.lit(cores)))
+    part = F.pmod(F.xxhash64("line_no"), F.ceil(parts)).alias("part")
+    data = data_lines.select("file_id", part, "line_no", "raw_line")
     openers = data.select("file_id", "part").distinct().join(headers, "file_id")
     # The CSV reader skips a line of only control characters; quoted, it is the same one field.
     line = F.regexp_replace("raw_line", r"^([\x00-\x20]*)\z", '"$1"')
@@ -119,5 +125,5 @@ def restore_export_files(headers: DataFrame, data_lines: DataFrame, path: str) -
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Read the exports under `file_id=N` folders by position, with the declared schema."""
-    rows = read_typed_csv(spark, path, f"{RAW_LINE}, file_id bigint")
+    rows = read_typed_csv(spark, path, f"{RAW_LINE}, file_id bigint", lineSep="\n")
     return rows.select("file_id", *RAW_FIELDS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import schemas
 from tillworks.sources import files
-from tillworks.sources.topics import stream_parquet
+from tillworks.sources.topics import BATCH_BYTES, stream_parquet
 
 SCHEMAS = {
     "retail_transactions": schemas.LOADED_LINE,
@@ -49,7 +49,9 @@ def read_texts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return _over_idle_cores(read_extract(spark, data_dir, table), data_dir, table)
 
 
-def stream_texts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def stream_texts(
+    spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """Read a table of JSON messages in place as a stream, from its first file."""
-    texts = stream_parquet(spark, extract_path(data_dir, table), SCHEMAS[table])
+    texts = stream_parquet(spark, extract_path(data_dir, table), SCHEMAS[table], batch_bytes)
     return _over_idle_cores(texts, data_dir, table)

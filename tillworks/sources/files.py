@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 from tillworks.errors import JobError, MissingInputError
 
+_COMPLETE = "_SUCCESS"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -45,6 +47,17 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Give a folder the mark with which Spark ends a write."""
+    system, location = _locate(spark, f"{folder}/{_COMPLETE}")
+    system.create(location).close()
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the write of a folder has ended."""
+    return exists(spark, f"{folder}/{_COMPLETE}")
+
+
 class NewFolder:
     """A folder that did not exist before this run, and that this run may therefore remove."""
 

@@ -116,6 +116,6 @@ class KeyedTable:
         current: list[_Writes] = []
         for writes in sorted(self._listed(), key=lambda each: (-each.last, each.first)):
             covered = current and writes.last >= current[-1].first
-            if not covered and files.exists(self.spark, f"{self._folder(writes)}/_SUCCESS"):
+            if not covered and files.is_complete(self.spark, self._folder(writes)):
                 current.append(writes)
         return current[::-1]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks import schemas
+from tillworks.errors import JobError
 from tillworks.functions.measures import line_revenue
 from tillworks.functions.text import canonical_customer_id
 from tillworks.sources.files import scratch_folder
@@ -76,12 +77,17 @@ class Lakehouse:
 
     def gold(self, name: str, schema: str | None = None, partition_by: Sequence[str] = ()) -> Table:
         """A gold table that is replaced whole or partition by partition."""
-        return Table(self.spark, f"{self.root}/gold/{name}", schema, partition_by)
+        return Table(self.spark, self._gold_path(name), schema, partition_by)
 
     def keyed_gold(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         """A gold table that is kept current by upserts."""
-        return KeyedTable(self.spark, f"{self.root}/gold/{name}", schema, keys)
+        return KeyedTable(self.spark, self._gold_path(name), schema, keys)
 
     def checkpoint_path(self, job: str) -> str:
         """Where a streaming job keeps its offsets and state between restarts."""
         return f"{self.root}/checkpoints/{job}"
+
+    def _gold_path(self, name: str) -> str:
+        if not name.isidentifier():
+            raise JobError(f"a table name may hold only letters, digits and underscores: {name!r}")
+        return f"{self.root}/gold/{name}"

@@ -42,9 +42,8 @@ def stream_parquet(
 class FileTopic:
     """A topic kept as a folder of Parquet files, for sites without a broker and for replays."""
 
-    def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = BATCH_BYTES):
+    def __init__(self, spark: SparkSession, path: str):
         self.messages = Table(spark, path, MESSAGE)
-        self.batch_bytes = batch_bytes
 
     def publish(self, payloads: DataFrame) -> None:
         """Append the payloads, numbered above all earlier messages."""
@@ -62,7 +61,7 @@ class FileTopic:
     def stream(self) -> DataFrame:
         """Stream the folder's files, oldest first."""
         files.require(self.messages.spark, self.messages.path, "topic")
-        return stream_parquet(self.messages.spark, self.messages.path, MESSAGE, self.batch_bytes)
+        return stream_parquet(self.messages.spark, self.messages.path, MESSAGE)
 
 
 class KafkaTopic:

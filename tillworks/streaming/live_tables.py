@@ -47,12 +47,14 @@ DAILY_METRICS = LiveTable(
     aggregates.daily_totals,
     keys=("sale_date",),
     schema="sale_date date, live_order_count bigint, live_revenue_today double, live_items bigint",
+    settings=runner.SMALL_STATE,
 )
 ORDER_VOLUME = LiveTable(
     "live_order_volume",
     aggregates.windowed_volume,
     keys=("window_start",),
     schema="window_start timestamp_ntz, line_count bigint, gross_revenue double",
+    settings=runner.SMALL_STATE,
 )
 INVOICE_TOTALS = LiveTable(
     "live_invoice_totals",
@@ -74,6 +76,7 @@ ARRIVAL_LAG = LiveTable(
     keys=("arrival_hour",),
     schema="arrival_hour timestamp_ntz, messages bigint, undated bigint, breaches bigint, "
     "mean_lag_seconds double, max_lag_seconds double, sla_met boolean",
+    settings=runner.SMALL_STATE,
 )
 CUSTOMER_FEATURES = LiveTable(
     "live_customer_features",
@@ -88,4 +91,5 @@ SERVING_FIGURES = LiveTable(
     keys=("received_hour",),
     schema="received_hour timestamp_ntz, requests bigint, rejected bigint, "
     "predicted_churners bigint, mean_probability double",
+    settings=runner.SMALL_STATE,
 )
