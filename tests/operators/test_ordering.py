@@ -24,7 +24,8 @@ def test_rank_with_one_value_spread_over_slices(spark, common):
         return 1 + sum(other is not None and (value is None or other > value) for other in values)
 
     assert sorted(ranked.collect()) == [(n, value, rank(value)) for n, value in enumerate(values)]
-    assert "SinglePartition" not in physical_plan(ranked)
+    plan = physical_plan(ranked)
+    assert "SinglePartition" not in plan and "hashpartitioning" not in plan
 
 
 def test_running_aggregates_carry_over_from_slice_to_slice(spark):

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, physical_plan
 from tillworks.operators import skew
-from tillworks.sources.frames import small_frame
 
 
 @pytest.fixture
@@ -42,13 +41,15 @@ def test_lookup_in_a_large_table_equals_a_join(rows, table, how, monkeypatch, co
     assert len({row.task for row in found if row.key == 0}) == 8
 
 
+def test_salted_stream_lookup_spreads_the_hot_key(rows, table, configure, many_partitions):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = skew.stream_lookup(rows, table, "key", spread_by="id")
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in found], rows.join(table, "key", "left").collect())
+    assert len({row.task for row in found if row.key == 0}) == 4
+
+
 def test_group_aggregate_equals_a_window(rows):
     salted = skew.with_group_aggregate(rows, "key", F.sum("id").alias("total"), spread_by="id")
     plain = rows.dropna().select("key", "id", F.sum("id").over(Window.partitionBy("key")))
     assert_same_rows(salted, plain.collect())
-
-
-def test_rows_are_repeated_exactly(spark):
-    copies = {"one": 1, "few": 3, "a chunk": 10_000, "many": 45_678}
-    counted = small_frame(spark, copies.items(), "name string, copies bigint")
-    assert dict(skew.repeat_rows(counted, "copies").groupBy("name").count().collect()) == copies

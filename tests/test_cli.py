@@ -9,10 +9,13 @@ import pytest
 from tests.builders import at, frame, raw, write_landing_file
 from tests.compare import assert_same_rows, run_sql
 from tillworks.cli import main
-from tillworks.plans import customers
+from tillworks.ml.model import ChurnModel
+from tillworks.operators.features import RFM
+from tillworks.plans import customers, ingest
 from tillworks.plans.product_totals import MonthlyProductTotals
 from tillworks.queries.customers import CUSTOMER_CORRECTION_MERGE_SQL
 from tillworks.queries.dashboards import MONTHLY_REVENUE_SQL
+from tillworks.queries.warehouse import GOLD_STAR_REFRESH_SQL
 from tillworks.schemas import PRODUCT, REQUEST, SCORE
 from tillworks.sources.jdbc import JdbcTable
 from tillworks.streaming import jobs, live_tables
@@ -87,12 +90,37 @@ def test_a_file_published_twice_is_corrected_by_the_batch(run, lake):
     run("stream order-metrics {lake} {topic} --catch-up")
     run("stream daily-metrics {lake} {topic} --catch-up")
     assert jobs.order_metrics_table(lake).read().collect() == [(2, 40.0, 8)]
+    run("stream-categories {lake} {topic} --catalog {data}/product_catalog.parquet --catch-up")
+    categories = live_tables.CATEGORY_REVENUE.table(lake).read()
+    assert categories.collect() == [(at("2025-11-24 10:00"), "unknown", 4, 8, 40.0)]
     run("snapshot {lake} {landing} --date 2025-11-26")
     run("reconcile {lake}")
     corrected = live_tables.DAILY_METRICS.table(lake).read()
     assert corrected.collect() == [(date(2025, 11, 24), 2, 20.0, 4)]
 
 
+def test_an_existing_table_serves_as_history(run, lake, data_dirs):
+    silver = "{lake} --history {data}/retail_transactions.parquet"
+    run("check-star {lake}", status=1)
+    run("refresh-star --catalog {data}/product_catalog.parquet " + silver)
+    run("check-star {lake}")
+    _, expected = run_sql(GOLD_STAR_REFRESH_SQL, data_dirs["odd"])
+    assert_same_rows(lake.gold("monthly_sales").read(), expected)
+    run("train --holdout-days 5000 " + silver, status=1)
+    run("calibrate " + silver)
+    assert ChurnModel.load(lake.spark, lake.calibrated_model_path).features == list(RFM)
+
+
+def test_faulty_rows_are_set_aside_and_silver_is_rebuilt(run, lake):
+    run("quarantine {lake} {landing} --date 2025-11-26 2025-11-27")
+    assert ingest.faulty_rows_table(lake).read().select("reasons").collect() == [("no_invoice",)]
+    run("load-exports {lake} --exports {data}/export_lines.parquet")
+    exported = lake.silver.read().count()
+    run("snapshot {lake} {landing} --date 2025-11-25 2025-11-26")
+    run("rebuild-silver {lake}")
+    assert exported and lake.silver.read().count() == exported + 4
+
+
 def test_accounts_are_merged(run, lake, data_dirs):
     tables = "--accounts {data}/crm_customers.parquet --updates {data}/customer_updates.parquet"
     run("merge-accounts {lake} " + tables)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillworks.functions.measures import line_revenue
 from tillworks.functions.times import date_literal, is_one_of
 from tillworks.operators.conform import empty_as_null, typed_field
-from tillworks.operators.skew import repeat_rows
+from tillworks.operators.skew import lookup
 from tillworks.schemas import LINE_COLUMNS, RAW_FIELDS
+from tillworks.sources.frames import materialize
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -51,14 +52,24 @@ def unseen_lines(arriving: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def first_snapshot_copies(lines: DataFrame) -> DataFrame:
-    """All copies of each line in the earliest `ds` that has it, and none from later ones."""
-    first = (
-        lines.groupBy(*LINE_COLUMNS, "ds")
-        .count()
-        .groupBy(*LINE_COLUMNS)
-        .agg(F.min("ds").alias("ds"), F.min_by("count", "ds").alias("copies"))
+    """All copies of each line in the earliest `ds` that has it, and none from later ones.
+
+    Only lines of several snapshots need looking up. While those are few, the kept rows are not
+    shuffled and stay in the files of their `ds`.
+    """
+    # Structs compare null fields as equal, so the whole line can serve as a join key.
+    whole_line = F.struct(*LINE_COLUMNS).alias("line")
+    overlap = materialize(
+        lines.groupBy(*LINE_COLUMNS)
+        .agg(F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"))
+        .where(F.col("first_ds") < F.col("last_ds"))
+        .select(whole_line, "first_ds")
+    )
+    return (
+        lookup(lines.select(whole_line, "ds"), overlap, ["line"])
+        .where(F.col("ds") == F.coalesce("first_ds", "ds"))
+        .select("line.*", "ds")
     )
-    return repeat_rows(first, "copies")
 
 
 def redelivery_audit(raw: DataFrame) -> DataFrame:

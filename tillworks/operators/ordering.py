@@ -9,7 +9,7 @@ import operator
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillworks.sources.frames import materialize, small_frame
@@ -20,6 +20,11 @@ def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
 
 
+def _one_task_each(sliced: DataFrame, summaries: Sequence[Row]) -> DataFrame:
+    """Hashed, as a window would have them, several slices would land in the same task."""
+    return sliced.repartitionById(max((row[0] for row in summaries), default=0) + 1, "_slice")
+
+
 def _with_preceding(
     rows: DataFrame,
     value: str,
@@ -38,8 +43,10 @@ def _with_preceding(
     )
     in_order = Window.partitionBy("_slice").orderBy(*order)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return sliced.withColumn("_in_slice", aggregate(value).over(earlier)).join(
-        F.broadcast(carried), "_slice", "left"
+    return (
+        _one_task_each(sliced, totals)
+        .withColumn("_in_slice", aggregate(value).over(earlier))
+        .join(F.broadcast(carried), "_slice", "left")
     )
 
 
@@ -85,7 +92,7 @@ def with_descending_rank(rows: DataFrame, name: str, value: Column, key: str) ->
     )
     inherited = F.when(F.col("_value").eqNullSafe(F.col("_tied_value")), F.col("_tied_rank"))
     own = F.col("_rows_before") + F.rank().over(Window.partitionBy("_slice").orderBy(descending))
-    ranked = sliced.join(F.broadcast(carried), "_slice")
+    ranked = _one_task_each(sliced, summaries).join(F.broadcast(carried), "_slice")
     return ranked.select(*rows.columns, F.coalesce(inherited, own).alias(name))
 
 

@@ -1,4 +1,4 @@
-"""Joins and expansions that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -14,8 +14,8 @@ HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
 
 _HITS_PER_HOT_KEY = 100
-_SALTS = 1024
-_ROWS_PER_CHUNK = 10_000
+_GROUP_SALTS = 1024
+_STREAM_SALTS = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -50,8 +50,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if rows.isStreaming:
-        return rows.join(table, keys, how)
     hot = _hot_keys(rows, keys)
     hot_entries = table.join(F.broadcast(hot), keys, "left_semi")
     marked = rows.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), keys, "left")
@@ -60,6 +58,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return marked.where(~stays).join(table, keys, how).union(in_place).drop("_hot")
 
 
+def _salted(rows: DataFrame, spread_by: str, salts: int) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+
+
+def stream_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left `lookup` for a stream, whose hot keys cannot be known beforehand.
+
+    If the table is too large to broadcast, every key is salted by `spread_by`, which should vary
+    between rows, and the table is repeated for each salt.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, "left")
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
+    salted = _salted(rows, spread_by, _STREAM_SALTS)
+    return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
+
+
 def with_group_aggregate(rows: DataFrame, key: str, aggregate: Column, spread_by: str) -> DataFrame:
     """Add an aggregate of each row's group, like a window but without one task per group.
 
@@ -67,27 +82,10 @@ def with_group_aggregate(rows: DataFrame, key: str, aggregate: Column, spread_by
     copied only to the salts that its rows use, so small groups cost nothing extra. Rows with a
     null key belong to no group and are left out.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+    salted = _salted(rows, spread_by, _GROUP_SALTS)
     groups = (
         salted.groupBy(key)
         .agg(aggregate, F.collect_set("_salt").alias("_salt"))
         .withColumn("_salt", F.explode("_salt"))
     )
     return salted.join(groups, [key, "_salt"]).drop("_salt")
-
-
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Undo a grouping: give each row as many times as its column `copies` says.
-
-    Whole chunks of a much-repeated row are dealt out to all tasks before they are expanded.
-    """
-
-    def times(frame: DataFrame, count: Column, name: str) -> DataFrame:
-        return frame.withColumn(name, F.explode(F.when(count > 0, F.sequence(F.lit(1), count))))
-
-    columns = [name for name in rows.columns if name != copies]
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = times(rows, F.floor(F.col(copies) / _ROWS_PER_CHUNK), "_chunk")
-    chunked = times(chunks.repartition(tasks, *columns, "_chunk"), F.lit(_ROWS_PER_CHUNK), "_copy")
-    remainder = times(rows, F.col(copies) % _ROWS_PER_CHUNK, "_copy")
-    return remainder.select(*columns).union(chunked.select(*columns))

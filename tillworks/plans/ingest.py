@@ -87,7 +87,7 @@ def rebuild_silver(lake: Lakehouse) -> None:
     """Replace silver's daily loads by all of bronze, less the overlap between snapshots."""
     files.require(lake.spark, lake.bronze.path, "bronze")
     lines = dedup.first_snapshot_copies(conform.typed_lines(lake.bronze.read()))
-    lake.silver.daily.replace(conform.with_load_columns(lines).hint("rebalance", "ds"))
+    lake.silver.daily.replace(conform.with_load_columns(lines))
 
 
 def faulty_rows_table(lake: Lakehouse) -> DatedTable:

@@ -10,7 +10,7 @@ from tillworks.operators.customer_value import lifetime_rfm
 from tillworks.plans import experiments, training
 from tillworks.queries.inputs import silver_lake, silver_lines
 from tillworks.reporting import log_table
-from tillworks.sources.extracts import read_extract, read_texts
+from tillworks.sources.extracts import read_extract
 
 
 def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def churn_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = silver_lake(spark, data_dir)
     training.train_churn_model(lake)
     model = ChurnModel.load(spark, lake.churn_model_path)
-    requests = read_texts(spark, data_dir, "predict_requests")
+    requests = read_extract(spark, data_dir, "predict_requests")
     return answer_requests(model, requests).drop("received_at")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.operators.conform import empty_as_null
 from tillworks.operators.events import decode_orders
 from tillworks.sources.csv_files import LandingZone, restore_landing_files
-from tillworks.sources.extracts import read_extract, read_texts, stream_texts
+from tillworks.sources.extracts import read_extract, stream_extract
 from tillworks.sources.files import scratch_folder
 from tillworks.sources.lakehouse import Lakehouse
 
@@ -35,9 +35,9 @@ def landing_zone(spark: SparkSession, data_dir: str) -> LandingZone:
 
 def order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived order topic as a table of decoded events."""
-    return decode_orders(read_texts(spark, data_dir, "live_orders"))
+    return decode_orders(read_extract(spark, data_dir, "live_orders"))
 
 
 def order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived order topic as a stream of decoded events."""
-    return decode_orders(stream_texts(spark, data_dir, "live_orders"))
+    return decode_orders(stream_extract(spark, data_dir, "live_orders"))

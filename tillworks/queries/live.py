@@ -8,7 +8,7 @@ from tillworks.plans.gold import correct_live_days
 from tillworks.plans.training import train_churn_model
 from tillworks.queries import sql_parts as sql
 from tillworks.queries.inputs import order_events, order_stream, silver_lake
-from tillworks.sources.extracts import read_extract, stream_texts
+from tillworks.sources.extracts import read_extract, stream_extract
 from tillworks.sources.frames import materialize
 from tillworks.sources.lakehouse import Lakehouse
 from tillworks.streaming import jobs, live_tables
@@ -70,7 +70,7 @@ def live_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     An archive's files are in no order, so it goes in as one micro-batch. Otherwise a file of new
     messages could move the watermark past older ones that were never late.
     """
-    orders = decode_orders(stream_texts(spark, data_dir, "live_orders", batch_bytes=None))
+    orders = decode_orders(stream_extract(spark, data_dir, "live_orders", batch_bytes=None))
     return live_tables.ORDER_VOLUME.catch_up(Lakehouse.scratch(spark), orders)
 
 
@@ -206,7 +206,7 @@ def live_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly serving figures after the saved model has answered the stream of requests."""
     lake = silver_lake(spark, data_dir)
     train_churn_model(lake)
-    requests = stream_texts(spark, data_dir, "predict_requests")
+    requests = stream_extract(spark, data_dir, "predict_requests")
     finish(jobs.start_request_answering(lake, requests, CATCH_UP))
     finish(jobs.start_serving_figures(lake, CATCH_UP))
     return live_tables.SERVING_FIGURES.table(lake).read()

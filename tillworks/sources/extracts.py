@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import schemas
-from tillworks.sources import files
 from tillworks.sources.topics import BATCH_BYTES, stream_parquet
 
 SCHEMAS = {
@@ -19,10 +18,6 @@ SCHEMAS = {
     "product_catalog": schemas.PRODUCT,
 }
 
-# Spark starts a reading task for every 4 MB, but far less compressed text is worth a task to parse.
-_BYTES_PER_SPLIT = 4 * 2**20
-_BYTES_PER_PARSER = {"live_orders": 2**16, "predict_requests": 2**16, "export_lines": 2**19}
-
 
 def extract_path(data_dir: str, table: str) -> str:
     """Where a table lies in a folder of extracts."""
@@ -34,24 +29,8 @@ def read_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(extract_path(data_dir, table))
 
 
-def _over_idle_cores(texts: DataFrame, data_dir: str, table: str) -> DataFrame:
-    """Deal out a table too small for a split per core. A larger one is never shuffled."""
-    spark = texts.sparkSession
-    size = files.size_in_bytes(spark, extract_path(data_dir, table))
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSER[table])
-    splits = size // _BYTES_PER_SPLIT + 1
-    *identity, _text = texts.columns
-    return texts.repartition(tasks, *identity) if tasks >= 2 * splits else texts
-
-
-def read_texts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table of JSON messages or CSV lines for parsing."""
-    return _over_idle_cores(read_extract(spark, data_dir, table), data_dir, table)
-
-
-def stream_texts(
+def stream_extract(
     spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
-    """Read a table of JSON messages in place as a stream, from its first file."""
-    texts = stream_parquet(spark, extract_path(data_dir, table), SCHEMAS[table], batch_bytes)
-    return _over_idle_cores(texts, data_dir, table)
+    """Read a table in place as a stream, from its first file."""
+    return stream_parquet(spark, extract_path(data_dir, table), SCHEMAS[table], batch_bytes)

@@ -15,7 +15,7 @@ from tillworks.functions.text import canonical_customer_id
 from tillworks.functions.times import from_instant, hour_of, seconds_between, to_instant
 from tillworks.operators.features import customer_lines
 from tillworks.operators.sales import dated
-from tillworks.operators.skew import lookup
+from tillworks.operators.skew import stream_lookup
 from tillworks.operators.timeliness import ALLOWED_LATENESS, STREAM_LAG_TARGET
 from tillworks.schemas import LINE_COLUMNS
 
@@ -88,8 +88,9 @@ def invoice_totals(orders: DataFrame) -> DataFrame:
 
 def category_totals(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines, units and revenue per hour of sale and catalog category."""
+    categories = catalog.select("product_id", "category")
     return (
-        lookup(dated(orders), catalog.select("product_id", "category"), ["product_id"])
+        stream_lookup(dated(orders), categories, "product_id", spread_by="message_id")
         .withColumn("category", or_unknown("category"))
         .groupBy(hour_of("invoice_date").alias("sale_hour"), "category")
         .agg(*_line_totals())
