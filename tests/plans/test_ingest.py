@@ -78,6 +78,18 @@ def test_a_rebuild_drops_overlap_but_keeps_repeats_within_a_file(lake, landing):
     assert lake.bronze.read().count() == 5
 
 
+def test_the_trace_shows_where_each_load_stopped(lake, landing, tmp_path):
+    def statuses():
+        trace = ingest.trace_loads(lake, landing, [FIRST, SECOND, BROKEN])
+        return [row.status for row in sorted(trace.collect())]
+
+    ingest.snapshot_to_bronze(lake, landing, [SECOND, BROKEN])
+    assert statuses() == ["not_loaded", "silver_differs", "silver_differs"]
+    ingest.load_silver(lake, [SECOND, BROKEN])
+    write_landing_file(tmp_path, SECOND, [raw()])
+    assert statuses() == ["not_loaded", "bronze_differs", "complete"]
+
+
 def test_quarantined_and_clean_rows_together_are_the_input(lake, landing):
     rows = landing.read_dates([SECOND, BROKEN])
     for _ in range(2):

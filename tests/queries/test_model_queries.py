@@ -72,6 +72,14 @@ def test_held_out_accuracy(result):
     assert min(entries["accuracy"].f1, entries["macro"].recall_rate) > 0.65
 
 
+@results_of(churn_models.churn_gain_curve, on=["sample"])
+def test_the_top_of_the_ranking_holds_more_than_its_share_of_churners(result):
+    curve = sorted(result.rows)
+    assert [row.tenths for row in curve] == list(range(1, 11))
+    assert curve[4].lift > 1.1
+    assert (curve[9].share_of_churners, curve[9].lift) == (1, 1)
+
+
 @results_of(churn_models.churn_feature_importances)
 def test_importances_are_ranked_shares(result):
     ranked = sorted(result.rows, key=lambda row: (-row.importance, row.feature))

@@ -15,8 +15,9 @@ from tillworks.sources.tables import DatedTable, Table
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 11, day) for day in (24, 25, 26))
 
 
-def test_an_append_may_add_a_column_without_rewriting_earlier_rows(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "table"))
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_an_append_may_add_a_column_without_rewriting_earlier_rows(spark, tmp_path, file_format):
+    table = Table(spark, str(tmp_path / "table"), file_format=file_format)
     table.append(spark.range(1))
     first_files = set(table.read().inputFiles())
     table.append(spark.range(1, 2).withColumn("channel", F.lit("web")))

@@ -73,11 +73,15 @@ def test_from_landing_files_to_the_crm_and_to_answered_requests(spark, run, lake
     ]
 
 
-def test_stage_by_stage_to_gold(run, lake):
+def test_stage_by_stage_to_gold(run, lake, caplog):
     for day in ("2025-11-25", "2025-11-26"):
         run("snapshot {lake} {landing} --date " + day)
         run("load-silver {lake} --new-lines-only --date " + day)
+        run("check-silver {lake} --date " + day)
         run("refresh-totals {lake} --date " + day)
+    run("trace-loads {lake} {landing} --date 2025-11-25 2025-11-26")
+    statuses = [row.split()[-1] for row in caplog.messages[-1].splitlines()[2:]]
+    assert statuses == ["complete", "silver_differs"]
     assert_same_rows(
         MonthlyProductTotals(lake).read(),
         [(date(2025, 1, 1), "P1", 2, 1, 4, 20.0), (date(2025, 11, 1), "P1", 2, 2, 4, 20.0)],

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import schemas
 from tillworks.errors import JobError, QualityError
-from tillworks.operators import drift, features, reconcile
+from tillworks.operators import drift, features, quality, reconcile
 from tillworks.operators.events import decode_orders
 from tillworks.plans import crm, customers, exports, gold, ingest, sql_models, training
 from tillworks.plans.daily import run_daily_batch
 from tillworks.plans.product_totals import MonthlyProductTotals
 from tillworks.queries.catalog import all_queries
-from tillworks.reporting import log, require_all
+from tillworks.reporting import log, log_table, require_all
 from tillworks.session import build_session, local_settings
 from tillworks.sources import files
 from tillworks.sources.csv_files import LandingZone
@@ -183,6 +183,21 @@ def _load_silver(spark: SparkSession, args: Namespace) -> None:
         ingest.load_silver(lake, _run_dates(args))
 
 
+@_command("check-silver", "--lake", "--date")
+def _check_silver(spark: SparkSession, args: Namespace) -> None:
+    """Fail unless silver's loads of the run dates pass the rules that guard gold."""
+    loads = _lake(spark, args).silver.daily.read_dates(_run_dates(args))
+    report = quality.quality_report(loads, quality.silver_rules(), by=["ds"])
+    require_all("Silver rules", report.collect(), "success")
+
+
+@_command("trace-loads", "--lake", *_LANDING)
+def _trace_loads(spark: SparkSession, args: Namespace) -> None:
+    """Report how many rows of each landing file have reached bronze and silver."""
+    trace = ingest.trace_loads(_lake(spark, args), _landing(spark, args), _run_dates(args))
+    log_table("Rows by layer", sorted(trace.collect()))
+
+
 @_command("rebuild-silver", "--lake")
 def _rebuild_silver(spark: SparkSession, args: Namespace) -> None:
     """Replace silver's daily loads by all of bronze, less the overlap between snapshots."""

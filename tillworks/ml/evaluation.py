@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.ordering import with_sum_before
+from tillworks.operators.ordering import with_descending_rank, with_sum_before
 
 # No honest feature sorts churners from the others this well by itself, in either direction.
 LEAKING_ROC_AREA = 0.99
@@ -93,6 +93,35 @@ def leakage_audit(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     return areas.withColumn("leaks", leaks)
 
 
+def cumulative_gains(scored: DataFrame) -> DataFrame:
+    """What a campaign reaches that contacts the top one to ten tenths by `churn_probability`.
+
+    Customers with equal scores are contacted together, so a row can hold more than its share.
+    """
+    ranked = with_descending_rank(scored, "rank", F.col("churn_probability"), "customer_id")
+    population, all_churners = ranked.agg(F.count("*"), F.sum("churned")).first()
+    own_tenth = F.floor((F.col("rank") - 1) * _BANDS / population).cast("int") + 1
+    customers, churners = F.sum("customers"), F.sum("churners")
+    reached = F.try_divide(churners, F.lit(all_churners))
+    return (
+        ranked.groupBy(own_tenth.alias("tenths"))
+        .agg(
+            F.min("churn_probability").alias("threshold"),
+            F.count("*").alias("customers"),
+            F.sum("churned").alias("churners"),
+        )
+        .withColumn("tenths", F.explode(F.sequence("tenths", F.lit(_BANDS))))
+        .groupBy("tenths")
+        .agg(
+            F.min("threshold").alias("threshold"),
+            customers.alias("customers"),
+            churners.alias("churners"),
+            reached.alias("share_of_churners"),
+            (reached * population / customers).alias("lift"),
+        )
+    )
+
+
 def calibration_bands(rows: DataFrame) -> DataFrame:
     """Predicted against observed churn in ten bands of `churn_probability`, with their lift."""
     probability = F.col("churn_probability")

@@ -1,4 +1,6 @@
-"""Comparing the fast, approximate stream with the authoritative batch."""
+"""Comparing copies of the same sales: the stream with the batch, and one layer with the next."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,3 +71,26 @@ def invoice_gaps(live_lines: DataFrame, batch_lines: DataFrame) -> DataFrame:
     return invoices.select("invoice_id", status.alias("status"), *invoices.columns[1:]).where(
         F.col("status").isNotNull()
     )
+
+
+def rows_by_layer(landed: DataFrame, bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per `ds`, the rows in each layer and a `status` that names where any went missing.
+
+    Silver is expected to hold the bronze rows that have an invoice. It has fewer after a load
+    that skipped lines it held already.
+    """
+    layers = {
+        "landed_rows": landed,
+        "bronze_rows": bronze,
+        "invoiced_rows": bronze.where(F.col("invoice").isNotNull()),
+        "silver_rows": silver,
+    }
+    tagged = (rows.select("ds", F.lit(name).alias("layer")) for name, rows in layers.items())
+    counts = (F.count_if(F.col("layer") == name).alias(name) for name in layers)
+    status = (
+        F.when(F.col("bronze_rows") + F.col("silver_rows") == 0, "not_loaded")
+        .when(F.col("bronze_rows") != F.col("landed_rows"), "bronze_differs")
+        .when(F.col("silver_rows") != F.col("invoiced_rows"), "silver_differs")
+        .otherwise("complete")
+    )
+    return reduce(DataFrame.union, tagged).groupBy("ds").agg(*counts).withColumn("status", status)

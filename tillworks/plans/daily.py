@@ -1,7 +1,6 @@
 """The daily batch: from landing files to fresh churn scores in the CRM."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 
 from tillworks.plans import ingest
@@ -11,34 +10,20 @@ from tillworks.sources.csv_files import LandingZone
 from tillworks.sources.lakehouse import Lakehouse
 
 
-@dataclass(frozen=True)
-class DailyOutcome:
-    """Which run dates were loaded, and why each of the others was refused."""
-
-    loaded: list[date]
-    refused: dict[date, str]
-
-
 def run_daily_batch(
     lake: Lakehouse,
     landing: LandingZone,
     run_dates: Sequence[date],
     crm: ScoreTable,
     new_lines_only: bool = False,
-) -> DailyOutcome:
+) -> ingest.LoadOutcome:
     """Check, snapshot and conform each date's file; then retrain, score and update the CRM.
 
-    A refused file loads nothing and does not hold up the other dates. A stage that fails raises,
-    so the later ones do not run. Every stage can be repeated, so a stopped run is resumed by
-    starting it again. Set `new_lines_only` for a source that resends earlier lines in every file.
+    A stage that fails raises, so the later ones do not run. Every stage can be repeated, so a
+    stopped run is resumed by starting it again, and appends no date twice.
     """
-    refused = ingest.refused_dates(landing, run_dates)
-    passed = sorted(set(run_dates) - set(refused))
-    ingest.snapshot_to_bronze(lake, landing, passed)
-    if new_lines_only:
-        ingest.merge_into_silver(lake, lake.bronze.read_dates(passed))
-    else:
-        ingest.load_silver(lake, passed)
+    outcome = ingest.load_passing_files(lake, landing, run_dates, new_lines_only)
+    training = train_churn_model(lake)
     # Scoring takes the features that training has stored, which spares a pass over silver.
-    push_scores(lake, crm, train_churn_model(lake).customers)
-    return DailyOutcome(passed, refused)
+    push_scores(lake, crm, training.customers)
+    return outcome

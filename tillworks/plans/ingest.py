@@ -5,13 +5,15 @@ Spark job per stage instead of one per date. Every job can be run again for the
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.errors import QualityError
-from tillworks.operators import conform, dedup, quality
+from tillworks.functions.times import is_one_of
+from tillworks.operators import conform, dedup, quality, reconcile
 from tillworks.operators.events import encode_events
 from tillworks.reporting import log, log_table
 from tillworks.schemas import RAW_LINE
@@ -22,6 +24,14 @@ from tillworks.sources.tables import DatedTable
 from tillworks.sources.topics import Topic
 
 
+@dataclass(frozen=True)
+class LoadOutcome:
+    """Which run dates were loaded, and why each of the others was refused."""
+
+    loaded: list[date]
+    refused: dict[date, str]
+
+
 def landing_report(landing: LandingZone, run_dates: Sequence[date]) -> DataFrame:
     """Every landing rule's outcome for every date's file; fail if a file is missing."""
     rows = landing.read_dates(run_dates)
@@ -83,6 +93,31 @@ def merge_into_silver(lake: Lakehouse, raw: DataFrame) -> None:
     lake.silver.daily.append(conform.with_load_columns(unseen).hint("rebalance", "ds"))
 
 
+def load_passing_files(
+    lake: Lakehouse, landing: LandingZone, run_dates: Sequence[date], new_lines_only: bool = False
+) -> LoadOutcome:
+    """Take the files that pass the gate through bronze to silver.
+
+    A refused file loads nothing and does not hold up the other dates. Set `new_lines_only` for a
+    source that resends earlier lines in every file.
+    """
+    refused = refused_dates(landing, run_dates)
+    passed = sorted(set(run_dates) - set(refused))
+    snapshot_to_bronze(lake, landing, passed)
+    if new_lines_only:
+        merge_into_silver(lake, lake.bronze.read_dates(passed))
+    else:
+        load_silver(lake, passed)
+    return LoadOutcome(passed, refused)
+
+
+def trace_loads(lake: Lakehouse, landing: LandingZone, run_dates: Sequence[date]) -> DataFrame:
+    """How many rows of each date's file have reached bronze and silver."""
+    is_traced = is_one_of(F.col("ds"), run_dates)
+    bronze, silver = (table.read().where(is_traced) for table in (lake.bronze, lake.silver.daily))
+    return reconcile.rows_by_layer(landing.read_dates(run_dates), bronze, silver)
+
+
 def rebuild_silver(lake: Lakehouse) -> None:
     """Replace silver's daily loads by all of bronze, less the overlap between snapshots."""
     files.require(lake.spark, lake.bronze.path, "bronze")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.measures import line_revenue, money_sum, or_unknown
 from tillworks.functions.times import date_literal, is_one_of, month_of
 from tillworks.operators import sales
+from tillworks.sources import files
 from tillworks.sources.frames import materialize
 from tillworks.sources.lakehouse import Lakehouse
 
@@ -67,9 +68,8 @@ class MonthlyProductTotals:
 
     def create_if_absent(self) -> None:
         """Compute all months from what silver holds now, unless that has been done."""
-        if not self._totals.partition_values():
-            totals = sales.line_totals(_with_grain(self._silver.read()), _GRAIN)
-            self._totals.replace_partitions(totals)
+        if not files.is_complete(self._totals.spark, self._totals.path):
+            self._totals.replace(sales.line_totals(_with_grain(self._silver.read()), _GRAIN))
 
     def apply(self, run_dates: Sequence[date]) -> None:
         """Take in silver's loads of the run dates, updating the table once per date, oldest first.

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.ml.evaluation import cumulative_gains
 from tillworks.ml.model import ChurnModel
 from tillworks.ml.segments import segment_profile, value_segments
 from tillworks.ml.serving import answer_requests
+from tillworks.ml.split import part
 from tillworks.operators.customer_value import lifetime_rfm
 from tillworks.plans import experiments, training
 from tillworks.queries.inputs import silver_lake, silver_lines
@@ -23,6 +25,12 @@ def churn_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.fit_forest(silver_lines(spark, data_dir)).test_report()
 
 
+def churn_gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many held-out churners a campaign reaches by working down the model's ranking."""
+    scored = training.fit_forest(silver_lines(spark, data_dir)).scored()
+    return cumulative_gains(part(scored, "test"))
+
+
 def churn_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much recency, frequency and spend each contribute to the forest."""
     return training.fit_forest(silver_lines(spark, data_dir)).model.importances(spark)

@@ -70,6 +70,22 @@ SELECT {sql.LINE_COLUMNS}, quantity * price AS revenue FROM landed_lines
 """
 
 
+def load_lineage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After the gated load, how many of each file's rows are in bronze and in silver."""
+    lake, landing = Lakehouse.scratch(spark), landing_zone(spark, data_dir)
+    ingest.load_passing_files(lake, landing, landing.run_dates())
+    return ingest.trace_loads(lake, landing, landing.run_dates())
+
+
+LOAD_LINEAGE_REPORT_SQL = f"""
+SELECT ds, evaluated AS landed_rows, if(file_passed, evaluated, 0) AS bronze_rows,
+       bronze_rows AS invoiced_rows, bronze_rows AS silver_rows,
+       if(file_passed, 'complete', 'not_loaded') AS status
+FROM ({LANDING_QUALITY_GATE_SQL})
+WHERE rule = 'invoice_present'
+"""
+
+
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing rows that were set aside so that the rest can load, each with its faults."""
     lake, raw = Lakehouse.scratch(spark), read_extract(spark, data_dir, "landing_rows")

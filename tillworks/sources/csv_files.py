@@ -69,8 +69,7 @@ class LandingZone:
 
     def has_file(self, run_date: date) -> bool:
         """Whether the run date's folder holds anything but markers and hidden files."""
-        names = files.child_names(self.spark, date_folder(self.path, run_date))
-        return any(not name.startswith(("_", ".")) for name in names)
+        return files.first_data_file(self.spark, date_folder(self.path, run_date)) is not None
 
     def read_dates(self, run_dates: Iterable[date]) -> DataFrame:
         """The text fields and `ds` of the given dates' files; fail if one is missing."""

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -33,12 +34,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if the folder is absent."""
+def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder, fetched as they are needed; none if it is absent."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    if system.exists(location):
+        children = system.listStatusIterator(location)
+        while children.hasNext():
+            yield children.next().getPath().getName()
+
+
+def first_data_file(spark: SparkSession, folder: str) -> str | None:
+    """A name in the folder that is no marker or hidden file, found without listing them all."""
+    names = child_names(spark, folder)
+    return next((name for name in names if not name.startswith(("_", "."))), None)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

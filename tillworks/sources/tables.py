@@ -62,12 +62,12 @@ class Table:
         """
         (column,) = self.partition_by
         folders = (f"{self.path}/{column}={value}" for value in covering)
-        files_before = {folder: set(files.child_names(self.spark, folder)) for folder in folders}
+        old_files = {folder: files.first_data_file(self.spark, folder) for folder in folders}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, mode="overwrite")
-        # Every write names its files anew, so an unchanged listing means that no rows came.
-        for folder, names in files_before.items():
-            if set(files.child_names(self.spark, folder)) == names:
+        # Every write names its files anew, so an unchanged name means that no rows came.
+        for folder, name in old_files.items():
+            if files.first_data_file(self.spark, folder) == name:
                 rows.drop(column).limit(0).write.save(folder, self.file_format, mode="overwrite")
 
     def partition_values(self) -> list[str]:
