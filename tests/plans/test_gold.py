@@ -69,12 +69,19 @@ def test_the_star_is_whole_after_a_second_refresh_and_a_partial_one_is_noticed(s
 
 def test_batch_figures_overwrite_live_ones_and_live_only_days_stay(spark, lake):
     live, sold_on = DAILY_METRICS.table(lake), date(2025, 11, 24)
-    live.upsert(small_frame(spark, [(sold_on, 3, 30.0, 6), (THIRD, 1, 5.0, 1)], live.schema))
-    batch_days = sales.daily_totals(lines_frame(spark, [line()]))
-    for status in ("drift", "match"):
-        report = gold.correct_live_days(lake, batch_days).select("sale_date", "status")
-        assert_same_rows(report, [(sold_on, status), (THIRD, "live_only")])
-        assert_same_rows(live.read(), [(sold_on, 1, 10.0, 2), (THIRD, 1, 5.0, 1)])
+    streamed = [(sold_on, 3, 30.0, 6, (3, 30.0)), (THIRD, 1, 5.0, 1, (1, 5.0))]
+    live.upsert(small_frame(spark, streamed, live.schema))
+    batch = lines_frame(spark, [line(), line(invoice_date=at("2025-11-25 08:00:00"))])
+    for _ in range(2):
+        report = gold.correct_live_days(lake, sales.daily_totals(batch))
+        assert_same_rows(
+            report.select("sale_date", "status", "revenue_gap"),
+            [(sold_on, "drift", 20.0), (FIRST, "batch_only", None), (THIRD, "live_only", None)],
+        )
+        assert_same_rows(
+            live.read().drop("streamed"),
+            [(sold_on, 1, 10.0, 2), (FIRST, 1, 10.0, 2), (THIRD, 1, 5.0, 1)],
+        )
 
 
 def test_sql_models_are_built_in_dependency_order_and_all_are_tested(spark, lake):

@@ -52,6 +52,15 @@ def test_a_rerun_replaces_only_its_own_date(lake, landing, tmp_path, resent):
     assert invoices(lake.bronze.read()) == invoices(lake.silver.read()) == ["1001", "1003", *resent]
 
 
+def test_a_day_without_sales_is_loaded_as_an_empty_snapshot(lake, landing, tmp_path):
+    write_landing_file(tmp_path, FIRST, [])
+    assert ingest.load_passing_files(lake, landing, [FIRST]).loaded == [FIRST]
+    assert invoices(lake.silver.read()) == []
+    ingest.load_passing_files(lake, landing, [FIRST, SECOND])
+    assert lake.silver.daily.run_dates() == [FIRST, SECOND]
+    assert invoices(lake.silver.read()) == ["1001", "1003"]
+
+
 def test_a_load_is_of_today_by_default_and_may_add_a_column(lake, landing, tmp_path):
     write_landing_file(tmp_path, date.today(), [raw(invoice="today")])
     ingest.load_silver(lake, [SECOND], landing)

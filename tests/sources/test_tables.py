@@ -1,6 +1,7 @@
 """Tables in folders, CSV files and the shared folder."""
 
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,12 @@ def test_intermediate_results_lie_in_the_sessions_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(JobError, match="spark.checkpoint.dir"):
+        files.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_folder_that_was_there_before_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(JobError):
         files.NewFolder(spark, str(tmp_path))

@@ -1,6 +1,7 @@
 """Keyed tables, in a folder and over JDBC. The database is in memory and opens no port."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -69,9 +70,12 @@ def test_many_upserts_are_folded_into_few_folders(spark, in_folder):
         rows = [(key, float(number), None) for key in (str(number % 7), f"own {number}", None)]
         upsert(in_folder, *rows)
         expected |= {row[0]: row for row in rows}
-    stored = KeyedTable(spark, in_folder.path, SCHEMA, ["id"]).read()
-    assert_same_rows(stored, expected.values())
-    assert len({path.rpartition("/")[0] for path in stored.inputFiles()}) <= 8
+    reopened = KeyedTable(spark, in_folder.path, SCHEMA, ["id"])
+    assert_same_rows(reopened.read(), expected.values())
+    in_use = {Path(path).parent.name for path in reopened.read().inputFiles()}
+    stale = {Path(path).name for path in reopened.stale_folders()}
+    assert len(in_use) <= 8
+    assert stale and not stale & in_use
 
 
 def test_sql_server_gets_a_terminated_merge(spark):

@@ -51,7 +51,10 @@ def interrupted_table(live_table, *extracts: str):
         tables = (read_extract(lake.spark, data_dir, name) for name in extracts)
         return live_table.start(lake, orders, *tables, interval=CATCH_UP)
 
-    return interrupted(live_table.name, start, lambda lake: live_table.table(lake).read())
+    def read(lake):
+        return live_table.table(lake).read().drop("streamed")
+
+    return interrupted(live_table.name, start, read)
 
 
 # With as few invoices as the odd rows have, the estimated order counts are exact.

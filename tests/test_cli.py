@@ -100,7 +100,7 @@ def test_a_file_published_twice_is_corrected_by_the_batch(run, lake):
     run("snapshot {lake} {landing} --date 2025-11-26")
     run("reconcile {lake}")
     corrected = live_tables.DAILY_METRICS.table(lake).read()
-    assert corrected.collect() == [(date(2025, 11, 24), 2, 20.0, 4)]
+    assert corrected.collect() == [(date(2025, 11, 24), 2, 20.0, 4, (2, 40.0))]
 
 
 def test_an_existing_table_serves_as_history(run, lake, data_dirs):

@@ -8,7 +8,7 @@ row of the part. Assigning the parts is then a comparison with a few constants.
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -76,6 +76,19 @@ def _is_any(columns: list[str], values: Iterable[tuple]) -> Column:
     return reduce(or_, matches, F.lit(False))
 
 
+def _rows_at(drawn: DataFrame, places: Collection[tuple[int, int, int]]) -> list[Row]:
+    """The rows at some places, found by ranking only the buckets that hold them."""
+    if not places:
+        return []
+    in_bucket = Window.partitionBy("label", "bucket").orderBy("draw", "key")
+    return (
+        drawn.where(_is_any(["label", "bucket"], (place[:2] for place in places)))
+        .withColumn("place", F.row_number().over(in_bucket))
+        .where(_is_any(["label", "bucket", "place"], places))
+        .collect()
+    )
+
+
 def stratified_split(
     customers: DataFrame, held_out: Mapping[str, Fraction] = TEST_FIFTH, seed: int = SEED
 ) -> Split:
@@ -92,26 +105,18 @@ def stratified_split(
         key.alias("key"),
     )
     buckets = sorted(drawn.groupBy("label", "bucket").count().collect())
-    classes: Counter[int] = Counter()
-    for value, _, size in buckets:
-        classes[value] += size
+    classes = sum((Counter({value: size}) for value, _, size in buckets), Counter())
     sizes = part_sizes(classes, held_out)
-    ends, taken = {}, Counter()
+
+    part_ending_at, taken = {}, Counter()
     for name in held_out:
         taken += sizes[name]
-        ends |= {_locate(buckets, value, taken[value]): name for value in sizes[name]}
+        part_ending_at |= {_locate(buckets, value, taken[value]): name for value in sizes[name]}
 
-    in_bucket = Window.partitionBy("label", "bucket").orderBy("draw", "key")
-    last_rows = (
-        drawn.where(_is_any(["label", "bucket"], (end[:2] for end in ends)))
-        .withColumn("place", F.row_number().over(in_bucket))
-        .where(_is_any(["label", "bucket", "place"], ends))
-        .collect()
-    )
     split = F.lit("train")
-    for last in sorted(last_rows, key=lambda row: (row.bucket, row.place), reverse=True):
+    for last in sorted(_rows_at(drawn, part_ending_at), reverse=True):
         reached = (draw < last.draw) | ((draw == last.draw) & (key <= last.key))
-        name = ends[last.label, last.bucket, last.place]
+        name = part_ending_at[last.label, last.bucket, last.place]
         split = F.when((label == last.label) & reached, name).otherwise(split)
     return Split(customers.withColumn("split", split), sizes)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions import masks
@@ -57,21 +57,22 @@ def is_usable_update() -> Column:
 
 
 def winning_updates(accounts: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each customer's newest usable update, if it is newer than the stored account.
+    """Per customer and delivery (`ds`), the newest update if it beats every record before it.
 
-    Records are ordered by `updated_at`, then `update_id`. Null is oldest in both, so an update
-    beats an account row of the same instant that no update has written.
+    Those are the stored account and the updates of earlier deliveries. Records are ordered by
+    `updated_at`, then `update_id`. Null is oldest in both, so an update beats an account row of
+    the same instant that no update has written.
     """
-    age = F.struct("updated_at", "update_id")
-    newest = (
+    age, to_beat = F.struct("updated_at", "update_id"), F.col("to_beat")
+    in_turn = Window.partitionBy("customer_id").orderBy("ds")
+    delivered_before = F.max(age).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    return (
         updates.where(is_usable_update())
-        .groupBy("customer_id")
+        .groupBy("customer_id", "ds")
         .agg(F.max_by(F.struct(*accounts.columns), age).alias("record"))
-    )
-    stored = accounts.select("customer_id", age.alias("stored"))
-    is_newer = F.struct("record.updated_at", "record.update_id") > F.col("stored")
-    return (
-        newest.join(stored, "customer_id", "left")
-        .where(F.col("stored").isNull() | is_newer)
-        .select("record.*")
+        .select("record.*", "ds")
+        .join(accounts.select("customer_id", age.alias("stored")), "customer_id", "left")
+        .withColumn("to_beat", F.greatest("stored", delivered_before))
+        .where(to_beat.isNull() | (age > to_beat))
+        .select(*accounts.columns, "ds")
     )

@@ -66,7 +66,8 @@ def score_customers(
         "churn_probability",
         "churn_label",
         "recency_days",
-        F.col("frequency").cast("int"),
+        # The CRM's column has 32 bits; one customer beyond that must not stop the whole push.
+        F.col("frequency").try_cast("int").alias("frequency"),
         "monetary",
         time_literal(scored_at or utc_now()).alias("scored_at"),
     )

@@ -48,13 +48,14 @@ def merge_latest_countries(lake: Lakehouse) -> DataFrame:
 def merge_corrections(lake: Lakehouse, updates: DataFrame) -> None:
     """Merge each delivery (`ds`) into the account table, so that the newest record wins.
 
-    A late or repeated delivery cannot undo a newer edit.
+    A late or repeated delivery cannot undo a newer edit. However many deliveries are waiting, the
+    stored accounts are read only once.
     """
     table = account_table(lake)
-    deliveries = distinct_values(updates, "ds")
     set_aside_table(lake).replace_partitions(updates.where(~accounts.is_usable_update()))
-    for delivery in deliveries:
-        table.upsert(accounts.winning_updates(table.read(), updates.where(F.col("ds") == delivery)))
+    winners = materialize(accounts.winning_updates(table.read(), updates))
+    for delivery in distinct_values(winners, "ds"):
+        table.upsert(winners.where(F.col("ds") == date_literal(delivery)))
 
 
 class AccountHistory:

@@ -82,17 +82,21 @@ def correct_live_days(
 ) -> DataFrame:
     """Store how the live days compare with the batch, then overwrite them with the batch's figures.
 
-    Days that only the stream knows stay as they are.
+    Days that only the stream knows stay as they are. The comparison is always with what the
+    stream itself saw, so correcting again changes neither it nor the live table.
     """
     live = DAILY_METRICS.table(lake)
-    comparison = reconcile.compare_days(live.read(), batch_days, tolerance)
+    streamed = live.read().select("sale_date", "streamed").dropna()
+    live_days = streamed.select("sale_date", "streamed.*")
+    comparison = reconcile.compare_days(live_days, batch_days, tolerance)
     report = lake.gold("stream_batch_reconciliation").replace(comparison)
     live.upsert(
-        batch_days.select(
+        batch_days.join(streamed, "sale_date", "left").select(
             "sale_date",
             F.col("total_orders").alias("live_order_count"),
             F.col("total_revenue").alias("live_revenue_today"),
             F.col("total_items_sold").alias("live_items"),
+            "streamed",
         )
     )
     return report

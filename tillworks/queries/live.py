@@ -50,7 +50,7 @@ FROM order_events
 def live_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operations dashboard's live orders (estimated), revenue and items per day of sale."""
     orders = order_stream(spark, data_dir)
-    return live_tables.DAILY_METRICS.catch_up(Lakehouse.scratch(spark), orders)
+    return live_tables.DAILY_METRICS.catch_up(Lakehouse.scratch(spark), orders).drop("streamed")
 
 
 # With the true order counts, which the query estimates.

@@ -3,11 +3,11 @@
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.errors import MissingInputError
-from tillworks.functions.text import decimal_number, non_empty, whole_number
+from tillworks.functions.text import csv_fields, decimal_number, non_empty, whole_number
 from tillworks.schemas import HEADER, RAW_FIELDS, RAW_LINE
 from tillworks.sources import files
 from tillworks.sources.frames import empty_frame
@@ -17,6 +17,10 @@ from tillworks.sources.tables import date_folder, stored_dates
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # The default is NUL, which would then vanish next to a quote or a line break.
+    "charToEscapeQuoteEscaping": '"',
+    # When the parser skips an empty quoted field that a query doesn't use, later ones can shift.
+    "columnPruning": False,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -97,6 +101,19 @@ def restore_landing_files(rows: DataFrame, path: str) -> LandingZone:
     return LandingZone(rows.sparkSession, path, multiline=True)
 
 
+def _safely_quoted(line: Column) -> Column:
+    """The same fields, with quotes added where Spark's CSV reader would misread the line.
+
+    It skips a line of only control characters, and takes a last field that is cut off right
+    after its opening quote for a quote character.
+    """
+    ends_in_quote = line.endswith(',"') | (line == '"')
+    is_cut_off = ends_in_quote & (F.element_at(csv_fields(line), -1) == "")
+    return F.when(is_cut_off, F.concat(line, F.lit('"'))).otherwise(
+        F.regexp_replace(line, r"^([\x00-\x20]*)\z", '"$1"')
+    )
+
+
 def restore_export_files(headers: DataFrame, data_lines: DataFrame, path: str) -> None:
     """Turn archived text lines back into CSV files under `file_id=N`.
 
@@ -109,13 +126,11 @@ def restore_export_files(headers: DataFrame, data_lines: DataFrame, path: str) -
     part = F.pmod(F.xxhash64("line_no"), F.ceil(parts)).alias("part")
     data = data_lines.select("file_id", part, "line_no", "raw_line")
     openers = data.select("file_id", "part").distinct().join(headers, "file_id")
-    # The CSV reader skips a line of only control characters; quoted, it is the same one field.
-    line = F.regexp_replace("raw_line", r"^([\x00-\x20]*)\z", '"$1"')
     (
         data.unionByName(openers.select(*data.columns))
         .repartition("file_id", "part")
         .sortWithinPartitions("file_id", "part", "line_no")
-        .select("file_id", "part", line.alias("value"))
+        .select("file_id", "part", _safely_quoted(F.col("raw_line")).alias("value"))
         .write.partitionBy("file_id", "part")
         .option("maxRecordsPerFile", 0)
         .text(path)

@@ -55,6 +55,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder with its parents, unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Give a folder the mark with which Spark ends a write."""
     system, location = _locate(spark, f"{folder}/{_COMPLETE}")

@@ -69,6 +69,13 @@ class KeyedTable:
         if len(current) > _MAX_FOLDERS:
             self._compact(current)
 
+    def stale_folders(self) -> list[str]:
+        """The superseded and abandoned folders, which a retention job of the site may remove."""
+        current = self._current()
+        newest = max((writes.last for writes in current), default=0)
+        stale = (writes for writes in self._listed() if writes.last < newest)
+        return sorted(self._folder(writes) for writes in stale if writes not in current)
+
     def _newest_rows(self, folders: Sequence[_Writes]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self.schema)

@@ -58,16 +58,18 @@ class Table:
     def replace_partitions(self, rows: DataFrame, covering: Iterable[date | str] = ()) -> None:
         """Replace the partitions that the rows fall in.
 
-        A partition in `covering` that gets no rows is emptied. All others stay untouched.
+        A partition in `covering` that gets no rows is left empty. All others stay untouched.
         """
         (column,) = self.partition_by
         folders = (f"{self.path}/{column}={value}" for value in covering)
         old_files = {folder: files.first_data_file(self.spark, folder) for folder in folders}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, mode="overwrite")
-        # Every write names its files anew, so an unchanged name means that no rows came.
         for folder, name in old_files.items():
-            if files.first_data_file(self.spark, folder) == name:
+            if name is None:
+                files.make_folder(self.spark, folder)
+            elif files.exists(self.spark, f"{folder}/{name}"):
+                # Every write names its files anew, so no rows came to replace this one.
                 rows.drop(column).limit(0).write.save(folder, self.file_format, mode="overwrite")
 
     def partition_values(self) -> list[str]:

@@ -41,7 +41,10 @@ def all_time_totals(orders: DataFrame, error: float = ORDER_COUNT_ERROR) -> Data
 
 
 def daily_totals(orders: DataFrame) -> DataFrame:
-    """Estimated orders with exact revenue and items per day of sale."""
+    """Estimated orders with exact revenue and items per day of sale.
+
+    The batch later overwrites the live figures, so `streamed` keeps what the stream itself saw.
+    """
     return (
         dated(orders)
         .groupBy(F.to_date("invoice_date").alias("sale_date"))
@@ -50,6 +53,7 @@ def daily_totals(orders: DataFrame) -> DataFrame:
             money_sum("revenue").alias("live_revenue_today"),
             F.sum("quantity").alias("live_items"),
         )
+        .withColumn("streamed", F.struct("live_order_count", "live_revenue_today"))
     )
 
 

@@ -46,7 +46,8 @@ DAILY_METRICS = LiveTable(
     "live_daily_metrics",
     aggregates.daily_totals,
     keys=("sale_date",),
-    schema="sale_date date, live_order_count bigint, live_revenue_today double, live_items bigint",
+    schema="sale_date date, live_order_count bigint, live_revenue_today double, "
+    "live_items bigint, streamed struct<live_order_count: bigint, live_revenue_today: double>",
     settings=runner.SMALL_STATE,
 )
 ORDER_VOLUME = LiveTable(
