@@ -37,6 +37,11 @@ def test_the_gate_names_every_broken_rule(landing):
         ingest.check_landing_files(landing, [BROKEN, MISSING])
 
 
+def test_the_gate_reads_the_right_fields_after_an_empty_quoted_one(landing, tmp_path):
+    (tmp_path / f"ds={FIRST}" / "sales.csv").write_text('header\n"1","P1","","2","","","7",""\n')
+    assert ingest.refused_dates(landing, [FIRST]) == {}
+
+
 def test_a_missing_file_fails_before_anything_is_written(lake, landing):
     with pytest.raises(MissingInputError):
         ingest.snapshot_to_bronze(lake, landing, [FIRST, MISSING])

@@ -71,7 +71,9 @@ def stream_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
-    salted = _salted(rows, spread_by, _STREAM_SALTS)
+    # The join gets the session's partitions, even in a job that keeps its state in fewer.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = _salted(rows, spread_by, _STREAM_SALTS).repartition(tasks, key, "_salt")
     return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
 
 

@@ -66,7 +66,7 @@ GROUP BY product_id, category
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact: every line, keyed to its product and to the customer version at the sale."""
     lines = silver_lines(spark, data_dir)
-    versioned = materialize(versioned_sales(lines))
+    versioned = materialize(versioned_sales(lines).drop("version_no", "valid_to"))
     return gold.store_order_fact(Lakehouse.scratch(spark), lines, versioned)
 
 

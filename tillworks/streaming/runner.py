@@ -28,7 +28,7 @@ STATE_ON_DISK = {
     # Counting the state's rows would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# For a job with one key per day or hour. Every state partition writes files in every micro-batch,
+# For a job with a few keys per day or hour. Every state partition writes files in every batch,
 # and the thousands of shuffle partitions of a large cluster would nearly all be empty.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 # Spark refuses an aggregate over another's updates, because rows could come twice or fall behind
