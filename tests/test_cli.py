@@ -49,6 +49,7 @@ def test_refused_and_missing_input_end_in_failure(run, caplog):
     run("snapshot {lake} {landing}", status=1)
     assert f"ds={date.today()}" in caplog.text
     run("push-scores {lake}", status=1)
+    run("reconcile {lake}", status=1)
     run("stream order-metrics {lake} {topic}", status=1)
 
 

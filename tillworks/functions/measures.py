@@ -1,9 +1,10 @@
-"""Money and distinct-count measures, defined once for the batch and the stream."""
+"""Measures of money, scores and distinct values, defined once for the batch and the stream."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
+BANDS = 10
 
 # Returns cancel sales, and floating-point sums leave a residue of up to this size when they do.
 _MONEY_RESIDUE = 1e-6
@@ -39,6 +40,12 @@ def or_unknown(label: Column | str) -> Column:
     return F.coalesce(label, F.lit(UNKNOWN))
 
 
+def probability_band(probability: Column) -> Column:
+    """The tenth, numbered 0 to 9, that a probability falls in; null for any other value."""
+    band = F.least(F.floor(probability * BANDS), F.lit(BANDS - 1)).cast("int")
+    return F.when(probability.between(0, 1), band)
+
+
 def distinct_sketch(column: str) -> Column:
     """A mergeable HyperLogLog sketch of a column's non-null values."""
     # Hashing first makes empty text count as a value; the sketch would skip it.

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.measures import BANDS, probability_band
 from tillworks.operators.ordering import with_descending_rank, with_sum_before
 
 # No honest feature sorts churners from the others this well by itself, in either direction.
@@ -12,7 +13,6 @@ LEAKING_ROC_AREA = 0.99
 
 _CLASSES = (0, 1)
 _MEASURES = ("precision_rate", "recall_rate", "f1")
-_BANDS = 10
 
 
 def _share(part: Column, whole: Column) -> Column:
@@ -100,7 +100,7 @@ def cumulative_gains(scored: DataFrame) -> DataFrame:
     """
     ranked = with_descending_rank(scored, "rank", F.col("churn_probability"), "customer_id")
     population, all_churners = ranked.agg(F.count("*"), F.sum("churned")).first()
-    own_tenth = F.floor((F.col("rank") - 1) * _BANDS / population).cast("int") + 1
+    own_tenth = F.floor((F.col("rank") - 1) * BANDS / population).cast("int") + 1
     customers, churners = F.sum("customers"), F.sum("churners")
     reached = F.try_divide(churners, F.lit(all_churners))
     return (
@@ -110,7 +110,7 @@ def cumulative_gains(scored: DataFrame) -> DataFrame:
             F.count("*").alias("customers"),
             F.sum("churned").alias("churners"),
         )
-        .withColumn("tenths", F.explode(F.sequence("tenths", F.lit(_BANDS))))
+        .withColumn("tenths", F.explode(F.sequence("tenths", F.lit(BANDS))))
         .groupBy("tenths")
         .agg(
             F.min("threshold").alias("threshold"),
@@ -125,10 +125,9 @@ def cumulative_gains(scored: DataFrame) -> DataFrame:
 def calibration_bands(rows: DataFrame) -> DataFrame:
     """Predicted against observed churn in ten bands of `churn_probability`, with their lift."""
     probability = F.col("churn_probability")
-    band = F.least(F.floor(probability * _BANDS), F.lit(_BANDS - 1)).cast("int")
     bands = (
         rows.where(probability.between(0, 1))
-        .groupBy(band.alias("band"))
+        .groupBy(probability_band(probability).alias("band"))
         .agg(
             F.count("*").alias("customers"),
             F.count_if(F.col("churned") == 1).alias("churners"),

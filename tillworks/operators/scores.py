@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.measures import or_unknown, round_money
+from tillworks.functions.measures import BANDS, or_unknown, probability_band, round_money
 from tillworks.operators.customer_value import lifetime_totals
 from tillworks.operators.ordering import top_per_group, with_sum_before
 
 # By the usual rule of thumb, a population stability index from this value on is a major shift.
 DRIFT_THRESHOLD = 0.25
-_DRIFT_BANDS = 10
 
 
 def _summary() -> list[Column]:
@@ -42,10 +41,8 @@ def score_drift(stored: DataFrame, waiting: DataFrame) -> DataFrame:
     `stability_index` is the population stability index over ten bands of probability and one
     for missing or impossible values. Every band starts with half a customer, so none is empty.
     """
-    probability = F.col("churn_probability")
-    tenth = F.least(F.floor(probability * _DRIFT_BANDS), F.lit(_DRIFT_BANDS - 1))
-    band = F.when(probability.between(0, 1), tenth).otherwise(_DRIFT_BANDS).alias("band")
-    sizes = [F.count_if(F.col("band") == number) + 0.5 for number in range(_DRIFT_BANDS + 1)]
+    band = F.coalesce(probability_band(F.col("churn_probability")), F.lit(BANDS)).alias("band")
+    sizes = [F.count_if(F.col("band") == number) + 0.5 for number in range(BANDS + 1)]
     baseline = stored.select(band).agg(*sizes).first()
     old_shares = (size / sum(baseline) for size in baseline)
     new_shares = (size / (F.count("*") + len(sizes) / 2) for size in sizes)
