@@ -40,15 +40,15 @@ def lake(spark, tmp_path) -> Lakehouse:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, str], None]]:
     """Give settings another value than their default for the length of one test."""
-    changed = []
+    before = {}
 
     def change(key: str, value: str) -> None:
-        changed.append(key)
+        before.setdefault(key, spark.conf.get(key))
         spark.conf.set(key, value)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        spark.conf.set(key, value)
 
 
 @pytest.fixture
@@ -60,6 +60,8 @@ def many_partitions(configure) -> None:
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Folders of extracts by name: the sample data, made-up odd rows, and no rows at all."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return {
         "sample": f"{os.environ['TEST_DATA_DIR']}/sf0.01",
         "odd": odd_tables.write_extracts(tmp_path_factory.mktemp("odd"), odd_tables.odd_rows()),

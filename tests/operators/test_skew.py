@@ -32,13 +32,18 @@ def test_the_size_check_counts_uncompressed_values(spark, configure):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
-def test_lookup_in_a_large_table_equals_a_join(rows, table, how, monkeypatch, configure):
+def test_lookup_in_a_large_table_equals_a_join(
+    rows, table, how, monkeypatch, configure, many_partitions
+):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 200)
+    configure("spark.sql.shuffle.partitions", "200")
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
     joined = skew.lookup(rows, table, ["key"], how).withColumn("task", F.spark_partition_id())
+    assert physical_plan(joined).count("SortMergeJoin") == 1
     found = joined.collect()
     assert_same_rows([row[:-1] for row in found], rows.join(table, "key", how).collect())
-    assert len({row.task for row in found if row.key == 0}) == 8
+    for hot in {0, None} & {row.key for row in found}:
+        assert len({row.task for row in found if row.key == hot}) == 8
 
 
 def test_salted_stream_lookup_spreads_the_hot_key(rows, table, configure, many_partitions):

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.session import size_setting
-from tillworks.sources.frames import materialize
+from tillworks.sources.frames import small_frame
 
-# A key is hot from about this many rows. Only the heaviest are treated so, which leaves no other
-# key with more than a ten-thousandth of the rows.
+# A key gets a salt for about each so many rows. Only the heaviest keys are salted, which leaves no
+# other key with more than a ten-thousandth of the rows.
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
 
-_HITS_PER_HOT_KEY = 100
+_HITS_PER_SALT = 100
+_SALTS_PER_TASK = 4
 _GROUP_SALTS = 1024
 _STREAM_SALTS = 32
 
@@ -33,29 +34,49 @@ def fits_broadcast(table: DataFrame) -> bool:
     return limit >= 0 and (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The heaviest keys, told from a sample and stored so that every reader sees the same ones."""
-    sample = rows.select(*keys).sample(min(1.0, _HITS_PER_HOT_KEY / HOT_KEY_ROWS), seed=0)
-    hits = sample.dropna().groupBy(*keys).count().where(F.col("count") >= _HITS_PER_HOT_KEY)
-    return materialize(hits.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*keys))
+def _hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
+    """The hashes of the heaviest keys, told from a sample, and the salts that each needs."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.select(key_hash.alias("key")).sample(_HITS_PER_SALT / HOT_KEY_ROWS, seed=0)
+    hits = sample.groupBy("key").count().where(F.col("count") > _HITS_PER_SALT)
+    return [
+        (key, min(-(-count // _HITS_PER_SALT), _SALTS_PER_TASK * tasks))
+        for key, count in hits.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    ]
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """One shuffled join in which only the hot keys of `rows`, null included, are salted.
+
+    A row's salt is the number of the task that read it, so even identical rows are spread. What
+    is broadcast is twelve bytes for each of at most `MAX_HOT_KEYS` keys, however long the keys are.
+    """
+    keys = list(keys)
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hot = _hot_keys(rows, key_hash)
+    if not hot:
+        return rows.join(table.hint("merge"), keys, how)
+    salts = F.broadcast(small_frame(rows.sparkSession, hot, "_hot_key bigint, _salts int"))
+    count = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(salts, key_hash == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+
+    spread = salted(rows, F.spark_partition_id() % count)
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
+    return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table with one row per key; `how` is 'left', 'inner' or 'left_semi'.
 
-    The table is measured, and broadcast if it is small. Otherwise only its entries for hot keys
-    are: rows with a hot or null key stay where they are, and the rest are shuffled. Both sides
-    are read more than once, so pass stored or materialized ones.
+    The table is measured, and broadcast if it is small; otherwise this is a `salted_join`.
+    Measuring and sampling read the sides beforehand, so pass stored or materialized ones.
     """
-    keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    hot = _hot_keys(rows, keys)
-    hot_entries = table.join(F.broadcast(hot), keys, "left_semi")
-    marked = rows.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), keys, "left")
-    stays = F.greatest(F.col("_hot").isNotNull(), *map(F.isnull, keys))
-    in_place = marked.where(stays).join(F.broadcast(hot_entries), keys, how)
-    return marked.where(~stays).join(table, keys, how).union(in_place).drop("_hot")
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
 
 
 def _salted(rows: DataFrame, spread_by: str, salts: int) -> DataFrame:
@@ -77,17 +98,22 @@ def stream_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -
     return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
 
 
-def with_group_aggregate(rows: DataFrame, key: str, aggregate: Column, spread_by: str) -> DataFrame:
-    """Add an aggregate of each row's group, like a window but without one task per group.
+def with_group_aggregate(
+    rows: DataFrame,
+    key: str | Sequence[str],
+    *aggregates: Column,
+    spread_by: str,
+    having: Column | None = None,
+) -> DataFrame:
+    """Add aggregates of each row's group, like a window but without one task per group.
 
-    Rows are salted by `spread_by`, which should vary within a group. A group's aggregate is
+    Rows are salted by `spread_by`, which should vary within a group. A group's aggregates are
     copied only to the salts that its rows use, so small groups cost nothing extra. Rows with a
-    null key belong to no group and are left out.
+    null key belong to no group and are left out, as are the groups that fail `having`.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     salted = _salted(rows, spread_by, _GROUP_SALTS)
-    groups = (
-        salted.groupBy(key)
-        .agg(aggregate, F.collect_set("_salt").alias("_salt"))
-        .withColumn("_salt", F.explode("_salt"))
-    )
-    return salted.join(groups, [key, "_salt"]).drop("_salt")
+    groups = salted.groupBy(*keys).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
+    chosen = groups if having is None else groups.where(having)
+    repeated = chosen.withColumn("_salt", F.explode("_salt"))
+    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")

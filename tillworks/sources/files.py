@@ -103,8 +103,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the shared folder that lasts as long as the application."""
+def new_scratch(spark: SparkSession, purpose: str) -> NewFolder:
+    """A new, empty folder in the shared folder that lasts at most as long as the application."""
     folder = NewFolder(spark, f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
     folder.remove_at_exit()
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a `new_scratch` folder that is needed until the application ends."""
+    return new_scratch(spark, purpose).path

@@ -1,6 +1,7 @@
 """DataFrames that belong to no stored table: intermediate results and small constants."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,19 +9,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillworks.sources.files import scratch_folder
+from tillworks.sources.files import new_scratch
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into the shared folder, and read them back.
+class Step:
+    """Rows that were computed once, into the shared folder, and are read back from there.
 
-    The result has no lineage, survives the loss of executors and has a known size, which Spark
-    checks before it broadcasts a join side.
+    They have no lineage, survive the loss of executors and have a known size, which Spark checks
+    before it broadcasts a join side.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, rows: DataFrame, compression: str = "snappy"):
+        spark = rows.sparkSession
+        self._folder = new_scratch(spark, "step")
+        path = f"{self._folder.path}/rows"
+        rows.write.parquet(path, compression=compression)
+        self.rows = spark.read.schema(rows.schema).parquet(path)
+
+    def free(self) -> None:
+        """Remove the stored rows, once all that depends on them has been computed."""
+        self._folder.remove()
+
+
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
+    """The rows of a `Step` that is kept until the application ends."""
+    return Step(rows, compression).rows
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows of a `Step` that is freed at the end of the block."""
+    step = Step(rows)
+    try:
+        yield step.rows
+    finally:
+        step.free()
 
 
 def as_declared(rows: DataFrame, schema: str) -> DataFrame:
