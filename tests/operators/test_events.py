@@ -39,6 +39,7 @@ def test_anything_but_one_whole_object_is_all_null_and_is_kept(spark):
     whole = payload()
     broken = [None, "", whole[:-1], whole + "x", whole * 2, f"[{whole}]", f"{whole},{whole}"]
     broken += [whole + "]", whole.replace('"', "'")]
+    broken += [f'{whole},{{"_end_of_message":{mark}}}] junk' for mark in ("true", 0, 42)]
     events = decode(spark, *broken)
     assert len(events) == len(broken)
     assert {event[name] for event in events for name in LINE_COLUMNS} == {None}
@@ -47,3 +48,20 @@ def test_anything_but_one_whole_object_is_all_null_and_is_kept(spark):
 def test_nested_and_repeated_keys_do_not_disturb_the_others(spark):
     (event,) = decode(spark, '{"x": {"Invoice": 1.0}, "x": 2, "Invoice": 2.50, "Quantity": 3}')
     assert (event.invoice_id, event.quantity) == ("2.50", 3)
+
+
+def test_spelling_survives_escaped_keys_nesting_and_look_alikes(spark):
+    invoices = {
+        r'{"Invoice":12345678.0}': "12345678.0",
+        '{"m":{"Invoice":1.5},"Invoice":1.50}': "1.50",
+        '{"Invoice":1.50,"m":[{"Invoice":1.5}]}': "1.50",
+        r'{"Invoice":1.50,"x\"Invoice":1.5}': "1.50",
+        '{"Invoice":1.0,"Invoice":2.50}': "2.50",
+        '{"Invoice":1.0,"Invoice":"2.50"}': "2.50",
+        ' {"Invoice":"[1, 2.50]"}': "[1, 2.50]",
+    }
+    nested = ["[1, 2.50]", '{ "a" : [ "]}\\"\\u00e9" ,\n1E2, {} ] }', f"[{'0.10, ' * 9000}1]"]
+    invoices |= {f'{{"a":-1,"Invoice" : {value} ,"b":[]}}': value for value in nested}
+    assert [event.invoice_id for event in decode(spark, *invoices)] == list(invoices.values())
+    (event,) = decode(spark, r'{"Customer ID":12345678.0,"Description":[1, 2.50],"Price":2}')
+    assert (event.customer_id, event.description, event.price) == ("12345678.0", "[1, 2.50]", 2.0)

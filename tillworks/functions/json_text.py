@@ -1,7 +1,7 @@
 """Strict reading of JSON objects, on top of `from_json`."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,22 +10,56 @@ from tillworks.functions.columns import quoted, with_column_once
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_message"
-# How the text starts that `from_json` prints for a number whose spelling it may have changed.
-_REPRINTED_NUMBER = r'^(-?[0-9]+\.[0-9]|0\z|"-?Infinity")'
+# How the text starts that `from_json` prints for a value whose spelling it may have changed.
+_REPRINTED = r'^(-?[0-9]+\.[0-9]|0\z|"-?Infinity"|[\[{])'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?[0-9][0-9.eE+-]*+"
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})'
+_BRACKET_OR_BETWEEN = rf'[\[\]{{}}]|(?:{_STRING}|[^"\[\]{{}}]++)++'
 
 
-def as_spelled(parsed: Column, text: Column, key: str) -> Column:
-    """A member that was `parsed` as a string from the JSON `text`, with a number's own spelling.
+def _all_in_quotes(text: Column) -> Column:
+    """A valid JSON object with each of its numbers, lists and objects as a string of its text."""
 
-    Reading a number as a string, `from_json` prints it anew: the id 12345678.0 comes out as
-    '1.2345678E7'. Only where that has happened is the text read again, with the number in
-    quotes. A job that does not use the member pays nothing for this.
+    def add(state: Column, part: Column) -> Column:
+        before = state["depth"]
+        after = before + part.isin("[", "{").cast("int") - part.isin("]", "}").cast("int")
+        escaped = F.regexp_extract(F.to_json(F.array(part)), r'(?s)^\["(.*)"\]\z', 1)
+        written = (
+            F.when(F.greatest(before, after) < 2, F.regexp_replace(part, _NEXT_NUMBER, '$1"$2"'))
+            .when(before < 2, F.concat(F.lit('"'), part))
+            .when(after < 2, F.concat(part, F.lit('"')))
+            .otherwise(escaped)
+        )
+        return F.struct(after.alias("depth"), F.concat(state["text"], written).alias("text"))
+
+    parts = F.regexp_extract_all(text, F.lit(_BRACKET_OR_BETWEEN), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, add)["text"]
+
+
+def as_spelled(parsed: Column, text: Column, keys: Iterable[str]) -> dict[str, Column]:
+    """The string members of a struct `parsed` from the JSON `text`, each as it was spelled there.
+
+    Reading another value as a string, `from_json` prints it anew: the id 12345678.0 comes out as
+    '1.2345678E7'. Only where that may have happened is the text read again. If it has nothing
+    nested and no escaped letters, the key can just be searched for. A job that does not use a
+    member pays nothing for it.
     """
-    member = rf'"{re.escape(key)}"\s*+:\s*+(-?[0-9][0-9.eE+-]*+)'
-    written = F.regexp_extract(text, member, 1)
-    is_altered = parsed.rlike(_REPRINTED_NUMBER) & ~written.isin("", parsed)
-    in_quotes = F.regexp_replace(text, member, f'"{key}":"$1"')
-    return F.when(is_altered, F.get_json_object(in_quotes, f"$['{key}']")).otherwise(parsed)
+    is_intricate = text.contains("[") | (F.locate("{", text, 2) > 0) | text.contains("\\u00")
+    in_quotes = _all_in_quotes(text)
+
+    def spelled(key: str) -> Column:
+        member = rf'"{re.escape(key)}"(?<!\\"{re.escape(key)}")\s*+:\s*+({_NUMBER})?'
+        last_number = F.try_element_at(F.regexp_extract_all(text, F.lit(member), 1), F.lit(-1))
+        read_again = F.from_json(in_quotes, f"{quoted(key)} string", _STANDARD_JSON)[key]
+        return (
+            F.when(parsed[key].isNull() | ~parsed[key].rlike(_REPRINTED), parsed[key])
+            .when(is_intricate, read_again)
+            .otherwise(F.get(F.array_remove(F.array(last_number, parsed[key]), ""), 0))
+        )
+
+    return {key: spelled(key) for key in keys}
 
 
 def with_json_object(
@@ -35,13 +69,15 @@ def with_json_object(
 
     A missing or mistyped field is null by itself. The struct is null unless the text is one
     whole object. `from_json` stops at the first closing brace and would miss trailing junk, so
-    the text is parsed as the head of a list whose second element must still be reached.
+    the text is parsed as the head of a list whose second element must still be reached. That
+    element holds a hash of the text, which the text itself therefore cannot supply.
     """
     members = ", ".join(f"{quoted(key)}: {kind}" for key, kind in fields.items())
+    mark = F.xxhash64(text)
     listed = F.from_json(
-        F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]')),
-        f"array<struct<{members}, {_END_MARK}: boolean>>",
+        F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]")),
+        f"array<struct<{members}, {_END_MARK}: bigint>>",
         _STANDARD_JSON,
     )
-    whole = (F.size(name) == 2) & F.get(name, 1)[_END_MARK]
+    whole = (F.size(name) == 2) & (F.get(name, 1)[_END_MARK] == mark)
     return with_column_once(rows, name, listed).withColumn(name, F.when(whole, F.get(name, 0)))

@@ -35,6 +35,19 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
 
 
+def integer_value(text: Column) -> Column:
+    """A decimal number that is exactly a 32-bit integer, like 10, 10.0 or 1e1.
+
+    The digits decide, since a double would round 1e-400 or a twentieth decimal away.
+    """
+    digits = digits_of(F.regexp_extract(text, "^[^eE]*", 0))
+    decimals = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1))
+    exponent = F.zeroifnull(F.regexp_extract(text, "[eE](.*)", 1).try_cast("double"))
+    significant = F.length(F.rtrim(digits, F.lit("0")))
+    is_whole = (significant == 0) | (decimals - (F.length(digits) - significant) <= exponent)
+    return F.coalesce(whole_number(text), F.when(is_whole, decimal_number(text).try_cast("int")))
+
+
 def wall_time(text: Column) -> Column:
     """A time written exactly as yyyy-MM-dd HH:mm:ss that exists in the calendar."""
     return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))

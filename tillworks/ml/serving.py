@@ -1,11 +1,11 @@
 """Answering prediction requests, from a table or from a stream."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import with_column_once
-from tillworks.functions.json_text import with_json_object
-from tillworks.functions.text import decimal_number, non_empty
+from tillworks.functions.json_text import as_spelled, with_json_object
+from tillworks.functions.text import decimal_number, integer_value, non_empty
 from tillworks.ml.model import ChurnModel
 from tillworks.operators.features import RFM
 
@@ -15,19 +15,14 @@ RESPONSE = (
 )
 
 
-def _integer_value(text: Column) -> Column:
-    """10, 10.0 and "10" are all the integer 10, but 10.5 is none."""
-    number = decimal_number(text)
-    return F.when(number == F.rint(number), number.try_cast("int"))
-
-
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Replace each JSON `body` by `valid` and either its three features or an `error`."""
     body, values = F.col("parsed"), F.col("values")
     parsed = with_json_object(requests, "parsed", F.col("body"), dict.fromkeys(RFM, "string"))
+    counts = as_spelled(body, F.col("body"), ["recency_days", "frequency"])
+    spelled = F.struct(*(text.alias(name) for name, text in counts.items()))
     readings = F.struct(
-        _integer_value(body["recency_days"]).alias("recency_days"),
-        _integer_value(body["frequency"]).alias("frequency"),
+        *(integer_value(F.col("spelled")[name]).alias(name) for name in counts),
         decimal_number(body["monetary"]).alias("monetary"),
     )
     wanted = {
@@ -46,10 +41,10 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
     valid = F.col("error").isNull()
     return (
-        with_column_once(parsed, "values", readings)
+        with_column_once(with_column_once(parsed, "spelled", spelled), "values", readings)
         .withColumn("error", error)
         .withColumns({"valid": valid, **{name: F.when(valid, values[name]) for name in RFM}})
-        .drop("body", "parsed", "values")
+        .drop("body", "parsed", "spelled", "values")
     )
 
 

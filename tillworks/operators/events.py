@@ -1,6 +1,6 @@
 """Order events: one invoice line as a JSON object. These work on batches and on streams."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.json_text import as_spelled, with_json_object
@@ -23,21 +23,18 @@ def encode_events(raw: DataFrame) -> DataFrame:
     return raw.select(payload.alias("payload"))
 
 
-def _member(key: str) -> Column:
-    value = F.col("event")[key]
-    if key == "Price":
-        return finite(value)
-    # A number is no sale time, however it is spelled.
-    return value if key in ("Quantity", "InvoiceDate") else as_spelled(value, F.col("payload"), key)
-
-
 def with_event_fields(messages: DataFrame) -> DataFrame:
     """Add the eight fields of each `payload` under their raw names, the sale time as text.
 
     A missing or mistyped field is null by itself; a payload that is not one whole JSON object
-    gives eight nulls. In a text field a number keeps its spelling.
+    gives eight nulls. In a text field a number, list or object keeps its spelling.
     """
-    fields = [_member(key).alias(field) for field, key in zip(RAW_FIELDS, HEADER)]
+    event = F.col("event")
+    # A number is no sale time, however it is spelled.
+    members = {key: event[key] for key in ("Quantity", "InvoiceDate")}
+    members["Price"] = finite(event["Price"])
+    members |= as_spelled(event, F.col("payload"), set(HEADER) - set(members))
+    fields = [members[key].alias(field) for field, key in zip(RAW_FIELDS, HEADER)]
     parsed = with_json_object(messages, "event", F.col("payload"), EVENT_FIELDS)
     return parsed.select(*messages.columns, *fields)
 
