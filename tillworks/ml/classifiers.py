@@ -1,32 +1,13 @@
 """The classifiers that a churn model can be built on, with their settings."""
 
-from pyspark import SparkContext
-from pyspark.ml.classification import (
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from tillworks.ml.split import SEED
 
 
-class _ForestModel(RandomForestClassificationModel):
-    @property
-    def trees(self) -> list:
-        """The trees, wrapped on demand. Left to itself, PySpark spends seconds on it up front."""
-        return super().trees
-
-
-class _Forest(RandomForestClassifier):
-    def _create_model(self, java_model) -> RandomForestClassificationModel:
-        # The training summary would carry the whole session along to every scoring task.
-        java_model.setSummary(SparkContext.getOrCreate()._jvm.scala.Option.empty())
-        return _ForestModel(java_model)
-
-
 def random_forest(trees: int = 100, depth: int = 6, seed: int = SEED) -> RandomForestClassifier:
     """The production classifier. Deeper trees only fit noise in so few features."""
-    return _Forest(numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=seed)
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=seed)
 
 
 def boosted_trees(trees: int = 12, depth: int = 3, seed: int = SEED) -> GBTClassifier:

@@ -20,9 +20,10 @@ from tillworks.sources import files
 from tillworks.sources.frames import small_frame
 from tillworks.sources.tables import stored_values
 
+CALIBRATION_BINS = 1000
+
 _MAX_ROWS_PER_TASK = 500_000
 _WEIGHT_STEPS = 2**12
-_CALIBRATION_BINS = 1000
 _INPUT_PREFIX = "_input_"
 
 
@@ -108,16 +109,16 @@ class ChurnModel:
             "churn_label", (F.col("churn_probability") > 0.5).cast("int")
         )
 
-    def calibrated(self, held_out: DataFrame) -> "ChurnModel":
+    def calibrated(self, held_out: DataFrame, bins: int = CALIBRATION_BINS) -> "ChurnModel":
         """This model followed by a non-decreasing map from its scores to observed churn rates.
 
-        The isotonic fit finishes in one place, so it gets score bins instead of customers. Each
-        bin enters at its lowest and highest score, which keeps the map flat across the bin.
+        The isotonic fit finishes in one place, so it gets `bins` equal ranges of score instead of
+        customers. Each enters at its lowest and highest score, which keeps the map flat across it.
         """
         score = F.col("churn_probability")
-        bins = (
+        rates = (
             self.score(held_out)
-            .groupBy(F.floor(score * _CALIBRATION_BINS))
+            .groupBy(F.floor(score * bins))
             .agg(
                 F.array(F.min(score), F.max(score)).alias("edges"),
                 F.avg("churned").alias("label"),
@@ -125,7 +126,7 @@ class ChurnModel:
             )
             .select(F.explode("edges").alias("features"), "label", "weight")
         )
-        mapping = IsotonicRegression(weightCol="weight").fit(bins)
+        mapping = IsotonicRegression(weightCol="weight").fit(rates)
         mapping.setFeaturesCol("probability").setFeatureIndex(1)
         mapping.setPredictionCol("calibrated_probability")
         return ChurnModel(PipelineModel([*self.pipeline.stages[:2], mapping]))

@@ -1,11 +1,11 @@
 """Reports on the churn scores that the CRM holds and on the runs waiting to replace them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.measures import BANDS, or_unknown, probability_band, round_money
 from tillworks.operators.customer_value import lifetime_totals
-from tillworks.operators.ordering import top_per_group, with_sum_before
+from tillworks.operators.ordering import top_per_group
 
 # By the usual rule of thumb, a population stability index from this value on is a major shift.
 DRIFT_THRESHOLD = 0.25
@@ -27,11 +27,9 @@ def run_summary(stored: DataFrame, waiting: DataFrame) -> DataFrame:
         waiting.select("scored_at", "customer_id", "churn_label", "churn_probability")
         .distinct()
         .groupBy("scored_at")
-        .agg(*_summary(), F.lit(1).cast("bigint").alias("one"))
-    )
-    numbered = with_sum_before(runs, "earlier_runs", "one", ["scored_at"]).withColumn(
-        "run_no", (F.col("earlier_runs") + 1).cast("int")
+        .agg(*_summary())
     )
+    numbered = runs.withColumn("run_no", F.row_number().over(Window.orderBy("scored_at")))
     return table.union(numbered.select(*table.columns))
 
 
