@@ -38,7 +38,9 @@ TEXT_CASES = {
         '"' + 'x""' * 20_000 + '",y': ['x"' * 20_000, "y"],
     },
     text.canonical_customer_id: {"007.0": "007", "7": "7", "7.00": "7.00", "a7.0": "a7.0"},
-    # The address and the card numbers are made up for the test.
+}
+# The address and the card numbers are made up for the test.
+MASK_CASES = {
     masks.hash_email: {" Ada@Mail.Example": sha256(b"ada@mail.example").hexdigest(), " ": None},
     masks.last_four_digits: {"0000 1111 2222 3-456": "****3456", "1234": "****", "none": "****"},
     masks.redact: {"": "REDACTED"},
@@ -56,6 +58,12 @@ def test_text_function(spark, function):
     assert evaluate(spark, function, expected, "string") == expected
 
 
+@pytest.mark.parametrize("mask", MASK_CASES)
+def test_mask(spark, mask):
+    expected = MASK_CASES[mask] | {None: None}
+    assert evaluate(spark, lambda _: F.expr(mask("value")), expected, "string") == expected
+
+
 def test_cancelled_money_is_exactly_zero(spark):
     expected = {0.1 + 0.2 - 0.3: 0.0, -1e-5: -1e-5, None: None}
     assert evaluate(spark, settled, expected, "double") == expected

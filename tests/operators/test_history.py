@@ -3,36 +3,75 @@
 from datetime import timedelta
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
 from random import Random
 
 from tests.builders import at, frame
 from tests.compare import assert_same_rows
 from tillworks.operators import history
+from tillworks.operators.graph import component_roots
 from tillworks.operators.identity import identity_clusters
 from tillworks.schemas import ACCOUNT
-from tillworks.sources.frames import small_frame
+from tillworks.sources.frames import materialize, small_frame
 
+OBSERVATION = "customer_id string, observed_at timestamp_ntz, precedence int, country string"
+START = at("2025-03-08 20:00")
 
-def versioned_by_hand(observations):
-    for _, own in groupby(sorted(observations), itemgetter(0)):
-        runs = [list(run) for _, run in groupby(own, itemgetter(2))]
-        starts = [run[0][1] for run in runs] + [None]
-        for number, run in enumerate(runs):
-            yield from ((*each, number + 1, starts[number], starts[number + 1]) for each in run)
 
+def versions_by_hand(observations):
+    for customer, own in groupby(sorted(observations), itemgetter(0)):
+        deciding = {observed_at: country for _, observed_at, _, country in own}
+        starts = [next(run) for _, run in groupby(deciding.items(), itemgetter(1))]
+        ends = [start for start, _ in starts[1:]] + [None]
+        for number, ((start, country), end) in enumerate(zip(starts, ends), start=1):
+            yield customer, number, country, start, end, end is None
 
-def test_versions_across_hours_equal_one_pass_over_each_customer(spark, many_partitions):
+
+def random_observations() -> list[tuple]:
     draw, observations = Random(5), []
     for customer, (count, restlessness) in enumerate([(1, 0), (9, 0.5), (300, 0.03), (300, 0.9)]):
         country = None
-        for minute in sorted(draw.sample(range(1500), count)):
+        for precedence, minute in enumerate(sorted(draw.choices(range(1500), k=count))):
             if draw.random() < restlessness:
                 country = draw.choice(["Norland", "Sudia", None])
-            observed_at = at("2025-03-08 20:00") + timedelta(minutes=minute)
-            observations.append((str(customer), observed_at, country))
-    schema = "customer_id string, observed_at timestamp_ntz, country string"
-    versioned = history.with_version(small_frame(spark, observations, schema))
-    assert_same_rows(versioned, versioned_by_hand(observations))
+            observed_at = START + timedelta(minutes=minute)
+            observations.append((str(customer), observed_at, -precedence, country))
+    return observations
+
+
+def test_versions_across_slices_equal_one_pass_over_each_customer(spark, many_partitions):
+    observations = random_observations()
+    versions = history.versions(small_frame(spark, observations, OBSERVATION))
+    assert_same_rows(versions, versions_by_hand(observations))
+
+
+def test_one_busy_hour_spreads_over_all_tasks_and_only_changes_go_on(spark, many_partitions):
+    busy = [("7", START + timedelta(microseconds=n), 0, "ab"[n > 1500]) for n in range(4000)]
+    changes = history.slice_changes(small_frame(spark, busy, OBSERVATION)).collect()
+    assert {row.slice for row in changes} == {0, 1, 2, 3}
+    assert len(changes) <= 5
+
+
+def test_revising_needs_no_observation_from_before_the_earliest_new_one(spark, many_partitions):
+    observations, since = random_observations(), START + timedelta(minutes=700)
+    recent = [each for each in observations if each[1] >= since]
+    new = recent[::3]
+    old = small_frame(spark, set(observations) - set(new), OBSERVATION)
+    revised = history.revised_versions(
+        materialize(history.versions(old)),
+        small_frame(spark, recent, OBSERVATION),
+        history.earliest_observations(small_frame(spark, new, OBSERVATION)),
+    )
+    touched = {each[0] for each in new}
+    assert_same_rows(revised, (row for row in versions_by_hand(observations) if row[0] in touched))
+
+
+def test_only_the_last_pass_of_clustering_stays_stored(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("step-*"))
+    roots = component_roots(spark.range(1, 40).selectExpr("id AS high", "id - 1 AS low"))
+    assert_same_rows(roots, ((node, 0) for node in range(1, 40)))
+    assert len(set(shared.glob("step-*")) - before) == 1
 
 
 def test_a_long_chain_and_a_common_phone_are_one_cluster_each(spark):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, raw
 from tests.compare import assert_same_rows
+from tillworks.errors import JobError
 from tillworks.functions import masks
 from tillworks.operators import quality
 from tillworks.operators.accounts import mask_columns
@@ -55,5 +56,5 @@ def test_key_tests_count_null_rows_and_repeated_values(spark):
 
 
 def test_a_masking_policy_with_a_misspelt_column_is_refused(spark):
-    with pytest.raises(ValueError, match="e_mail"):
+    with pytest.raises(JobError, match="e_mail"):
         mask_columns(frame(spark, "email string", []), {"e_mail": masks.hash_email})

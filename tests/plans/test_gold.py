@@ -1,17 +1,24 @@
 """Gold tables change only where their input does."""
 
 from datetime import date
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, line, lines_frame
+from tests.builders import at, frame, line, lines_frame, raw, write_landing_file
 from tests.compare import assert_same_rows
-from tillworks.operators import conform, history, sales
-from tillworks.plans import gold
+from tillworks.errors import RefusedFileError
+from tillworks.operators import conform, sales
+from tillworks.plans import gold, ingest
+from tillworks.plans.daily import load_date_to_gold
 from tillworks.plans.product_totals import MonthlyProductTotals
 from tillworks.plans.sql_models import SqlModel, build_models, check_models
 from tillworks.schemas import PRODUCT
+from tillworks.sources.csv_files import LandingZone
 from tillworks.sources.frames import small_frame
+from tillworks.sources.lakehouse import Lakehouse
+from tillworks.streaming import live_tables
 from tillworks.streaming.live_tables import DAILY_METRICS
 
 SEPTEMBER, OCTOBER, NOVEMBER = (date(2025, month, 1) for month in (9, 10, 11))
@@ -62,11 +69,54 @@ def test_the_star_is_whole_after_a_second_refresh_and_a_partial_one_is_noticed(s
         used = fact.select(f"{name}_key").dropna().distinct()
         assert_same_rows(lake.gold(f"dim_{name}").read().select(f"{name}_key"), used.collect())
 
-    gold.store_customer_dimension(lake, history.versioned_sales(lines_frame(spark, [moved])))
+    gold.store_customer_dimension(lake, lines_frame(spark, [moved]))
     broken = gold.check_star(lake).where("NOT success").select("rule", "unexpected")
     assert_same_rows(broken, [("version_exists", 1), ("version_covers_sale", 1)])
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_late_line_moves_later_facts_and_leaves_older_months_alone(spark, tmp_path, file_format):
+    history = [line(invoice_date=at(f"2025-{month}-20")) for month in ("09", "10", "11")]
+    lake = Lakehouse(spark, str(tmp_path / "lake"), lines_frame(spark, history), file_format)
+    landing, catalog = LandingZone(spark, str(tmp_path)), frame(spark, PRODUCT, [])
+    late = raw(invoice="9", invoicedate="2025-10-05 00:00:00", country="Sudia")
+    write_landing_file(tmp_path, FIRST, [late, raw(stockcode="P2", invoicedate=None)])
+
+    def stored_files(pattern: str) -> set:
+        return set(Path(lake.root).glob(f"{pattern}/**/*.{file_format}"))
+
+    gold.build_star(lake, catalog)
+    september = stored_files(f"gold/fact_orders/sale_month={SEPTEMBER}")
+    # A first attempt stops after silver, and the date is then run twice more.
+    ingest.load_passing_files(lake, landing, [FIRST], new_lines_only=True)
+    for _ in range(2):
+        load_date_to_gold(lake, landing, FIRST, catalog)
+    assert september and september <= (everything := stored_files("*"))
+    with pytest.raises(RefusedFileError, match="missing"):
+        load_date_to_gold(lake, landing, SECOND, catalog)
+    assert stored_files("*") == everything
+
+    anew = Lakehouse(spark, str(tmp_path / "anew"), lake.silver.lines())
+    gold.update_star(anew, catalog, [])
+    for updated, rebuilt in zip(gold.read_star(lake), gold.read_star(anew)):
+        assert_same_rows(updated, rebuilt.collect())
+    november = gold.fact_table(lake).read().where(F.col("sale_month") == NOVEMBER)
+    assert november.first().version_from == at("2025-10-20")
+
+
+@pytest.mark.parametrize("live", live_tables.ALL, ids=lambda live: live.name)
+def test_the_view_of_every_live_table_shows_each_key_once(spark, lake, live):
+    table = gold.table_named(lake, live.name)
+    measure = next(name for name, kind in table.read().dtypes if kind == "bigint")
+    for number in range(2):
+        values = dict.fromkeys(table.columns) | dict.fromkeys(live.keys, "2025-11-24")
+        row = spark.range(1).withColumns({name: F.lit(value) for name, value in values.items()})
+        batch = [number] if isinstance(live, live_tables.ScatteredLiveTable) else []
+        table.upsert(row.withColumn(measure, F.lit(number)), *batch)
+    view = table.create_view(f"current_{live.name}")
+    assert (view.columns, view.select(measure).collect()) == (table.columns, [(1,)])
+
+
 def test_batch_figures_overwrite_live_ones_and_live_only_days_stay(spark, lake):
     live, sold_on = DAILY_METRICS.table(lake), date(2025, 11, 24)
     streamed = [(sold_on, 3, 30.0, 6, (3, 30.0)), (THIRD, 1, 5.0, 1, (1, 5.0))]

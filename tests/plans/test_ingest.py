@@ -1,5 +1,6 @@
 """Loads can be repeated and resumed, and refuse what is missing or broken."""
 
+import gzip
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from tillworks.errors import MissingInputError, QualityError, TrainingError
 from tillworks.operators.drift import Exports
 from tillworks.plans import exports, ingest
 from tillworks.plans.daily import run_daily_batch
-from tillworks.schemas import EXPORT_LINE
+from tillworks.schemas import EXPORT_LINE, HEADER
 from tillworks.sources.csv_files import LandingZone
 from tillworks.sources.frames import small_frame
 from tillworks.sources.lakehouse import Lakehouse
@@ -70,10 +71,67 @@ def test_a_load_is_of_today_by_default_and_may_add_a_column(lake, landing, tmp_p
     write_landing_file(tmp_path, date.today(), [raw(invoice="today")])
     ingest.load_silver(lake, [SECOND], landing)
     ingest.load_silver(lake, csv_snapshots=landing, added_columns={"channel": F.lit("web")})
-    stored = lake.silver.daily.read_all_columns().select("invoice_id", "channel")
+    stored = lake.silver.read().select("invoice_id", "channel")
     assert_same_rows(stored, [("1001", None), ("1003", None), ("today", "web")])
 
 
+def test_a_file_without_rows_passes_every_rule(landing, tmp_path):
+    write_landing_file(tmp_path, FIRST, [])
+    report = ingest.landing_report(landing, [FIRST]).drop("rule")
+    assert report.collect() == [(FIRST, 0, 0, True, True)] * 5
+
+
+def test_further_fields_and_quoted_line_breaks_survive_in_bronze(lake, landing, tmp_path):
+    header = ",".join([*HEADER, "Channel"])
+    records = '1,P1,"two\nlines",2,,5,7,X,"web,\r\n""shop"""\n2,P1\n3,,,,,,,,app,beyond\n'
+    (tmp_path / f"ds={MISSING}").mkdir()
+    with gzip.open(tmp_path / f"ds={MISSING}" / "sales.csv.gz", "wt", newline="") as file:
+        file.write(f"{header}\n{records * 20_000}")
+    ingest.snapshot_to_bronze(lake, landing, [MISSING])
+    stored = lake.bronze.read().groupBy("invoice", "description", "more_fields", "header").count()
+    assert sorted(stored.collect()) == [
+        ("1", "two\nlines", ['web,\r\n"shop"'], header, 20_000),
+        ("2", None, [], header, 20_000),
+        ("3", None, ["app", "beyond"], header, 20_000),
+    ]
+
+
+def test_parts_with_different_headers_are_refused(lake, landing, tmp_path):
+    (tmp_path / f"ds={FIRST}" / "more.csv").write_text("Invoice,Channel\n")
+    with pytest.raises(QualityError, match="differ in header"):
+        ingest.snapshot_to_bronze(lake, landing, [FIRST])
+
+
+@pytest.mark.parametrize(
+    "file_format, load",
+    [
+        ("parquet", ingest.load_silver),
+        ("orc", ingest.merge_snapshots),
+        ("parquet", lambda lake, _: ingest.rebuild_silver(lake)),
+    ],
+)
+def test_columns_that_the_source_adds_reach_silver(spark, landing, tmp_path, file_format, load):
+    history = lines_frame(spark, [line(invoice_id="old")])
+    lake = Lakehouse(spark, str(tmp_path / "lake"), history, file_format)
+    header = ",".join([*HEADER, "Sales.Channel", "", "Revenue", "sales.channel", "DS"])
+    (tmp_path / f"ds={BROKEN}" / "sales.csv").write_text(f"{header}\nnew,,,2,,5,,,web,a,b,c,d,e\n")
+    for run_date in (SECOND, BROKEN):
+        ingest.snapshot_to_bronze(lake, landing, [run_date])
+        load(lake, [run_date])
+    silver = lake.silver.read()
+    assert silver.columns == [*lake.silver.lines().columns, "sales.channel", "ds"]
+    assert_same_rows(
+        silver.select("invoice_id", "revenue", "`sales.channel`", "ds"),
+        [("new", 10.0, "web", "d"), *((own, 10.0, None, None) for own in ("old", "1001", "1003"))],
+    )
+
+
+def test_a_missing_file_can_stop_the_batch_before_it_trains(lake, landing):
+    with pytest.raises(QualityError, match="the file is missing"):
+        run_daily_batch(lake, landing, [MISSING], lake.crm_scores, stop_on_refusal=True)
+    assert not lake.crm_scores.exists()
+
+
 def test_a_merge_that_stopped_halfway_is_completed_by_running_it_again(spark, lake, landing):
     lake = Lakehouse(spark, lake.root, history=lines_frame(spark, [line(), line()]))
     rows = landing.read_dates([FIRST, SECOND])

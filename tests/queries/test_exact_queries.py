@@ -3,7 +3,7 @@
 import inspect
 import json
 
-from tests.compare import results_of
+from tests.compare import UNSCALABLE_OPERATORS, results_of
 from tillworks.queries import ingestion
 from tillworks.queries.catalog import all_queries
 from tillworks.schemas import HEADER, LINE_COLUMNS, RAW_FIELDS
@@ -13,7 +13,6 @@ STATEMENTS = {
     for name, query in all_queries().items()
     if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @results_of(*map(all_queries().get, STATEMENTS), on=("sample", "odd", "empty"))

@@ -1,7 +1,7 @@
 """Keyed tables, in a folder and over JDBC. The database is in memory and opens no port."""
 
 import uuid
-from pathlib import Path
+from datetime import timedelta
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,7 +12,7 @@ from tests.builders import at
 from tests.compare import assert_same_rows
 from tillworks.sources.frames import small_frame
 from tillworks.sources.jdbc import JdbcTable
-from tillworks.sources.keyed import KeyedTable
+from tillworks.sources.upserts import AppendedTable, MergedTable
 
 SCHEMA = "id string, score double, scored_at timestamp_ntz"
 NOON = at("2025-11-24 12:00:00.000001")
@@ -20,7 +20,12 @@ NOON = at("2025-11-24 12:00:00.000001")
 
 @pytest.fixture
 def in_folder(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "scores"), SCHEMA, ["id"])
+    return MergedTable(spark, str(tmp_path / "scores"), SCHEMA, ["id"])
+
+
+@pytest.fixture
+def in_orc_files(spark, tmp_path):
+    return MergedTable(spark, str(tmp_path / "scores"), SCHEMA, ["id"], "orc")
 
 
 @pytest.fixture
@@ -29,7 +34,7 @@ def in_database(spark):
     return JdbcTable(spark, url, "scores", SCHEMA, ["id"], batch_size=100, connections=2)
 
 
-@pytest.fixture(params=["in_folder", "in_database"])
+@pytest.fixture(params=["in_folder", "in_orc_files", "in_database"])
 def table(request):
     return request.getfixturevalue(request.param)
 
@@ -64,18 +69,41 @@ def test_rows_that_a_retried_task_loaded_twice_are_merged_once(in_database):
     assert in_database.count() == 1
 
 
-def test_many_upserts_are_folded_into_few_folders(spark, in_folder):
-    expected = {}
+@pytest.mark.parametrize("kind", [MergedTable, AppendedTable])
+def test_sql_by_path_and_an_early_view_show_the_current_rows_after_many_upserts(
+    spark, tmp_path, kind
+):
+    table, expected = kind(spark, str(tmp_path / "scores"), SCHEMA, ["id"]), {}
+    table.create_if_absent()
+    assert table.create_view("current_scores", "default").isEmpty()
     for number in range(20):
         rows = [(key, float(number), None) for key in (str(number % 7), f"own {number}", None)]
-        upsert(in_folder, *rows)
+        batch = {"batch": number} if kind is AppendedTable else {}
+        table.upsert(small_frame(spark, rows, SCHEMA), **batch)
         expected |= {row[0]: row for row in rows}
-    reopened = KeyedTable(spark, in_folder.path, SCHEMA, ["id"])
-    assert_same_rows(reopened.read(), expected.values())
-    in_use = {Path(path).parent.name for path in reopened.read().inputFiles()}
-    stale = {Path(path).name for path in reopened.stale_folders()}
-    assert len(in_use) <= 8
-    assert stale and not stale & in_use
+    assert_same_rows(table.read(), expected.values())
+    assert_same_rows(spark.sql(table.select_by_path()), expected.values())
+    assert_same_rows(spark.newSession().table("current_scores"), expected.values())
+
+
+def test_a_table_keyed_by_time_rewrites_only_the_touched_days(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path / "hours"), SCHEMA, ["scored_at"])
+    evening, tomorrow = NOON + timedelta(hours=8), NOON + timedelta(days=1)
+    upsert(table, ("a", 1.0, NOON), ("b", 1.0, evening), ("c", 1.0, tomorrow))
+    before = set(table.read().inputFiles())
+    upsert(table, ("a", 2.0, NOON))
+    assert_same_rows(table.read().drop("scored_at"), [("a", 2.0), ("b", 1.0), ("c", 1.0)])
+    (rewritten,) = before - set(table.read().inputFiles())
+    assert f"day={NOON.date()}" in rewritten
+
+
+def test_appending_takes_nothing_from_under_a_reader(spark, tmp_path):
+    table = AppendedTable(spark, str(tmp_path / "scores"), SCHEMA, ["id"])
+    table.upsert(small_frame(spark, [("a", 0.0, NOON)], SCHEMA), batch=0)
+    opened = table.read()
+    for batch in (1, 2, 2):
+        table.upsert(small_frame(spark, [("a", float(batch), NOON)], SCHEMA), batch)
+    assert (opened.collect(), table.read().collect()) == ([("a", 0.0, NOON)], [("a", 2.0, NOON)])
 
 
 def test_sql_server_gets_a_terminated_merge(spark):

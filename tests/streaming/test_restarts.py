@@ -5,22 +5,29 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, payload
-from tests.compare import assert_same_rows, results_of
+from tests.builders import at, frame, line, lines_frame, payload
+from tests.compare import assert_same_rows, results_of, sql_records
 from tillworks.errors import MissingInputError
+from tillworks.ml.serving import answer_requests
+from tillworks.operators import sales
 from tillworks.operators.events import decode_orders
+from tillworks.plans.gold import correct_live_days
+from tillworks.plans.training import train_churn_model
 from tillworks.queries import live
 from tillworks.queries.inputs import silver_lake
 from tillworks.schemas import MESSAGE, REQUEST
 from tillworks.sources.extracts import read_extract
+from tillworks.sources.lakehouse import Lakehouse
 from tillworks.sources.topics import FileTopic, stream_parquet
-from tillworks.streaming import jobs, live_tables
+from tillworks.streaming import aggregates, jobs, live_tables
 from tillworks.streaming.runner import CATCH_UP, finish
 
+NOON = at("2025-11-24 12:00")
 
-def forget_last_commit(lake) -> None:
+
+def forget_last_commit(lake, job: str = "*") -> None:
     """Leave the checkpoint as a crash does that comes after a batch's output is written."""
-    commits = Path(lake.root).glob("checkpoints/*/commits/[0-9]*")
+    commits = Path(lake.root).glob(f"checkpoints/{job}/commits/[0-9]*")
     last = max(commits, key=lambda path: int(path.name))
     last.unlink()
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
@@ -43,7 +50,10 @@ def interrupted(name: str, start, read):
 
 
 def interrupted_job(start, read):
-    return interrupted(start.__name__, lambda lake, orders, _: start(lake, orders, CATCH_UP), read)
+    def catch_up(lake, orders, _):
+        return start(lake, orders, interval=CATCH_UP)
+
+    return interrupted(start.__name__, catch_up, read)
 
 
 def interrupted_table(live_table, *extracts: str):
@@ -72,13 +82,13 @@ JOBS = {
         jobs.start_order_decoding, lambda lake: jobs.decoded_orders_table(lake).read()
     ): live.ORDER_STREAM_PARSE_SQL,
     interrupted_job(
-        jobs.start_order_dedup, lambda lake: jobs.unique_orders_table(lake).read().drop("batch")
+        jobs.start_order_dedup, lambda lake: jobs.unique_orders_table(lake).read().drop("seen_on")
     ): live.LIVE_ORDER_DEDUP_SQL,
     interrupted_job(
-        jobs.start_silver_feed, lambda lake: lake.silver.read_with_stream().drop("ingested_at")
+        jobs.start_silver_feed, lambda lake: lake.silver.lines_with_stream().drop("ingested_at")
     ): live.STREAM_TO_SILVER_SQL,
     interrupted_job(
-        jobs.start_customer_features, jobs.current_customer_features
+        live_tables.CUSTOMER_FEATURES.start, jobs.current_customer_features
     ): live.LIVE_CUSTOMER_RFM_SQL,
 }
 
@@ -128,3 +138,92 @@ def test_windows_past_the_allowed_lateness_keep_no_state(lake, topic):
 def test_requests_are_not_read_without_a_saved_model(spark, lake, tmp_path):
     with pytest.raises(MissingInputError):
         jobs.start_request_answering(lake, stream_parquet(spark, str(tmp_path), REQUEST))
+
+
+def state_of(lake, job: str, operator: int = 0):
+    reader = lake.spark.read.format("statestore").option("operatorId", operator)
+    return reader.load(lake.checkpoint_path(job))
+
+
+def test_a_backlog_of_unordered_files_loses_no_message_in_small_batches(spark, lake, tmp_path):
+    topic = FileTopic(spark, str(tmp_path / "topic"), batch_bytes=1)
+    for time in ("14:00", "12:00", "10:00", "08:00"):
+        send(topic, time)
+    query = jobs.start_order_volume(lake, topic, "100 milliseconds")
+    try:
+        assert len(list(Path(lake.root).glob("checkpoints/*/commits/[0-9]*"))) >= 4
+        for time in ("15:00", "15:01", "09:00"):
+            send(topic, time)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    windows = live_tables.ORDER_VOLUME.table(lake).read().collect()
+    counts = {row.window_start.hour: row.line_count for row in windows}
+    assert counts == {8: 1, 10: 1, 12: 1, 14: 1, 15: 2}
+    assert state_of(lake, live_tables.ORDER_VOLUME.name).count() == 1
+
+
+def test_a_replay_with_crashes_counts_every_punctual_message(spark, lake, topic, data_dirs):
+    archive = read_extract(spark, data_dirs["sample"], "live_orders").repartition(5)
+    batches = 0
+    for _ in topic.replay(archive, batch_messages=archive.count() // 4 + 1):
+        volume = live_tables.ORDER_VOLUME.catch_up(lake, decode_orders(topic.stream(bounded=False)))
+        forget_last_commit(lake)
+        batches += 1
+    assert batches == 4
+    counts = dict(volume.select("window_start", "line_count").collect())
+    for window in sql_records(live.ORDER_VOLUME_BOUNDS_SQL, data_dirs["sample"]):
+        counted = counts.pop(window["window_start"], 0)
+        assert window["least_lines"] <= counted <= window["most_lines"]
+    assert not counts
+
+
+def test_a_late_message_does_not_undo_the_batchs_correction(spark, lake, topic):
+    def streamed() -> tuple:
+        send(topic, "10:00")
+        (day,) = live_tables.DAILY_METRICS.catch_up(lake, decode_orders(topic.stream())).collect()
+        return day.live_revenue_today, day.streamed.live_revenue_today
+
+    assert [streamed(), streamed()] == [(10.0, 10.0), (20.0, 20.0)]
+    for price, seen in ((250.0, 30.0), (300.0, 40.0)):
+        correct_live_days(lake, sales.daily_totals(lines_frame(spark, [line(price=price)])))
+        assert streamed() == (2 * price, seen)
+
+
+def test_customer_features_keep_no_history_in_their_state(spark, lake, topic):
+    history = lines_frame(spark, [line(invoice_id=str(number)) for number in range(1000, 1500)])
+    lake = Lakehouse(spark, lake.root, history)
+    for invoices, frequency, monetary in ((["1001", "9"], 501, 5020.0), (["9", "8"], 502, 5040.0)):
+        messages = ({"payload": payload(invoice=invoice)} for invoice in invoices)
+        topic.messages.append(frame(spark, MESSAGE, messages))
+        features = live_tables.CUSTOMER_FEATURES.catch_up(lake, decode_orders(topic.stream()))
+        assert features.select("frequency", "monetary").collect() == [(frequency, monetary)]
+    held = state_of(lake, live_tables.CUSTOMER_FEATURES.name).select("key.invoice_id")
+    assert_same_rows(held, zip([None, "1001", "8", "9"]))
+
+
+def test_deduplication_remembers_a_long_line_by_a_short_key(spark, lake, topic):
+    for price in (0.0, -0.0):
+        message = {"payload": payload(description="x" * 5000, price=price), "arrived_at": NOON}
+        topic.messages.append(frame(spark, MESSAGE, [message]))
+        finish(jobs.start_order_dedup(lake, decode_orders(topic.stream()), CATCH_UP))
+    table = jobs.unique_orders_table(lake)
+    assert (table.read().count(), table.partition_values()) == (1, [str(NOON.date())])
+    for operator in (0, 1):
+        (entry,) = state_of(lake, "unique_orders", operator).collect()
+        assert len(entry.key.digest) == 32 and "xxxx" not in repr(entry)
+
+
+def test_crashed_serving_answers_and_counts_each_request_once(spark, data_dirs, tmp_path):
+    lake, folder = silver_lake(spark, data_dirs["odd"]), str(tmp_path / "requests")
+    requests = read_extract(spark, data_dirs["odd"], "predict_requests")
+    responses = answer_requests(train_churn_model(lake).model, requests)
+    for half in (0, 1):
+        requests.where(F.col("request_id") % 2 == half).write.parquet(folder, mode="append")
+        finish(jobs.start_request_answering(lake, stream_parquet(spark, folder, REQUEST), CATCH_UP))
+        finish(jobs.start_serving_figures(lake, CATCH_UP))
+        for job in ("prediction_responses", live_tables.SERVING_FIGURES.name):
+            forget_last_commit(lake, job)
+    assert_same_rows(jobs.responses_table(lake).read(), responses.collect())
+    figures = live_tables.SERVING_FIGURES.table(lake).read()
+    assert_same_rows(figures, aggregates.serving_figures(responses).collect())

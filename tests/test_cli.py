@@ -3,6 +3,7 @@
 import json
 import shlex
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -126,11 +127,31 @@ def test_faulty_rows_are_set_aside_and_silver_is_rebuilt(run, lake):
     assert exported and lake.silver.read().count() == exported + 4
 
 
-def test_accounts_are_merged(run, lake, data_dirs):
+def test_accounts_are_merged_and_analysts_see_them_masked(spark, run, lake, data_dirs):
     tables = "--accounts {data}/crm_customers.parquet --updates {data}/customer_updates.parquet"
     run("merge-accounts {lake} " + tables)
     _, expected = run_sql(CUSTOMER_CORRECTION_MERGE_SQL, data_dirs["odd"])
     assert_same_rows(customers.account_table(lake).read(), expected)
+    run("publish-mart accounts {lake} --mask e_mail=erase", status=1)
+    run("publish-mart accounts {lake} --mask email=shred", status=1)
+    run("publish-mart accounts {lake} --mask country=erase")
+    shown = spark.newSession().table("accounts").select("full_name", "country", "order_count")
+    assert shown.count() == len(expected)
+    assert set(shown.collect()) <= {("REDACTED", None, 0), (None, None, 0)}
+
+
+def test_the_daily_star_and_the_dashboard_in_another_format(spark, run, lake):
+    options = "{lake} --format orc --catalog {data}/product_catalog.parquet"
+    run("daily-star {landing} --single-line --date 2025-11-26 2025-11-27 " + options, status=1)
+    run("check-star {lake} --format orc")
+    for _ in range(2):
+        run("publish {landing} {topic} --date 2025-11-26")
+        run("stream-dashboard {topic} --catch-up " + options)
+    run("stream order-volume {lake} --format orc {topic} --catch-up")
+    for table, counts in (("live_invoice_totals", [(2,), (2,)]), ("live_order_volume", [(4,)])):
+        run("create-view {lake} --format orc " + table)
+        assert spark.table(f"default.{table}").select("line_count").collect() == counts
+    assert {path.suffix for path in Path(lake.root).glob("[gs]*/**/part-*")} == {".orc"}
 
 
 def test_a_named_query_is_written_to_a_folder(spark, run, tmp_path, data_dirs):

@@ -3,17 +3,24 @@
 from collections.abc import Callable, Sequence
 
 from tillworks import schemas
-from tillworks.cli.options import CRM, LANDING, ORDER_STREAM_JOBS, SILVER, TOPIC, TRIGGER, Call
-from tillworks.errors import QualityError
+from tillworks.cli.options import (
+    CRM,
+    LAKE,
+    LANDING,
+    ORDER_STREAM_JOBS,
+    SILVER,
+    TOPIC,
+    TRIGGER,
+    Call,
+)
 from tillworks.operators import drift, features, quality
 from tillworks.operators.events import decode_orders
 from tillworks.plans import crm, customers, exports, gold, ingest, sql_models, training
-from tillworks.plans.daily import run_daily_batch
+from tillworks.plans.daily import load_date_to_gold, run_daily_batch
 from tillworks.plans.product_totals import MonthlyProductTotals
 from tillworks.queries.catalog import all_queries
 from tillworks.reporting import log_table, require_all
 from tillworks.sources import files
-from tillworks.sources.tables import Table
 from tillworks.sources.topics import stream_parquet
 from tillworks.streaming import jobs, live_tables, runner
 
@@ -30,14 +37,20 @@ def _command(name: str, *options: str) -> Callable[[Job], Job]:
     return register
 
 
-@_command("daily", *SILVER, *LANDING, *CRM, "--new-lines-only")
+@_command("daily", *SILVER, *LANDING, *CRM, "--new-lines-only", "--stop-on-refusal")
 def _daily(call: Call) -> None:
     """Check and load the landing files, retrain the churn model and update the CRM."""
-    outcome = run_daily_batch(
-        call.lake, call.landing, call.run_dates, call.score_table, call.args.new_lines_only
-    )
-    if outcome.refused:
-        raise QualityError(f"refused run dates: {', '.join(map(str, sorted(outcome.refused)))}")
+    choices = call.args.new_lines_only, call.args.stop_on_refusal
+    outcome = run_daily_batch(call.lake, call.landing, call.run_dates, call.score_table, *choices)
+    ingest.fail_on_refusal(outcome.refused)
+
+
+@_command("daily-star", *SILVER, *LANDING, "--catalog")
+def _daily_star(call: Call) -> None:
+    """Carry each landing file in turn through bronze and silver into the star."""
+    catalog = call.read(call.args.catalog, schemas.PRODUCT)
+    for run_date in sorted(call.run_dates):
+        load_date_to_gold(call.lake, call.landing, run_date, catalog)
 
 
 @_command("check-landing", *LANDING)
@@ -46,13 +59,13 @@ def _check_landing(call: Call) -> None:
     ingest.check_landing_files(call.landing, call.run_dates)
 
 
-@_command("snapshot", "--lake", *LANDING)
+@_command("snapshot", *LAKE, *LANDING)
 def _snapshot(call: Call) -> None:
     """Store the landing files unchanged in bronze."""
     ingest.snapshot_to_bronze(call.lake, call.landing, call.run_dates)
 
 
-@_command("quarantine", "--lake", *LANDING)
+@_command("quarantine", *LAKE, *LANDING)
 def _quarantine(call: Call) -> None:
     """Divide the landing files into clean rows and faulty rows with their reasons."""
     raw = call.landing.read_dates(call.run_dates)
@@ -63,12 +76,12 @@ def _quarantine(call: Call) -> None:
 def _load_silver(call: Call) -> None:
     """Type the bronze snapshots of the run dates and add them to silver."""
     if call.args.new_lines_only:
-        ingest.merge_into_silver(call.lake, call.lake.bronze.read_dates(call.run_dates))
+        ingest.merge_snapshots(call.lake, call.run_dates)
     else:
         ingest.load_silver(call.lake, call.run_dates)
 
 
-@_command("check-silver", "--lake", "--date")
+@_command("check-silver", *LAKE, "--date")
 def _check_silver(call: Call) -> None:
     """Fail unless silver's loads of the run dates pass the rules that guard gold."""
     loads = call.lake.silver.daily.read_dates(call.run_dates)
@@ -76,20 +89,20 @@ def _check_silver(call: Call) -> None:
     require_all("Silver rules", report.collect(), "success")
 
 
-@_command("trace-loads", "--lake", *LANDING)
+@_command("trace-loads", *LAKE, *LANDING)
 def _trace_loads(call: Call) -> None:
     """Report how many rows of each landing file have reached bronze and silver."""
     trace = ingest.trace_loads(call.lake, call.landing, call.run_dates)
     log_table("Rows by layer", sorted(trace.collect()))
 
 
-@_command("rebuild-silver", "--lake")
+@_command("rebuild-silver", *LAKE)
 def _rebuild_silver(call: Call) -> None:
     """Replace silver's daily loads by all of bronze, less the overlap between snapshots."""
     ingest.rebuild_silver(call.lake)
 
 
-@_command("load-exports", "--lake", "--exports")
+@_command("load-exports", *LAKE, "--exports")
 def _load_exports(call: Call) -> None:
     """Add the export lines that fit silver's schema to it and quarantine the others."""
     text_lines = call.read(call.args.exports, schemas.EXPORT_LINE)
@@ -102,26 +115,32 @@ def _refresh_star(call: Call) -> None:
     gold.refresh_star(call.lake, call.read(call.args.catalog, schemas.PRODUCT))
 
 
-@_command("check-star", "--lake")
+@_command("check-star", *LAKE)
 def _check_star(call: Call) -> None:
     """Fail unless the stored fact and dimensions agree."""
     require_all("Star integrity", gold.check_star(call.lake).collect(), "success")
 
 
-@_command("build-models", "--lake", "--models", "--source", "--parameter")
+@_command("build-models", *LAKE, "--models", "--source", "--parameter")
 def _build_models(call: Call) -> None:
     """Build SQL models in dependency order, and fail unless their keys pass all tests."""
     models = sql_models.read_models(call.args.models)
-    sources = {name: Table(call.spark, path).read() for name, path in call.args.source}
-    sql_models.build_models(call.lake, models, sources, dict(call.args.parameter))
+    sql_models.build_models(call.lake, models, call.sources, dict(call.args.parameter))
     if any(model.key for model in models):
         require_all("Model tests", sql_models.check_models(call.lake, models).collect(), "passed")
 
 
-@_command("create-view", "table", "--lake", "--database")
+@_command("create-view", "table", *LAKE, "--database")
 def _create_view(call: Call) -> None:
-    """Put a view on a gold table's folder into the catalog, for dashboards to query."""
-    call.lake.gold(call.args.table).create_view(call.args.table, call.args.database)
+    """Put a view of a gold table's current rows into the catalog, for dashboards to query."""
+    gold.table_named(call.lake, call.args.table).create_view(call.args.table, call.args.database)
+
+
+@_command("publish-mart", "view", *SILVER, "--database", "--mask")
+def _publish_mart(call: Call) -> None:
+    """Put a masked view of the accounts and their sales into the catalog, for analysts."""
+    policy = call.masking_policy
+    customers.publish_customer_mart(call.lake, call.args.view, call.args.database, policy)
 
 
 @_command("refresh-totals", *SILVER, "--date")
@@ -132,13 +151,13 @@ def _refresh_totals(call: Call) -> None:
     totals.apply(call.run_dates)
 
 
-@_command("reconcile", "--lake", "--tolerance")
+@_command("reconcile", *LAKE, "--tolerance")
 def _reconcile(call: Call) -> None:
     """Recompute the daily totals from bronze and correct the live figures with them."""
     gold.correct_live_days(call.lake, gold.refresh_daily_sales(call.lake), call.args.tolerance)
 
 
-@_command("merge-accounts", "--lake", "--accounts", "--updates")
+@_command("merge-accounts", *LAKE, "--accounts", "--updates")
 def _merge_accounts(call: Call) -> None:
     """Merge corrections into the account table and into the accounts' history."""
     accounts = call.read(call.args.accounts, schemas.ACCOUNT)
@@ -156,16 +175,16 @@ def _train(call: Call) -> None:
     training.train_churn_model(call.lake, call.args.holdout_days, call.args.horizon_days)
 
 
-@_command("calibrate", *SILVER)
+@_command("calibrate", *SILVER, "--bins")
 def _calibrate(call: Call) -> None:
     """Train and save a churn model whose scores read as probabilities."""
-    training.train_calibrated_model(call.lake)
+    training.train_calibrated_model(call.lake, call.args.bins)
 
 
 @_command("push-scores", *SILVER, *CRM, "--current")
 def _push_scores(call: Call) -> None:
     """Score all customers with the saved model and upsert the scores into the CRM."""
-    described = features.current_rfm(call.lake.silver.read()) if call.args.current else None
+    described = features.current_rfm(call.lake.silver.lines()) if call.args.current else None
     crm.push_scores(call.lake, call.score_table, described)
 
 
@@ -178,11 +197,21 @@ def _publish(call: Call) -> None:
 @_command("stream", "job", *SILVER, *TOPIC, *TRIGGER)
 def _stream(call: Call) -> None:
     """Keep one table current from the order topic, until stopped."""
-    start, orders = ORDER_STREAM_JOBS[call.args.job], decode_orders(call.topic.stream())
-    runner.finish(start(call.lake, orders, interval=call.interval))
+    if start := ORDER_STREAM_JOBS.get(call.args.job):
+        runner.finish(start(call.lake, decode_orders(call.topic.stream()), interval=call.interval))
+    else:
+        runner.finish(jobs.start_order_volume(call.lake, call.topic, call.interval))
+
+
+@_command("stream-dashboard", *LAKE, "--catalog", *TOPIC, *TRIGGER)
+def _stream_dashboard(call: Call) -> None:
+    """Keep the four tables of the operations dashboard current, until stopped."""
+    orders = decode_orders(call.topic.stream())
+    catalog = call.read(call.args.catalog, schemas.PRODUCT)
+    runner.finish(*jobs.start_dashboard(call.lake, orders, catalog, call.interval))
 
 
-@_command("stream-categories", "--lake", "--catalog", *TOPIC, *TRIGGER)
+@_command("stream-categories", *LAKE, "--catalog", *TOPIC, *TRIGGER)
 def _stream_categories(call: Call) -> None:
     """Keep revenue by hour and product category current, until stopped."""
     orders = decode_orders(call.topic.stream())
@@ -191,7 +220,7 @@ def _stream_categories(call: Call) -> None:
     runner.finish(query)
 
 
-@_command("answer-requests", "--lake", "--requests", *TRIGGER)
+@_command("answer-requests", *LAKE, "--requests", *TRIGGER)
 def _answer_requests(call: Call) -> None:
     """Answer arriving prediction requests with the saved model, until stopped."""
     files.require(call.spark, call.args.requests, "request folder")
@@ -199,7 +228,7 @@ def _answer_requests(call: Call) -> None:
     runner.finish(jobs.start_request_answering(call.lake, requests, call.interval))
 
 
-@_command("serving-figures", "--lake", *TRIGGER)
+@_command("serving-figures", *LAKE, *TRIGGER)
 def _serving_figures(call: Call) -> None:
     """Keep hourly figures of the answered requests, until stopped."""
     runner.finish(jobs.start_serving_figures(call.lake, call.interval))

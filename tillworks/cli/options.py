@@ -8,23 +8,26 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators import features, reconcile
+from tillworks.errors import JobError
+from tillworks.functions.masks import MASKS, Mask
+from tillworks.ml.model import CALIBRATION_BINS
+from tillworks.operators import accounts, features, reconcile
 from tillworks.plans.crm import ScoreTable
 from tillworks.queries.catalog import all_queries
 from tillworks.sources import files
-from tillworks.sources.csv_files import LandingZone
+from tillworks.sources.csv_files import LandingZone, read_inferred_csv
 from tillworks.sources.jdbc import JdbcTable
 from tillworks.sources.lakehouse import Lakehouse
+from tillworks.sources.tables import Table
 from tillworks.sources.topics import FileTopic, KafkaTopic, Topic
 from tillworks.streaming import jobs, live_tables, runner
 
 ORDER_STREAM_JOBS = {
     "order-metrics": jobs.start_order_metrics,
     "daily-metrics": live_tables.DAILY_METRICS.start,
-    "order-volume": live_tables.ORDER_VOLUME.start,
     "invoice-totals": live_tables.INVOICE_TOTALS.start,
     "arrival-lag": live_tables.ARRIVAL_LAG.start,
-    "customer-features": jobs.start_customer_features,
+    "customer-features": live_tables.CUSTOMER_FEATURES.start,
     "decode": jobs.start_order_decoding,
     "dedup": jobs.start_order_dedup,
     "silver": jobs.start_silver_feed,
@@ -39,12 +42,14 @@ def _pair(text: str) -> tuple[str, str]:
 _PAIRS = dict(type=_pair, nargs="+", default=())
 OPTIONS = {
     "--lake": dict(required=True, help="root folder of the lakehouse"),
+    "--format": dict(default="parquet", help="file format of silver and gold, such as orc"),
     "--history": dict(help="invoice lines loaded before this lakehouse, read in place"),
     "--history-format": dict(default="parquet", help="format of --history, such as delta"),
     "--landing": dict(required=True, help="folder with one ds=YYYY-MM-DD folder per run date"),
-    "--multiline": dict(action="store_true", help="quoted CSV fields may hold line breaks"),
+    "--single-line": dict(action="store_true", help="no field holds a line break, so split files"),
     "--date": dict(type=date.fromisoformat, nargs="+", help="run dates (default: today)"),
     "--new-lines-only": dict(action="store_true", help="skip lines that silver already holds"),
+    "--stop-on-refusal": dict(action="store_true", help="don't train if a file is refused"),
     "--exports": dict(required=True, help="Parquet table of the exports' text lines"),
     "--catalog": dict(required=True, help="Parquet table of products and their categories"),
     "--accounts": dict(required=True, help="Parquet table of the CRM's accounts"),
@@ -52,6 +57,7 @@ OPTIONS = {
     "--requests": dict(required=True, help="Parquet folder where prediction requests arrive"),
     "--holdout-days": dict(type=int, default=features.HOLDOUT_DAYS, help="age of the cutoff"),
     "--horizon-days": dict(type=int, default=features.HORIZON_DAYS, help="silence that is churn"),
+    "--bins": dict(type=int, default=CALIBRATION_BINS, help="ranges of score to calibrate on"),
     "--current": dict(action="store_true", help="score customers as of now, not of the cutoff"),
     "--crm-url": dict(help="JDBC URL of the CRM (default: a table in the lakehouse)"),
     "--crm-table": dict(default="churn_scores", help="name of the score table in the CRM"),
@@ -63,15 +69,18 @@ OPTIONS = {
     "--data": dict(required=True, help="folder of source extracts"),
     "--output": dict(help="new Parquet folder for the result (default: print its first rows)"),
     "--models": dict(required=True, help="TOML file of SQL models"),
-    "--source": dict(**_PAIRS, metavar="NAME=PATH", help="Parquet tables that the models read"),
+    "--source": dict(**_PAIRS, metavar="NAME=PATH", help="Parquet tables or CSV files to read"),
     "--parameter": dict(**_PAIRS, metavar="NAME=VALUE", help="values for :name in the models"),
     "--database": dict(default="default", help="database of the catalog that gets the view"),
+    "--mask": dict(**_PAIRS, metavar="COLUMN=MASK", help=f"one of {', '.join(MASKS)}"),
+    "view": dict(help="name of the view"),
     "table": dict(help="name of a gold table"),
-    "job": dict(choices=ORDER_STREAM_JOBS, help="the table to keep current"),
+    "job": dict(choices=[*ORDER_STREAM_JOBS, "order-volume"], help="the table to keep current"),
     "name": dict(choices=all_queries(), metavar="NAME", help="one of: %(choices)s"),
 }
-SILVER = ("--lake", "--history", "--history-format")
-LANDING = ("--landing", "--multiline", "--date")
+LAKE = ("--lake", "--format")
+SILVER = (*LAKE, "--history", "--history-format")
+LANDING = ("--landing", "--single-line", "--date")
 CRM = ("--crm-url", "--crm-table")
 TOPIC = ("--topic", "--brokers")
 TRIGGER = ("--interval", "--catch-up")
@@ -99,12 +108,12 @@ class Call:
         if path := getattr(self.args, "history", None):
             files.require(self.spark, path, "history")
             history = self.spark.read.load(path, self.args.history_format)
-        return Lakehouse(self.spark, self.args.lake, history)
+        return Lakehouse(self.spark, self.args.lake, history, self.args.format)
 
     @property
     def landing(self) -> LandingZone:
         """Where the source drops its files."""
-        return LandingZone(self.spark, self.args.landing, self.args.multiline)
+        return LandingZone(self.spark, self.args.landing, not self.args.single_line)
 
     @cached_property
     def run_dates(self) -> list[date]:
@@ -123,6 +132,24 @@ class Call:
         """How often a streaming job refreshes its table."""
         return runner.CATCH_UP if self.args.catch_up else self.args.interval
 
+    @property
+    def masking_policy(self) -> dict[str, Mask]:
+        """The analysts' policy, with the given masks added to it or in place of its own."""
+        if unknown := sorted({mask for _, mask in self.args.mask} - set(MASKS)):
+            raise JobError(f"there are no such masks: {', '.join(unknown)}")
+        return {**accounts.ANALYST_POLICY, **{name: MASKS[mask] for name, mask in self.args.mask}}
+
+    @property
+    def sources(self) -> dict[str, DataFrame]:
+        """The tables that SQL models read, by name. A CSV file gets inferred types."""
+
+        def read(path: str) -> DataFrame:
+            files.require(self.spark, path, "table")
+            is_csv = path.endswith(".csv")
+            return read_inferred_csv(self.spark, path) if is_csv else Table(self.spark, path).read()
+
+        return {name: read(path) for name, path in self.args.source}
+
     @property
     def score_table(self) -> ScoreTable:
         """The CRM's score table, in a database or in the lakehouse."""

@@ -13,5 +13,9 @@ class QualityError(JobError):
     """Data broke a rule that guards a later stage."""
 
 
+class RefusedFileError(QualityError):
+    """The gate refused a landing file, so nothing of it was loaded."""
+
+
 class TrainingError(JobError):
     """The history is too short to label customers or to fit a model."""

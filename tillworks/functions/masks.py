@@ -1,32 +1,31 @@
-"""Masks for personal data. Each maps a text column to a text column and keeps nulls null."""
+"""Masks for personal data. Each maps text to text and keeps nulls null.
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+They take and give SQL, because a view that outlasts its session is stored as text.
+"""
 
-from tillworks.functions.text import digits_of, normal_email
+from collections.abc import Callable
 
-Mask = Callable[[Column], Column]
+Mask = Callable[[str], str]
 
 
-def hash_email(email: Column) -> Column:
+def hash_email(email: str) -> str:
     """SHA-256 of the normalised address, so that analysts can still join and count on it."""
-    return F.sha2(normal_email(email), 256)
+    return f"sha2(nullif(lower(trim({email})), ''), 256)"
 
 
-def last_four_digits(number: Column) -> Column:
+def last_four_digits(number: str) -> str:
     """'****' and the last four digits; only the stars if those would be all of the digits."""
-    digits = digits_of(number)
-    shown = F.when(F.length(digits) > 4, 4).otherwise(0)
-    return F.concat(F.lit("****"), F.right(digits, shown))
+    return f"'****' || regexp_extract(regexp_replace({number}, '[^0-9]+', ''), '.(....)$')"
 
 
-def redact(text: Column) -> Column:
+def redact(text: str) -> str:
     """Show only that there is a value."""
-    return F.when(text.isNotNull(), "REDACTED")
+    return f"CASE WHEN {text} IS NOT NULL THEN 'REDACTED' END"
 
 
-def erase(_text: Column) -> Column:
+def erase(_text: str) -> str:
     """Show nothing, not even whether there is a value."""
-    return F.lit(None).cast("string")
+    return "CAST(NULL AS STRING)"
+
+
+MASKS = {mask.__name__: mask for mask in (hash_email, last_four_digits, redact, erase)}

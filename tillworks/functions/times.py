@@ -4,7 +4,7 @@
 around daylight-saving changes. These expressions do not.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
@@ -33,6 +33,15 @@ def is_one_of(day: Column, days: Iterable[date]) -> Column:
     return day.isin([date_literal(each) for each in sorted(days)])
 
 
+def by_date(day: Column, values: Mapping[date, object]) -> Column:
+    """The constant that `values` has for a date, or null."""
+    days_of: dict[object, list[date]] = {}
+    for each, value in values.items():
+        days_of.setdefault(value, []).append(each)
+    cases = (F.when(is_one_of(day, days), value) for value, days in days_of.items())
+    return F.coalesce(*cases, F.lit(None))
+
+
 def plus_days(time: Column, days: Column | int) -> Column:
     """The same time of day, whole days later or earlier."""
     return time + F.make_dt_interval(F.lit(days))

@@ -1,11 +1,13 @@
 """Customer accounts: the changes that merges apply to them, and masking for analysts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.errors import JobError
 from tillworks.functions import masks
+from tillworks.functions.columns import quoted
 
 ANALYST_POLICY: Mapping[str, masks.Mask] = {
     "full_name": masks.redact,
@@ -16,12 +18,17 @@ ANALYST_POLICY: Mapping[str, masks.Mask] = {
 }
 
 
+def masked_columns(columns: Sequence[str], policy: Mapping[str, masks.Mask]) -> list[str]:
+    """SQL for each column under its mask. A misspelt column is an error, lest it stay exposed."""
+    if unknown := sorted(set(policy) - set(columns)):
+        raise JobError(f"the masking policy names unknown columns: {unknown}")
+    masked = {name: mask(quoted(name)) for name, mask in policy.items()}
+    return [f"{masked.get(name, quoted(name))} AS {quoted(name)}" for name in columns]
+
+
 def mask_columns(rows: DataFrame, policy: Mapping[str, masks.Mask]) -> DataFrame:
-    """Apply each column's mask. A misspelt column is an error, lest it stay exposed."""
-    unknown = sorted(set(policy) - set(rows.columns))
-    if unknown:
-        raise ValueError(f"the masking policy names unknown columns: {unknown}")
-    return rows.withColumns({name: mask(F.col(name)) for name, mask in policy.items()})
+    """Apply each column's mask."""
+    return rows.selectExpr(*masked_columns(rows.columns, policy))
 
 
 def latest_countries(lines: DataFrame) -> DataFrame:

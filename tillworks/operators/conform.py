@@ -1,15 +1,17 @@
 """From raw text fields to typed invoice lines."""
 
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.measures import line_revenue
 from tillworks.functions.text import decimal_number, non_empty, wall_time, whole_number
-from tillworks.functions.times import time_literal, utc_now
-from tillworks.schemas import LINE_COLUMNS, RAW_FIELDS
+from tillworks.functions.times import by_date, time_literal, utc_now
+from tillworks.schemas import LINE_COLUMNS, RAW_FIELDS, SOURCE_DS
 
+_OWN_COLUMNS = {*LINE_COLUMNS, "ingested_at", "revenue", "file_id"}
 _READERS = {"quantity": whole_number, "invoicedate": wall_time, "price": decimal_number}
 
 
@@ -43,6 +45,24 @@ def with_load_columns(lines: DataFrame, ingested_at: datetime | None = None) ->
     return lines.withColumns({"ingested_at": clock, "revenue": line_revenue()})
 
 
+def added_columns(headers: Mapping[date, Sequence[str]]) -> dict[str, Column]:
+    """The text columns that headers name after the eighth, from a row's `ds` and `more_fields`.
+
+    Names are in lower case, and of a repeated one the first counts. A field without a name, or
+    with one that silver uses itself, gives no column.
+    """
+    places: dict[str, dict[date, int]] = {}
+    for run_date, names in sorted(headers.items()):
+        for place, name in enumerate(map(str.lower, names[len(RAW_FIELDS) :])):
+            if name and name not in _OWN_COLUMNS:
+                stored_name = SOURCE_DS if name == "ds" else name
+                places.setdefault(stored_name, {}).setdefault(run_date, place)
+    return {
+        name: non_empty(F.get("more_fields", by_date(F.col("ds"), own_places)))
+        for name, own_places in places.items()
+    }
+
+
 def with_fault_reasons(raw: DataFrame) -> DataFrame:
     """Add `reasons`: a raw row's faults joined by commas, or empty text if it is clean.
 

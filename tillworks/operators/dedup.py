@@ -35,17 +35,19 @@ def _sold_on_days_of(lines: DataFrame) -> Column:
 
 
 def unseen_lines(arriving: DataFrame, held: DataFrame) -> DataFrame:
-    """Each arriving line that `held` lacks, once, with the first `ds` that carried it.
+    """Each arriving line that `held` lacks, once, with the first `ds` that carried it and the
+    other columns that it had then.
 
     `held` is the whole history and dwarfs what arrives, so only its lines of the arriving days
     are compared. Both sides go through one grouping, in which a held line has no `ds`.
     """
     candidates = held.where(_sold_on_days_of(arriving)).select(*LINE_COLUMNS)
+    carried = arriving.drop(*LINE_COLUMNS, "ds").columns
+    others = (F.min(F.struct("ds", name))[name].alias(name) for name in carried)
     return (
-        arriving.select(*LINE_COLUMNS, "ds")
-        .unionByName(candidates, allowMissingColumns=True)
+        arriving.unionByName(candidates, allowMissingColumns=True)
         .groupBy(*LINE_COLUMNS)
-        .agg(F.min("ds").alias("ds"), F.bool_or(F.isnull("ds")).alias("is_held"))
+        .agg(F.min("ds").alias("ds"), *others, F.bool_or(F.isnull("ds")).alias("is_held"))
         .where(~F.col("is_held"))
         .drop("is_held")
     )
@@ -65,10 +67,11 @@ def first_snapshot_copies(lines: DataFrame) -> DataFrame:
         .where(F.col("first_ds") < F.col("last_ds"))
         .select(whole_line, "first_ds")
     )
+    others = lines.drop(*LINE_COLUMNS).columns
     return (
-        lookup(lines.select(whole_line, "ds"), overlap, ["line"])
+        lookup(lines.select(whole_line, *others), overlap, ["line"])
         .where(F.col("ds") == F.coalesce("first_ds", "ds"))
-        .select("line.*", "ds")
+        .select("line.*", *others)
     )
 
 

@@ -1,35 +1,28 @@
 """Type 2 history: turning observations of a customer into versions with validity periods.
 
-One customer may account for a large share of all observations, so no window here spans a
-customer's whole history. Observations are first compared within a customer's hour. Then only the
-row that opens each hour meets the openers of the other hours, and takes what it learns back to its
-own. A window thus holds one hour of one customer, or one row per hour.
+One customer may account for a large share of all observations, even within one hour. So they are
+range-partitioned by customer and time into slices of equal size, and each is compared with the one
+before it in its slice. Only the changes, and the row that opens each slice, go on to be numbered.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import EPOCH, hour_of, time_literal
+from tillworks.functions.times import EPOCH, time_literal
 from tillworks.operators.features import customer_lines
+from tillworks.operators.skew import lookup
 
-CUSTOMER = ("customer_id",)
 TRACKED = ("country",)
 
 
 def sale_observations(lines: DataFrame) -> DataFrame:
-    """The country of each customer at each instant of sale.
+    """The countries that each customer's lines show at each instant of sale.
 
-    Where lines disagree, the greatest invoice and then the greatest country decides.
+    Where they disagree, the greatest invoice and then the greatest country decides.
     """
-    # Collapsing an invoice's lines by hashing leaves few rows for the sort-based maximum.
-    return (
-        customer_lines(lines)
-        .select("customer_id", F.col("invoice_date").alias("observed_at"), "invoice_id", "country")
-        .distinct()
-        .groupBy("customer_id", "observed_at")
-        .agg(F.max(F.struct("invoice_id", "country"))["country"].alias("country"))
+    at, precedence = F.col("invoice_date"), F.col("invoice_id")
+    return customer_lines(lines).select(
+        "customer_id", at.alias("observed_at"), precedence.alias("precedence"), *TRACKED
     )
 
 
@@ -43,99 +36,73 @@ def account_edits(accounts: DataFrame) -> DataFrame:
     )
 
 
-def edit_observations(edits: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFrame:
-    """One observation per history and instant of edit: that of the greatest `update_id`."""
-    return (
-        edits.groupBy(*keys, F.col("updated_at").alias("observed_at"))
-        .agg(F.max(F.struct("update_id", *TRACKED)).alias("winner"))
-        .select(*keys, "observed_at", *(f"winner.{name}" for name in TRACKED))
+def edit_observations(edits: DataFrame) -> DataFrame:
+    """What each edit shows. Of a customer's edits at one instant, the greatest id decides."""
+    at, precedence = F.col("updated_at"), F.col("update_id")
+    return edits.select(
+        "customer_id", at.alias("observed_at"), precedence.alias("precedence"), *TRACKED
     )
 
 
-def _within_hour(keys: Sequence[str], order: Column | str = "observed_at") -> WindowSpec:
-    return Window.partitionBy(*keys, "_hour").orderBy(order)
-
+def _changes(observations: DataFrame, in_order: WindowSpec) -> DataFrame:
+    # Structs compare null fields as equal, which makes null a value of its own.
+    state = F.struct("customer_id", *TRACKED)
+    repeats = observations.withColumn("_repeats", F.lag(state).over(in_order).eqNullSafe(state))
+    return repeats.where(~F.col("_repeats")).drop("_repeats")
+
+
+def slice_changes(observations: DataFrame) -> DataFrame:
+    """The deciding observations that open their `slice` or differ from the one before."""
+    instant = ["customer_id", "observed_at"]
+    tasks = int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Collapsing an invoice's lines by hashing leaves few rows to sort.
+    sliced = (
+        observations.distinct()
+        .repartitionByRange(*instant)
+        .groupBy(*instant)
+        .agg(F.max(F.struct("precedence", *TRACKED)).alias("winner"))
+        .select(*instant, *(f"winner.{name}" for name in TRACKED))
+        .withColumn("slice", F.spark_partition_id())
+        .repartitionById(tasks, "slice")
+    )
+    return _changes(sliced, Window.partitionBy("slice").orderBy(*instant))
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
 
+def versions(observations: DataFrame) -> DataFrame:
+    """One row per version, valid from `valid_from` up to but not including `valid_to`.
 
-def _summarize_hours(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Mark each hour's opener and changes, and give every row a summary of its hour."""
-    in_order = _within_hour(keys)
-    previous = F.lag("_state").over(in_order)
-    whole_hour = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    At each instant the observation of greatest `precedence` counts. A version starts at a
+    customer's first instant and at each one whose tracked values differ from the one before.
+    """
+    in_order = Window.partitionBy("customer_id").orderBy("observed_at")
     return (
-        observations.withColumns({"_hour": hour_of("observed_at"), "_state": F.struct(*TRACKED)})
-        .withColumns(
-            {
-                "_opens_hour": previous.isNull(),
-                # Structs compare null fields as equal, which makes null a value of its own.
-                "_changed_at": F.when(previous != F.col("_state"), F.col("observed_at")),
-            }
-        )
-        .withColumns(
-            {
-                "_closing_state": F.last("_state").over(whole_hour),
-                "_changes": F.count("_changed_at").over(whole_hour),
-                "_first_change": F.min("_changed_at").over(whole_hour),
-                "_last_change": F.max("_changed_at").over(whole_hour),
-            }
+        _changes(slice_changes(observations), in_order)
+        .select(
+            "customer_id",
+            F.row_number().over(in_order).alias("version_no"),
+            *TRACKED,
+            F.col("observed_at").alias("valid_from"),
+            F.lead("observed_at").over(in_order).alias("valid_to"),
         )
+        .withColumn("is_current", F.col("valid_to").isNull())
     )
 
 
-def _link_hours(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Tell each opener whether it starts a version, and where versions start in other hours."""
-    opens_hour = F.col("_opens_hour")
-    # The other rows ride along in their own hour's group, which spares joining them back.
-    rows = rows.withColumn("_group", F.when(~opens_hour, F.col("_hour")))
-    openers = Window.partitionBy(*keys, "_group")
-    forwards, backwards = openers.orderBy("_hour"), openers.orderBy(F.desc("_hour"))
-    continues = F.lag("_closing_state").over(forwards).eqNullSafe(F.col("_state"))
-    start = F.when(opens_hour & ~continues, F.col("observed_at")).otherwise(F.col("_changed_at"))
-    starts_in_hour = F.col("_changes") + F.col("_start").isNotNull().cast("int")
-    return rows.withColumn("_start", start).withColumns(
-        {
-            "_versions_before": F.sum(starts_in_hour).over(_before(forwards)),
-            "_start_before": F.max(F.greatest("_start", "_last_change")).over(_before(forwards)),
-            "_start_after": F.min(F.least("_start", "_first_change")).over(_before(backwards)),
-        }
-    )
+def earliest_observations(observations: DataFrame) -> DataFrame:
+    """Each customer with the instant `since` which these observations can change their history."""
+    return observations.groupBy("customer_id").agg(F.min("observed_at").alias("since"))
 
 
-def with_version(observations: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFrame:
-    """Add to each observation the `version_no`, `valid_from` and `valid_to` of its version.
+def revised_versions(stored: DataFrame, observations: DataFrame, earliest: DataFrame) -> DataFrame:
+    """All versions of the customers in `earliest`, rebuilt only from their `since` onwards.
 
-    The `keys` name a history, in which `observed_at` is unique. A version starts at the first
-    observation and at each one whose tracked values differ from the one before.
+    Before that, the start of each `stored` version stands for all of its observations.
     """
-    so_far = _within_hour(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    still_to_come = _before(_within_hour(keys, F.desc("observed_at")))
-    versions_before, start_before, start_after = (
-        F.first(name).over(so_far) for name in ("_versions_before", "_start_before", "_start_after")
-    )
-    version_no = F.coalesce(versions_before, F.lit(0)) + F.count("_start").over(so_far)
-    return _link_hours(_summarize_hours(observations, keys), keys).select(
-        *observations.columns,
-        version_no.cast("int").alias("version_no"),
-        F.coalesce(F.max("_start").over(so_far), start_before).alias("valid_from"),
-        F.coalesce(F.min("_start").over(still_to_come), start_after).alias("valid_to"),
-    )
-
-
-def versioned_sales(lines: DataFrame) -> DataFrame:
-    """Every instant at which a customer bought, with the version of their country then."""
-    return with_version(sale_observations(lines))
-
-
-def versions(versioned: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFrame:
-    """One row per version, valid from `valid_from` up to but not including `valid_to`."""
-    return versioned.where(F.col("observed_at") == F.col("valid_from")).select(
-        *keys,
-        "version_no",
-        *TRACKED,
-        "valid_from",
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+    kept = (
+        lookup(stored, earliest, ["customer_id"], "inner")
+        .where(F.col("valid_from") < F.col("since"))
+        .select("customer_id", F.col("valid_from").alias("observed_at"), *TRACKED)
     )
+    recent = lookup(observations, earliest, ["customer_id"], "inner")
+    recent = recent.where(F.col("observed_at") >= F.col("since")).drop("since")
+    return versions(recent.unionByName(kept, allowMissingColumns=True))

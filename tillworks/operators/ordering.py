@@ -50,9 +50,13 @@ def _with_preceding(
     )
 
 
+def _greatest(*values):
+    return max((value for value in values if value is not None), default=None)
+
+
 def with_max_before(rows: DataFrame, name: str, value: str, order: Sequence[str]) -> DataFrame:
-    """Add the greatest `value`, which is never null, of all earlier rows in a total order."""
-    parts = _with_preceding(rows, value, order, F.max, max)
+    """Add the greatest `value` of all earlier rows in a total order, skipping nulls."""
+    parts = _with_preceding(rows, value, order, F.max, _greatest)
     return parts.select(*rows.columns, F.greatest("_in_slice", "_carried").alias(name))
 
 

@@ -72,12 +72,21 @@ def silver_rules() -> list[Rule]:
     ]
 
 
-def quality_report(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and rule: `evaluated`, `unexpected`, `success` and `all_passed`."""
+def quality_report(
+    rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = (), groups: DataFrame | None = None
+) -> DataFrame:
+    """One row per group and rule: `evaluated`, `unexpected`, `success` and `all_passed`.
+
+    The `groups`, which have the columns `by`, are reported even if they have no rows.
+    """
+    rows = rows.withColumn("_is_row", F.lit(True))
+    if groups is not None:
+        rows = rows.unionByName(groups, allowMissingColumns=True)
 
     def outcome(rule: Rule) -> Column:
-        evaluated = F.count_if(rule.evaluated)
-        as_expected = F.count_if(rule.evaluated & rule.expected)
+        is_evaluated = F.col("_is_row") & rule.evaluated
+        evaluated = F.count_if(is_evaluated)
+        as_expected = F.count_if(is_evaluated & rule.expected)
         # Compared in whole numbers, a share that meets its threshold exactly passes.
         share = Fraction(rule.mostly).limit_denominator(100_000)
         return F.struct(

@@ -10,6 +10,12 @@ from tillworks.functions.measures import line_revenue, round_money
 # Daily revenues that differ by less than half a cent match.
 REVENUE_TOLERANCE = 0.005
 
+_BATCH_FIGURES = {
+    "live_order_count": "total_orders",
+    "live_revenue_today": "total_revenue",
+    "live_items": "total_items_sold",
+}
+
 
 def compare_days(
     live_days: DataFrame, batch_days: DataFrame, tolerance: float = REVENUE_TOLERANCE
@@ -42,6 +48,17 @@ def compare_days(
     )
 
 
+def prefer_batch(live_days: DataFrame, batch_days: DataFrame, how: str) -> DataFrame:
+    """The live days with the batch's figures wherever it has the day; `streamed` stays as it is.
+
+    With `how` 'full' instead of 'left', the days that only the batch has are added.
+    """
+    batch = F.struct(*(F.col(total).alias(live) for live, total in _BATCH_FIGURES.items()))
+    figures = F.coalesce("batch", F.struct(*_BATCH_FIGURES)).alias("figures")
+    both = live_days.join(batch_days.select("sale_date", batch.alias("batch")), "sale_date", how)
+    return both.select("*", figures).select("sale_date", "figures.*", "streamed")
+
+
 def invoice_gaps(live_lines: DataFrame, batch_lines: DataFrame) -> DataFrame:
     """The invoices whose line counts or revenues differ between the two paths."""
 

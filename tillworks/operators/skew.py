@@ -45,17 +45,35 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
     ]
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """One shuffled join in which only the hot keys of `rows`, null included, are salted.
+def _joined(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, where: Column | None
+) -> DataFrame:
+    if where is None:
+        return rows.join(table, keys, how)
+    renamed = {key: f"_their_{key}" for key in keys}
+    same_key = [F.col(own) == F.col(theirs) for own, theirs in renamed.items()]
+    joined = rows.join(table.withColumnsRenamed(renamed), [*same_key, where], how)
+    return joined.drop(*renamed.values())
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    where: Column | None = None,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """A `lookup` as one shuffled join, in which only hot keys, null included, are salted.
 
     A row's salt is the number of the task that read it, so even identical rows are spread. What
     is broadcast is twelve bytes for each of at most `MAX_HOT_KEYS` keys, however long the keys are.
     """
     keys = list(keys)
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot = _hot_keys(rows, key_hash)
+    hot = _hot_keys(rows if source is None else source, key_hash)
     if not hot:
-        return rows.join(table.hint("merge"), keys, how)
+        return _joined(rows, table.hint("merge"), keys, how, where)
     salts = F.broadcast(small_frame(rows.sparkSession, hot, "_hot_key bigint, _salts int"))
     count = F.coalesce("_salts", F.lit(1))
 
@@ -65,18 +83,26 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
     spread = salted(rows, F.spark_partition_id() % count)
     repeated = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
-    return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return _joined(spread, repeated.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table with one row per key; `how` is 'left', 'inner' or 'left_semi'.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """Join each row to the one row of a table that has its keys and meets `where`, if given.
 
-    The table is measured, and broadcast if it is small; otherwise this is a `salted_join`.
-    Measuring and sampling read the sides beforehand, so pass stored or materialized ones.
+    `how` is 'left', 'inner' or 'left_semi'. The table is measured, and broadcast if it is small;
+    otherwise this is a `salted_join`. Measuring and sampling read the sides beforehand, so pass
+    stored ones, or name the stored `source` that the rows have their keys from.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+        return _joined(rows, F.broadcast(table), list(keys), how, where)
+    return salted_join(rows, table, keys, how, where, source)
 
 
 def _salted(rows: DataFrame, spread_by: str, salts: int) -> DataFrame:

@@ -1,18 +1,22 @@
 """The gold star schema: customer and product dimensions, the order fact and the monthly mart.
 
-Dimension keys are spelled out from the natural keys. So they cannot collide, every rebuild gives
-the same ones, and the fact can form them without a join.
+Dimension keys are spelled out from the natural keys. So they cannot collide, and every rebuild
+gives the same ones.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.measures import line_revenue, or_unknown
-from tillworks.functions.times import month_of
-from tillworks.operators import history
+from tillworks.functions.times import EPOCH, month_of, time_literal
+from tillworks.operators.features import customer_lines
+from tillworks.operators.ordering import with_max_before
 from tillworks.operators.quality import Rule, quality_report
 from tillworks.operators.sales import dated, line_totals
-from tillworks.operators.skew import lookup
+from tillworks.operators.skew import MAX_HOT_KEYS, lookup
+from tillworks.sources.frames import materialize
+
+_PRODUCT_LINE = ("product_id", "invoice_date", "invoice_id", "description", "price")
 
 
 def _customer_key() -> Column:
@@ -24,9 +28,28 @@ def _product_key() -> Column:
     return F.concat(F.lit("P:"), "product_id").alias("product_key")
 
 
-def customer_dimension(versioned_sales: DataFrame) -> DataFrame:
+def _is_valid_at(time: Column) -> Column:
+    return (time >= F.col("valid_from")) & (F.col("valid_to").isNull() | (time < F.col("valid_to")))
+
+
+def customer_dimension(versions: DataFrame) -> DataFrame:
     """One row per customer and stretch of time in one country."""
-    return history.versions(versioned_sales).select(_customer_key(), "*")
+    return versions.select(_customer_key(), "*")
+
+
+def deciding_lines(lines: DataFrame) -> DataFrame:
+    """The few lines of each product that give the same `product_dimension` as all of them.
+
+    They are those at its first and last sale and at its latest description and price. These times
+    are found by hashing, so that only the few lines are sorted with their descriptions.
+    """
+    sold_at = F.col("invoice_date")
+    sold = lines.where(F.col("product_id").isNotNull()).select(*_PRODUCT_LINE)
+    latest = (F.max(F.when(F.col(name).isNotNull(), sold_at)) for name in ("description", "price"))
+    times = F.array(F.min(sold_at), F.max(sold_at), *latest).alias("times")
+    deciding = lookup(sold, materialize(sold.groupBy("product_id").agg(times)), ["product_id"])
+    decides = F.greatest(*(sold_at.eqNullSafe(F.col("times")[place]) for place in range(4)))
+    return deciding.where(decides).select(*_PRODUCT_LINE)
 
 
 def product_dimension(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -51,36 +74,63 @@ def product_dimension(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def order_fact(lines: DataFrame, versioned_sales: DataFrame) -> DataFrame:
+def _version_at_each_sale(sales: DataFrame, periods: DataFrame) -> DataFrame:
+    """For each distinct `instant` of the sales, the version that started last before or at it."""
+    version = F.struct(*periods.columns).alias("version")
+    starts = periods.select("customer_id", F.col("valid_from").alias("instant"), version)
+    timeline = starts.unionByName(sales.distinct(), allowMissingColumns=True)
+    timeline = timeline.withColumn("is_sale", F.isnull("version"))
+    return (
+        with_max_before(timeline, "last", "version", ["customer_id", "instant", "is_sale"])
+        .where(F.col("is_sale") & (F.col("last.customer_id") == F.col("customer_id")))
+        .select("last.*", "instant")
+    )
+
+
+def order_fact(lines: DataFrame, customers: DataFrame, max_versions: int = 512) -> DataFrame:
     """Every line with the keys of its product and of the customer version valid at the sale.
 
-    `versioned_sales` are those of the same lines, materialized. Each dated line of a customer is
-    one of them, so its version is found by equality. A range join would compare all of a
-    customer's lines with all of that customer's versions. Guests and undated lines get no version.
+    `customers` is the stored dimension. A line is compared with each version of its customer, up
+    to `max_versions`. The lines of customers with more find theirs by the instant of sale instead,
+    in the same join. Guests and undated lines get no version.
     """
-    version_at_sale = versioned_sales.select(
-        "customer_id",
-        F.col("observed_at").alias("invoice_date"),
-        F.col("valid_from").alias("version_from"),
-        F.col("country").alias("version_country"),
-        _customer_key(),
-    )
     kept = ["invoice_id", "product_id", "customer_id", "invoice_date", "quantity", "price"]
-    return lookup(lines.select(*kept), version_at_sale, ["customer_id", "invoice_date"]).select(
+    periods = customers.select("customer_id", "valid_from", "valid_to", "country", "customer_key")
+    sales, keys, sold_at = lines.select(*kept), ["customer_id"], F.col("invoice_date")
+
+    who = F.xxhash64("customer_id")
+    restless = customers.where(F.col("is_current") & (F.col("version_no") > max_versions))
+    if hashes := restless.orderBy(F.desc("version_no")).select(who).take(MAX_HOT_KEYS):
+        is_restless, any_time = who.isin([own for (own,) in hashes]), time_literal(EPOCH)
+        sales = sales.withColumn("instant", F.when(is_restless, sold_at).otherwise(any_time))
+        keys.append("instant")
+        instants = customer_lines(sales).where(is_restless).select(*keys)
+        by_instant = materialize(_version_at_each_sale(instants, periods.where(is_restless)))
+        periods = periods.where(~is_restless).withColumn("instant", any_time).union(by_instant)
+
+    return lookup(sales, periods, keys, where=_is_valid_at(sold_at)).select(
         *kept,
         line_revenue().alias("revenue"),
-        "version_from",
-        "version_country",
+        F.col("valid_from").alias("version_from"),
+        F.col("country").alias("version_country"),
         "customer_key",
         _product_key(),
+        month_of(sold_at).alias("sale_month"),
     )
 
 
+def with_dimensions(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The stored fact with the other columns of the dimension rows that its keys name."""
+    described = lookup(fact, products, ["product_key"])
+    return lookup(described, customers, ["customer_key"], source=fact)
+
+
 def monthly_mart(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Sales of the dated lines by month, product category and the buyer's current country."""
     categories = products.select("product_id", "category")
     homes = customers.where("is_current").select("customer_id", "country")
-    described = lookup(lookup(dated(fact), categories, ["product_id"]), homes, ["customer_id"])
+    categorised = lookup(dated(fact), categories, ["product_id"])
+    described = lookup(categorised, homes, ["customer_id"], source=fact)
     grain = {
         "sale_month": month_of("invoice_date"),
         "category": or_unknown("category"),
@@ -93,14 +143,13 @@ def integrity_report(fact: DataFrame, customers: DataFrame, products: DataFrame)
     """The rules that tie the stored fact to its dimensions, in the shape of a quality report."""
     periods = customers.select("customer_key", "valid_from", "valid_to")
     listed = products.select("product_key", F.lit(True).alias("is_listed"))
-    linked = lookup(lookup(fact, listed, ["product_key"]), periods, ["customer_key"])
+    linked = with_dimensions(fact, periods, listed)
     sold_at = F.col("invoice_date")
     needs_version = F.col("customer_id").isNotNull() & sold_at.isNotNull()
-    not_ended = F.col("valid_to").isNull() | (sold_at < F.col("valid_to"))
     fact_rules = [
         Rule("product_exists", F.col("is_listed"), F.col("product_id").isNotNull()),
         Rule("version_exists", F.col("valid_from").isNotNull(), needs_version),
-        Rule("version_covers_sale", (sold_at >= F.col("valid_from")) & not_ended, needs_version),
+        Rule("version_covers_sale", _is_valid_at(sold_at), needs_version),
     ]
     current = customers.groupBy("customer_id").agg(F.count_if("is_current").alias("versions"))
     one_current = Rule("one_current_version", F.col("versions") == 1, F.lit(True))

@@ -11,18 +11,19 @@ from tillworks.functions.times import time_literal, utc_now
 from tillworks.ml.model import ChurnModel
 from tillworks.operators import features
 from tillworks.reporting import log
-from tillworks.sources.frames import materialize
+from tillworks.schemas import SCORE
+from tillworks.sources.frames import as_declared, materialize
 from tillworks.sources.lakehouse import Lakehouse
 
 
 class ScoreTable(Protocol):
-    """The CRM's table of one score per customer: a `JdbcTable` or a `KeyedTable`."""
+    """The CRM's table of one score per customer: a `JdbcTable` or a `MergedTable`."""
 
     def create_if_absent(self) -> None:
         """Create the empty table unless it exists."""
 
     def upsert(self, rows: DataFrame) -> None:
-        """Update matched customers, insert new ones and delete none, all or nothing."""
+        """Update matched customers, insert new ones and delete none."""
 
     def count(self) -> int:
         """The number of rows."""
@@ -55,28 +56,26 @@ def score_customers(
     """Score customers' RFM features with the saved model, in the shape of the CRM's table.
 
     By default these are all of silver's customers at the training cutoff. Pass
-    `features.current_rfm` of the lines to describe them as they are now.
+    `features.current_rfm` of the lines to describe them as they are now. The run is refused if a
+    frequency does not fit the 32 bits of the CRM's column.
     """
     model = ChurnModel.load(lake.spark, lake.churn_model_path)
     if customers is None:
-        lines = lake.silver.read()
+        lines = lake.silver.lines()
         customers = features.rfm_features(lines, features.holdout_cutoff(lines))
-    return model.score(customers).select(
-        "customer_id",
-        "churn_probability",
-        "churn_label",
-        "recency_days",
-        # The CRM's column has 32 bits; one customer beyond that must not stop the whole push.
-        F.col("frequency").try_cast("int").alias("frequency"),
-        "monetary",
-        time_literal(scored_at or utc_now()).alias("scored_at"),
-    )
+    scores = materialize(model.score(customers.select("customer_id", *features.RFM)))
+    churns, overflows = F.col("churn_label") == 1, F.col("frequency") >= 2**31
+    counts = scores.agg(F.count("*"), F.count_if(churns), F.count_if(overflows))
+    scored, churners, unfit = counts.first()
+    if unfit:
+        example = scores.where(overflows).first().customer_id
+        raise QualityError(f"{unfit} frequencies exceed the CRM's 32 bits, as for {example!r}")
+    log.info("Scored %d customers, of whom %d are predicted to churn", scored, churners)
+    return as_declared(scores.withColumn("scored_at", time_literal(scored_at or utc_now())), SCORE)
 
 
 def push_scores(lake: Lakehouse, crm: ScoreTable, customers: DataFrame | None = None) -> None:
     """Score the customers, by default all, with the saved model and upsert them into the CRM."""
-    scores = materialize(score_customers(lake, customers))
-    customers, churners = scores.agg(F.count("*"), F.count_if(F.col("churn_label") == 1)).first()
-    log.info("Scored %d customers, of whom %d are predicted to churn", customers, churners)
+    scores = score_customers(lake, customers)
     crm.create_if_absent()
     crm.upsert(scores)

@@ -1,25 +1,27 @@
 """Keeping the customer tables current: golden records, corrections, history and masking."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.masks import Mask
-from tillworks.functions.times import date_literal, is_one_of
+from tillworks.functions.times import date_literal
 from tillworks.operators import accounts, history
-from tillworks.operators.skew import lookup
+from tillworks.operators.customer_value import lifetime_totals
 from tillworks.schemas import ACCOUNT
-from tillworks.sources.frames import materialize
-from tillworks.sources.keyed import KeyedTable
+from tillworks.sources.frames import materialize, materialized
 from tillworks.sources.lakehouse import Lakehouse
-from tillworks.sources.tables import DatedTable, distinct_values
+from tillworks.sources.tables import DatedTable, create_view, distinct_values
+from tillworks.sources.upserts import MergedTable
 
+_ANALYST_COLUMNS = ("customer_id", *accounts.ANALYST_POLICY, "country")
 
-def account_table(lake: Lakehouse) -> KeyedTable:
+
+def account_table(lake: Lakehouse) -> MergedTable:
     """One row per customer; `update_id` names the correction that last wrote it, if any."""
-    return lake.keyed_gold("customer_accounts", f"{ACCOUNT}, update_id bigint", ["customer_id"])
+    return lake.merged_gold("customer_accounts", f"{ACCOUNT}, update_id bigint", ["customer_id"])
 
 
 def set_aside_table(lake: Lakehouse) -> DatedTable:
@@ -39,7 +41,7 @@ def merge_latest_countries(lake: Lakehouse) -> DataFrame:
     Returns all accounts with the `outcome` of this merge: 'inserted', 'updated' or 'unchanged'.
     """
     table = account_table(lake)
-    changes = materialize(accounts.country_changes(table.read(), lake.silver.read()))
+    changes = materialize(accounts.country_changes(table.read(), lake.silver.lines()))
     table.upsert(changes)
     outcomes = table.read().join(changes.select("customer_id", "outcome"), "customer_id", "left")
     return outcomes.fillna({"outcome": "unchanged"})
@@ -62,14 +64,14 @@ class AccountHistory:
     """The type 2 history of the accounts' countries, maintained delivery by delivery.
 
     An edit that changed nothing when it came starts a version once a late edit lands just before
-    it. So every edit is kept, and the versions of the customers in a delivery are rebuilt from
-    their edits. All other customers' versions are not rewritten.
+    it. So every edit is kept, and the versions of each customer in a delivery are rebuilt from
+    their earliest new edit onwards.
     """
 
     _FIRST_LOAD = date(1970, 1, 1)
 
     def __init__(self, lake: Lakehouse):
-        self.dimension = lake.keyed_gold(
+        self.dimension = lake.merged_gold(
             "dim_account_history",
             "customer_id string, country string, valid_from timestamp_ntz, "
             "valid_to timestamp_ntz, is_current boolean",
@@ -79,6 +81,7 @@ class AccountHistory:
             lake.spark,
             f"{lake.root}/silver/account_edits",
             "customer_id string, updated_at timestamp_ntz, update_id bigint, country string",
+            lake.file_format,
         )
 
     def start_from(self, crm_accounts: DataFrame) -> None:
@@ -88,32 +91,18 @@ class AccountHistory:
         edits = history.account_edits(crm_accounts)
         self._edits.replace_partitions(edits.withColumn("ds", F.lit(self._FIRST_LOAD)))
         opened = edits.withColumns({"valid_to": F.lit(None), "is_current": F.lit(True)})
-        self.dimension.upsert(opened.withColumnRenamed("updated_at", "valid_from"))
+        self.dimension.create_if_absent(opened.withColumnRenamed("updated_at", "valid_from"))
 
     def merge(self, updates: DataFrame) -> None:
-        """Splice each delivery (`ds`) into the dimension, in one atomic upsert per delivery.
-
-        However many deliveries are waiting, their upserts are all prepared in one pass.
-        """
+        """Splice each delivery (`ds`) into the dimension, from the oldest to the newest."""
         usable = updates.where(accounts.is_usable_update()).select(*self._edits.read().columns)
-        deliveries = distinct_values(usable, "ds")
-        self._edits.replace_partitions(usable)
-        versions = materialize(self._versions_after(usable, deliveries))
-        for delivery in deliveries:
-            self.dimension.upsert(versions.where(F.col("delivery") == date_literal(delivery)))
-
-    def _versions_after(self, arriving: DataFrame, deliveries: Sequence[date]) -> DataFrame:
-        """For each `delivery`, all versions of its customers from the edits known by then."""
-        due = arriving.groupBy("customer_id").agg(F.collect_set("ds").alias("deliveries"))
-        still_waits = is_one_of(F.col("ds"), deliveries) & (F.col("ds") > F.col("delivery"))
-        known = (
-            lookup(self._edits.read(), materialize(due), ["customer_id"], "inner")
-            .withColumn("delivery", F.explode("deliveries"))
-            .where(~still_waits)
-        )
-        keys = ("customer_id", "delivery")
-        versioned = history.with_version(history.edit_observations(known, keys), keys)
-        return history.versions(versioned, keys).drop("version_no")
+        for delivery in distinct_values(usable, "ds"):
+            self._edits.replace_partitions(usable.where(F.col("ds") == date_literal(delivery)))
+            arriving = history.edit_observations(self._edits.read_dates([delivery]))
+            known = history.edit_observations(self._edits.read())
+            with materialized(history.earliest_observations(arriving)) as earliest:
+                stored = self.dimension.read()
+                self.dimension.upsert(history.revised_versions(stored, known, earliest))
 
 
 def create_masked_view(
@@ -122,3 +111,25 @@ def create_masked_view(
     """Offer the rows to SQL users under a name, with personal data masked as the policy says."""
     accounts.mask_columns(rows, policy).createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
+
+
+def publish_customer_mart(
+    lake: Lakehouse,
+    name: str,
+    database: str = "default",
+    policy: Mapping[str, Mask] = accounts.ANALYST_POLICY,
+) -> None:
+    """Put a lasting view of the masked accounts, with their orders and revenue, into the catalog.
+
+    The view masks the stored accounts as it reads them, so it shows later corrections by itself.
+    The sales are totals that this stores; publish again to bring them up to date.
+    """
+    shown = ", ".join(accounts.masked_columns(_ANALYST_COLUMNS, policy))
+    stored, sales = account_table(lake), lake.gold("customer_sales")
+    stored.stored.require()
+    sales.replace(lifetime_totals(lake.silver.lines()))
+    sql = f"""
+        SELECT {shown}, coalesce(order_count, 0) AS order_count, revenue
+        FROM ({stored.select_by_path()}) LEFT JOIN ({sales.select_by_path()}) USING (customer_id)
+    """
+    create_view(lake.spark, name, sql, database)

@@ -1,9 +1,11 @@
-"""The daily batch: from landing files to fresh churn scores in the CRM."""
+"""The daily batches: from landing files to fresh churn scores in the CRM, and to the gold star."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from tillworks.plans import ingest
+from pyspark.sql import DataFrame
+
+from tillworks.plans import gold, ingest
 from tillworks.plans.crm import ScoreTable, push_scores
 from tillworks.plans.training import train_churn_model
 from tillworks.sources.csv_files import LandingZone
@@ -16,14 +18,32 @@ def run_daily_batch(
     run_dates: Sequence[date],
     crm: ScoreTable,
     new_lines_only: bool = False,
+    stop_on_refusal: bool = False,
 ) -> ingest.LoadOutcome:
     """Check, snapshot and conform each date's file; then retrain, score and update the CRM.
 
     A stage that fails raises, so the later ones do not run. Every stage can be repeated, so a
-    stopped run is resumed by starting it again, and appends no date twice.
+    stopped run is resumed by starting it again, and appends no date twice. A missing or refused
+    file loads nothing; with `stop_on_refusal` it also leaves the model and the CRM as they are.
     """
     outcome = ingest.load_passing_files(lake, landing, run_dates, new_lines_only)
+    if stop_on_refusal:
+        ingest.fail_on_refusal(outcome.refused)
     training = train_churn_model(lake)
     # Scoring takes the features that training has stored, which spares a pass over silver.
     push_scores(lake, crm, training.customers)
     return outcome
+
+
+def load_date_to_gold(
+    lake: Lakehouse, landing: LandingZone, run_date: date, catalog: DataFrame
+) -> None:
+    """Check a date's file, snapshot it, merge its new lines into silver and update the star.
+
+    A missing or refused file raises before any layer changes. A run that stopped between stages is
+    completed by running the same date again.
+    """
+    ingest.check_landing_files(landing, [run_date])
+    ingest.snapshot_to_bronze(lake, landing, [run_date])
+    ingest.merge_snapshots(lake, [run_date])
+    gold.update_star(lake, catalog, [run_date])

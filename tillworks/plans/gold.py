@@ -1,75 +1,178 @@
 """Building and maintaining the gold tables that dashboards read."""
 
+import time
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.times import date_literal, month_of
 from tillworks.operators import conform, dedup, features, history, quality, reconcile, sales, star
+from tillworks.operators.merge import merge_upsert
+from tillworks.plans.customers import AccountHistory, account_table
 from tillworks.reporting import require_all
 from tillworks.session import side_by_side
 from tillworks.sources import files
-from tillworks.sources.frames import materialize
+from tillworks.sources.frames import materialized
 from tillworks.sources.lakehouse import Lakehouse
 from tillworks.sources.tables import Table
+from tillworks.sources.upserts import KeyedTable
+from tillworks.streaming import live_tables
 from tillworks.streaming.live_tables import DAILY_METRICS
 
+_FACT = (
+    "invoice_id string, product_id string, customer_id string, invoice_date timestamp_ntz, "
+    "quantity int, price double, revenue double, version_from timestamp_ntz, "
+    "version_country string, customer_key string, product_key string, sale_month date"
+)
+
+
+def table_named(lake: Lakehouse, name: str) -> Table | KeyedTable:
+    """A gold table by its name. One that upserts keep reads as its current rows."""
+    keyed = [
+        *(live.table(lake) for live in live_tables.ALL),
+        DAILY_METRICS.batch_figures(lake),
+        account_table(lake),
+        AccountHistory(lake).dimension,
+    ]
+    plain = lake.gold(name)
+    return next((table for table in keyed if table.stored.path == plain.path), plain)
+
+
+def fact_table(lake: Lakehouse) -> Table:
+    """The order fact, with a partition for each month of sale."""
+    return lake.gold("fact_orders", _FACT, partition_by=["sale_month"])
+
 
 def store_distinct_lines(lake: Lakehouse, lines: DataFrame) -> DataFrame:
     """Store silver without repeated and reloaded lines."""
-    table = Table(lake.spark, f"{lake.root}/silver/distinct_transactions")
-    return table.replace(dedup.distinct_lines(lines))
+    return lake.beside_silver("distinct_transactions").replace(dedup.distinct_lines(lines))
 
 
 def store_churn_features(lake: Lakehouse) -> DataFrame:
     """Store the feature table: RFM before the holdout cutoff, and the churn label after it."""
-    lines = lake.silver.read()
+    lines = lake.silver.lines()
     labelled = features.labelled_features(lines, features.holdout_cutoff(lines))
     return lake.gold("churn_features").replace(labelled)
 
 
-def store_customer_dimension(lake: Lakehouse, versioned_sales: DataFrame) -> DataFrame:
+def store_customer_dimension(lake: Lakehouse, lines: DataFrame) -> DataFrame:
     """Replace the customer history dimension."""
-    return lake.gold("dim_customer").replace(star.customer_dimension(versioned_sales))
+    versions = history.versions(history.sale_observations(lines))
+    return lake.gold("dim_customer").replace(star.customer_dimension(versions))
 
 
 def store_product_dimension(lake: Lakehouse, lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Replace the product dimension."""
-    return lake.gold("dim_product").replace(star.product_dimension(lines, catalog))
+    """Replace the product dimension, and the few lines from which an update can carry it on."""
+    deciding = lake.beside_silver("product_lines").replace(star.deciding_lines(lines))
+    return lake.gold("dim_product").replace(star.product_dimension(deciding, catalog))
 
 
-def store_order_fact(lake: Lakehouse, lines: DataFrame, versioned_sales: DataFrame) -> DataFrame:
+def store_order_fact(lake: Lakehouse, lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Replace the order fact table."""
-    return lake.gold("fact_orders").replace(star.order_fact(lines, versioned_sales))
+    return fact_table(lake).replace(star.order_fact(lines, customers))
+
+
+def _test_keys(customers: DataFrame, products: DataFrame) -> None:
+    keys = {
+        "dim_customer.customer_key": customers.select("customer_key"),
+        "dim_product.product_key": products.select("product_key"),
+    }
+    require_all("Dimension keys", quality.key_tests(keys).collect(), "passed")
+
+
+def _store_dimensions(lake: Lakehouse, lines: DataFrame, catalog: DataFrame) -> list[DataFrame]:
+    dimensions = side_by_side(
+        lake.spark,
+        [
+            lambda: store_customer_dimension(lake, lines),
+            lambda: store_product_dimension(lake, lines, catalog),
+        ],
+    )
+    _test_keys(*dimensions)
+    return dimensions
 
 
 def refresh_star(lake: Lakehouse, catalog: DataFrame) -> DataFrame:
-    """Rebuild the dimensions, the fact and the monthly mart from silver, and return the mart.
+    """Rebuild the dimensions, a fact of silver's distinct lines and the monthly mart, returned.
 
     If a dimension's key is null or repeated, the refresh stops before the fact is replaced.
     """
     # Repeats don't matter to the dimensions, and in silver an invoice's lines still lie together.
-    lines = lake.silver.read()
-    distinct_lines, versioned_sales, products = side_by_side(
+    lines = lake.silver.lines()
+    distinct_lines, (customers, products) = side_by_side(
         lake.spark,
         [
             lambda: store_distinct_lines(lake, lines),
-            lambda: materialize(history.versioned_sales(lines)),
-            lambda: store_product_dimension(lake, lines, catalog),
+            lambda: _store_dimensions(lake, lines, catalog),
         ],
     )
-    customers = store_customer_dimension(lake, versioned_sales)
-    keys = {
-        "dim_customer.customer_key": customers.select("customer_key"),
-        "dim_product.product_key": products.select("product_key"),
-    }
-    require_all("Dimension keys", quality.key_tests(keys).collect(), "passed")
-    fact = store_order_fact(lake, distinct_lines, versioned_sales)
+    fact = store_order_fact(lake, distinct_lines, customers)
     return lake.gold("monthly_sales").replace(star.monthly_mart(fact, customers, products))
 
 
+def build_star(lake: Lakehouse, catalog: DataFrame) -> None:
+    """Build the dimensions, and a fact of all of silver's lines, for `update_star` to carry on."""
+    lines = lake.silver.lines()
+    customers, _ = _store_dimensions(lake, lines, catalog)
+    store_order_fact(lake, lines, customers)
+
+
+def _revise_customers(lake: Lakehouse, arrived: DataFrame, recent: DataFrame) -> DataFrame:
+    table = lake.gold("dim_customer")
+    stored = table.read()
+    with materialized(history.earliest_observations(history.sale_observations(arrived))) as since:
+        versions = history.revised_versions(stored, history.sale_observations(recent), since)
+        merged = merge_upsert(stored, star.customer_dimension(versions), ["customer_id"])
+        with materialized(merged) as customers:
+            return table.replace(customers)
+
+
+def _revise_products(lake: Lakehouse, arrived: DataFrame, catalog: DataFrame) -> DataFrame:
+    known = lake.beside_silver("product_lines").read()
+    with materialized(known.union(arrived.select(*known.columns))) as lines:
+        return store_product_dimension(lake, lines, catalog)
+
+
+def update_star(lake: Lakehouse, catalog: DataFrame, run_dates: Sequence[date]) -> None:
+    """Take silver's loads of the run dates into the star, which then equals one built anew.
+
+    A late line can move later facts to another customer version, so the fact is rewritten from the
+    month of the oldest new line. Earlier months are neither read nor written. Running a date again
+    changes nothing, and a star that is missing or was left half written is built anew.
+    """
+    tables = [lake.beside_silver("product_lines"), fact_table(lake)]
+    tables += map(lake.gold, ("dim_customer", "dim_product"))
+    if not all(files.is_complete(lake.spark, table.path) for table in tables):
+        build_star(lake, catalog)
+        return
+    arrived = lake.silver.daily.read_dates(set(run_dates) & set(lake.silver.daily.run_dates()))
+    sold_at = F.col("invoice_date")
+    first_month = arrived.agg(F.min(month_of(sold_at))).first()[0] or date.max
+    since = date_literal(first_month).cast("timestamp_ntz")
+    recent = lake.silver.lines().where(sold_at.isNull() | (sold_at >= since))
+    customers, products = side_by_side(
+        lake.spark,
+        [
+            lambda: _revise_customers(lake, arrived, recent),
+            lambda: _revise_products(lake, arrived, catalog),
+        ],
+    )
+    _test_keys(customers, products)
+    fact_table(lake).replace_partitions(star.order_fact(recent, customers))
+
+
+def read_star(lake: Lakehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored fact, customer dimension and product dimension."""
+    fact_table(lake).require()
+    customers, products = (lake.gold(name).read() for name in ("dim_customer", "dim_product"))
+    return fact_table(lake).read(), customers, products
+
+
 def check_star(lake: Lakehouse) -> DataFrame:
     """Test that the stored fact and dimensions agree, which a stopped refresh can break."""
-    names = ("fact_orders", "dim_customer", "dim_product")
-    return star.integrity_report(*(lake.gold(name).read() for name in names))
+    return star.integrity_report(*read_star(lake))
 
 
 def refresh_daily_sales(lake: Lakehouse) -> DataFrame:
@@ -84,21 +187,15 @@ def correct_live_days(
 ) -> DataFrame:
     """Store how the live days compare with the batch, then overwrite them with the batch's figures.
 
-    Days that only the stream knows stay as they are. The comparison is always with what the
-    stream itself saw, so correcting again changes neither it nor the live table.
+    Days that only the stream knows stay as they are. The batch's figures are also kept by
+    themselves, and the stream prefers them from then on, so a late message cannot undo this. The
+    comparison is always with what the stream itself saw, so correcting again changes nothing.
     """
-    live = DAILY_METRICS.table(lake)
-    streamed = live.read().select("sale_date", "streamed").dropna()
-    live_days = streamed.select("sale_date", "streamed.*")
+    live, figures = DAILY_METRICS.table(lake), DAILY_METRICS.batch_figures(lake)
+    stored = live.read()
+    live_days = stored.where(F.col("streamed").isNotNull()).select("sale_date", "streamed.*")
     comparison = reconcile.compare_days(live_days, batch_days, tolerance)
     report = lake.gold("stream_batch_reconciliation").replace(comparison)
-    live.upsert(
-        batch_days.join(streamed, "sale_date", "left").select(
-            "sale_date",
-            F.col("total_orders").alias("live_order_count"),
-            F.col("total_revenue").alias("live_revenue_today"),
-            F.col("total_items_sold").alias("live_items"),
-            "streamed",
-        )
-    )
+    figures.upsert(batch_days, batch=time.time_ns())
+    live.upsert(reconcile.prefer_batch(stored, batch_days, "full").subtract(stored))
     return report

@@ -11,18 +11,23 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.errors import QualityError
+from tillworks.errors import RefusedFileError
 from tillworks.functions.times import is_one_of
 from tillworks.operators import conform, dedup, quality, reconcile
 from tillworks.operators.events import encode_events
 from tillworks.reporting import log, log_table
-from tillworks.schemas import RAW_LINE
+from tillworks.schemas import LINE_COLUMNS, RAW_FIELDS, RAW_LINE
 from tillworks.sources import files
 from tillworks.sources.csv_files import LandingZone
+from tillworks.sources.frames import small_frame
 from tillworks.sources.lakehouse import Lakehouse
 from tillworks.sources.tables import DatedTable
 from tillworks.sources.topics import Topic
 
+Headers = Mapping[date, Sequence[str]]
+
+_LANDED_ROW = f"{RAW_LINE}, more_fields array<string>"
+
 
 @dataclass(frozen=True)
 class LoadOutcome:
@@ -35,7 +40,8 @@ class LoadOutcome:
 def landing_report(landing: LandingZone, run_dates: Sequence[date]) -> DataFrame:
     """Every landing rule's outcome for every date's file; fail if a file is missing."""
     rows = landing.read_dates(run_dates)
-    report = quality.quality_report(rows, quality.landing_rules(), by=["ds"])
+    dates = small_frame(landing.spark, zip(run_dates), "ds date")
+    report = quality.quality_report(rows, quality.landing_rules(), by=["ds"], groups=dates)
     return report.withColumnRenamed("all_passed", "file_passed")
 
 
@@ -52,16 +58,35 @@ def refused_dates(landing: LandingZone, run_dates: Sequence[date]) -> dict[date,
     return refused
 
 
+def fail_on_refusal(refused: Mapping[date, str]) -> None:
+    """Fail with all the reasons if any date is refused."""
+    if refused:
+        reasons = (f"{day} is refused: {reason}" for day, reason in sorted(refused.items()))
+        raise RefusedFileError("; ".join(reasons))
+
+
 def check_landing_files(landing: LandingZone, run_dates: Sequence[date]) -> None:
     """The gate: report all rules, then fail unless every file exists and passes them all."""
-    if refused := refused_dates(landing, run_dates):
-        reasons = (f"{day} is refused: {reason}" for day, reason in sorted(refused.items()))
-        raise QualityError("; ".join(reasons))
+    fail_on_refusal(refused_dates(landing, run_dates))
 
 
 def snapshot_to_bronze(lake: Lakehouse, landing: LandingZone, run_dates: Sequence[date]) -> None:
     """Store each date's file unchanged in bronze, replacing only that date's snapshot."""
-    lake.bronze.replace_partitions(landing.read_dates(run_dates), run_dates)
+    lake.bronze.replace_partitions(landing.read_snapshots(run_dates), run_dates)
+
+
+def _typed(raw: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+    """The further fields are read and carried along only if some column needs them."""
+    carried = ["ds", "more_fields"] if added else ["ds"]
+    return conform.typed_lines(raw.select(*RAW_FIELDS, *carried))
+
+
+def _loaded(
+    lines: DataFrame, added: Mapping[str, Column], ingested_at: datetime | None = None
+) -> DataFrame:
+    further = (value.alias(name) for name, value in added.items())
+    stamped = conform.with_load_columns(lines, ingested_at)
+    return stamped.select(*LINE_COLUMNS, "ingested_at", "revenue", *further, "ds")
 
 
 def load_silver(
@@ -75,22 +100,30 @@ def load_silver(
 
     The snapshots are the lakehouse's bronze, or `csv_snapshots` where bronze is kept as the
     headered files themselves. Each date has its own partition, so loading it again does not double
-    its lines. Earlier loads read `added_columns` as null in `read_all_columns`.
+    its lines. Columns that a header names after the eighth are added to silver, and so are
+    `added_columns`. Earlier loads are not rewritten, and read them as null.
     """
     run_dates = [date.today()] if run_dates is None else run_dates
-    lines = conform.typed_lines((csv_snapshots or lake.bronze).read_dates(run_dates))
-    loaded = conform.with_load_columns(lines, ingested_at).withColumns(dict(added_columns or {}))
-    lake.silver.daily.replace_partitions(loaded, run_dates)
+    snapshots = csv_snapshots or lake.bronze
+    added = conform.added_columns(snapshots.headers(run_dates)) | dict(added_columns or {})
+    lines = _typed(snapshots.read_dates(run_dates), added)
+    lake.silver.daily.replace_partitions(_loaded(lines, added, ingested_at), run_dates)
 
 
-def merge_into_silver(lake: Lakehouse, raw: DataFrame) -> None:
+def merge_into_silver(lake: Lakehouse, raw: DataFrame, headers: Headers | None = None) -> None:
     """Insert, under its first `ds`, each raw line that silver does not hold yet.
 
     What is missing is decided against the stored table itself, so a run that stopped halfway is
-    completed by running it again.
+    completed by running it again. Columns that `headers` add are kept, but not compared.
     """
-    unseen = dedup.unseen_lines(conform.typed_lines(raw), lake.silver.read())
-    lake.silver.daily.append(conform.with_load_columns(unseen).hint("rebalance", "ds"))
+    added = conform.added_columns(headers or {})
+    unseen = dedup.unseen_lines(_typed(raw, added), lake.silver.lines())
+    lake.silver.daily.append(_loaded(unseen, added).hint("rebalance", "ds"))
+
+
+def merge_snapshots(lake: Lakehouse, run_dates: Sequence[date]) -> None:
+    """Insert the lines of the dates' bronze snapshots that silver does not hold yet."""
+    merge_into_silver(lake, lake.bronze.read_dates(run_dates), lake.bronze.headers(run_dates))
 
 
 def load_passing_files(
@@ -105,7 +138,7 @@ def load_passing_files(
     passed = sorted(set(run_dates) - set(refused))
     snapshot_to_bronze(lake, landing, passed)
     if new_lines_only:
-        merge_into_silver(lake, lake.bronze.read_dates(passed))
+        merge_snapshots(lake, passed)
     else:
         load_silver(lake, passed)
     return LoadOutcome(passed, refused)
@@ -121,18 +154,20 @@ def trace_loads(lake: Lakehouse, landing: LandingZone, run_dates: Sequence[date]
 def rebuild_silver(lake: Lakehouse) -> None:
     """Replace silver's daily loads by all of bronze, less the overlap between snapshots."""
     files.require(lake.spark, lake.bronze.path, "bronze")
-    lines = dedup.first_snapshot_copies(conform.typed_lines(lake.bronze.read()))
-    lake.silver.daily.replace(conform.with_load_columns(lines))
+    added = conform.added_columns(lake.bronze.headers(lake.bronze.run_dates()))
+    lines = dedup.first_snapshot_copies(_typed(lake.bronze.read(), added))
+    lake.silver.daily.replace(_loaded(lines, added))
 
 
 def faulty_rows_table(lake: Lakehouse) -> DatedTable:
     """Landing rows that were set aside, with their reasons."""
-    return DatedTable(lake.spark, f"{lake.root}/quarantine/landing", f"{RAW_LINE}, reasons string")
+    schema = f"{_LANDED_ROW}, reasons string"
+    return DatedTable(lake.spark, f"{lake.root}/quarantine/landing", schema)
 
 
 def clean_rows_table(lake: Lakehouse) -> DatedTable:
     """Landing rows without any fault."""
-    return DatedTable(lake.spark, f"{lake.root}/bronze/clean_lines", RAW_LINE)
+    return DatedTable(lake.spark, f"{lake.root}/bronze/clean_lines", _LANDED_ROW)
 
 
 def quarantine_faulty_rows(lake: Lakehouse, raw: DataFrame, run_dates: Sequence[date]) -> None:

@@ -69,7 +69,7 @@ class MonthlyProductTotals:
     def create_if_absent(self) -> None:
         """Compute all months from what silver holds now, unless that has been done."""
         if not files.is_complete(self._totals.spark, self._totals.path):
-            self._totals.replace(sales.line_totals(_with_grain(self._silver.read()), _GRAIN))
+            self._totals.replace(sales.line_totals(_with_grain(self._silver.lines()), _GRAIN))
 
     def apply(self, run_dates: Sequence[date]) -> None:
         """Take in silver's loads of the run dates, updating the table once per date, oldest first.
@@ -83,7 +83,7 @@ class MonthlyProductTotals:
         touched = set().union(*months.values())
         turn = F.when(is_one_of(F.col("ds"), run_dates), F.col("ds"))
         lines = (
-            _with_grain(self._silver.read_with_run_date())
+            _with_grain(self._silver.lines_with_run_date())
             .where(F.col("invoice_date") >= date_literal(min(touched)).cast("timestamp_ntz"))
             .where(is_one_of(F.col("sale_month"), touched))
             .withColumn("ds", turn.otherwise(date_literal(date.min)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillworks.errors import TrainingError
 from tillworks.ml.evaluation import classification_report, squared_errors
-from tillworks.ml.model import ChurnModel
+from tillworks.ml.model import CALIBRATION_BINS, ChurnModel
 from tillworks.ml.split import TEST_FIFTH, part, stratified_split
 from tillworks.operators import features
 from tillworks.reporting import log, log_table
@@ -60,21 +60,21 @@ def train_churn_model(
     horizon_days: int = features.HORIZON_DAYS,
 ) -> Training:
     """Fit the model on silver, report how it does, and save it in place of the previous one."""
-    training = fit_forest(lake.silver.read(), holdout_days, horizon_days)
+    training = fit_forest(lake.silver.lines(), holdout_days, horizon_days)
     log_table("Test measures", training.test_report().collect())
     log_table("Feature importances", training.model.importances(lake.spark).collect())
     training.model.save(lake.spark, lake.churn_model_path)
     return training
 
 
-def train_calibrated_model(lake: Lakehouse) -> Training:
+def train_calibrated_model(lake: Lakehouse, bins: int = CALIBRATION_BINS) -> Training:
     """Fit the model, calibrate it on a second held-out fifth, and save both as one model.
 
     Balanced class weights pull the forest's scores away from the real churn rate. Calibration
-    undoes that without changing their order.
+    undoes that without changing their order, from the churn rates in `bins` ranges of score.
     """
-    raw = fit_forest(lake.silver.read(), held_out=CALIBRATION_PARTS)
-    model = raw.model.calibrated(part(raw.customers, "calibrate"))
+    raw = fit_forest(lake.silver.lines(), held_out=CALIBRATION_PARTS)
+    model = raw.model.calibrated(part(raw.customers, "calibrate"), bins)
     training = Training(model, raw.cutoff, raw.customers)
     errors = squared_errors(
         part(training.scored(), "test"), ["churn_probability", "calibrated_probability"]

@@ -40,7 +40,7 @@ def churn_scores_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's scores for all customers as they are now, not as of the holdout cutoff."""
     lake = silver_lake(spark, data_dir)
     train_churn_model(lake)
-    return crm.score_customers(lake, features.current_rfm(lake.silver.read()))
+    return crm.score_customers(lake, features.current_rfm(lake.silver.lines()))
 
 
 def daily_landing_to_crm(spark: SparkSession, data_dir: str) -> DataFrame:

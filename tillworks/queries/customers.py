@@ -16,17 +16,16 @@ def customer_pii_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.create_masked_view(accounts, "masked_customers")
 
 
-CUSTOMER_PII_MASKING_SQL = """
-SELECT customer_id,
+_MASKED_ACCOUNT = """customer_id,
        CASE WHEN full_name IS NOT NULL THEN 'REDACTED' END AS full_name,
        sha256(nullif(lower(trim(email, ' ')), '')) AS email,
        NULL::VARCHAR AS phone,
        CASE WHEN billing_address IS NOT NULL THEN 'REDACTED' END AS billing_address,
        '****' || regexp_extract(regexp_replace(card_number, '[^0-9]', '', 'g'), '.(....)$', 1)
            AS card_number,
-       country, updated_at
-FROM crm_customers
-"""
+       country"""
+
+CUSTOMER_PII_MASKING_SQL = f"SELECT {_MASKED_ACCOUNT}, updated_at FROM crm_customers"
 
 
 def customer_golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +76,27 @@ QUALIFY row_number() OVER (
 """
 
 
+def analyst_customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an analyst's own session reads from the masked view, after corrections came in."""
+    lake = silver_lake(spark, data_dir)
+    customers.import_accounts(lake, read_extract(spark, data_dir, "crm_customers"))
+    customers.publish_customer_mart(lake, "customer_mart")
+    customers.merge_corrections(lake, read_extract(spark, data_dir, "customer_updates"))
+    return spark.newSession().table("default.customer_mart")
+
+
+ANALYST_CUSTOMER_MART_SQL = f"""
+WITH corrected AS ({CUSTOMER_CORRECTION_MERGE_SQL}),
+sales AS (
+    SELECT customer_id, count(DISTINCT invoice_id) AS orders, {sql.REVENUE} AS revenue
+    FROM retail_transactions
+    GROUP BY customer_id
+)
+SELECT {_MASKED_ACCOUNT}, coalesce(orders, 0) AS order_count, revenue
+FROM corrected LEFT JOIN sales USING (customer_id)
+"""
+
+
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's person: the cluster of accounts that shared e-mails and phones connect."""
     return identity_clusters(read_extract(spark, data_dir, "crm_customers"))

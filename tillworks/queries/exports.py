@@ -1,18 +1,24 @@
 """Older CSV exports whose layout drifts."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import quoted
+from tillworks.functions.text import non_empty
+from tillworks.functions.times import EPOCH, by_date, date_literal
 from tillworks.operators import drift
 from tillworks.plans import exports as plans
+from tillworks.plans import ingest
 from tillworks.queries import sql_parts as sql
-from tillworks.schemas import HEADER, LINE_COLUMNS
-from tillworks.sources.csv_files import read_export_files, restore_export_files
+from tillworks.schemas import HEADER, LINE_COLUMNS, SOURCE_DS
+from tillworks.sources.csv_files import LandingZone, read_export_files, restore_export_files
 from tillworks.sources.extracts import read_extract
 from tillworks.sources.files import scratch_folder
 from tillworks.sources.frames import empty_frame
 from tillworks.sources.lakehouse import Lakehouse
-from tillworks.sources.tables import Table
+from tillworks.sources.tables import Table, distinct_values
 
 _RECORDS = f"""
 split_lines AS (
@@ -175,3 +181,47 @@ SELECT file_id, column_name, count(*) AS row_count, count(cell) AS filled,
 FROM cells
 GROUP BY file_id, column_name
 """
+
+
+def evolving_landing_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after each export came as one day's landing file, with the columns that they added.
+
+    `added_values` lists a row's values in those columns as name=value.
+    """
+    exports, path = _exports(spark, data_dir), f"{scratch_folder(spark, 'restored')}/landing"
+    file_ids = distinct_values(exports.headers.where("has_data"), "file_id")
+    files = {EPOCH.date() + timedelta(days): own for days, own in enumerate(file_ids, start=1)}
+    days = F.array_position(F.lit(file_ids).cast("array<bigint>"), F.col("file_id")).cast("int")
+    run_date = F.date_add(date_literal(EPOCH.date()), days).alias("ds")
+    restore_export_files(exports.headers, exports.data_lines, path, run_date)
+
+    lake = Lakehouse.scratch(spark)
+    landing = LandingZone(spark, path, multiline=False, line_end="\n")
+    ingest.snapshot_to_bronze(lake, landing, list(files))
+    ingest.load_silver(lake, list(files))
+    silver = lake.silver.daily.read_all_columns()
+    added = set(silver.columns) - set(lake.silver.daily.read().columns)
+    stored_as = {"ds" if name == SOURCE_DS else name: quoted(name) for name in added}
+    values = (F.concat(F.lit(f"{name}="), stored_as[name]) for name in sorted(stored_as))
+    return silver.select(
+        by_date(F.col("ds"), files).cast("bigint").alias("file_id"),
+        *LINE_COLUMNS,
+        "revenue",
+        non_empty(F.concat_ws(";", *values)).alias("added_values"),
+    )
+
+
+EVOLVING_LANDING_TO_SILVER_SQL = f"""
+WITH {_RECORDS}
+SELECT file_id, fields[1] AS invoice_id, fields[2] AS product_id, fields[3] AS description,
+       {sql.whole("fields[4]")} AS quantity, {sql.time("fields[5]")} AS invoice_date,
+       {sql.decimal("fields[6]")} AS price, fields[7] AS customer_id, fields[8] AS country,
+       quantity * price AS revenue,
+       nullif(array_to_string([
+           name || '=' || fields[8 + list_position(lower_names[9:], name)]
+           FOR name IN list_sort(list_distinct(lower_names[9:]))
+           IF name NOT IN {["", "file_id", *LINE_COLUMNS, "ingested_at", "revenue"]}
+       ], ';'), '') AS added_values
+FROM records JOIN headers USING (file_id)
+WHERE invoice_id IS NOT NULL
+"""

@@ -60,7 +60,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new silver table with the typed lines of every run date's CSV snapshot."""
     lake, snapshots = Lakehouse.scratch(spark), landing_zone(spark, data_dir)
     ingest.load_silver(lake, snapshots.run_dates(), snapshots)
-    return lake.silver.read()
+    return lake.silver.lines()
 
 
 # Without ingested_at, which is the clock of the run.

@@ -1,5 +1,7 @@
 """The streaming jobs, run over an archived topic until they have caught up."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import conform, reconcile, sales
@@ -11,13 +13,22 @@ from tillworks.queries.inputs import order_events, order_stream, silver_lake
 from tillworks.sources.extracts import read_extract, stream_extract
 from tillworks.sources.frames import materialize
 from tillworks.sources.lakehouse import Lakehouse
+from tillworks.sources.topics import FileTopic
 from tillworks.streaming import jobs, live_tables
 from tillworks.streaming.runner import CATCH_UP, finish
 
+_MIN_REPLAY_BATCHES = 3
 _ONE_ID = "regexp_replace(customer_id, '^([0-9]+)[.]0$', '\\1')"
 _LINE_TOTALS = f"count(*) AS line_count, sum(quantity)::BIGINT AS units, {sql.REVENUE} AS revenue"
 
 
+def _replayed_orders(lake: Lakehouse, data_dir: str) -> Iterator[DataFrame]:
+    """The order stream, given again whenever another batch of the archive has arrived on it."""
+    topic = FileTopic(lake.spark, f"{lake.root}/topic")
+    for _ in topic.replay(read_extract(lake.spark, data_dir, "live_orders"), _MIN_REPLAY_BATCHES):
+        yield decode_orders(topic.stream(bounded=False))
+
+
 def order_stream_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the order topic as a typed line; what cannot be read is null."""
     lake = Lakehouse.scratch(spark)
@@ -65,13 +76,11 @@ GROUP BY sale_date
 
 
 def live_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order volume in ten-minute windows of sale time.
-
-    An archive's files are in no order, so it goes in as one micro-batch. Otherwise a file of new
-    messages could move the watermark past older ones that were never late.
-    """
-    orders = decode_orders(stream_extract(spark, data_dir, "live_orders", batch_bytes=None))
-    return live_tables.ORDER_VOLUME.catch_up(Lakehouse.scratch(spark), orders)
+    """Order volume in ten-minute windows of sale time, as the archive is replayed in its order."""
+    lake = Lakehouse.scratch(spark)
+    for orders in _replayed_orders(lake, data_dir):
+        live_tables.ORDER_VOLUME.catch_up(lake, orders)
+    return live_tables.ORDER_VOLUME.table(lake).read()
 
 
 # A late message may or may not count, so each window has a least and a greatest value.
@@ -145,11 +154,66 @@ GROUP BY arrival_hour
 """
 
 
+_DASHBOARD_DAYS = """
+SELECT report_date, revenue, items, coalesce(line_count, 0) AS line_count,
+       coalesce(categories, 0) AS categories, coalesce(order_count, 0) AS order_count,
+       largest_order, coalesce(lag_breaches, 0) AS lag_breaches
+FROM (
+    SELECT sale_date AS report_date, live_revenue_today AS revenue, live_items AS items
+    FROM live_daily_metrics
+) FULL JOIN (
+    SELECT sale_hour::DATE AS report_date, sum(line_count)::BIGINT AS line_count,
+           count(DISTINCT category) AS categories
+    FROM live_category_revenue GROUP BY report_date
+) USING (report_date) FULL JOIN (
+    SELECT ordered_at::DATE AS report_date, count(*) AS order_count, max(revenue) AS largest_order
+    FROM live_invoice_totals WHERE ordered_at IS NOT NULL GROUP BY report_date
+) USING (report_date) FULL JOIN (
+    SELECT arrival_hour::DATE AS report_date, sum(breaches)::BIGINT AS lag_breaches
+    FROM stream_lag GROUP BY report_date
+) USING (report_date)
+"""
+
+
+def live_operations_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operations dashboard's days, in plain SQL on views of the four live gold tables.
+
+    The views are defined after the first batch, and follow the later ones by themselves.
+    """
+    lake, catalog = Lakehouse.scratch(spark), read_extract(spark, data_dir, "product_catalog")
+    for batch, orders in enumerate(_replayed_orders(lake, data_dir)):
+        finish(*jobs.start_dashboard(lake, orders, catalog, CATCH_UP))
+        if batch == 0:
+            for live in live_tables.DASHBOARD:
+                live.table(lake).create_view(live.name)
+    return spark.sql(_DASHBOARD_DAYS)
+
+
+LIVE_OPERATIONS_DASHBOARD_SQL = f"""
+WITH figures AS (
+    SELECT sale_date AS day, live_revenue_today, live_items FROM ({EXACT_DAILY_METRICS_SQL})
+    UNION ALL BY NAME
+    SELECT sale_hour::DATE AS day, line_count, category FROM ({LIVE_CATEGORY_REVENUE_SQL})
+    UNION ALL BY NAME
+    SELECT ordered_at::DATE AS day, invoice_id, revenue FROM ({LIVE_INVOICE_TOTALS_SQL})
+    UNION ALL BY NAME
+    SELECT arrival_hour::DATE AS day, breaches FROM ({STREAM_LAG_SLA_SQL})
+)
+SELECT day AS report_date, max(live_revenue_today) AS revenue, max(live_items) AS items,
+       coalesce(sum(line_count), 0)::BIGINT AS line_count, count(DISTINCT category) AS categories,
+       count(invoice_id) AS order_count, max(figures.revenue) AS largest_order,
+       coalesce(sum(breaches), 0)::BIGINT AS lag_breaches
+FROM figures
+WHERE day IS NOT NULL
+GROUP BY day
+"""
+
+
 def live_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed invoice line once, however often it was sent."""
     lake = Lakehouse.scratch(spark)
     finish(jobs.start_order_dedup(lake, order_stream(spark, data_dir), CATCH_UP))
-    return jobs.unique_orders_table(lake).read().drop("batch")
+    return jobs.unique_orders_table(lake).read().drop("seen_on")
 
 
 LIVE_ORDER_DEDUP_SQL = f"""
@@ -164,7 +228,7 @@ def stream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with the streamed lines appended, so that both paths read as one table."""
     lake = silver_lake(spark, data_dir)
     finish(jobs.start_silver_feed(lake, order_stream(spark, data_dir), CATCH_UP))
-    return lake.silver.read_with_stream().drop("ingested_at")
+    return lake.silver.lines_with_stream().drop("ingested_at")
 
 
 STREAM_TO_SILVER_SQL = f"""
@@ -184,7 +248,7 @@ SELECT * REPLACE ({_ONE_ID} AS customer_id) FROM lines
 def live_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's churn features, with the stream folded into their silver history."""
     lake = silver_lake(spark, data_dir)
-    finish(jobs.start_customer_features(lake, order_stream(spark, data_dir), CATCH_UP))
+    live_tables.CUSTOMER_FEATURES.catch_up(lake, order_stream(spark, data_dir))
     return jobs.current_customer_features(lake)
 
 

@@ -1,15 +1,19 @@
 """The stored gold tables: the star schema and the totals built beside it."""
 
+from contextlib import suppress
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators import conform, sales
-from tillworks.operators.history import versioned_sales
+from tillworks.errors import RefusedFileError
+from tillworks.operators import conform, sales, star
 from tillworks.plans import gold
+from tillworks.plans.daily import load_date_to_gold
 from tillworks.plans.product_totals import MonthlyProductTotals
 from tillworks.queries import sql_parts as sql
-from tillworks.queries.inputs import bronze_lake, silver_lake, silver_lines
+from tillworks.queries.ingestion import LANDING_QUALITY_GATE_SQL
+from tillworks.queries.inputs import bronze_lake, landing_zone, silver_lake, silver_lines
 from tillworks.sources.extracts import read_extract
-from tillworks.sources.frames import materialize
 from tillworks.sources.lakehouse import Lakehouse
 
 _CUSTOMER_VERSIONS = f"""{sql.CUSTOMER_LINES},
@@ -32,8 +36,7 @@ _LINE_TOTALS = f"""count(*) AS line_count, count(DISTINCT invoice_id) AS order_c
 
 def dim_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension: a new version whenever sales show a customer in another country."""
-    versioned = versioned_sales(silver_lines(spark, data_dir))
-    return gold.store_customer_dimension(Lakehouse.scratch(spark), versioned)
+    return gold.store_customer_dimension(Lakehouse.scratch(spark), silver_lines(spark, data_dir))
 
 
 DIM_CUSTOMER_SCD2_SQL = f"""
@@ -65,9 +68,9 @@ GROUP BY product_id, category
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact: every line, keyed to its product and to the customer version at the sale."""
-    lines = silver_lines(spark, data_dir)
-    versioned = materialize(versioned_sales(lines).drop("version_no", "valid_to"))
-    return gold.store_order_fact(Lakehouse.scratch(spark), lines, versioned)
+    lake, lines = Lakehouse.scratch(spark), silver_lines(spark, data_dir)
+    customers = gold.store_customer_dimension(lake, lines)
+    return gold.store_order_fact(lake, lines, customers).drop("sale_month")
 
 
 FACT_ORDERS_SQL = f"""
@@ -105,6 +108,51 @@ GROUP BY 1, 2, 3
 """
 
 
+def daily_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact with its dimension rows, after each landing file was carried into the star in turn.
+
+    Refused dates are reported and skipped, as is the day after the last, whose file is missing.
+    """
+    lake, landing = silver_lake(spark, data_dir), landing_zone(spark, data_dir)
+    catalog = read_extract(spark, data_dir, "product_catalog")
+    gold.build_star(lake, catalog)
+    run_dates = landing.run_dates()
+    for run_date in [*run_dates, max(run_dates, default=date.today()) + timedelta(days=1)]:
+        with suppress(RefusedFileError):
+            load_date_to_gold(lake, landing, run_date, catalog)
+    fact, customers, products = gold.read_star(lake)
+    versions = customers.selectExpr(
+        "customer_key",
+        "valid_from AS version_from",
+        "valid_to AS version_to",
+        "country AS version_country",
+    )
+    products = products.selectExpr("product_key", "price AS latest_price", "category")
+    sold = fact.drop("version_from", "version_country", "sale_month")
+    names = [*sold.columns, *versions.columns, *products.columns]
+    shown = [name for name in names if not name.endswith("_key")]
+    return star.with_dimensions(sold, versions, products).select(*shown)
+
+
+DAILY_LANDING_TO_GOLD_SQL = f"""
+WITH {sql.LANDED_LINES},
+history AS (SELECT {sql.LINE_COLUMNS} FROM main.retail_transactions),
+retail_transactions AS (
+    SELECT * FROM history
+    UNION ALL (
+        SELECT {sql.LINE_COLUMNS} FROM landed_lines
+        WHERE ds IN (SELECT ds FROM ({LANDING_QUALITY_GATE_SQL}) WHERE file_passed)
+        EXCEPT SELECT * FROM history
+    )
+)
+SELECT invoice_id, f.product_id, f.customer_id, invoice_date, quantity, f.price, revenue,
+       version_from, valid_to AS version_to, version_country, p.price AS latest_price, category
+FROM ({FACT_ORDERS_SQL}) f
+LEFT JOIN ({DIM_CUSTOMER_SCD2_SQL}) USING (customer_key)
+LEFT JOIN ({DIM_PRODUCT_SQL}) p USING (product_key)
+"""
+
+
 def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every fact line of a refreshed star finds its product and its customer version."""
     lake = silver_lake(spark, data_dir)

@@ -37,12 +37,15 @@ LINE_COLUMNS = (
 )
 
 RAW_LINE = ", ".join(f"{name} string" for name in RAW_FIELDS)
+SNAPSHOT_LINE = f"{RAW_LINE}, more_fields array<string>, header string"
 TYPED_LINE = (
     "invoice_id string, product_id string, description string, quantity int, "
     "invoice_date timestamp_ntz, price double, customer_id string, country string"
 )
 LOADED_LINE = f"{TYPED_LINE}, ingested_at timestamp_ntz"
 SILVER_LINE = f"{LOADED_LINE}, revenue double"
+# Where silver stores a column that the source itself calls `ds`, the name of the run date.
+SOURCE_DS = "ds (source)"
 
 EXPORT_LINE = "file_id bigint, line_no bigint, raw_line string"
 MESSAGE = "message_id bigint, arrived_at timestamp_ntz, payload string"

@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.errors import MissingInputError
+from tillworks.errors import MissingInputError, QualityError
 from tillworks.functions.text import csv_fields, decimal_number, non_empty, whole_number
+from tillworks.functions.times import by_date
 from tillworks.schemas import HEADER, RAW_FIELDS, RAW_LINE
 from tillworks.sources import files
-from tillworks.sources.frames import empty_frame
+from tillworks.sources.frames import empty_frame, small_frame
 from tillworks.sources.tables import date_folder, stored_dates
 
 # A quote inside a quoted field is doubled; backslashes and spaces are ordinary characters.
@@ -58,14 +59,19 @@ def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
 class LandingZone:
     """Where the source drops each run date's file, whole or in parts, under `ds=YYYY-MM-DD`.
 
-    Set `multiline` if quoted fields may hold line breaks. Spark cannot split such a file between
-    tasks, so a large one must then come in parts.
+    Quoted fields may hold line breaks. Spark cannot split such a file between tasks, so a large
+    one should come in parts. Unset `multiline` for a source that writes one record per line: its
+    files are then split, and a quote that is left open ends with its line. Unless a `line_end` is
+    given, that is at any carriage return or line feed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, multiline: bool = False):
+    def __init__(
+        self, spark: SparkSession, path: str, multiline: bool = True, line_end: str | None = None
+    ):
         self.spark = spark
         self.path = path
         self.multiline = multiline
+        self.line_end = line_end
 
     def run_dates(self) -> list[date]:
         """The run dates that have a folder, oldest first."""
@@ -76,18 +82,48 @@ class LandingZone:
         return files.first_data_file(self.spark, date_folder(self.path, run_date)) is not None
 
     def read_dates(self, run_dates: Iterable[date]) -> DataFrame:
-        """The text fields and `ds` of the given dates' files; fail if one is missing."""
-        schema = f"{RAW_LINE}, ds date"
-        folders = []
-        for run_date in sorted(set(run_dates)):
-            folders.append(date_folder(self.path, run_date))
-            if not self.has_file(run_date):
-                raise MissingInputError(f"landing file is missing: {folders[-1]}")
+        """The eight text fields, any `more_fields` and `ds`; fail if a date's file is missing."""
+        folders = list(self._folders(run_dates).values())
         if not folders:
-            return empty_frame(self.spark, schema)
-        return read_raw_csv(
-            self.spark, folders, schema, basePath=self.path, multiLine=self.multiline
+            return empty_frame(self.spark, f"{RAW_LINE}, more_fields array<string>, ds date")
+        # Spark hands over the whole text of a record that has other than eight fields.
+        rows = read_raw_csv(
+            self.spark,
+            folders,
+            f"{RAW_LINE}, record string, ds date",
+            basePath=self.path,
+            multiLine=self.multiline,
+            columnNameOfCorruptRecord="record",
+            **({"lineSep": self.line_end} if self.line_end else {}),
         )
+        more = F.slice(csv_fields(F.col("record")), len(RAW_FIELDS) + 1, F.octet_length("record"))
+        return rows.select(*RAW_FIELDS, more.alias("more_fields"), "ds")
+
+    def read_snapshots(self, run_dates: Sequence[date]) -> DataFrame:
+        """All that the dates' files hold: their rows, each with the file's `header` line."""
+        header = by_date(F.col("ds"), self._header_lines(run_dates)).cast("string")
+        return self.read_dates(run_dates).withColumn("header", header)
+
+    def headers(self, run_dates: Iterable[date]) -> dict[date, list[str]]:
+        """The names in the header of each date's file."""
+        found = self._header_lines(run_dates)
+        lines = small_frame(self.spark, found.items(), "ds date, line string")
+        return dict(lines.select("ds", csv_fields(F.col("line"))).collect())
+
+    def _header_lines(self, run_dates: Iterable[date]) -> dict[date, str]:
+        found = {}
+        for run_date, folder in self._folders(run_dates).items():
+            for line in files.first_lines(self.spark, folder, self.line_end):
+                if found.setdefault(run_date, line) != line:
+                    raise QualityError(f"the parts of a landing file differ in header: {folder}")
+        return found
+
+    def _folders(self, run_dates: Iterable[date]) -> dict[date, str]:
+        folders = {run_date: date_folder(self.path, run_date) for run_date in sorted(run_dates)}
+        for run_date, folder in folders.items():
+            if not self.has_file(run_date):
+                raise MissingInputError(f"landing file is missing: {folder}")
+        return folders
 
 
 def restore_landing_files(rows: DataFrame, path: str) -> LandingZone:
@@ -98,7 +134,7 @@ def restore_landing_files(rows: DataFrame, path: str) -> LandingZone:
     fields = [F.col(field).alias(name) for field, name in zip(RAW_FIELDS, HEADER)]
     writer = rows.select(*fields, "ds").write.partitionBy("ds")
     writer.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=_MAX_PART_LINES).csv(path)
-    return LandingZone(rows.sparkSession, path, multiline=True)
+    return LandingZone(rows.sparkSession, path)
 
 
 def _safely_quoted(line: Column) -> Column:
@@ -114,24 +150,27 @@ def _safely_quoted(line: Column) -> Column:
     )
 
 
-def restore_export_files(headers: DataFrame, data_lines: DataFrame, path: str) -> None:
-    """Turn archived text lines back into CSV files under `file_id=N`.
+def restore_export_files(
+    headers: DataFrame, data_lines: DataFrame, path: str, folder: Column | str = "file_id"
+) -> None:
+    """Turn archived text lines back into CSV files, each export in its own `folder`.
 
     Both inputs have `file_id`, `line_no` and `raw_line`, and a data line has its file's `length`.
     A long export is dealt out to several parts, each of which starts with the export's header.
     """
     cores = headers.sparkSession.sparkContext.defaultParallelism
-    length = F.col("length")
-    parts = F.greatest(length / _MAX_PART_LINES, F.least(length / _MIN_PART_LINES, F.lit(cores)))
-    part = F.pmod(F.xxhash64("line_no"), F.ceil(parts)).alias("part")
-    data = data_lines.select("file_id", part, "line_no", "raw_line")
-    openers = data.select("file_id", "part").distinct().join(headers, "file_id")
+    tasks = max(cores, (headers.agg(F.sum("length")).first()[0] or 0) // _MAX_PART_LINES)
+    parts = F.ceil(F.col("length") / _MIN_PART_LINES)
+    task = F.pmod(F.hash("file_id") + F.pmod(F.xxhash64("line_no"), parts), F.lit(tasks))
+    data = data_lines.select("file_id", task.cast("int").alias("task"), "line_no", "raw_line")
+    openers = data.select("file_id", "task").distinct().join(headers, "file_id")
+    placed = data.unionByName(openers.select(*data.columns)).select(folder, *data.columns[1:])
+    name = placed.columns[0]
     (
-        data.unionByName(openers.select(*data.columns))
-        .repartition("file_id", "part")
-        .sortWithinPartitions("file_id", "part", "line_no")
-        .select("file_id", "part", _safely_quoted(F.col("raw_line")).alias("value"))
-        .write.partitionBy("file_id", "part")
+        placed.repartitionById(tasks, "task")
+        .sortWithinPartitions(name, "line_no")
+        .select(name, _safely_quoted(F.col("raw_line")).alias("value"))
+        .write.partitionBy(name)
         .option("maxRecordsPerFile", 0)
         .text(path)
     )

@@ -3,12 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 from tillworks.errors import JobError, MissingInputError
 
 _COMPLETE = "_SUCCESS"
+_BUFFER_BYTES = 4096
 
 
 def _locate(spark: SparkSession, path: str):
@@ -43,16 +45,33 @@ def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield children.next().getPath().getName()
 
 
+def data_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder that are no markers or hidden files."""
+    return (name for name in child_names(spark, folder) if not name.startswith(("_", ".")))
+
+
 def first_data_file(spark: SparkSession, folder: str) -> str | None:
-    """A name in the folder that is no marker or hidden file, found without listing them all."""
-    names = child_names(spark, folder)
-    return next((name for name in names if not name.startswith(("_", "."))), None)
+    """One of the `data_files`, found without listing them all."""
+    return next(data_files(spark, folder), None)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total size of the files at or under the path."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+def first_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> set[str]:
+    """The first line that is not blank of each of the `data_files`, which may be compressed."""
+    system, location = _locate(spark, folder)
+    path, line_reader, text, codec_factory = (
+        getattr(spark._jvm, f"org.apache.hadoop.{name}")
+        for name in ("fs.Path", "util.LineReader", "io.Text", "io.compress.CompressionCodecFactory")
+    )
+    codecs, line, found = codec_factory(system.getConf()), text(), set()
+    for file in (path(location, name) for name in data_files(spark, folder)):
+        codec, stream = codecs.getCodec(file), system.open(file)
+        stream = codec.createInputStream(stream) if codec else stream
+        with closing(line_reader(stream, _BUFFER_BYTES, line_end and line_end.encode())) as reader:
+            while reader.readLine(line):
+                if (written := line.toString().removeprefix("\ufeff")).strip():
+                    found.add(written)
+                    break
+    return found
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

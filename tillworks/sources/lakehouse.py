@@ -1,7 +1,8 @@
 """The layout of a lakehouse: which table lies where under one root folder."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,23 @@ from pyspark.sql import functions as F
 from tillworks import schemas
 from tillworks.errors import JobError
 from tillworks.functions.measures import line_revenue
-from tillworks.functions.text import canonical_customer_id
+from tillworks.functions.text import canonical_customer_id, csv_fields
 from tillworks.sources.files import scratch_folder
-from tillworks.sources.frames import as_declared
-from tillworks.sources.keyed import KeyedTable
+from tillworks.sources.frames import as_declared, empty_frame
 from tillworks.sources.tables import DatedTable, Table
+from tillworks.sources.upserts import AppendedTable, MergedTable
+
+
+class Bronze(DatedTable):
+    """The landing files' text by run date: eight fields, any `more_fields`, and the `header`."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, schemas.SNAPSHOT_LINE)
+
+    def headers(self, run_dates: Iterable[date]) -> dict[date, list[str]]:
+        """The names in the header of each of the snapshots that has rows."""
+        written = self.read_dates(run_dates).select("ds", "header").dropna().distinct()
+        return dict(written.select("ds", csv_fields(F.col("header"))).collect())
 
 
 class Silver:
@@ -24,49 +37,71 @@ class Silver:
     topic. `history` is what was loaded before this lakehouse; it is read in place, not copied.
     """
 
-    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None, file_format: str):
         self.history = history
-        self.daily = DatedTable(spark, f"{path}/daily", schemas.SILVER_LINE)
-        self.exports = Table(
-            spark,
-            f"{path}/exports",
-            f"{schemas.SILVER_LINE}, line_no bigint, file_id bigint",
-            partition_by=["file_id"],
-        )
-        self.streamed = Table(spark, f"{path}/streamed", schemas.SILVER_LINE)
+        self.daily = DatedTable(spark, f"{path}/daily", schemas.SILVER_LINE, file_format)
+        exported = f"{schemas.SILVER_LINE}, line_no bigint, file_id bigint"
+        self.exports = Table(spark, f"{path}/exports", exported, ["file_id"], file_format)
+        self.streamed = Table(spark, f"{path}/streamed", schemas.SILVER_LINE, (), file_format)
 
     def read(self) -> DataFrame:
-        """The lines loaded in batch, which are the authoritative record of sales."""
-        return self.read_with_run_date().drop("ds")
+        """The `lines` with every column that a daily load has added; other rows have null there."""
+        daily = self.daily.read_all_columns().drop("ds")
+        others = [part.withColumn("revenue", line_revenue()) for part in self._other_loads()]
+        parts = [*others, daily.withColumnRenamed(schemas.SOURCE_DS, "ds")]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+    def lines(self) -> DataFrame:
+        """The standard columns of the lines loaded in batch, the authoritative record of sales.
 
-    def read_with_run_date(self) -> DataFrame:
+        Jobs read these, so that no column that the source adds can disturb them.
+        """
+        return self.lines_with_run_date().drop("ds")
+
+    def lines_with_run_date(self) -> DataFrame:
         """The batch lines with the `ds` of their daily load; it is null for all others."""
-        others = [] if self.history is None else [self.history]
-        if self.exports.exists():
-            others.append(self.exports.read())
-        parts = [part.withColumn("ds", F.lit(None)) for part in others]
-        if self.daily.exists() or not parts:
-            parts.append(self.daily.read())
-        declared = (as_declared(part, f"{schemas.LOADED_LINE}, ds date") for part in parts)
-        return reduce(DataFrame.union, declared).withColumn("revenue", line_revenue())
-
-    def read_with_stream(self) -> DataFrame:
+        schema = f"{schemas.LOADED_LINE}, ds date"
+        parts = [part.withColumn("ds", F.lit(None).cast("date")) for part in self._other_loads()]
+        if self.daily.exists():
+            parts.append(as_declared(self.daily.read(), schema))
+        loaded = reduce(DataFrame.union, parts or [empty_frame(self.daily.spark, schema)])
+        return loaded.withColumn("revenue", line_revenue())
+
+    def lines_with_stream(self) -> DataFrame:
         """Batch and streamed lines, marked by `origin`, with one id per customer on both paths."""
-        batch = self.read().withColumn("customer_id", canonical_customer_id(F.col("customer_id")))
+        batch = self.lines().withColumn("customer_id", canonical_customer_id(F.col("customer_id")))
         return batch.withColumn("origin", F.lit("batch")).unionByName(
             self.streamed.read().withColumn("origin", F.lit("stream"))
         )
 
+    def _other_loads(self) -> list[DataFrame]:
+        loads = [] if self.history is None else [self.history]
+        if self.exports.exists():
+            loads.append(self.exports.read())
+        return [as_declared(load, schemas.LOADED_LINE) for load in loads]
+
 
 class Lakehouse:
-    """The bronze, silver and gold tables, models and stream checkpoints under one root."""
+    """The bronze, silver and gold tables, models and stream checkpoints under one root.
+
+    `file_format` is that of silver, gold and the score table.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, history: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        history: DataFrame | None = None,
+        file_format: str = "parquet",
+    ):
         self.spark = spark
         self.root = root
-        self.bronze = DatedTable(spark, f"{root}/bronze/invoice_lines", schemas.RAW_LINE)
-        self.silver = Silver(spark, f"{root}/silver/transactions", history)
-        self.crm_scores = KeyedTable(spark, f"{root}/crm/scores", schemas.SCORE, ["customer_id"])
+        self.file_format = file_format
+        self.bronze = Bronze(spark, f"{root}/bronze/invoice_lines")
+        self.silver = Silver(spark, f"{root}/silver/transactions", history, file_format)
+        self.crm_scores = MergedTable(
+            spark, f"{root}/crm/scores", schemas.SCORE, ["customer_id"], file_format
+        )
         self.churn_model_path = f"{root}/models/churn"
         self.calibrated_model_path = f"{root}/models/churn_calibrated"
 
@@ -75,13 +110,24 @@ class Lakehouse:
         """An empty lakehouse in the shared folder that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "lakehouse"), history)
 
+    def beside_silver(
+        self, name: str, schema: str | None = None, partition_by: Sequence[str] = ()
+    ) -> Table:
+        """A table of the silver layer other than the transactions."""
+        path = f"{self.root}/silver/{name}"
+        return Table(self.spark, path, schema, partition_by, self.file_format)
+
     def gold(self, name: str, schema: str | None = None, partition_by: Sequence[str] = ()) -> Table:
         """A gold table that is replaced whole or partition by partition."""
-        return Table(self.spark, self._gold_path(name), schema, partition_by)
+        return Table(self.spark, self._gold_path(name), schema, partition_by, self.file_format)
+
+    def merged_gold(self, name: str, schema: str, keys: Sequence[str]) -> MergedTable:
+        """A gold table that upserts rewrite, partition by partition."""
+        return MergedTable(self.spark, self._gold_path(name), schema, keys, self.file_format)
 
-    def keyed_gold(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        """A gold table that is kept current by upserts."""
-        return KeyedTable(self.spark, self._gold_path(name), schema, keys)
+    def appended_gold(self, name: str, schema: str, keys: Sequence[str]) -> AppendedTable:
+        """A gold table to which upserts add the changed rows."""
+        return AppendedTable(self.spark, self._gold_path(name), schema, keys, self.file_format)
 
     def checkpoint_path(self, job: str) -> str:
         """Where a streaming job keeps its offsets and state between restarts."""

@@ -31,6 +31,10 @@ class Table:
         """Whether the table's folder is there."""
         return files.exists(self.spark, self.path)
 
+    def require(self) -> None:
+        """Fail unless the table's folder is there."""
+        files.require(self.spark, self.path, "table")
+
     def read(self) -> DataFrame:
         """The declared columns, or all stored columns if none are declared."""
         if self.schema is None:
@@ -41,7 +45,9 @@ class Table:
 
     def read_all_columns(self) -> DataFrame:
         """Every column that any write has added; rows from before a column read it as null."""
-        files.require(self.spark, self.path, "table")
+        if self.schema and not (declared := self.read()).inputFiles():
+            return declared
+        self.require()
         return self.spark.read.load(self.path, self.file_format, mergeSchema=True)
 
     def append(self, rows: DataFrame) -> None:
@@ -60,43 +66,59 @@ class Table:
 
         A partition in `covering` that gets no rows is left empty. All others stay untouched.
         """
-        (column,) = self.partition_by
-        folders = (f"{self.path}/{column}={value}" for value in covering)
-        old_files = {folder: files.first_data_file(self.spark, folder) for folder in folders}
+        old_files = {own: files.first_data_file(self.spark, self._folder(own)) for own in covering}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, mode="overwrite")
-        for folder, name in old_files.items():
+        for value, name in old_files.items():
             if name is None:
-                files.make_folder(self.spark, folder)
-            elif files.exists(self.spark, f"{folder}/{name}"):
+                files.make_folder(self.spark, self._folder(value))
+            elif files.exists(self.spark, f"{self._folder(value)}/{name}"):
                 # Every write names its files anew, so no rows came to replace this one.
-                rows.drop(column).limit(0).write.save(folder, self.file_format, mode="overwrite")
+                self.empty_partition(value, rows)
+
+    def empty_partition(self, value: object, like: DataFrame) -> None:
+        """Make a partition one file without rows, with the columns of `like`."""
+        no_rows = like.drop(*self.partition_by).limit(0)
+        no_rows.write.save(self._folder(value), self.file_format, mode="overwrite")
 
     def partition_values(self) -> list[str]:
         """The stored values of the partition column, as their folders spell them."""
         (column,) = self.partition_by
         return stored_values(self.spark, self.path, column)
 
+    @property
+    def sql_name(self) -> str:
+        """How SQL names the folder without any catalog entry."""
+        return f"{self.file_format}.{quoted(self.path)}"
+
     def select_by_path(self) -> str:
         """The SQL that reads the folder without any catalog entry."""
-        return f"SELECT * FROM {self.file_format}.{quoted(self.path)}"
+        return f"SELECT * FROM {self.sql_name}"
 
     def create_view(self, name: str, database: str | None = None) -> DataFrame:
-        """Offer the folder to SQL users under a name; the view follows later writes.
+        """Offer the folder to SQL users under a name; the view follows later writes."""
+        self.require()
+        return create_view(self.spark, name, self.select_by_path(), database)
 
-        In a `database` of the catalog the view lasts; otherwise it ends with the session.
-        """
-        files.require(self.spark, self.path, "table")
-        view = f"{quoted(database)}.{quoted(name)}" if database else quoted(name)
-        kind = "VIEW" if database else "TEMP VIEW"
-        self.spark.sql(f"CREATE OR REPLACE {kind} {view} AS {self.select_by_path()}")
-        return self.spark.table(view)
+    def _folder(self, value: object) -> str:
+        (column,) = self.partition_by
+        return f"{self.path}/{column}={value}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
 
+def create_view(spark: SparkSession, name: str, sql: str, database: str | None = None) -> DataFrame:
+    """Name a query, which is run anew whenever the view is read.
+
+    In a `database` of the catalog the view lasts; otherwise it ends with the session.
+    """
+    view = f"{quoted(database)}.{quoted(name)}" if database else quoted(name)
+    spark.sql(f"CREATE OR REPLACE {'VIEW' if database else 'TEMP VIEW'} {view} AS {sql}")
+    return spark.table(view)
+
+
 def date_folder(root: str, run_date: date) -> str:
     """The folder of one run date under a root that is partitioned by `ds`."""
     return f"{root}/ds={run_date.isoformat()}"
@@ -121,8 +143,8 @@ def distinct_values(rows: DataFrame, column: str) -> list:
 class DatedTable(Table):
     """A table with one partition per run date, `ds`, so that a date can safely be run again."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, f"{schema}, ds date", partition_by=["ds"])
+    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
+        super().__init__(spark, path, f"{schema}, ds date", ["ds"], file_format)
 
     def run_dates(self) -> list[date]:
         """The stored run dates, oldest first."""

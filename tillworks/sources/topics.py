@@ -1,7 +1,8 @@
 """Message topics. Every topic is read as `message_id`, `arrived_at` and `payload`."""
 
+import math
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,17 @@ from pyspark.sql import functions as F
 from tillworks.functions.times import from_instant, time_literal, utc_now
 from tillworks.schemas import MESSAGE
 from tillworks.sources import files
-from tillworks.sources.tables import Table
+from tillworks.sources.frames import materialized
+from tillworks.sources.tables import Table, stored_values
 
 # A backlog is worked off in micro-batches of at most this size.
 BATCH_BYTES = 32 * 2**30
 BATCH_MESSAGES = 100_000_000
 
+# How far apart `monotonically_increasing_id` sets the ids of consecutive partitions.
+_IDS_PER_PARTITION = 2**33
+_MIN_TASK_MESSAGES = 10_000
+
 
 class Topic(Protocol):
     """Somewhere to publish messages and to stream them from."""
@@ -23,8 +29,11 @@ class Topic(Protocol):
     def publish(self, payloads: DataFrame) -> None:
         """Write one keyless message per row of `payload`, and return once all are delivered."""
 
-    def stream(self) -> DataFrame:
-        """A streaming DataFrame of all messages, starting with the earliest."""
+    def stream(self, bounded: bool = True) -> DataFrame:
+        """A streaming DataFrame of all messages, starting with the earliest.
+
+        If it is `bounded`, a backlog is divided into micro-batches, but not in arrival order.
+        """
 
 
 def stream_parquet(
@@ -42,26 +51,56 @@ def stream_parquet(
 class FileTopic:
     """A topic kept as a folder of Parquet files, for sites without a broker and for replays."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES):
+        self.spark = spark
         self.messages = Table(spark, path, MESSAGE)
+        self.batch_bytes = batch_bytes
 
     def publish(self, payloads: DataFrame) -> None:
-        """Append the payloads, numbered above all earlier messages."""
-        last_id = 0
-        if self.messages.exists():
-            last_id = self.messages.read().agg(F.max("message_id")).first()[0] or 0
+        """Append the payloads, numbered above all that were published before."""
+        first_id = self._reserve_ids(payloads.rdd.getNumPartitions() * _IDS_PER_PARTITION)
         self.messages.append(
             payloads.select(
-                (F.monotonically_increasing_id() + (last_id + 1)).alias("message_id"),
+                (F.monotonically_increasing_id() + first_id).alias("message_id"),
                 time_literal(utc_now()).alias("arrived_at"),
                 "payload",
             )
         )
 
-    def stream(self) -> DataFrame:
+    def _reserve_ids(self, count: int) -> int:
+        """Note the last id in the name of a hidden folder, so that no later call has to search."""
+        notes = f"{self.messages.path}/_ids"
+        last = max(map(int, stored_values(self.spark, notes, "last")), default=None)
+        if last is None:
+            last = self.messages.read().agg(F.max("message_id")).first()[0] or 0
+        files.make_folder(self.spark, f"{notes}/last={last + count}")
+        return last + 1
+
+    def replay(
+        self, archive: DataFrame, min_batches: int = 1, batch_messages: int = BATCH_MESSAGES
+    ) -> Iterator[int]:
+        """Append archived messages in arrival order, a batch of about `batch_messages` at a time.
+
+        It pauses after each batch and gives its number, so that the caller can let jobs catch up.
+        """
+        count = archive.count()
+        batches = max(min_batches, math.ceil(count / batch_messages))
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = min(cores, count // batches // _MIN_TASK_MESSAGES + 1)
+        ordered = archive.repartitionByRange(batches * tasks, "arrived_at", "message_id")
+        with materialized(ordered.withColumn("part", F.spark_partition_id())) as stored:
+            parts = (stored.agg(F.max("part")).first()[0] or 0) + 1
+            step = math.ceil(parts / batches)
+            for number, first in enumerate(range(0, parts, step)):
+                batch = stored.where(F.col("part").between(first, first + step - 1))
+                self.messages.append(batch.drop("part"))
+                yield number
+
+    def stream(self, bounded: bool = True) -> DataFrame:
         """Stream the folder's files, oldest first."""
-        files.require(self.messages.spark, self.messages.path, "topic")
-        return stream_parquet(self.messages.spark, self.messages.path, MESSAGE)
+        files.require(self.spark, self.messages.path, "topic")
+        limit = self.batch_bytes if bounded else None
+        return stream_parquet(self.spark, self.messages.path, MESSAGE, limit)
 
 
 class KafkaTopic:
@@ -79,10 +118,11 @@ class KafkaTopic:
         writer = payloads.select(F.col("payload").alias("value")).write.format("kafka")
         writer.options(topic=self.name, **self.options).save()
 
-    def stream(self) -> DataFrame:
+    def stream(self, bounded: bool = True) -> DataFrame:
         """Subscribe from the earliest offset."""
+        limit = {"maxOffsetsPerTrigger": BATCH_MESSAGES} if bounded else {}
         reader = self.spark.readStream.format("kafka").options(
-            subscribe=self.name, startingOffsets="earliest", maxOffsetsPerTrigger=BATCH_MESSAGES
+            subscribe=self.name, startingOffsets="earliest", **limit
         )
         return kafka_messages(reader.options(**self.options).load())
 

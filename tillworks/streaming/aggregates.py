@@ -4,7 +4,6 @@ Tasks pre-aggregate before the shuffle, so a busy day, category or invoice reach
 one row per task. Only `windowed_volume` gives up on late events; the others count every one.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +21,8 @@ from tillworks.schemas import LINE_COLUMNS
 # The relative standard deviation of the all-time order count.
 ORDER_COUNT_ERROR = 0.05
 
+_DEDUP_SALTS = 256
+
 
 def _line_totals() -> list[Column]:
     return [
@@ -58,7 +59,7 @@ def daily_totals(orders: DataFrame) -> DataFrame:
 
 
 def windowed_volume(
-    orders: DataFrame, width: str = "10 minutes", lateness: timedelta = ALLOWED_LATENESS
+    orders: DataFrame, lateness: timedelta = ALLOWED_LATENESS, width: str = "10 minutes"
 ) -> DataFrame:
     """Lines and gross revenue per window of sale time; state ends with the allowed lateness."""
     return (
@@ -119,28 +120,29 @@ def arrival_lag(orders: DataFrame, target: timedelta = STREAM_LAG_TARGET) -> Dat
     )
 
 
-def _first_sightings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """In update mode, each distinct value in the micro-batch that first brings it, and never again.
+def new_lines(orders: DataFrame) -> DataFrame:
+    """Each distinct line that has an invoice and a sale time, with the day it was first `seen_on`.
 
-    `dropDuplicates` would shuffle every copy of a much-resent line to one task. An aggregation
-    merges the copies first. The clock is constant within a micro-batch and is kept for a replay,
-    so a value is new exactly when its first and last sightings agree.
+    The state holds a line's SHA-256, however long its description. Copies are dropped in two
+    steps, first among those of one salt, so that a much-resent line doesn't flood one task.
     """
+    # Adding zero turns a price of -0.0 into 0.0, which it equals.
+    line = F.struct(*LINE_COLUMNS).withField("price", F.col("price") + 0.0)
     return (
-        rows.withColumn("batch_clock", F.current_timestamp())
-        .groupBy(*columns)
-        .agg(F.min("batch_clock").alias("first_seen"), F.max("batch_clock").alias("last_seen"))
-        .where(F.col("first_seen") == F.col("last_seen"))
-        .select(*columns)
+        orders.dropna(subset=["invoice_id", "invoice_date"])
+        .select(
+            *LINE_COLUMNS,
+            "revenue",
+            F.to_date("arrived_at").alias("seen_on"),
+            F.unhex(F.sha2(F.to_json(line), 256)).alias("digest"),
+            F.pmod(F.hash("message_id"), F.lit(_DEDUP_SALTS)).alias("salt"),
+        )
+        .dropDuplicates(["digest", "salt"])
+        .dropDuplicates(["digest"])
+        .drop("digest", "salt")
     )
 
 
-def new_lines(orders: DataFrame) -> DataFrame:
-    """Each distinct line that has an invoice and a sale time, when it is first seen."""
-    lines = _first_sightings(orders.dropna(subset=["invoice_id", "invoice_date"]), LINE_COLUMNS)
-    return lines.withColumn("revenue", line_revenue())
-
-
 def purchases(lines: DataFrame) -> DataFrame:
     """What running features need of batch or streamed lines, with one id per customer on both."""
     return (
@@ -149,28 +151,30 @@ def purchases(lines: DataFrame) -> DataFrame:
         .select(
             canonical_customer_id(F.col("customer_id")).alias("customer_id"),
             "invoice_id",
-            "invoice_date",
-            line_revenue().alias("revenue"),
+            F.col("invoice_date").alias("last_purchase"),
+            line_revenue().alias("monetary"),
         )
     )
 
 
-def running_rfm(bought: DataFrame) -> DataFrame:
-    """Last purchase, exact distinct invoices and spend per customer, over a stream of purchases.
+def streamed_purchases(orders: DataFrame) -> DataFrame:
+    """In update mode, the streamed totals of each customer who bought, with a null `invoice_id`,
+    and each of their invoices in the micro-batch that first brings it.
 
-    A streaming aggregate cannot count distinct values. So each invoice also passes once through
-    a deduplication, and the aggregate counts those passes.
+    The clock is constant within a micro-batch and is kept for a replay, so an invoice is new
+    exactly when its first and last sightings agree.
     """
-    new_invoices = _first_sightings(bought, ["customer_id", "invoice_id"])
+    both_levels = F.explode(F.array("invoice_id", F.lit(None)))
     return (
-        bought.drop("invoice_id")
-        .unionByName(new_invoices, allowMissingColumns=True)
-        .groupBy("customer_id")
+        purchases(orders)
+        .withColumns({"invoice_id": both_levels, "clock": F.current_timestamp()})
+        .groupBy("customer_id", "invoice_id")
         .agg(
-            F.max("invoice_date").alias("last_purchase"),
-            F.count("invoice_id").alias("frequency"),
-            money_sum("revenue").alias("monetary"),
+            F.max("last_purchase").alias("last_purchase"),
+            F.sum("monetary").alias("monetary"),
+            (F.min("clock") == F.max("clock")).alias("is_new"),
         )
+        .where(F.col("invoice_id").isNull() | F.col("is_new"))
     )
 
 

@@ -3,6 +3,8 @@
 `orders` is always a stream of decoded order events.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,18 +13,25 @@ from tillworks.functions.text import canonical_customer_id
 from tillworks.functions.times import from_instant, time_literal
 from tillworks.ml.model import ChurnModel
 from tillworks.ml.serving import RESPONSE, answer_requests
+from tillworks.operators.events import decode_orders
 from tillworks.operators.features import recency_at
 from tillworks.schemas import LINE_COLUMNS, TYPED_LINE
 from tillworks.sources import files
 from tillworks.sources.frames import small_frame
 from tillworks.sources.lakehouse import Lakehouse
 from tillworks.sources.tables import Table
-from tillworks.sources.topics import stream_parquet
+from tillworks.sources.topics import Topic, stream_parquet
 from tillworks.streaming import aggregates, runner
-from tillworks.streaming.live_tables import CUSTOMER_FEATURES, SERVING_FIGURES
+from tillworks.streaming.live_tables import (
+    CATEGORY_REVENUE,
+    CUSTOMER_FEATURES,
+    DASHBOARD,
+    ORDER_VOLUME,
+    SERVING_FIGURES,
+)
 from tillworks.streaming.runner import REFRESH_INTERVAL
 
-_PURCHASE = "customer_id string, invoice_id string, invoice_date timestamp_ntz, revenue double"
+_ANY_LATENESS = datetime.max - datetime.min
 
 
 def order_metrics_table(lake: Lakehouse) -> Table:
@@ -34,13 +43,13 @@ def order_metrics_table(lake: Lakehouse) -> Table:
 def decoded_orders_table(lake: Lakehouse) -> Table:
     """Every message of the order topic, decoded."""
     schema = f"message_id bigint, {TYPED_LINE}, revenue double"
-    return Table(lake.spark, f"{lake.root}/silver/decoded_orders", schema)
+    return lake.beside_silver("decoded_orders", schema)
 
 
 def unique_orders_table(lake: Lakehouse) -> Table:
-    """Every distinct streamed line, under the `batch` that first brought it."""
-    schema = f"{TYPED_LINE}, revenue double, batch bigint"
-    return Table(lake.spark, f"{lake.root}/silver/unique_orders", schema, partition_by=["batch"])
+    """Every distinct streamed line, under the day that it was first `seen_on`."""
+    schema = f"{TYPED_LINE}, revenue double, seen_on date"
+    return lake.beside_silver("unique_orders", schema, partition_by=["seen_on"])
 
 
 def responses_table(lake: Lakehouse) -> Table:
@@ -53,7 +62,9 @@ def _start_appending(
 ) -> StreamingQuery:
     """Spark's file sink logs the files of each batch, so readers see every row exactly once."""
     writer = rows.writeStream.format(table.file_format).option("path", table.path)
-    return runner.start(lake, job, writer, interval)
+    if table.partition_by:
+        writer = writer.partitionBy(*table.partition_by)
+    return runner.start(lake, job, writer, interval, runner.STATE_ON_DISK)
 
 
 def start_order_metrics(
@@ -95,32 +106,29 @@ def start_order_dedup(
     lake: Lakehouse, orders: DataFrame, interval: str | None = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Store each line when it is first seen and drop its copies, however late they come."""
-    table = unique_orders_table(lake)
-
-    def store(lines: DataFrame, batch: int) -> None:
-        table.replace_partitions(lines.withColumn("batch", F.lit(batch)))
-
-    writer = aggregates.new_lines(orders).writeStream.outputMode("update").foreachBatch(store)
-    return runner.start(lake, "unique_orders", writer, interval, runner.STATE_ON_DISK)
+    lines = aggregates.new_lines(orders)
+    return _start_appending(lake, "unique_orders", lines, unique_orders_table(lake), interval)
 
 
-def start_customer_features(
-    lake: Lakehouse, orders: DataFrame, interval: str | None = REFRESH_INTERVAL
+def start_order_volume(
+    lake: Lakehouse, topic: Topic, interval: str | None = REFRESH_INTERVAL
 ) -> StreamingQuery:
-    """Fold the stream into each customer's silver history, upserting the customers that change.
+    """Keep the windows of order volume current, giving up only on messages that really are late.
 
-    At the first start silver is frozen as one row per invoice, and those rows enter the state as
-    a second stream. After that a micro-batch costs only its own messages, never the history.
+    The bounded batches of a backlog are not in arrival order, so one of them could move the
+    watermark past messages that came in time. The backlog is therefore worked off with the
+    watermark standing still. After that each batch takes all that has arrived since the last.
     """
-    seed = Table(lake.spark, lake.checkpoint_path(f"{CUSTOMER_FEATURES.name}_seed"), _PURCHASE)
-    if not files.exists(lake.spark, lake.checkpoint_path(CUSTOMER_FEATURES.name)):
-        seed.replace(
-            aggregates.purchases(lake.silver.read())
-            .groupBy("customer_id", "invoice_id")
-            .agg(F.max("invoice_date").alias("invoice_date"), F.sum("revenue").alias("revenue"))
-        )
-    bought = stream_parquet(lake.spark, seed.path, _PURCHASE).union(aggregates.purchases(orders))
-    return CUSTOMER_FEATURES.start(lake, bought, interval=interval)
+    ORDER_VOLUME.catch_up(lake, decode_orders(topic.stream()), _ANY_LATENESS)
+    return ORDER_VOLUME.start(lake, decode_orders(topic.stream(bounded=False)), interval=interval)
+
+
+def start_dashboard(
+    lake: Lakehouse, orders: DataFrame, catalog: DataFrame, interval: str | None = REFRESH_INTERVAL
+) -> list[StreamingQuery]:
+    """Keep the four tables of the operations dashboard current, each from its own checkpoint."""
+    inputs = dict.fromkeys(DASHBOARD, [orders]) | {CATEGORY_REVENUE: [orders, catalog]}
+    return [table.start(lake, *own, interval=interval) for table, own in inputs.items()]
 
 
 def current_customer_features(lake: Lakehouse) -> DataFrame:

@@ -2,75 +2,173 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.sources.keyed import KeyedTable
+from tillworks.functions.measures import money_sum
+from tillworks.operators.reconcile import prefer_batch
+from tillworks.operators.skew import lookup
+from tillworks.sources import files
+from tillworks.sources.frames import materialized
 from tillworks.sources.lakehouse import Lakehouse
+from tillworks.sources.tables import Table
+from tillworks.sources.upserts import AppendedTable, KeyedTable
 from tillworks.streaming import aggregates, runner
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A keyed gold table and the aggregate that feeds it."""
+    """A gold table keyed by time, and the aggregate that feeds it. A batch rewrites a few days."""
 
     name: str
     aggregate: Callable[..., DataFrame]
     keys: tuple[str, ...]
     schema: str
-    settings: Mapping[str, str] | None = None
+
+    _settings: ClassVar[Mapping[str, str]] = runner.SMALL_STATE
 
     def table(self, lake: Lakehouse) -> KeyedTable:
         """The stored table in a lakehouse."""
-        return lake.keyed_gold(self.name, self.schema, self.keys)
+        return lake.merged_gold(self.name, self.schema, self.keys)
 
     def start(
-        self, lake: Lakehouse, *inputs: DataFrame, interval: str | None = runner.REFRESH_INTERVAL
+        self, lake: Lakehouse, *inputs: object, interval: str | None = runner.REFRESH_INTERVAL
     ) -> StreamingQuery:
         """Start or resume the job that upserts the changed rows after every micro-batch."""
-        table = self.table(lake)
+        self._prepare(lake)
         writer = self.aggregate(*inputs).writeStream.outputMode("update")
-        writer = writer.foreachBatch(lambda changed, _: table.upsert(changed))
-        return runner.start(lake, self.name, writer, interval, self.settings)
+        writer = writer.foreachBatch(partial(self._store, lake))
+        return runner.start(lake, self.name, writer, interval, self._settings)
 
-    def catch_up(self, lake: Lakehouse, *inputs: DataFrame) -> DataFrame:
+    def catch_up(self, lake: Lakehouse, *inputs: object) -> DataFrame:
         """Work off the waiting messages, stop, and return the table as it then is."""
         runner.finish(self.start(lake, *inputs, interval=runner.CATCH_UP))
         return self.table(lake).read()
 
+    def _prepare(self, lake: Lakehouse) -> None:
+        self.table(lake).create_if_absent()
+
+    def _store(self, lake: Lakehouse, changed: DataFrame, batch: int) -> None:
+        self.table(lake).upsert(changed)
+
+
+class ScatteredLiveTable(LiveTable):
+    """A live table with as many keys as there are invoices or customers. A batch only appends."""
+
+    _settings = runner.STATE_ON_DISK
+
+    def table(self, lake: Lakehouse) -> AppendedTable:
+        return lake.appended_gold(self.name, self.schema, self.keys)
+
+    def _store(self, lake: Lakehouse, changed: DataFrame, batch: int) -> None:
+        self.table(lake).upsert(changed, batch)
+
+
+class DailyMetrics(LiveTable):
+    """Live totals per day, which give way for good once the batch has figures for that day."""
+
+    def batch_figures(self, lake: Lakehouse) -> AppendedTable:
+        """The authoritative totals that reconciliations have stored."""
+        totals = "total_orders bigint, total_revenue double, total_items_sold bigint"
+        return lake.appended_gold("batch_daily_metrics", f"sale_date date, {totals}", self.keys)
+
+    def _store(self, lake: Lakehouse, changed: DataFrame, batch: int) -> None:
+        self.table(lake).upsert(prefer_batch(changed, self.batch_figures(lake).read(), "left"))
+
+
+class CustomerFeatures(ScatteredLiveTable):
+    """Each customer's silver history with the stream folded in.
+
+    At the first start silver is frozen as totals per customer, which are the table's first rows,
+    and as a sorted index of its invoices. The state holds only what was streamed since.
+    """
+
+    _HISTORY = -1
+
+    def _invoice_index(self, lake: Lakehouse) -> Table:
+        return lake.beside_silver("customer_invoices", "customer_id string, invoice_id string")
+
+    def _prepare(self, lake: Lakehouse) -> None:
+        super()._prepare(lake)
+        if files.exists(lake.spark, lake.checkpoint_path(self.name)):
+            return
+        last_purchase = F.max("last_purchase").alias("last_purchase")
+        invoices = self._invoice_index(lake).replace(
+            aggregates.purchases(lake.silver.lines())
+            .groupBy("customer_id", "invoice_id")
+            .agg(last_purchase, F.sum("monetary").alias("monetary"))
+            .orderBy("invoice_id")
+        )
+        totals = invoices.groupBy("customer_id").agg(
+            last_purchase, F.count("*").alias("frequency"), money_sum("monetary").alias("monetary")
+        )
+        self.table(lake).upsert(totals, self._HISTORY)
+
+    def _unknown_to_history(self, lake: Lakehouse, invoices: DataFrame) -> DataFrame:
+        """The index is sorted, so only the files within the range of these invoices are read."""
+        least, greatest = invoices.agg(F.min("invoice_id"), F.max("invoice_id")).first()
+        in_range = F.col("invoice_id").between(F.lit(least), F.lit(greatest))
+        index = self._invoice_index(lake).read().where(in_range).select(*invoices.columns)
+        known = lookup(index, invoices, invoices.columns, "left_semi")
+        return invoices.join(known, invoices.columns, "left_anti")
+
+    def _store(self, lake: Lakehouse, changed: DataFrame, batch: int) -> None:
+        table = self.table(lake)
+        with materialized(changed) as stored:
+            is_total = F.col("invoice_id").isNull()
+            streamed = stored.where(is_total).select("customer_id", "last_purchase", "monetary")
+            invoices = stored.where(~is_total).select("customer_id", "invoice_id")
+            # Leaving out this batch's own rows makes a replay give what the first attempt gave.
+            earlier = table.stored.read().where(F.col("batch") < batch)
+            # Streamed spend is a running total, so only that of the history is added to it.
+            spent = F.when(F.col("batch") == self._HISTORY, F.col("monetary"))
+            before = (
+                lookup(earlier, streamed.select("customer_id"), self.keys, "left_semi")
+                .groupBy("customer_id")
+                .agg(F.max("last_purchase"), F.max("frequency"), F.max(spent))
+                .toDF(*table.columns)
+            )
+            added = self._unknown_to_history(lake, invoices).withColumn("frequency", F.lit(1))
+            totals = (
+                before.unionByName(streamed, allowMissingColumns=True)
+                .unionByName(added, allowMissingColumns=True)
+                .groupBy("customer_id")
+                .agg(F.max("last_purchase"), F.sum("frequency"), money_sum("monetary"))
+            )
+            table.upsert(totals.toDF(*table.columns), batch)
+
 
 _LINE_TOTALS = "line_count bigint, units bigint, revenue double"
 
-DAILY_METRICS = LiveTable(
+DAILY_METRICS = DailyMetrics(
     "live_daily_metrics",
     aggregates.daily_totals,
     keys=("sale_date",),
     schema="sale_date date, live_order_count bigint, live_revenue_today double, "
     "live_items bigint, streamed struct<live_order_count: bigint, live_revenue_today: double>",
-    settings=runner.SMALL_STATE,
 )
 ORDER_VOLUME = LiveTable(
     "live_order_volume",
     aggregates.windowed_volume,
     keys=("window_start",),
     schema="window_start timestamp_ntz, line_count bigint, gross_revenue double",
-    settings=runner.SMALL_STATE,
 )
-INVOICE_TOTALS = LiveTable(
+INVOICE_TOTALS = ScatteredLiveTable(
     "live_invoice_totals",
     aggregates.invoice_totals,
     keys=("invoice_id",),
     schema=f"invoice_id string, {_LINE_TOTALS}, ordered_at timestamp_ntz, "
     "first_arrival timestamp_ntz, last_arrival timestamp_ntz",
-    settings=runner.STATE_ON_DISK,
 )
 CATEGORY_REVENUE = LiveTable(
     "live_category_revenue",
     aggregates.category_totals,
     keys=("sale_hour", "category"),
     schema=f"sale_hour timestamp_ntz, category string, {_LINE_TOTALS}",
-    settings=runner.SMALL_STATE,
 )
 ARRIVAL_LAG = LiveTable(
     "stream_lag",
@@ -78,14 +176,12 @@ ARRIVAL_LAG = LiveTable(
     keys=("arrival_hour",),
     schema="arrival_hour timestamp_ntz, messages bigint, undated bigint, breaches bigint, "
     "mean_lag_seconds double, max_lag_seconds double, sla_met boolean",
-    settings=runner.SMALL_STATE,
 )
-CUSTOMER_FEATURES = LiveTable(
+CUSTOMER_FEATURES = CustomerFeatures(
     "live_customer_features",
-    aggregates.running_rfm,
+    aggregates.streamed_purchases,
     keys=("customer_id",),
     schema="customer_id string, last_purchase timestamp_ntz, frequency bigint, monetary double",
-    settings=runner.STATE_ON_DISK | runner.CHAINED_AGGREGATES,
 )
 SERVING_FIGURES = LiveTable(
     "serving_figures",
@@ -93,5 +189,7 @@ SERVING_FIGURES = LiveTable(
     keys=("received_hour",),
     schema="received_hour timestamp_ntz, requests bigint, rejected bigint, "
     "predicted_churners bigint, mean_probability double",
-    settings=runner.SMALL_STATE,
 )
+
+DASHBOARD = (DAILY_METRICS, CATEGORY_REVENUE, INVOICE_TOTALS, ARRIVAL_LAG)
+ALL = (*DASHBOARD, ORDER_VOLUME, CUSTOMER_FEATURES, SERVING_FIGURES)

@@ -31,9 +31,6 @@ STATE_ON_DISK = {
 # For a job with a few keys per day or hour. Every state partition writes files in every batch,
 # and the thousands of shuffle partitions of a large cluster would nearly all be empty.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-# Spark refuses an aggregate over another's updates, because rows could come twice or fall behind
-# a watermark. This is for jobs without a watermark whose inner aggregate gives each row once.
-CHAINED_AGGREGATES = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 _starting = threading.Lock()
 
@@ -69,9 +66,12 @@ def start(
         return writer.start()
 
 
-def finish(query: StreamingQuery) -> None:
-    """Wait until the query ends and raise its failure, if any. An interrupt stops it."""
+def finish(*queries: StreamingQuery) -> None:
+    """Wait until all queries end. The first failure, or an interrupt, stops them and is raised."""
     try:
-        query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
