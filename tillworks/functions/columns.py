@@ -9,6 +9,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A column name that the rows lack, in either case of letters."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is costly to compute, such as parsed text.
 

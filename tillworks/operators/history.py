@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.times import EPOCH, time_literal
 from tillworks.operators.features import customer_lines
 from tillworks.operators.skew import lookup
+from tillworks.session import shuffle_tasks
 
 TRACKED = ("country",)
 
@@ -54,7 +55,6 @@ def _changes(observations: DataFrame, in_order: WindowSpec) -> DataFrame:
 def slice_changes(observations: DataFrame) -> DataFrame:
     """The deciding observations that open their `slice` or differ from the one before."""
     instant = ["customer_id", "observed_at"]
-    tasks = int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Collapsing an invoice's lines by hashing leaves few rows to sort.
     sliced = (
         observations.distinct()
@@ -63,7 +63,7 @@ def slice_changes(observations: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("precedence", *TRACKED)).alias("winner"))
         .select(*instant, *(f"winner.{name}" for name in TRACKED))
         .withColumn("slice", F.spark_partition_id())
-        .repartitionById(tasks, "slice")
+        .repartitionById(shuffle_tasks(observations.sparkSession), "slice")
     )
     return _changes(sliced, Window.partitionBy("slice").orderBy(*instant))
 

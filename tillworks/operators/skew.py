@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.session import size_setting
+from tillworks.functions.columns import unused_name
+from tillworks.session import shuffle_tasks, size_setting
 from tillworks.sources.frames import small_frame
 
 # A key gets a salt for about each so many rows. Only the heaviest keys are salted, which leaves no
@@ -34,9 +35,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     return limit >= 0 and (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
+def hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
     """The hashes of the heaviest keys, told from a sample, and the salts that each needs."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     sample = rows.select(key_hash.alias("key")).sample(_HITS_PER_SALT / HOT_KEY_ROWS, seed=0)
     hits = sample.groupBy("key").count().where(F.col("count") > _HITS_PER_SALT)
     return [
@@ -70,20 +71,21 @@ def salted_join(
     is broadcast is twelve bytes for each of at most `MAX_HOT_KEYS` keys, however long the keys are.
     """
     keys = list(keys)
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot = _hot_keys(rows if source is None else source, key_hash)
+    key_hash = F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
+    hot = hot_keys(rows if source is None else source, key_hash)
     if not hot:
         return _joined(rows, table.hint("merge"), keys, how, where)
-    salts = F.broadcast(small_frame(rows.sparkSession, hot, "_hot_key bigint, _salts int"))
-    count = F.coalesce("_salts", F.lit(1))
+    hot_key, salts, salt = (unused_name(rows, stem) for stem in ("_hot_key", "_salts", "_salt"))
+    listed = F.broadcast(small_frame(rows.sparkSession, hot, f"{hot_key} bigint, {salts} int"))
+    count = F.coalesce(salts, F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(salts, key_hash == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.join(listed, key_hash == F.col(hot_key), "left")
+        return marked.withColumn(salt, value).drop(hot_key, salts)
 
     spread = salted(rows, F.spark_partition_id() % count)
     repeated = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
-    return _joined(spread, repeated.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
+    return _joined(spread, repeated.hint("merge"), [*keys, salt], how, where).drop(salt)
 
 
 def lookup(
@@ -119,7 +121,7 @@ def stream_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -
         return rows.join(F.broadcast(table), key, "left")
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
     # The join gets the session's partitions, even in a job that keeps its state in fewer.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     salted = _salted(rows, spread_by, _STREAM_SALTS).repartition(tasks, key, "_salt")
     return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
 

@@ -61,6 +61,11 @@ def size_setting(spark: SparkSession, key: str) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle has before Spark merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, steps: Sequence[Callable]) -> list:
     """Run independent steps at once, so that each can use the cores that the others leave idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
