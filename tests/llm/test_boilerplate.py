@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm import corpus
 from tests.llm.corpus import bag, prose, table
 from tillworks.llm.boilerplate import SpreadLimit, remove_boilerplate, widespread_lines
+from tillworks.operators import skew
 
 
 def test_removal_equals_exact_counting(spark):
@@ -60,3 +61,15 @@ def test_clashing_columns_and_an_empty_table(spark):
     docs = corpus.with_clashing(table(spark, corpus.odd_documents()), "clean_text", "site")
     corpus.assert_clashing_kept(remove_boilerplate(docs))
     assert remove_boilerplate(table(spark, []), keep_first=True).select("clean_text").isEmpty()
+
+
+def test_a_row_that_is_a_third_of_the_table_spreads_over_tasks(
+    spark, configure, monkeypatch, many_partitions
+):
+    configure("spark.sql.shuffle.partitions", "40")
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    rows = [(None, "Notice\nsame", "a")] * 400 + [(n, "Notice", "b") for n in range(800)]
+    result = remove_boilerplate(table(spark, rows), SpreadLimit(min_sites=2))
+    found = result.select("clean_text", F.spark_partition_id()).collect()
+    assert bag(row[:1] for row in found) == {("same",): 400, ("",): 800}
+    assert len({task for text, task in found if text}) == 3

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import with_column_once
+from tillworks.functions.columns import unused_name, with_column_once
 from tillworks.llm.lines import hashed_lines, line_numbers, without_lines
-from tillworks.llm.rows import column, document_key, unused_name, with_findings
+from tillworks.llm.rows import column, document_key, with_findings
 from tillworks.llm.text import WORD, let, lines_of, or_empty, words_of
 from tillworks.operators.skew import lookup
 from tillworks.sources.frames import materialize
@@ -163,4 +163,4 @@ def judge_quality(
 
     counted = with_column_once(docs, counts, text_counts(column(text_column)))
     removals = _removals(docs, key, text_column, host_column, limits)
-    return with_findings(counted, key, removals, results).drop(counts)
+    return with_findings(counted, key, removals, results, source=docs).drop(counts)

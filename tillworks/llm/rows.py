@@ -8,8 +8,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import quoted
+from tillworks.functions.columns import quoted, unused_name
 from tillworks.operators.ordering import with_sum_before
+from tillworks.operators.skew import hot_keys, salted_join
 from tillworks.sources.frames import materialized
 
 
@@ -18,14 +19,6 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A column name that the rows lack, in either case of letters."""
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def document_key(id_column: str, *content_columns: str) -> Column:
     """A join key that tells documents apart even where ids repeat or are null.
 
@@ -44,18 +37,24 @@ def with_findings(
     key: Column,
     findings: DataFrame,
     results: Callable[[Column], Mapping[str, Column]],
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the columns that `results` derives from each row's findings.
+    """Add the columns that `results` derives from the findings for each row's `document_key`.
 
     `findings` has at most one row per `key`. It is handed to `results` as a struct, which is null
-    for a row without findings.
+    for a row without findings. Keys are sampled from `source`, if that is cheaper to read.
     """
-    own, theirs, found = (unused_name(rows, stem) for stem in ("key", "found_key", "found"))
+    own, found = (unused_name(rows, stem) for stem in ("key", "found"))
     packed = findings.select(
-        F.col("key").alias(theirs), F.struct(*findings.drop("key").columns).alias(found)
+        F.col("key").alias(own), F.struct(*findings.drop("key").columns).alias(found)
     )
-    joined = rows.withColumn(own, key).join(packed, F.col(own) == F.col(theirs), "left")
-    return joined.withColumns(dict(results(F.col(found)))).drop(own, theirs, found)
+    keyed, source = rows.withColumn(own, key), rows if source is None else source
+    # A key can be hot only if its id is, and ids can be sampled without reading any text.
+    if hot_keys(source, F.xxhash64(key["id"])):
+        joined = salted_join(keyed, packed, [own], "left", source=source.select(key.alias(own)))
+    else:
+        joined = keyed.join(packed, own, "left")
+    return joined.withColumns(dict(results(F.col(found)))).drop(own, found)
 
 
 def unpacked(rows: DataFrame, packed: str, results: Mapping[str, Column]) -> DataFrame:
