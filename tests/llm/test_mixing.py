@@ -8,32 +8,13 @@ from math import ceil, floor
 
 import pytest
 
-from tests.llm import corpus
+from tests.llm import corpus, plain
 from tests.llm.corpus import bag, prose, table, words
 from tillworks.llm.mixing import MixPlan, mix_sources, mixed_documents
 
 PLAN = MixPlan(weights=(5, 2, 1), budget=1.5, max_epochs=2, block_tokens=50, shard_blocks=40)
 
 
-def source_sizes(rows) -> dict:
-    sizes = Counter()
-    for _, text, source in rows:
-        sizes[source] += len(words(text))
-    return {name: sizes[name] for name in sorted(sizes, key=lambda name: (name is None, name))}
-
-
-def reshared_targets(sizes: dict, weights: dict, plan: MixPlan) -> dict:
-    capped = {}
-    while True:
-        left = plan.budget * sum(sizes.values()) - sum(capped.values())
-        rest = {name: weight for name, weight in weights.items() if name not in capped}
-        shares = {name: left * weight / sum(rest.values()) for name, weight in rest.items()}
-        over = {name for name in rest if shares[name] > plan.max_epochs * sizes[name]}
-        if not over:
-            return {name: (capped | shares).get(name, 0) for name in sizes}
-        capped |= {name: plan.max_epochs * sizes[name] for name in over}
-
-
 def awarded_seats(sizes: dict, targets: dict, plan: MixPlan) -> list:
     stock = {name: ceil(plan.max_epochs * size / plan.block_tokens) for name, size in sizes.items()}
     won, seats = Counter(), []
@@ -58,8 +39,8 @@ def mix(spark, rows):
 
 
 def test_every_source_comes_within_a_block_of_its_target(mix, rows):
-    sizes = source_sizes(rows)
-    targets = reshared_targets(sizes, dict(zip(sizes, cycle(PLAN.weights))), PLAN)
+    sizes = plain.source_sizes(rows)
+    targets = plain.reshared_targets(sizes, dict(zip(sizes, cycle(PLAN.weights))), 1.5, 2)
     documents = mix.documents.collect()
     assert bag(mix.documents.select("id", "size")) == bag((n, len(words(t))) for n, t, _ in rows)
     for name in sizes:
@@ -73,7 +54,7 @@ def test_every_source_comes_within_a_block_of_its_target(mix, rows):
 
 def test_shard_quotas_are_those_of_the_highest_quotients(mix, rows):
     targets = dict(mix.documents.select("source", "target").collect())
-    seats = awarded_seats(source_sizes(rows), targets, PLAN)
+    seats = awarded_seats(plain.source_sizes(rows), targets, PLAN)
     quotas = Counter((seat // PLAN.shard_blocks, name) for seat, name in enumerate(seats))
     assert {(shard, name): blocks for shard, name, blocks in mix.quotas.collect()} == quotas
 

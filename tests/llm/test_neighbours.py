@@ -6,7 +6,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
-from tests.llm import corpus
+from tests.llm import corpus, plain
 from tests.llm.corpus import bag, table
 from tillworks.llm.kmeans_tree import KMeansTree
 from tillworks.llm.neighbours import TreeIndex, TreeSettings
@@ -15,15 +15,6 @@ EMBEDDING = "vec_id bigint, embedding array<double>"
 SMALL = TreeSettings(branching=4, leaf_rows=16, sample_rows=500, shard_rows=100, block_queries=30)
 
 
-def brute_force(rows, queries, count: int) -> list[tuple]:
-    found = []
-    for query_id, query in queries:
-        scores = [(float(np.cumsum(np.multiply(query, own))[-1]), n) for n, own in rows]
-        best = sorted((-score, n) for score, n in scores if n != query_id)[:count]
-        found += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(best, 1)]
-    return found
-
-
 def search(spark, rows, queries, count: int, recall: float = 0.95):
     index = TreeIndex(corpus.with_clashing(table(spark, rows, EMBEDDING), "leaf", "vector"), SMALL)
     return index.search(table(spark, queries, EMBEDDING), count, recall)
@@ -39,7 +30,7 @@ def clustered(count: int, noise: float) -> np.ndarray:
 def test_recall_holds_for_clustered_and_shapeless_vectors_of_any_length(spark, noise):
     vectors = clustered(1200, noise) * np.linspace(0.5, 2, 1200)[:, None]
     rows = list(enumerate(vectors.tolist()))
-    exact = {(query, n): score for query, _, n, score in brute_force(rows, rows[::11], 10)}
+    exact = {(query, n): score for query, _, n, score in plain.nearest(rows, rows[::11], 10)}
     lists = defaultdict(list)
     for row in search(spark, rows, rows[::11], 10).orderBy("rank").collect():
         assert row.score == exact.get((row.query_id, row.vec_id), row.score)
@@ -53,7 +44,8 @@ def test_visiting_all_leaves_is_exact_even_if_a_third_of_the_vectors_are_one(spa
     vectors = clustered(600, 1.0)
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
-    assert bag(search(spark, rows, rows[::8], 5, recall=1)) == bag(brute_force(rows, rows[::8], 5))
+    found = search(spark, rows, rows[::8], 5, recall=1)
+    assert bag(found) == bag(plain.nearest(rows, rows[::8], 5))
 
 
 def test_the_first_leaves_hold_the_querys_own_cluster():
@@ -71,7 +63,7 @@ def test_unusable_rows_take_no_part_and_the_rest_get_all_candidates(spark):
     usable = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [-1.0, 5.0]), (4, [3.0, 0.0])]
     unusable = enumerate([None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [1.0, -inf]], 10)
     rows = [*usable[:-1], (4, [3.0]), *unusable, (None, [9.0, 9.0])]
-    assert bag(search(spark, rows, rows, 20)) == bag(brute_force(usable, usable, 20))
+    assert bag(search(spark, rows, rows, 20)) == bag(plain.nearest(usable, usable, 20))
 
 
 @pytest.mark.parametrize("rows, queries", [(0, 0), (0, 1), (1, 0), (1, 1)])

@@ -1,32 +1,14 @@
 """Text counts against plain Python, and the removal of a host's template lines."""
 
 import random
-import re
-from collections import Counter
 
-from tests.llm import corpus
-from tests.llm.corpus import bag, prose, table, words
+from tests.llm import corpus, plain
+from tests.llm.corpus import bag, prose, table
 from tillworks.llm.quality import TEXT_COUNTS, QualityLimits, judge_quality
 
 FOOTER = "Copyright 2024 by the shop"
 
 
-def plain_counts(text: str | None) -> tuple:
-    own = words(text)
-    lines = [line for line in (text or "").split("\n") if words(line)]
-    windows = list(zip(own, own[1:], own[2:]))
-    times = Counter(windows)
-    covered = {at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(3)}
-    return (
-        len(own),
-        sum(map(len, own)),
-        len(re.findall(r"[#*$%&|<>]", text or "")),
-        len(lines) - len(set(lines)),
-        len(covered),
-        len(own) < 50 or 100 * len(covered) > 50 * len(own),
-    )
-
-
 def judged(spark, rows, **limits) -> dict:
     result = judge_quality(table(spark, rows), QualityLimits(**limits))
     return {row.doc_id: row for row in result.collect()}
@@ -38,7 +20,7 @@ def test_counts_equal_plain_python_on_odd_and_random_texts(spark):
     random_texts = ["".join(draw.choices(parts, k=draw.randrange(120))) for _ in range(200)]
     rows = corpus.odd_documents() + [(100 + n, text, "r") for n, text in enumerate(random_texts)]
     result = judge_quality(table(spark, rows)).select("doc_id", *TEXT_COUNTS, "base_failed")
-    assert bag(result) == bag((doc_id, *plain_counts(text)) for doc_id, text, _ in rows)
+    assert bag(result) == bag((doc_id, *plain.text_counts(text)) for doc_id, text, _ in rows)
 
 
 def test_odd_rows_keep_their_texts_and_fail_only_the_base_rules(spark):

@@ -1,38 +1,22 @@
 """The removal of repeats against counting every window of every text."""
 
 import random
-import re
-from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm import corpus
+from tests.llm import corpus, plain
 from tests.llm.corpus import bag, prose, table
 from tillworks.llm.phrases import Parsing, suffix_ranks
 from tillworks.llm.repeats import remove_repeats
 
 
-def brute_force(rows, window: int) -> list[tuple]:
-    texts = [(row[0], (row[1] or "").encode()) for row in rows]
-    times = Counter(t[at : at + window] for _, t in texts for at in range(len(t) - window + 1))
-    found = []
-    for doc_id, text in texts:
-        goes = bytearray(len(text))
-        for at in range(len(text) - window + 1):
-            if times[text[at : at + window]] > 1:
-                goes[at : at + window] = b"\x01" * window
-        spans = tuple(run.span() for run in re.finditer(b"\x01+", goes))
-        found.append((doc_id, len(text), spans, bytes(b for b, g in zip(text, goes) if not g)))
-    return found
-
-
 def assert_exact(docs, rows, parsing: Parsing) -> None:
     result = remove_repeats(docs, parsing).collect()
     found = [(row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), row.kept) for row in result]
-    assert bag(found) == bag(brute_force(rows, parsing.window))
+    assert bag(found) == bag(plain.without_repeats(rows, parsing.window))
 
 
 @settings(deadline=None, database=None)

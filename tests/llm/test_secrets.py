@@ -4,7 +4,6 @@ Every password, key and token here is made up for the tests and opens nothing.
 """
 
 import random
-import re
 from functools import cache
 from math import log2
 
@@ -13,27 +12,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm import corpus
+from tests.llm import corpus, plain
 from tests.llm.corpus import bag, table
 from tillworks.llm.guessing import guess_cost, patterns
 from tillworks.llm.secrets import GUESSED_KIND, SHAPE_KINDS, find_secrets, redacted
 
 RANKS = {"password": 1, "pass": 9, "word": 30, "summer": 200}
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-SHAPES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 STRONG = "k7#Vq!x2Lm"
 
 
-def by_shape(text: str | None) -> tuple:
-    found = [
-        (kind, *match.span(group))
-        for kind, pattern, group, shortest in SHAPES
-        for match in re.finditer(pattern, text or "")
-        if len(match[group]) >= shortest
-    ]
-    return tuple(sorted(found, key=lambda span: span[1]))
-
-
 def credentials(spark, texts: list[str]) -> list[list[str]]:
     result = find_secrets(table(spark, [(n, text, "a") for n, text in enumerate(texts)]))
     return [
@@ -82,12 +69,13 @@ def test_shapes_equal_plain_patterns_on_odd_and_random_texts(spark):
     texts = ["".join(draw.choices([*parts, " "], k=80)) for _ in range(400)]
     rows = corpus.odd_documents() + [(n, text, "r") for n, text in enumerate(texts, 100)]
     rows.append((99, "x " * 50_000 + "secret: " + "".join(draw.choices("0a1b2c", k=20_000)), "r"))
-    assert {span[0] for _, text, _ in rows for span in by_shape(text)} == set(SHAPE_KINDS)
+    expected = [(doc_id, plain.secrets_by_shape(text)) for doc_id, text, _ in rows]
+    assert {span[0] for _, spans in expected for span in spans} == set(SHAPE_KINDS)
     found = [
         (row.doc_id, tuple(own[:3] for own in row.secrets if own.kind != GUESSED_KIND))
         for row in find_secrets(table(spark, rows)).collect()
     ]
-    assert bag(found) == bag((doc_id, by_shape(text)) for doc_id, text, _ in rows)
+    assert bag(found) == bag(expected)
 
 
 def test_a_hard_value_is_found_in_every_context(spark):

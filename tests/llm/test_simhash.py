@@ -1,14 +1,12 @@
 """Fingerprints bit by bit, and their groups against comparing all pairs."""
 
 import random
-import re
-from itertools import combinations
 
 import pytest
-import xxhash
 
-from tests.llm import corpus
-from tests.llm.corpus import bag, prose, table, words
+from tests.llm import corpus, plain
+from tests.llm.corpus import bag, prose, table
+from tests.llm.plain import all_pairs_components, components, distance, signed
 from tillworks.llm.simhash import (
     SimHash,
     drop_near_duplicates,
@@ -17,35 +15,6 @@ from tillworks.llm.simhash import (
 )
 
 
-def signed(value: int) -> int:
-    return (value + 2**63) % 2**64 - 2**63
-
-
-def distance(a: int, b: int) -> int:
-    return ((a ^ b) % 2**64).bit_count()
-
-
-def plain_fingerprint(text: str | None) -> int:
-    own = words(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [own[at : at + 3] for at in range(max(len(own) - 2, bool(own)))]
-    hashes = [xxhash.xxh64(" ".join(part).encode(), seed=42).intdigest() for part in shingles]
-    votes = [sum(value >> bit & 1 for value in hashes) for bit in range(64)]
-    return signed(sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes)))
-
-
-def components(nodes, links) -> dict:
-    groups = {node: frozenset([node]) for node in nodes}
-    for a, b in links:
-        if groups[a] is not groups[b]:
-            merged = groups[a] | groups[b]
-            groups.update(dict.fromkeys(merged, merged))
-    return groups
-
-
-def all_pairs_components(prints, max_distance: int) -> dict:
-    return components(prints, (p for p in combinations(prints, 2) if distance(*p) <= max_distance))
-
-
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     edited = [(100 + n, f"{prose('original', 900)} {prose(n, 1 + n % 5)}", "d") for n in range(30)]
@@ -71,11 +40,11 @@ def test_links_connect_what_all_pairs_would(spark, max_distance, max_bucket):
 
 def test_a_text_of_more_shingles_than_are_counted_at_once():
     text = "same words " * 30_000 + prose("rest", 40_000)
-    assert SimHash().fingerprint(text.encode()) == plain_fingerprint(text)
+    assert SimHash().fingerprint(text.encode()) == plain.fingerprint(text)
 
 
 def test_groups_of_odd_and_edited_documents(spark, rows):
-    prints = [(doc_id, plain_fingerprint(text)) for doc_id, text, _ in rows]
+    prints = [(doc_id, plain.fingerprint(text)) for doc_id, text, _ in rows]
     groups = all_pairs_components({own for _, own in prints}, 2)
     assert max(map(len, groups.values())) > 3
 
