@@ -1,6 +1,7 @@
 """Tables in folders, CSV files and the shared folder."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ from tests.compare import assert_same_rows
 from tillworks.errors import JobError, MissingInputError
 from tillworks.sources import files
 from tillworks.sources.csv_files import read_inferred_csv, read_typed_csv
-from tillworks.sources.frames import materialize, small_frame
+from tillworks.sources.frames import materialize, small_frame, stored_result
 from tillworks.sources.tables import DatedTable, Table
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 11, day) for day in (24, 25, 26))
@@ -64,6 +65,14 @@ def test_intermediate_results_lie_in_the_sessions_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_stored_result_is_all_that_stays_of_its_steps(spark):
+    shared, given = Path(spark.conf.get("spark.checkpoint.dir")), materialize(spark.range(3))
+    before = set(shared.iterdir())
+    result = stored_result(lambda: materialize(materialize(given).where("id > 0")))
+    assert (result.rows.count(), given.count()) == (2, 3)
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(JobError, match="spark.checkpoint.dir"):

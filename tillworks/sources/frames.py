@@ -1,7 +1,8 @@
 """DataFrames that belong to no stored table: intermediate results and small constants."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from tillworks.sources.files import new_scratch
 
+_recorded: ContextVar[list["Step"] | None] = ContextVar("recorded_steps", default=None)
+
 
 class Step:
     """Rows that were computed once, into the shared folder, and are read back from there.
@@ -25,6 +28,8 @@ class Step:
         path = f"{self._folder.path}/rows"
         rows.write.parquet(path, compression=compression)
         self.rows = spark.read.schema(rows.schema).parquet(path)
+        if (steps := _recorded.get()) is not None:
+            steps.append(self)
 
     def free(self) -> None:
         """Remove the stored rows, once all that depends on them has been computed."""
@@ -46,6 +51,20 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         step.free()
 
 
+def stored_result(compute: Callable[[], DataFrame]) -> Step:
+    """Store what a computation returns, and free all the steps that it stored on the way."""
+    steps: list[Step] = []
+    recording = _recorded.set(steps)
+    try:
+        rows = compute()
+    finally:
+        _recorded.reset(recording)
+    result = Step(rows)
+    for step in steps:
+        step.free()
+    return result
+
+
 def as_declared(rows: DataFrame, schema: str) -> DataFrame:
     """The columns of a DDL schema, taken from the rows by name and cast to their declared types."""
     fields = StructType.fromDDL(schema)
