@@ -4,16 +4,21 @@ Each stage takes the session, the documents that the stage before it kept, and t
 corpus. All but the last return documents with the columns that they were given.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import settings
 from tillworks.llm.boilerplate import remove_boilerplate
 from tillworks.llm.mixing import mixed_documents
+from tillworks.llm.packing import assemble_sequences
 from tillworks.llm.quality import judge_quality
 from tillworks.llm.queries import packed_pieces, read_table
 from tillworks.llm.simhash import drop_near_duplicates
-from tillworks.sources.frames import Step
+from tillworks.session import build_session
+from tillworks.sources.frames import stored_result
 
 
 def _enclosed(docs: DataFrame) -> DataFrame:
@@ -24,6 +29,8 @@ def _enclosed(docs: DataFrame) -> DataFrame:
 
 def _cleaned(judged: DataFrame) -> DataFrame:
     row = F.col("row").withField("text", F.col("clean_text"))
+    if "n_chars" in judged.schema["row"].dataType.names:
+        row = row.withField("n_chars", F.length("clean_text").cast("bigint"))
     return judged.select(row.alias("row")).select("row.*")
 
 
@@ -77,8 +84,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` in a folder, storing each one's result as Parquet."""
     docs, before = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        stored = Step(stage(spark, docs, sf_dir))
+        stored = stored_result(partial(stage, spark, docs, sf_dir))
         if before:
             before.free()
         docs, before = stored.rows, stored
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Write the training sequences of a corpus, padded with the end-of-document id."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    pieces = run(spark, args.corpus)
+    sequences = assemble_sequences(pieces, settings.END_OF_DOCUMENT_ID, settings.SEQUENCE_TOKENS)
+    sequences.write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
