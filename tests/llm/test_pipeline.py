@@ -21,10 +21,12 @@ def planted_documents() -> list[tuple]:
 
 
 def test_every_stage_does_its_part(spark):
-    docs, texts = table(spark, planted_documents()), []
+    length = F.length("text").cast("bigint")
+    docs, texts = table(spark, planted_documents()).withColumn("n_chars", length), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, ""))
-        assert docs.columns == ["doc_id", "text", "source"]
+        assert docs.columns == ["doc_id", "text", "source", "n_chars"]
+        assert docs.where(F.col("n_chars") != length).isEmpty()
         texts.append(dict(docs.select("doc_id", "text").collect()))
     judged, cleaned, distinct, mixed = texts
     assert set(judged) == set(cleaned) == {row[0] for row in planted_documents()} - {60, 61}
@@ -67,6 +69,7 @@ def test_mixing_takes_odd_rows_and_clashing_columns(spark):
 @pytest.mark.parametrize("rows", [planted_documents(), [(1, None, None)], []])
 def test_a_run_fills_its_sequences_or_gives_none(spark, tmp_path, rows):
     table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    pieces = corpus_pipeline.run(spark, str(tmp_path))
-    lengths = [n for _, n in sorted(pieces.groupBy("sequence_id").sum("length").collect())]
-    assert set(lengths[:-1]) == ({4096} if len(rows) > 1 else set())
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    sequences = sorted(spark.read.parquet(str(tmp_path / "sequences")).collect())
+    assert {row.tokens for row in sequences[:-1]} == ({4096} if len(rows) > 1 else set())
+    assert all(len(row.ids) == 4 * 4096 for row in sequences)

@@ -7,7 +7,7 @@ from math import ceil, log, sqrt
 
 import numpy as np
 
-_LLOYD_ROUNDS = 12
+_LLOYD_STEPS = 12
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ def _clusters(vectors: np.ndarray, count: int, random: np.random.Generator) -> l
     """At most `count` groups by Lloyd's algorithm; one if all vectors are the same."""
     distinct = np.unique(vectors, axis=0)
     centres = random.choice(distinct, min(count, len(distinct)), replace=False)
-    for _ in range(_LLOYD_ROUNDS):
+    for _ in range(_LLOYD_STEPS):
         labels = _nearest(vectors, centres)
         groups = [vectors[labels == label] for label in np.unique(labels)]
         centres = np.stack([group.mean(axis=0) for group in groups])

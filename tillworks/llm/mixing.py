@@ -7,7 +7,7 @@ form a shard, so every shard has whole quotas, and every run of shards from the
 Sainte-Laguë apportionment.
 
 All of it is DataFrame operations. Sources are a table like any other: neither their number nor
-the size of any one of them is limited by what a task or the driver can hold.
+the size of any one of them is limited by what one machine can hold.
 """
 
 import math

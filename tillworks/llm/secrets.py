@@ -43,7 +43,7 @@ _CONTEXTS = re.compile(_CONTEXT, re.ASCII)
 # No context or assignment is without one of these, and they are much quicker to look for.
 _HINTS = ("pass", "pwd", "secret", "token", "credential", "key", "bearer", "://")
 # A value that only says where the secret is kept, such as ${NAME}, <your key> or read_key().
-_REFERENCE = re.compile(r"\$?\{.*|\$[A-Z_][A-Z0-9_]*|<.*>|%\w+%|[A-Za-z_.]+[(\[][\w.]*\]?")
+_INDIRECTION = re.compile(r"\$?\{.*|\$[A-Z_][A-Z0-9_]*|<.*>|%\w+%|[A-Za-z_.]+[(\[][\w.]*\]?")
 # Passwords and placeholders that are tried before any word of the corpus, likeliest first.
 COMMON_PASSWORDS = (
     "password 123456 12345678 123456789 qwerty admin secret changeme example test token key your "
@@ -98,7 +98,7 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("hex", *match.span()) for match in _HEX_RUN.finditer(text))
     if is_hinted:
         for match in _CONTEXTS.finditer(text):
-            if not _REFERENCE.fullmatch(match[match.lastindex]):
+            if not _INDIRECTION.fullmatch(match[match.lastindex]):
                 yield GUESSED_KIND, *match.span(match.lastindex)
 
 
