@@ -36,6 +36,11 @@ class Parsing:
         """The number of a window's first bytes at which the trigger of its phrase may start."""
         return min(self.window * 2 // 3, self.window - TRIGGER_BYTES + 1)
 
+    @property
+    def core_bytes(self) -> int:
+        """The number of bytes from its phrase's trigger on that every window covers."""
+        return self.window - self.reach + 1
+
     def _triggers(self, text: bytes) -> np.ndarray:
         """For each window, where the trigger of its phrase starts."""
         count = len(text) - self.window + self.reach
@@ -52,16 +57,15 @@ class Parsing:
         """Each phrase as `core`, `context`, `start`, `lead`, `windows` and `copies`.
 
         Its `windows` begin at `start`, `lead` bytes before its trigger. `context` is a hash of all
-        that they cover, and `core` of the bytes from the trigger on that every window equal to one
-        of them covers too. A run of `copies` equal phrases, as periodic text has, is given once.
+        that they cover, and `core` of the `core_bytes` from the trigger on. A run of `copies` equal
+        phrases, as periodic text has, is given once.
         """
         if len(text) < self.window:
             return []
         triggers = self._triggers(text)
         starts = [0, *(np.flatnonzero(triggers[1:] != triggers[:-1]) + 1).tolist()]
         stops = [*starts[1:], len(triggers)]
-        digest, tail = xxhash.xxh3_64_intdigest, self.window - 1
-        core_bytes = self.window - self.reach + 1
+        digest, tail, core_bytes = xxhash.xxh3_64_intdigest, self.window - 1, self.core_bytes
         found, previous = [], None
         for start, stop, trigger in zip(starts, stops, triggers[starts].tolist()):
             if (context := text[start : stop + tail]) == previous:
@@ -90,51 +94,61 @@ def suffix_ranks(words: list[bytes]) -> np.ndarray:
     return np.unique(ranks, return_inverse=True)[1]
 
 
-def _prefix_classes(suffixes: list[bytes], depth: int) -> np.ndarray:
-    """Of sorted suffixes, `classes[n, i] == classes[n, j]` if i and j share their first n bytes."""
-    lengths = np.array([len(suffix) for suffix in suffixes])
-    padded = np.array(suffixes, f"S{depth + 1}").view(np.uint8).reshape(len(suffixes), -1)
-    depths = np.arange(depth + 1)
+def _shared_with_previous(strings: list[bytes]) -> np.ndarray:
+    """The length of the prefix that each string but the first shares with the one before it."""
+    lengths = np.array([len(string) for string in strings])
+    depths = np.arange(lengths.max() + 1)
+    padded = np.array(strings, f"S{len(depths)}").view(np.uint8).reshape(len(strings), -1)
     has_ended = depths >= np.minimum(lengths[1:], lengths[:-1])[:, None]
-    shared = np.r_[0, np.argmax((padded[1:] != padded[:-1]) | has_ended, axis=1)]
-    return np.cumsum(shared < depths[:, None], axis=1, dtype=np.int32)
+    return np.argmax((padded[1:] != padded[:-1]) | has_ended, axis=1)
+
+
+def shared_with_edges(strings: list[bytes]) -> np.ndarray:
+    """Of sorted strings, the longest prefix that each shares with the first or with the last."""
+    shared = _shared_with_previous(strings)
+    with_first = np.minimum.accumulate(np.r_[len(strings[0]), shared])
+    with_last = np.minimum.accumulate(np.r_[shared, len(strings[-1])][::-1])[::-1]
+    return np.maximum(with_first, with_last)
 
 
 class BlockOrder:
     """The windows of a block of phrases, compared with their neighbours in suffix order.
 
-    The block is a stretch of the parse's suffix array: `tails` are the texts from the triggers on,
-    sorted, and `heads` what comes before them. A window's place is the rank of the rest of its
+    `tails` are the texts from the phrases' triggers on, and `heads` what comes before them. Sorted,
+    the tails are the suffix array of the parse. A window's place is the rank of the rest of its
     phrase in the suffix array of the dictionary, and then the rank of what follows in the parse.
 
-    Window i is `offset[i]` bytes into `phrase[i]`. It is `repeated[i]` if another here equals it.
-    It is `exposed[i]` if it is the first of its equals here and more may lie in a next block.
+    Window i is `offset[i]` bytes into `phrase[i]` and `lead[i]` bytes before its trigger. It is
+    `repeated[i]` if another here equals it, and `first[i]` if none of those comes before it.
     """
 
     def __init__(self, heads: list[bytes], tails: list[bytes], windows: np.ndarray, window: int):
+        self.phrase = np.repeat(np.arange(len(heads)), windows)
+        self.offset = np.arange(len(self.phrase)) - (np.cumsum(windows) - windows)[self.phrase]
+        self.lead = np.array([len(head) for head in heads])[self.phrase] - self.offset
+
         words = [head + tail[:TRIGGER_BYTES] for head, tail in zip(heads, tails)]
         dictionary = list(dict.fromkeys(words))
         starts = dict(zip(dictionary, np.cumsum([0, *map(len, dictionary)]).tolist()))
-        self.phrase = np.repeat(np.arange(len(words)), windows)
-        self.offset = np.arange(len(self.phrase)) - (np.cumsum(windows) - windows)[self.phrase]
         in_dictionary = np.array([starts[word] for word in words])[self.phrase] + self.offset
-        rank = suffix_ranks(dictionary)[in_dictionary]
-
-        classes = _prefix_classes(tails, window)
-        in_tail = window - np.array([len(head) for head in heads])[self.phrase] + self.offset
-        follows = classes[in_tail, self.phrase]
-
-        order = np.argsort(rank * len(words) + self.phrase)
-        equal = (np.diff(rank[order]) == 0) & (np.diff(follows[order]) == 0)
-        is_later = np.zeros(len(order), bool)
-        is_later[order[1:][equal]] = True
-        self.repeated = is_later.copy()
+        dictionary_rank = suffix_ranks(dictionary)[in_dictionary]
+
+        parse = sorted(range(len(tails)), key=tails.__getitem__)
+        parse_rank = np.argsort(parse)[self.phrase]
+        # Two suffixes of the parse share their first n bytes if they are alike in row n of this.
+        shared = np.r_[0, _shared_with_previous([tails[own] for own in parse])]
+        classes = np.cumsum(shared < np.arange(window + 1)[:, None], axis=1, dtype=np.int32)
+        follows = classes[window - self.lead, parse_rank]
+
+        order = np.argsort(dictionary_rank * len(parse) + parse_rank)
+        equal = (np.diff(dictionary_rank[order]) == 0) & (np.diff(follows[order]) == 0)
+        self.first = np.ones(len(order), bool)
+        self.first[order[1:][equal]] = False
+        self.repeated = ~self.first
         self.repeated[order[:-1][equal]] = True
-        at_edge = (follows == classes[in_tail, 0]) | (follows == classes[in_tail, -1])
-        self.exposed = at_edge & ~is_later
-
-    def repeated_runs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The first and the last window of each run of repeated ones within a phrase."""
-        goes_on = self.repeated[1:] & self.repeated[:-1] & (self.offset[1:] > 0)
-        firsts = np.flatnonzero(self.repeated & ~np.r_[False, goes_on])
-        return firsts, np.flatnonzero(self.repeated & ~np.r_[goes_on, False])
+
+    def runs(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first window and the length of each run of `chosen` ones within a phrase."""
+        goes_on = chosen[1:] & chosen[:-1] & (self.offset[1:] > 0)
+        firsts = np.flatnonzero(chosen & ~np.r_[False, goes_on])
+        return firsts, np.flatnonzero(chosen & ~np.r_[goes_on, False]) + 1 - firsts

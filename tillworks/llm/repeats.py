@@ -10,15 +10,15 @@ So the more repetitive a corpus is, the less of it is sorted, and no step gather
 a passage in one task.
 """
 
-from collections.abc import Iterator
+import operator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.phrases import BlockOrder, Parsing
+from tillworks.llm.phrases import BlockOrder, Parsing, shared_with_edges
 from tillworks.llm.rows import column, document_key
 from tillworks.llm.text import utf8
 from tillworks.llm.workers import small_batches
@@ -30,10 +30,6 @@ _PLACE = ["start", "lead", "windows"]
 _BLOCK_PHRASES = 2048
 
 
-def _key_type(rows: DataFrame) -> str:
-    return rows.schema["key"].dataType.simpleString()
-
-
 def _parsed(texts: DataFrame, parsing: Parsing) -> DataFrame:
     """All phrases. One `is_shared` if its task met its core twice, and `is_witness` if it is there
     to show that core to other tasks. A common core has about one witness per task.
@@ -62,8 +58,8 @@ def _parsed(texts: DataFrame, parsing: Parsing) -> DataFrame:
             )
 
     schema = (
-        f"key {_key_type(texts)}, core bigint, context bigint, start int, lead int, windows int, "
-        "copies int, is_shared boolean, is_witness boolean"
+        f"key {texts.schema['key'].dataType.simpleString()}, core bigint, context bigint, "
+        "start int, lead int, windows int, copies int, is_shared boolean, is_witness boolean"
     )
     return texts.mapInArrow(parse, schema)
 
@@ -89,9 +85,9 @@ def _wholly_repeated(phrases: DataFrame) -> DataFrame:
     return repeated.select("key", "start", stop.alias("stop"))
 
 
-def _parse_suffixes(phrases: DataFrame, texts: DataFrame, parsing: Parsing) -> DataFrame:
+def _contested(phrases: DataFrame, texts: DataFrame, parsing: Parsing) -> DataFrame:
     """One phrase for each context that shares its core with another, with the bytes before and
-    from its trigger as `head` and `tail`, in the order of the tails.
+    from its trigger as `head` and `tail`.
     """
     contexts = materialize(phrases.drop("copies").dropDuplicates(_IDENTITY))
     rivals = F.count("*").alias("rivals")
@@ -102,48 +98,85 @@ def _parse_suffixes(phrases: DataFrame, texts: DataFrame, parsing: Parsing) -> D
     def cut_out(phrase: Column) -> Column:
         start, lead, windows = (phrase[name] for name in _PLACE)
         tail_bytes = windows + parsing.window - 1 - lead
-        return phrase.withField("head", F.substring("text", start + 1, lead)).withField(
-            "tail", F.substring("text", start + lead + 1, tail_bytes)
+        return F.struct(
+            start.alias("start"),
+            windows.alias("windows"),
+            F.substring("text", start + 1, lead).alias("head"),
+            F.substring("text", start + lead + 1, tail_bytes).alias("tail"),
         )
 
     wanted = contested.groupBy("key").agg(F.collect_list(F.struct(*_PLACE)).alias("phrases"))
-    suffixes = texts.join(wanted.hint("merge"), "key").select(
-        "key", F.inline(F.transform("phrases", cut_out))
-    )
-    return suffixes.repartitionByRange("tail", "head").sortWithinPartitions("tail", "head")
-
-
-def _partly_repeated(suffixes: DataFrame, window: int) -> DataFrame:
-    """The windows from `start` up to `stop` that equal a neighbour in the order of the corpus."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in small_batches(batches, _BLOCK_PHRASES):
-            heads, tails = block["head"].to_pylist(), block["tail"].to_pylist()
-            order = BlockOrder(heads, tails, block["windows"].to_numpy(), window)
-            starts = (block["start"].to_numpy()[order.phrase] + order.offset).astype(np.int32)
-            firsts, lasts = order.repeated_runs()
-            exposed = np.flatnonzero(order.exposed)
-            digests = [
-                xxhash.xxh3_128_digest((heads[own] + tails[own])[at : at + window])
-                for own, at in zip(order.phrase[exposed].tolist(), order.offset[exposed].tolist())
-            ]
-            yield pa.record_batch(
-                {
-                    "key": block["key"].take(order.phrase[np.r_[firsts, exposed]]),
-                    "start": starts[np.r_[firsts, exposed]],
-                    "stop": starts[np.r_[lasts, exposed]] + 1,
-                    "digest": pa.array([None] * len(firsts) + digests, block["tail"].type),
-                }
-            )
+    found = texts.join(wanted.hint("merge"), "key")
+    return found.select("key", F.inline(F.transform("phrases", cut_out)))
+
+
+def _compared(
+    phrases: DataFrame,
+    window: int,
+    covered: Callable[[np.ndarray], np.ndarray],
+    next_order: Callable[[bytes, bytes], bytes],
+) -> DataFrame:
+    """Sort phrases by the bytes of their `order`, and compare their windows block by block.
 
-    schema = f"key {_key_type(suffixes)}, start int, stop int, digest binary"
-    # Equal windows that the edge of a block divides meet by their digest, one from each block.
-    is_settled = F.isnull("digest")
-    meeting = Window.partitionBy("digest", F.when(is_settled, F.col("key")))
+    Windows that are repeated come out settled, with a null order, and settled ones pass through.
+    A window `lead` bytes before its trigger covers the first `covered(lead)` bytes of the order. If
+    it shares those with the edge of its block, its equals may lie beyond. Such windows come out as
+    phrases again, with the `next_order` of their head and tail.
+    """
+
+    def compare(block: pa.RecordBatch) -> pa.RecordBatch:
+        heads, tails = block["head"].to_pylist(), block["tail"].to_pylist()
+        order = BlockOrder(heads, tails, block["windows"].to_numpy(), window)
+        at_edge = covered(order.lead) <= shared_with_edges(block["order"].to_pylist())[order.phrase]
+        settled, undecided = order.runs(order.repeated), order.runs(order.first & at_edge)
+        firsts, counts = np.c_[settled, undecided]
+        owners, offsets = order.phrase[firsts], order.offset[firsts]
+        texts = [(None, None, None)] * len(settled[0])
+        for own, offset in zip(owners[len(texts) :], offsets[len(texts) :]):
+            head = heads[own][offset:]
+            texts.append((head, tails[own], next_order(head, tails[own])))
+        places = [block["key"].take(owners), block["start"].to_numpy()[owners] + offsets, counts]
+        columns = ([own[part] for own in texts] for part in range(3))
+        return pa.record_batch([*places, *columns], schema=block.schema)
+
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, _BLOCK_PHRASES):
+            yield batch.filter(batch["order"].is_null())
+            if block := batch.filter(batch["order"].is_valid()):
+                yield compare(block)
+
+    place = ["order", "key", "start"]
+    in_order = phrases.repartitionByRange(*place).sortWithinPartitions(*place)
+    return in_order.mapInArrow(compare_all, phrases.schema.simpleString())
+
+
+def _partly_repeated(phrases: DataFrame, parsing: Parsing) -> DataFrame:
+    """The windows from `start` up to `stop` that equal one of another phrase."""
+    window, core = parsing.window, parsing.core_bytes
+    forwards = _compared(
+        phrases.withColumn("order", F.col("tail")),
+        window,
+        covered=lambda lead: window - lead,
+        next_order=lambda head, tail: tail[:core] + head[::-1],
+    )
+    # Where a common passage begins, whole blocks have one tail and differ only in what precedes it.
+    backwards = _compared(forwards, window, lambda lead: core + lead, next_order=operator.add)
+
+    # The few windows that are at an edge in both orders meet by their bytes, one from each block.
+    def single(offset: Column) -> Column:
+        text = F.substring("order", offset + 1, window)
+        return F.struct(offset.alias("offset"), F.lit(1).alias("count"), text.alias("text"))
+
+    is_settled = F.isnull("order")
+    singles = F.when(~is_settled, F.transform(F.sequence(F.lit(0), F.col("windows") - 1), single))
+    start = F.col("start") + F.zeroifnull("offset")
+    stop = start + F.coalesce("count", "windows")
+    meeting = Window.partitionBy("text", F.when(F.isnull("text"), F.col("key")))
     return (
-        suffixes.mapInArrow(compare, schema)
+        backwards.select("*", F.inline_outer(singles))
+        .select("key", start.alias("start"), stop.alias("stop"), "text")
         .withColumn("met", F.count("*").over(meeting))
-        .where(is_settled | (F.col("met") > 1))
+        .where(F.isnull("text") | (F.col("met") > 1))
         .select("key", "start", "stop")
     )
 
@@ -192,8 +225,8 @@ def remove_repeats(
         document_key(id_column, text_column).alias("key"), utf8(column(text_column)).alias("text")
     )
     phrases = materialize(_with_shared_core(_parsed(texts, parsing)))
-    suffixes = _parse_suffixes(phrases, texts, parsing)
-    windows = _wholly_repeated(phrases).union(_partly_repeated(suffixes, parsing.window))
+    contested = _contested(phrases, texts, parsing)
+    windows = _wholly_repeated(phrases).union(_partly_repeated(contested, parsing))
     spans = F.coalesce("spans", F.array().cast("array<struct<start: int, end: int>>"))
     # Both joins with the texts are in this one plan, and read the same shuffle.
     return texts.join(_spans(windows, parsing.window).hint("merge"), "key", "left").select(
