@@ -75,3 +75,9 @@ def test_a_passage_in_every_document(spark, many_partitions):
 
 def test_an_empty_table(spark):
     assert_exact(table(spark, []), [], Parsing())
+
+
+def test_a_long_text_that_is_parsed_in_parts_matches_its_shifted_and_edited_copy(spark):
+    text = prose("long", 45_000)
+    rows = [(1, text, "a"), (2, "shifted " + text.replace("bade", "edit"), "a")]
+    assert_exact(table(spark, rows), rows, Parsing())

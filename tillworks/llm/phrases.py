@@ -11,6 +11,7 @@ import xxhash
 
 TRIGGER_BYTES = 8
 
+_WINDOWS_AT_ONCE = 2**17
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(2**32 - 1)
 
@@ -60,8 +61,12 @@ class Parsing:
         that they cover, and `core` of the `core_bytes` from the trigger on. A run of `copies` equal
         phrases, as periodic text has, is given once.
         """
-        if len(text) < self.window:
-            return []
+        found = []
+        for at in range(0, len(text) - self.window + 1, _WINDOWS_AT_ONCE):
+            found += self._phrases(text[at : at + _WINDOWS_AT_ONCE + self.window - 1], at)
+        return found
+
+    def _phrases(self, text: bytes, at: int) -> list[list[int]]:
         triggers = self._triggers(text)
         starts = [0, *(np.flatnonzero(triggers[1:] != triggers[:-1]) + 1).tolist()]
         stops = [*starts[1:], len(triggers)]
@@ -72,7 +77,7 @@ class Parsing:
                 found[-1][-1] += 1
             else:
                 core = digest(text[trigger : trigger + core_bytes])
-                found.append([core, digest(context), start, trigger - start, stop - start, 1])
+                found.append([core, digest(context), at + start, trigger - start, stop - start, 1])
                 previous = context
         return found
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.phrases import BlockOrder, Parsing, shared_with_edges
 from tillworks.llm.rows import column, document_key
-from tillworks.llm.text import utf8
+from tillworks.llm.text import let, utf8
 from tillworks.llm.workers import small_batches
 from tillworks.operators.skew import with_group_aggregate
 from tillworks.sources.frames import materialize
@@ -95,19 +95,19 @@ def _contested(phrases: DataFrame, texts: DataFrame, parsing: Parsing) -> DataFr
         contexts, "core", rivals, spread_by="context", having=F.col("rivals") > 1
     )
 
-    def cut_out(phrase: Column) -> Column:
+    def cut_out(text: Column, phrase: Column) -> Column:
         start, lead, windows = (phrase[name] for name in _PLACE)
         tail_bytes = windows + parsing.window - 1 - lead
         return F.struct(
             start.alias("start"),
             windows.alias("windows"),
-            F.substring("text", start + 1, lead).alias("head"),
-            F.substring("text", start + lead + 1, tail_bytes).alias("tail"),
+            F.substring(text, start + 1, lead).alias("head"),
+            F.substring(text, start + lead + 1, tail_bytes).alias("tail"),
         )
 
     wanted = contested.groupBy("key").agg(F.collect_list(F.struct(*_PLACE)).alias("phrases"))
-    found = texts.join(wanted.hint("merge"), "key")
-    return found.select("key", F.inline(F.transform("phrases", cut_out)))
+    cut = let(F.col("text"), lambda text: F.transform("phrases", lambda own: cut_out(text, own)))
+    return texts.join(wanted.hint("merge"), "key").select("key", F.inline(cut))
 
 
 def _compared(
@@ -233,5 +233,5 @@ def remove_repeats(
         F.col("key.id").alias("doc_id"),
         F.length("text").cast("bigint").alias("n_bytes"),
         spans.alias("spans"),
-        _outside(F.col("text"), spans).alias("kept"),
+        let(F.col("text"), lambda text: _outside(text, spans)).alias("kept"),
     )

@@ -13,7 +13,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once and use it in `body`.
 
     An expression that is named inside the lambda of an array function is otherwise evaluated
-    again for every element.
+    again for every element, and a binary column is copied as often.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
