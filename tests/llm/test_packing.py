@@ -4,8 +4,9 @@ from collections import defaultdict
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -45,14 +46,18 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 @pytest.mark.parametrize("name, by_word", [(WORDS, True), (BYTES, False)])
 def test_the_encoder_equals_its_tokenizer_on_random_text(name, by_word):
     plain = Tokenizer.from_file(tokenizer_file(name))
-    encoder = TextEncoder(tokenizer_file(name), remembered_words=50)
+    encoder = TextEncoder(tokenizer_file(name), remembered_bytes=2000)
     parts = st.sampled_from([" ", "\n", "\x0b", "'s", "\u0301", "Σ", "\x85", "<|endoftext|>"])
+    parts |= st.sampled_from(["Word", "É", "İ", "\x1c", ". ", "?", ", ", "<|ENDOFTEXT|>"])
 
     @settings(deadline=None, max_examples=300, database=None)
-    @given(st.lists(parts | st.text(max_size=4)).map("".join))
-    def agree(text):
-        ids = np.frombuffer(encoder.encode(text.encode()), encoder.dtype)
-        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+    @given(st.lists(st.lists(parts | st.text(max_size=4)).map("".join)))
+    @example(["İ. aİ, É. <|ENDOFTEXT|>"])
+    def agree(texts):
+        encoded = encoder.encode(pa.array(["left out", *texts])[1:]).to_pylist()
+        for text, packed in zip(texts, encoded, strict=True):
+            ids = np.frombuffer(packed, encoder.dtype)
+            assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
 
     assert encoder.by_word == by_word
     agree()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.hilbert import hilbert_keys
 from tillworks.llm.rows import column, document_key
-from tillworks.llm.text import utf8
+from tillworks.llm.text import or_empty
 from tillworks.llm.tokens import TextEncoder
 from tillworks.llm.workers import broadcast, small_batches
 from tillworks.operators.ordering import with_sum_before
@@ -23,6 +23,8 @@ from tillworks.sources.frames import materialize
 
 ID_TYPE = np.dtype("<u4")
 
+_DOCUMENTS_AT_ONCE = 2048
+
 
 @dataclass(frozen=True)
 class Curve:
@@ -62,14 +64,14 @@ def _tokenized(texts: DataFrame, encoder: TextEncoder, end_id: int, curve: Curve
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         projection = _Projection(curve, shared.value.greatest_id + 1)
-        for batch in small_batches(batches):
-            packed = [shared.value.encode(text) for text in batch["text"].to_pylist()]
+        for batch in small_batches(batches, _DOCUMENTS_AT_ONCE):
+            packed = shared.value.encode(batch["text"]).to_pylist()
             yield pa.record_batch(
                 {
                     "key": batch["key"],
                     "curve_key": projection.keys(np.frombuffer(ids, dtype) for ids in packed),
                     "doc_tokens": [len(ids) // dtype.itemsize + 1 for ids in packed],
-                    "ids": pa.array([ids + end for ids in packed], batch["text"].type),
+                    "ids": [ids + end for ids in packed],
                 }
             )
 
@@ -128,9 +130,8 @@ def pack_documents(
     Equal keys are ordered by id, nulls last, so the result doesn't depend on the partitioning.
     Repeated rows are packed once each, at their own `doc_position`. Other columns are dropped.
     """
-    texts = docs.select(
-        document_key(id_column, text_column).alias("key"), utf8(column(text_column)).alias("text")
-    )
+    text = F.make_valid_utf8(or_empty(column(text_column)))
+    texts = docs.select(document_key(id_column, text_column).alias("key"), text.alias("text"))
     tokenized = _tokenized(texts, encoder, end_id, curve)
     stored = materialize(tokenized.withColumn("row", F.monotonically_increasing_id()), "zstd")
     # Only keys and lengths are range-sorted. The ids are shuffled once, by their unique row.

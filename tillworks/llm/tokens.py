@@ -1,16 +1,21 @@
 """Turning texts into token ids with a trained tokenizer."""
 
 import os
+from array import array
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillworks.errors import MissingInputError
 
-_PROBE = "It's  one\tword, 12 or\n\nmore: naïve  -- TEXT !"
-_LONGEST_REMEMBERED = 64
+_TRIAL = "It's  one\tword, 12 or\n\nmore: Naïve.  -- (TEXT ! Really? so; yes!"
+# The letter before the mark is Latin-1. Others, such as İ, may lower-case to more than a letter.
+_MARKED_WORD = r"^\pL*[A-Za-zß-öø-ÿ][.,:;!?]$"
+_TEXTS_AT_ONCE = 128
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -21,35 +26,34 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-class _WordIds(dict):
-    """The packed ids of words, remembered until it is full. Common words come early."""
-
-    def __init__(self, encode, capacity: int):
-        self._encode, self._capacity = encode, capacity
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(self) < self._capacity and len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
+def _stems_and_marks(words: pa.Array) -> list[pa.Array]:
+    """A word of letters with A to Z in lower case, and its last mark; any other word whole."""
+    rest, last = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
+    is_marked = pc.match_substring_regex(words, _MARKED_WORD)
+    stems = pc.if_else(is_marked, rest, words)
+    lowered = pc.if_else(pc.utf8_is_alpha(stems), pc.ascii_lower(stems), stems)
+    return [lowered, pc.if_else(is_marked, last, "")]
 
 
 class TextEncoder:
     """A file of the `tokenizers` library, read once and small enough to broadcast.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. Each worker
-    then encodes a word only once, for up to `remembered_words` words, which is several times
-    faster. Any other tokenizer is given whole texts.
+    Some tokenizers drop white space, ignore case and set punctuation apart, which a trial text
+    reveals. They give a word the same ids wherever it stands, so each worker encodes it only once,
+    for up to `remembered_bytes` of words. Any other tokenizer gets whole texts, which is slower.
     """
 
-    def __init__(self, path: str, remembered_words: int = 1_000_000):
+    def __init__(self, path: str, remembered_bytes: int = 32 * 2**20):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._remembered_words = remembered_words
+        self._remembered_bytes = remembered_bytes
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         tokenizer = self._load()
-        whole, *words = tokenizer.encode_batch([_PROBE, *_PROBE.split()], add_special_tokens=False)
-        self.by_word = whole.ids == [number for word in words for number in word.ids]
         self.greatest_id = max(tokenizer.get_vocab().values())
-        self.dtype = np.dtype("<u2" if self.greatest_id < 2**16 else "<u4")
+        self.dtype = np.dtype("H" if self.greatest_id < 2**16 else "I")
+        pairs = zip(*_stems_and_marks(pa.array(_TRIAL.split())))
+        texts = [_TRIAL, *(part.as_py() for pair in pairs for part in pair)]
+        whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+        self.by_word = whole == [number for ids in parts for number in ids]
 
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -59,18 +63,36 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, and the tokenizer would otherwise start a thread for each there is.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return self._load()
 
-    @cached_property
-    def _words(self) -> _WordIds:
-        return _WordIds(self._encode_whole, self._remembered_words)
-
-    def _encode_whole(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return np.array(ids, self.dtype).tobytes()
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a whole UTF-8 text, packed as `dtype`, without added special tokens."""
-        if self.by_word:
-            return b"".join(map(self._words.__getitem__, text.split()))
-        return self._encode_whole(text)
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        packed, code = [], self.dtype.char
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = texts.slice(start, _TEXTS_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            packed += [array(code, encoding.ids).tobytes() for encoding in encodings]
+        return pa.array(packed, pa.binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        distinct = words.dictionary_encode()
+        places = pc.index_in(distinct.dictionary, self._words)
+        new_words = distinct.dictionary.filter(places.is_null())
+        new_ids = self._encode_each(new_words)
+        ids = pc.replace_with_mask(self._word_ids.take(places), places.is_null(), new_ids)
+        if self._words.nbytes < self._remembered_bytes:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        return ids.take(distinct.indices)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each whole text as bytes of `dtype`, without added special tokens."""
+        if not self.by_word:
+            return self._encode_each(texts)
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        parts = self._encode_words(pa.concat_arrays(_stems_and_marks(words.dictionary)))
+        count = len(words.dictionary)
+        ids = pc.binary_join_element_wise(parts[:count], parts[count:], b"").take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
