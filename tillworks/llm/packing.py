@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.hilbert import hilbert_keys
 from tillworks.llm.rows import column, document_key
-from tillworks.llm.text import or_empty
+from tillworks.llm.text import let, or_empty
 from tillworks.llm.tokens import TextEncoder
 from tillworks.llm.workers import broadcast, small_batches
 from tillworks.operators.ordering import with_sum_before
@@ -93,7 +93,7 @@ def _pieces(sequence_tokens: int, id_bytes: int) -> Column:
     """The array of a document's pieces, one for each sequence that it reaches into."""
     begins, ends = F.col("doc_position"), F.col("doc_position") + F.col("doc_tokens")
 
-    def piece(sequence_id: Column) -> Column:
+    def piece(ids: Column, sequence_id: Column) -> Column:
         opens = sequence_id * sequence_tokens
         start = F.greatest(opens, begins)
         length = F.least(opens + sequence_tokens, ends) - start
@@ -103,11 +103,12 @@ def _pieces(sequence_tokens: int, id_bytes: int) -> Column:
             length.alias("length"),
             sequence_id.alias("sequence_id"),
             (start - opens).alias("offset"),
-            F.substring("ids", skipped + 1, taken).alias("ids"),
+            F.substring(ids, skipped + 1, taken).alias("ids"),
         )
 
     first, last = (F.call_function("div", at, F.lit(sequence_tokens)) for at in (begins, ends - 1))
-    return F.transform(F.sequence(first, last), piece)
+    reached = F.sequence(first, last)
+    return let(F.col("ids"), lambda ids: F.transform(reached, lambda own: piece(ids, own)))
 
 
 def pack_documents(
