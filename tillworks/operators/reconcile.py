@@ -49,14 +49,18 @@ def compare_days(
 
 
 def prefer_batch(live_days: DataFrame, batch_days: DataFrame, how: str) -> DataFrame:
-    """The live days with the batch's figures wherever it has the day; `streamed` stays as it is.
+    """Live rows with the batch's figures wherever it has the day, and whether that `is_change`.
 
-    With `how` 'full' instead of 'left', the days that only the batch has are added.
+    `how` is 'left' for the days of the stream and 'right' for those of the batch. What was
+    `streamed` stays as it is.
     """
-    batch = F.struct(*(F.col(total).alias(live) for live, total in _BATCH_FIGURES.items()))
-    figures = F.coalesce("batch", F.struct(*_BATCH_FIGURES)).alias("figures")
-    both = live_days.join(batch_days.select("sale_date", batch.alias("batch")), "sale_date", how)
-    return both.select("*", figures).select("sale_date", "figures.*", "streamed")
+    live = F.struct(*_BATCH_FIGURES)
+    batch = F.struct(*(F.col(total).alias(name) for name, total in _BATCH_FIGURES.items()))
+    return (
+        live_days.join(batch_days.select("sale_date", batch.alias("batch")), "sale_date", how)
+        .withColumn("figures", F.coalesce("batch", live))
+        .select("sale_date", "figures.*", "streamed", (F.col("figures") != live).alias("is_change"))
+    )
 
 
 def invoice_gaps(live_lines: DataFrame, batch_lines: DataFrame) -> DataFrame:

@@ -63,12 +63,17 @@ def store_customer_dimension(lake: Lakehouse, lines: DataFrame) -> DataFrame:
     return lake.gold("dim_customer").replace(star.customer_dimension(versions))
 
 
-def store_product_dimension(lake: Lakehouse, lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Replace the product dimension, and the few lines from which an update can carry it on."""
-    deciding = lake.beside_silver("product_lines").replace(star.deciding_lines(lines))
+def store_product_dimension(lake: Lakehouse, deciding: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Replace the product dimension, from the `star.deciding_lines`."""
     return lake.gold("dim_product").replace(star.product_dimension(deciding, catalog))
 
 
+def _store_products(lake: Lakehouse, lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Also keep the deciding lines, from which an update can carry the dimension on."""
+    deciding = lake.beside_silver("product_lines").replace(star.deciding_lines(lines))
+    return store_product_dimension(lake, deciding, catalog)
+
+
 def store_order_fact(lake: Lakehouse, lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Replace the order fact table."""
     return fact_table(lake).replace(star.order_fact(lines, customers))
@@ -87,7 +92,7 @@ def _store_dimensions(lake: Lakehouse, lines: DataFrame, catalog: DataFrame) ->
         lake.spark,
         [
             lambda: store_customer_dimension(lake, lines),
-            lambda: store_product_dimension(lake, lines, catalog),
+            lambda: _store_products(lake, lines, catalog),
         ],
     )
     _test_keys(*dimensions)
@@ -132,7 +137,7 @@ def _revise_customers(lake: Lakehouse, arrived: DataFrame, recent: DataFrame) ->
 def _revise_products(lake: Lakehouse, arrived: DataFrame, catalog: DataFrame) -> DataFrame:
     known = lake.beside_silver("product_lines").read()
     with materialized(known.union(arrived.select(*known.columns))) as lines:
-        return store_product_dimension(lake, lines, catalog)
+        return _store_products(lake, lines, catalog)
 
 
 def update_star(lake: Lakehouse, catalog: DataFrame, run_dates: Sequence[date]) -> None:
@@ -195,7 +200,12 @@ def correct_live_days(
     stored = live.read()
     live_days = stored.where(F.col("streamed").isNotNull()).select("sale_date", "streamed.*")
     comparison = reconcile.compare_days(live_days, batch_days, tolerance)
-    report = lake.gold("stream_batch_reconciliation").replace(comparison)
-    figures.upsert(batch_days, batch=time.time_ns())
-    live.upsert(reconcile.prefer_batch(stored, batch_days, "full").subtract(stored))
+    report, _ = side_by_side(
+        lake.spark,
+        [
+            lambda: lake.gold("stream_batch_reconciliation").replace(comparison),
+            lambda: figures.upsert(batch_days, batch=time.time_ns()),
+        ],
+    )
+    live.upsert(reconcile.prefer_batch(stored, batch_days, "right").where("is_change"))
     return report

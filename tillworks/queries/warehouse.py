@@ -49,8 +49,9 @@ FROM versions
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension: latest description and price, category, first and last sale."""
-    lines, catalog = silver_lines(spark, data_dir), read_extract(spark, data_dir, "product_catalog")
-    return gold.store_product_dimension(Lakehouse.scratch(spark), lines, catalog)
+    deciding = star.deciding_lines(silver_lines(spark, data_dir))
+    catalog = read_extract(spark, data_dir, "product_catalog")
+    return gold.store_product_dimension(Lakehouse.scratch(spark), deciding, catalog)
 
 
 DIM_PRODUCT_SQL = """

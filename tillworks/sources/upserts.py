@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.functions.times import EPOCH, date_literal, is_one_of, utc_now
 from tillworks.operators.merge import merge_upsert
-from tillworks.sources.frames import as_declared, empty_frame, materialized
+from tillworks.sources.frames import as_declared, empty_frame
 from tillworks.sources.tables import Table, create_view
 
 _BUCKETS = 4
@@ -41,7 +41,7 @@ class KeyedTable:
 
     def create_view(self, name: str, database: str | None = None) -> DataFrame:
         """Offer the current rows to SQL users under a name; the view follows later upserts."""
-        self.stored.require()
+        self.create_if_absent()
         return create_view(self.spark, name, self.select_by_path(), database)
 
     def read(self) -> DataFrame:
@@ -88,12 +88,18 @@ class MergedTable(KeyedTable):
 
         Spark swaps the partitions in once all are written, so a write that fails changes nothing.
         """
-        with materialized(self._placed(rows)) as changes:
+        if not self.exists():
+            self.create_if_absent(rows)
+            return
+        changes = self._placed(rows).persist()
+        try:
             (partition,) = map(F.col, self.stored.partition_by)
             values = changes.agg(F.collect_set(partition)).first()[0]
             is_touched = is_one_of(partition, values) if self._by_day else partition.isin(values)
             held = self.stored.read().where(is_touched | partition.isNull())
             self._replace_partitions(merge_upsert(held, changes, self.keys))
+        finally:
+            changes.unpersist()
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         (name,) = self.stored.partition_by
@@ -127,8 +133,15 @@ class AppendedTable(KeyedTable):
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Supersede the rows that earlier batches gave these keys. A batch may be given twice."""
+        self.stored.append(self._stamped(rows, batch))
+
+    def restart(self, rows: DataFrame, batch: int) -> None:
+        """Make the rows the table's whole content, for a stream that starts from its beginning."""
+        self.stored.replace(self._stamped(rows, batch))
+
+    def _stamped(self, rows: DataFrame, batch: int) -> DataFrame:
         stamps = {"batch": F.lit(batch), "written_on": date_literal(utc_now().date())}
-        self.stored.append(as_declared(rows.withColumns(stamps), self.stored.schema))
+        return as_declared(rows.withColumns(stamps), self.stored.schema)
 
     def _select_from(self, relation: str) -> str:
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY batch DESC)"

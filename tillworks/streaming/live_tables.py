@@ -39,7 +39,6 @@ class LiveTable:
         self, lake: Lakehouse, *inputs: object, interval: str | None = runner.REFRESH_INTERVAL
     ) -> StreamingQuery:
         """Start or resume the job that upserts the changed rows after every micro-batch."""
-        self._prepare(lake)
         writer = self.aggregate(*inputs).writeStream.outputMode("update")
         writer = writer.foreachBatch(partial(self._store, lake))
         return runner.start(lake, self.name, writer, interval, self._settings)
@@ -49,9 +48,6 @@ class LiveTable:
         runner.finish(self.start(lake, *inputs, interval=runner.CATCH_UP))
         return self.table(lake).read()
 
-    def _prepare(self, lake: Lakehouse) -> None:
-        self.table(lake).create_if_absent()
-
     def _store(self, lake: Lakehouse, changed: DataFrame, batch: int) -> None:
         self.table(lake).upsert(changed)
 
@@ -92,10 +88,14 @@ class CustomerFeatures(ScatteredLiveTable):
     def _invoice_index(self, lake: Lakehouse) -> Table:
         return lake.beside_silver("customer_invoices", "customer_id string, invoice_id string")
 
-    def _prepare(self, lake: Lakehouse) -> None:
-        super()._prepare(lake)
-        if files.exists(lake.spark, lake.checkpoint_path(self.name)):
-            return
+    def start(
+        self, lake: Lakehouse, *inputs: object, interval: str | None = runner.REFRESH_INTERVAL
+    ) -> StreamingQuery:
+        if not files.exists(lake.spark, lake.checkpoint_path(self.name)):
+            self._freeze_history(lake)
+        return super().start(lake, *inputs, interval=interval)
+
+    def _freeze_history(self, lake: Lakehouse) -> None:
         last_purchase = F.max("last_purchase").alias("last_purchase")
         invoices = self._invoice_index(lake).replace(
             aggregates.purchases(lake.silver.lines())
@@ -106,7 +106,7 @@ class CustomerFeatures(ScatteredLiveTable):
         totals = invoices.groupBy("customer_id").agg(
             last_purchase, F.count("*").alias("frequency"), money_sum("monetary").alias("monetary")
         )
-        self.table(lake).upsert(totals, self._HISTORY)
+        self.table(lake).restart(totals, self._HISTORY)
 
     def _unknown_to_history(self, lake: Lakehouse, invoices: DataFrame) -> DataFrame:
         """The index is sorted, so only the files within the range of these invoices are read."""
