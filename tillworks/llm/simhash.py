@@ -19,6 +19,7 @@ from tillworks.llm.rows import column, document_key, with_findings
 from tillworks.llm.text import utf8
 from tillworks.operators.graph import component_roots
 from tillworks.operators.skew import lookup
+from tillworks.session import shuffle_tasks
 from tillworks.sources.frames import materialize
 
 _BITS = 64
@@ -129,7 +130,9 @@ def fingerprint_links(prints: DataFrame, simhash: SimHash = SimHash()) -> DataFr
 
     Every link is a near pair, and every near pair is connected by links.
     """
-    variants = _variants(prints, simhash)
+    # A fingerprint is a few bytes on disk and gives 64 rows, so its file says little of the work.
+    tasks = shuffle_tasks(prints.sparkSession)
+    variants = _variants(prints.repartition(tasks, "fingerprint"), simhash)
     signature = ["wildcard", "variant"]
     buckets = materialize(variants.groupBy(*signature).count().where(F.col("count") > 1))
     sharing = materialize(lookup(variants, buckets, signature, "inner"))
