@@ -9,7 +9,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -17,6 +17,7 @@ from pyspark.sql.types import DataType
 from tillworks.llm.guessing import LONGEST_WORD, guess_cost
 from tillworks.llm.rows import column
 from tillworks.llm.text import or_empty
+from tillworks.sources.frames import materialized
 
 SHAPE_KINDS = ("assign", "access", "hex")
 GUESSED_KIND = "credential"
@@ -73,18 +74,22 @@ def word_ranks(texts: DataFrame, text: Column, size: int) -> dict[str, int]:
     is_hinted = F.greatest(*(lowered.contains(hint) for hint in _HINTS))
     prose = F.when(is_hinted, F.regexp_replace(lowered, _CONTEXT, " ")).otherwise(lowered)
     words = F.array_distinct(F.regexp_extract_all(prose, F.lit(r"\p{L}{2,}"), 0))
-    commonest = (
+    counts = (
         texts.select(F.lower(text).alias("lowered"))
         .select(F.explode_outer(words).alias("word"))
         .where(F.length("word") <= LONGEST_WORD)
         .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
-        .limit(size)
+        .agg(F.count("*").alias("texts"))
     )
-    # The limit is applied on the executors; collected directly, every task would send its own.
-    in_order = F.sort_array(F.collect_list(F.struct(-F.col("count"), "word")))["word"]
-    ordered = dict.fromkeys([*COMMON_PASSWORDS, *commonest.agg(in_order).first()[0]])
+    with materialized(counts) as stored:
+        # The cut-off comes from the few distinct counts. Without it, every task would send `size`
+        # words of its own.
+        tally = stored.groupBy("texts").count()
+        ahead = F.sum("count").over(Window.orderBy(F.desc("texts"))) - F.col("count")
+        within = tally.withColumn("ahead", ahead).where(F.col("ahead") < size)
+        common = stored.where(F.col("texts") >= F.lit(within.agg(F.min("texts")).first()[0]))
+        commonest = [row.word for row in common.orderBy(F.desc("texts"), "word").take(size)]
+    ordered = dict.fromkeys([*COMMON_PASSWORDS, *commonest])
     return {word: rank for rank, word in enumerate(ordered, 1)}
 
 
