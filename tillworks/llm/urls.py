@@ -17,6 +17,7 @@ from tillworks.llm.rows import column, unpacked
 from tillworks.llm.text import let, lower_ascii, or_empty
 from tillworks.operators.ordering import with_sum_before
 from tillworks.operators.skew import lookup
+from tillworks.session import shuffle_tasks
 from tillworks.sources.frames import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -197,7 +198,9 @@ def judge_urls(
         .distinct()
         .withColumns({"verdict": ruling(F.col("url"), rules)["verdict"], "held_out": is_held_out})
     )
-    scores = materialize(_scores(urls, model))
+    # A URL gives a row per character, so the size of its file says little of the work.
+    spread = urls.repartition(shuffle_tasks(urls.sparkSession), "digest")
+    scores = materialize(_scores(spread, model))
     taught = urls.where(~F.col("held_out")).agg(F.collect_set("verdict")).first()[0]
     held_out = scores.where(F.col("held_out") & F.col("verdict").isNotNull())
     threshold = F.lit(calibrated_threshold(held_out) if len(taught) == 2 else None).cast("double")
