@@ -22,78 +22,76 @@ from tillworks.llm.phrases import BlockOrder, Parsing, shared_with_edges
 from tillworks.llm.rows import column, document_key
 from tillworks.llm.text import let, utf8
 from tillworks.llm.workers import small_batches
-from tillworks.operators.skew import with_group_aggregate
 from tillworks.sources.frames import materialize
 
-_IDENTITY = ["core", "context"]
 _PLACE = ["start", "lead", "windows"]
 _BLOCK_PHRASES = 2048
+# A core is common if one batch of texts has it this often.
+_COMMON = 4
 
 
 def _parsed(texts: DataFrame, parsing: Parsing) -> DataFrame:
-    """All phrases. One `is_shared` if its task met its core twice, and `is_witness` if it is there
-    to show that core to other tasks. A common core has about one witness per task.
-    """
+    """All phrases. Those of a core that `is_common` are `set_apart`, but for one from each task."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.empty(0, np.int64)
+        common = np.empty(0, np.int64)
         for batch in small_batches(batches):
             parses = [
                 np.array(parsing.phrases(text.as_py()), np.uint64).reshape(-1, 6)
                 for text in batch["text"]
             ]
-            core, context, *place, copies = np.concatenate(parses).view(np.int64).T
+            core, context, *numbers = np.concatenate(parses).view(np.int64).T
             cores, first, which, counts = np.unique_all(core)
-            is_known = np.isin(cores, known)
-            known = np.union1d(known, cores[counts > 1])
+            was_common = np.isin(cores, common)[which]
+            common = np.union1d(common, cores[counts >= _COMMON])
+            is_common = was_common | (counts >= _COMMON)[which]
             owners = np.repeat(np.arange(len(parses)), [len(own) for own in parses])
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(owners),
-                    **dict(zip(_IDENTITY, (core, context))),
-                    **dict(zip([*_PLACE, "copies"], np.array([*place, copies], np.int32))),
-                    "is_shared": (is_known | (counts > 1))[which] | (copies > 1),
-                    "is_witness": ~is_known[which] & (first[which] == np.arange(len(core))),
+                    "core": core,
+                    "context": context,
+                    **dict(zip([*_PLACE, "copies"], np.array(numbers, np.int32))),
+                    "is_common": is_common,
+                    "set_apart": was_common | is_common & (first[which] != np.arange(len(core))),
                 }
             )
 
     schema = (
         f"key {texts.schema['key'].dataType.simpleString()}, core bigint, context bigint, "
-        "start int, lead int, windows int, copies int, is_shared boolean, is_witness boolean"
+        "start int, lead int, windows int, copies int, is_common boolean, set_apart boolean"
     )
     return texts.mapInArrow(parse, schema)
 
 
-def _with_shared_core(phrases: DataFrame) -> DataFrame:
-    """The phrases whose core occurs more than once. Only witnesses meet those of other tasks."""
-    meeting = F.when(~F.col("is_witness"), F.spark_partition_id())
-    return (
-        phrases.withColumn("meeting", meeting)
-        .withColumn("met", F.count("*").over(Window.partitionBy("core", "meeting")))
-        .where(F.col("is_shared") | (F.col("met") > 1))
-        .select("key", *_IDENTITY, *_PLACE, "copies")
-    )
-
+def _suspects(phrases: DataFrame) -> DataFrame:
+    """The phrases whose whole context `is_repeated`, and one that `is_contested` for each context
+    that may share its core with another.
 
-def _wholly_repeated(phrases: DataFrame) -> DataFrame:
-    """The windows from `start` up to `stop` of the phrases whose whole context occurs again."""
-    occurrences = F.sum("copies").alias("occurrences")
-    repeated = with_group_aggregate(
-        phrases, _IDENTITY, occurrences, spread_by="key", having=F.col("occurrences") > 1
+    Phrases meet all others of their core, except that those set apart meet only their own task's.
+    That bounds the groups. Whatever it hides is found later, since a common core is contested.
+    """
+    context = F.col("context")
+    in_order = Window.partitionBy("core", "task").orderBy(context, "key", "start")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    follows = F.lag(context).over(in_order).eqNullSafe(context)
+    precedes = F.lead(context).over(in_order).eqNullSafe(context)
+    has_rivals = F.min(context).over(whole) != F.max(context).over(whole)
+    return (
+        phrases.withColumn("task", F.when(F.col("set_apart"), F.spark_partition_id()))
+        .select(
+            "key",
+            *_PLACE,
+            "copies",
+            (follows | precedes | (F.col("copies") > 1)).alias("is_repeated"),
+            (~follows & (has_rivals | F.bool_or("is_common").over(whole))).alias("is_contested"),
+        )
+        .where(F.col("is_repeated") | F.col("is_contested"))
     )
-    stop = F.col("start") + F.col("windows") * F.col("copies")
-    return repeated.select("key", "start", stop.alias("stop"))
 
 
-def _contested(phrases: DataFrame, texts: DataFrame, parsing: Parsing) -> DataFrame:
-    """One phrase for each context that shares its core with another, with the bytes before and
-    from its trigger as `head` and `tail`.
-    """
-    contexts = materialize(phrases.drop("copies").dropDuplicates(_IDENTITY))
-    rivals = F.count("*").alias("rivals")
-    contested = with_group_aggregate(
-        contexts, "core", rivals, spread_by="context", having=F.col("rivals") > 1
-    )
+def _with_bytes(phrases: DataFrame, texts: DataFrame, parsing: Parsing) -> DataFrame:
+    """The phrases with the bytes before and from their triggers, as `head` and `tail`."""
 
     def cut_out(text: Column, phrase: Column) -> Column:
         start, lead, windows = (phrase[name] for name in _PLACE)
@@ -105,7 +103,7 @@ def _contested(phrases: DataFrame, texts: DataFrame, parsing: Parsing) -> DataFr
             F.substring(text, start + lead + 1, tail_bytes).alias("tail"),
         )
 
-    wanted = contested.groupBy("key").agg(F.collect_list(F.struct(*_PLACE)).alias("phrases"))
+    wanted = phrases.groupBy("key").agg(F.collect_set(F.struct(*_PLACE)).alias("phrases"))
     cut = let(F.col("text"), lambda text: F.transform("phrases", lambda own: cut_out(text, own)))
     return texts.join(wanted.hint("merge"), "key").select("key", F.inline(cut))
 
@@ -124,26 +122,30 @@ def _compared(
     phrases again, with the `next_order` of their head and tail.
     """
 
-    def compare(block: pa.RecordBatch) -> pa.RecordBatch:
+    def compare(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         heads, tails = block["head"].to_pylist(), block["tail"].to_pylist()
         order = BlockOrder(heads, tails, block["windows"].to_numpy(), window)
         at_edge = covered(order.lead) <= shared_with_edges(block["order"].to_pylist())[order.phrase]
-        settled, undecided = order.runs(order.repeated), order.runs(order.first & at_edge)
-        firsts, counts = np.c_[settled, undecided]
-        owners, offsets = order.phrase[firsts], order.offset[firsts]
-        texts = [(None, None, None)] * len(settled[0])
-        for own, offset in zip(owners[len(texts) :], offsets[len(texts) :]):
-            head = heads[own][offset:]
-            texts.append((head, tails[own], next_order(head, tails[own])))
-        places = [block["key"].take(owners), block["start"].to_numpy()[owners] + offsets, counts]
-        columns = ([own[part] for own in texts] for part in range(3))
-        return pa.record_batch([*places, *columns], schema=block.schema)
+
+        def as_phrases(firsts: np.ndarray, counts: np.ndarray, *texts: list) -> pa.RecordBatch:
+            owners = order.phrase[firsts]
+            starts = block["start"].to_numpy()[owners] + order.offset[firsts]
+            columns = [block["key"].take(owners), starts, counts, *texts]
+            return pa.record_batch(columns, schema=block.schema)
+
+        firsts, counts = order.runs(order.repeated)
+        nulls = [None] * len(firsts)
+        yield as_phrases(firsts, counts, nulls, nulls, nulls)
+        firsts, counts = order.runs(order.first & at_edge)
+        heads = [heads[own][at:] for own, at in zip(order.phrase[firsts], order.offset[firsts])]
+        tails = [tails[own] for own in order.phrase[firsts]]
+        yield as_phrases(firsts, counts, heads, tails, list(map(next_order, heads, tails)))
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BLOCK_PHRASES):
             yield batch.filter(batch["order"].is_null())
             if block := batch.filter(batch["order"].is_valid()):
-                yield compare(block)
+                yield from compare(block)
 
     place = ["order", "key", "start"]
     in_order = phrases.repartitionByRange(*place).sortWithinPartitions(*place)
@@ -219,14 +221,17 @@ def remove_repeats(
 
     Strings never cross documents. They may overlap or lie in one document, are judged on the input,
     and all of their occurrences go. So repeated rows lose all of their text, unless it is shorter
-    than a window. A null text is an empty one, and a long one is parsed whole.
+    than a window. A null text is an empty one, and a long one is parsed whole. The documents are
+    read twice, so pass stored ones.
     """
     texts = docs.select(
         document_key(id_column, text_column).alias("key"), utf8(column(text_column)).alias("text")
     )
-    phrases = materialize(_with_shared_core(_parsed(texts, parsing)))
-    contested = _contested(phrases, texts, parsing)
-    windows = _wholly_repeated(phrases).union(_partly_repeated(contested, parsing))
+    suspects = materialize(_suspects(_parsed(texts, parsing)))
+    stop = (F.col("start") + F.col("windows") * F.col("copies")).alias("stop")
+    whole = suspects.where("is_repeated").select("key", "start", stop)
+    contested = _with_bytes(suspects.where("is_contested"), texts, parsing)
+    windows = whole.union(_partly_repeated(contested, parsing))
     spans = F.coalesce("spans", F.array().cast("array<struct<start: int, end: int>>"))
     # Both joins with the texts are in this one plan, and read the same shuffle.
     return texts.join(_spans(windows, parsing.window).hint("merge"), "key", "left").select(
