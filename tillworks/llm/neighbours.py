@@ -6,6 +6,7 @@ picks its leaves best bin first, and meets their shards in blocks of bounded siz
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
@@ -20,12 +21,19 @@ from tillworks.llm.rows import column
 from tillworks.llm.workers import broadcast, small_batches
 from tillworks.operators.ordering import top_per_group
 from tillworks.operators.skew import lookup
+from tillworks.session import shuffle_tasks
 from tillworks.sources.frames import empty_frame, materialize
 
 _log = logging.getLogger(__name__)
 
 _NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
-_PROBES = "row bigint, id bigint, vector array<double>, shard bigint, leaves array<int>"
+_ROUTED = (
+    "row bigint, id bigint, vector array<double>, "
+    "route array<struct<first: bigint, last: bigint, leaves: array<int>>>"
+)
+_ROUTE = pa.list_(
+    pa.struct({"first": pa.int64(), "last": pa.int64(), "leaves": pa.list_(pa.int32())})
+)
 _HITS = "query bigint, query_id bigint, vec_id bigint, leaf int, score double"
 _QUERIES_AT_ONCE = 256
 _WIDENING = 1.1
@@ -84,6 +92,24 @@ def _part_of(count: Column) -> Column:
     return F.pmod(F.xxhash64("row"), count)
 
 
+def _route(leaves: Iterator[int], layout: list, visits: int, candidates: int) -> list[tuple]:
+    """Runs of shards, from first to last, with the leaves that a query visits in each of them.
+
+    It takes `visits` leaves, and more while they hold fewer than so many `candidates`.
+    """
+    runs = defaultdict(list)
+    for visited, leaf in enumerate(leaves, 1):
+        size, first, last = layout[leaf]
+        # A leaf may share its first and its last shard with others, and fills those between.
+        for low, high in sorted({(first, first), (first + 1, last - 1), (last, last)}):
+            if size and low <= high:
+                runs[low, high].append(leaf)
+        candidates -= size
+        if visited >= visits and candidates <= 0:
+            break
+    return [(*shards, own) for shards, own in runs.items()]
+
+
 def _best_in_shard(probes: pa.Table, shard: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
     """Each probe's `count` best among the shard's vectors in the leaves that it visits."""
     shard = shard.sort_by("leaf")
@@ -162,8 +188,8 @@ class TreeIndex:
         # The leaves lie end to end, a vector anywhere in its leaf, and shards are equal stretches.
         starts = np.cumsum(sizes) - sizes
         stretch = ceil(self.size / ceil(self.size / settings.shard_rows))
-        ends = np.where(sizes > 0, (starts + sizes - 1) // stretch + 1, 0)
-        self._leaves = spark.sparkContext.broadcast(np.c_[sizes, starts // stretch, ends].tolist())
+        extents = np.c_[sizes, starts // stretch, (starts + sizes - 1) // stretch]
+        self._leaves = spark.sparkContext.broadcast(extents.tolist())
         layout = counted.append_column("start", pa.array(starts).take(counted["leaf"]))
         place = F.col("start") + _part_of(F.col("count"))
         self._sharded = filed.join(F.broadcast(spark.createDataFrame(layout)), "leaf").select(
@@ -176,22 +202,16 @@ class TreeIndex:
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, 16):
-                routes: dict[tuple[int, int], list[int]] = {}
-                for number, query in enumerate(_matrix(batch["vector"])):
-                    candidates = 0
-                    for visited, leaf in enumerate(tree.value.best_leaves(query), 1):
-                        size, first_shard, end_shard = layout.value[leaf]
-                        for shard in range(first_shard, end_shard):
-                            routes.setdefault((number, shard), []).append(leaf)
-                        candidates += size
-                        if visited >= visits and candidates >= enough:
-                            break
-                numbers, shards = np.array(list(routes), np.int64).reshape(-1, 2).T
-                leaves = pa.array(routes.values(), pa.list_(pa.int32()))
-                routed = batch.take(numbers).append_column("shard", pa.array(shards))
-                yield routed.append_column("leaves", leaves)
-
-        return materialize(queries.mapInArrow(route, _PROBES))
+                routes = [
+                    _route(tree.value.best_leaves(query), layout.value, visits, enough)
+                    for query in _matrix(batch["vector"])
+                ]
+                yield batch.append_column("route", pa.array(routes, _ROUTE))
+
+        spread = queries.repartition(shuffle_tasks(queries.sparkSession), "row")
+        routed = spread.mapInArrow(route, _ROUTED).select(*queries.columns, F.inline("route"))
+        shard = F.explode(F.sequence("first", "last")).alias("shard")
+        return materialize(routed.select(*queries.columns, shard, "leaves"))
 
     def _nearest(self, queries: DataFrame, count: int, visits: int) -> DataFrame:
         """The `count` best hits of each query within its first `visits` leaves, by `place`."""
