@@ -98,11 +98,10 @@ def revised_versions(stored: DataFrame, observations: DataFrame, earliest: DataF
 
     Before that, the start of each `stored` version stands for all of its observations.
     """
-    kept = (
-        lookup(stored, earliest, ["customer_id"], "inner")
-        .where(F.col("valid_from") < F.col("since"))
-        .select("customer_id", F.col("valid_from").alias("observed_at"), *TRACKED)
+    starts = stored.select("customer_id", F.col("valid_from").alias("observed_at"), *TRACKED)
+    both = observations.withColumn("is_start", F.lit(False)).unionByName(
+        starts.withColumn("is_start", F.lit(True)), allowMissingColumns=True
     )
-    recent = lookup(observations, earliest, ["customer_id"], "inner")
-    recent = recent.where(F.col("observed_at") >= F.col("since")).drop("since")
-    return versions(recent.unionByName(kept, allowMissingColumns=True))
+    counts = F.col("is_start") == (F.col("observed_at") < F.col("since"))
+    chosen = lookup(both, earliest, ["customer_id"], "inner", where=counts)
+    return versions(chosen.select(*observations.columns))

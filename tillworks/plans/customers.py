@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.masks import Mask
-from tillworks.functions.times import date_literal
+from tillworks.functions.times import date_literal, is_one_of
 from tillworks.operators import accounts, history
 from tillworks.operators.customer_value import lifetime_totals
 from tillworks.schemas import ACCOUNT
-from tillworks.sources.frames import materialize, materialized
+from tillworks.sources.frames import materialize
 from tillworks.sources.lakehouse import Lakehouse
 from tillworks.sources.tables import DatedTable, create_view, distinct_values
 from tillworks.sources.upserts import MergedTable
@@ -96,13 +96,14 @@ class AccountHistory:
     def merge(self, updates: DataFrame) -> None:
         """Splice each delivery (`ds`) into the dimension, from the oldest to the newest."""
         usable = updates.where(accounts.is_usable_update()).select(*self._edits.read().columns)
-        for delivery in distinct_values(usable, "ds"):
-            self._edits.replace_partitions(usable.where(F.col("ds") == date_literal(delivery)))
-            arriving = history.edit_observations(self._edits.read_dates([delivery]))
-            known = history.edit_observations(self._edits.read())
-            with materialized(history.earliest_observations(arriving)) as earliest:
-                stored = self.dimension.read()
-                self.dimension.upsert(history.revised_versions(stored, known, earliest))
+        waiting = distinct_values(usable, "ds")
+        self._edits.replace_partitions(usable)
+        edits = self._edits.read()
+        while waiting:
+            arriving = edits.where(F.col("ds") == date_literal(waiting.pop(0)))
+            earliest = history.earliest_observations(history.edit_observations(arriving))
+            known = history.edit_observations(edits.where(~is_one_of(F.col("ds"), waiting)))
+            self.dimension.upsert(history.revised_versions(self.dimension.read(), known, earliest))
 
 
 def create_masked_view(
