@@ -92,6 +92,12 @@ def test_placeholders_and_the_corpuss_own_words_are_left_alone(spark):
     assert credentials(spark, texts) == [[]] * len(texts)
 
 
+def test_an_assigned_value_is_reported_with_its_cost_however_weak(spark):
+    (row,) = find_secrets(table(spark, [(1, "passwd: Dragon1999", "a")])).collect()
+    (secret,) = row.secrets
+    assert (secret.kind, secret.patterns) == ("assign", "word+date") and secret.bits < 20
+
+
 def test_a_much_copied_secret_does_not_become_a_word(spark):
     assert credentials(spark, ["token: vjqkzpwmfh"] * 50) == [["vjqkzpwmfh"]] * 50
 

@@ -110,6 +110,9 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
 def _findings(text: str, ranks: Mapping[str, int], min_bits: float) -> list[tuple]:
     found, costs = [], {}
     for kind, start, end in _candidates(text):
+        if kind in ("access", "hex"):
+            found.append((kind, start, end, None, None))
+            continue
         if (value := text[start:end]) not in costs:
             bits, segments = guess_cost(value, ranks)
             costs[value] = bits, "+".join(segment.pattern for segment in segments)
@@ -121,8 +124,8 @@ def _findings(text: str, ranks: Mapping[str, int], min_bits: float) -> list[tupl
 def find_secrets(
     docs: DataFrame, limits: GuessLimits = GuessLimits(), *, text_column: str = "text"
 ) -> DataFrame:
-    """Add `secrets`: each one's `kind`, `start` and `end` in code points, the `bits` that guessing
-    it costs, and the `patterns` of its cheapest segmentation.
+    """Add `secrets`: each one's `kind`, and `start` and `end` in code points. A value in a
+    credential's context also has the `bits` that guessing it costs, and its cheapest `patterns`.
 
     Three kinds are found by shape, whatever they cost: a value of six or more characters that is
     assigned to a secret's name, an access key, and 24 or more hex digits. A 'credential' is any
