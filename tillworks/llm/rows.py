@@ -25,11 +25,10 @@ def document_key(id_column: str, *content_columns: str) -> Column:
     It is a struct, and structs compare null fields as equal. Keys sort by id, nulls last.
     """
     content = [part for name in content_columns for part in (column(name), F.isnull(column(name)))]
-    return F.struct(
-        F.isnull(column(id_column)).alias("lacks_id"),
-        column(id_column).alias("id"),
-        F.xxhash64(*content).alias("content"),
-    )
+    own_id = column(id_column)
+    fields = {"lacks_id": F.isnull(own_id), "id": own_id, "content": F.xxhash64(*content)}
+    # Stored keys come back nullable. A key that isn't would be cast to match, and shuffled anew.
+    return F.struct(*(F.nullif(own, F.lit(None)).alias(name) for name, own in fields.items()))
 
 
 def with_findings(
