@@ -74,6 +74,8 @@ def _tokenized(texts: DataFrame, encoder: TextEncoder, end_id: int, curve: Curve
                     "ids": [ids + end for ids in packed],
                 }
             )
+        # The worker may now sit idle beside tasks that need the memory.
+        pa.default_memory_pool().release_unused()
 
     key_type = texts.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, curve_key bigint, doc_tokens bigint, ids binary"
