@@ -1,9 +1,13 @@
 """Each stage of the corpus pipeline on planted and odd documents, and all of them in a row."""
 
+import re
+from itertools import takewhile
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.compare import physical_plan
 from tests.llm import corpus
 from tests.llm.corpus import bag, prose, table
 from tillworks.sources.frames import materialize
@@ -59,6 +63,16 @@ def test_a_stage_takes_odd_rows_and_clashing_columns(spark, name, ids):
     assert bag(result.select("doc_id")) == bag((doc_id,) for doc_id in ids)
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
+def test_a_stage_shuffles_its_texts_once(spark, configure, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = materialize(table(spark, planted_documents()))
+    steps = physical_plan(dict(corpus_pipeline.STAGES)[name](spark, docs, "")).splitlines()
+    (scan,) = (place for place, step in enumerate(steps) if "FileScan parquet [doc_id" in step)
+    branch = takewhile(lambda step: not re.search("Join|Scan", step), reversed(steps[:scan]))
+    assert sum("Exchange" in step for step in branch) == 1
+
+
 def test_mixing_takes_odd_rows_and_clashing_columns(spark):
     docs = corpus.with_clashing(table(spark, corpus.odd_documents()), "taken")
     mixed = corpus_pipeline.mix_to_weights(spark, docs, "")

@@ -1,5 +1,6 @@
 """The corpus queries over the whole sample tables, against plain Python."""
 
+import re
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -10,11 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tests.compare import results_of
+from tests.compare import physical_plan, results_of
 from tests.llm import plain
 from tests.llm.corpus import bag, words
 from tillworks.llm import queries, settings
 from tillworks.llm.tokens import tokenizer_file
+from tillworks.sources.frames import Step
 
 
 def on_sample(query):
@@ -148,3 +150,26 @@ def test_secret_spans(result):
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(",")) and bool(row.spans) == bool(listed)
     assert not shapes and any("credential" in row.spans for row in result.rows)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.document_quality,
+        queries.source_mix,
+        queries.boilerplate_removal,
+        queries.url_verdicts,
+        queries.document_shards,
+    ],
+)
+def test_no_step_needs_python_workers_or_a_cross_join(spark, data_dirs, monkeypatch, query):
+    plans, store = [], Step.__init__
+
+    def record(step, rows, *options):
+        plans.append(physical_plan(rows))
+        store(step, rows, *options)
+
+    monkeypatch.setattr(Step, "__init__", record)
+    plans.append(physical_plan(query(spark, data_dirs["sample"])))
+    assert len(plans) > 1
+    assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", " ".join(plans))
