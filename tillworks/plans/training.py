@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,7 @@ from tillworks.ml.model import CALIBRATION_BINS, ChurnModel
 from tillworks.ml.split import TEST_FIFTH, part, stratified_split
 from tillworks.operators import features
 from tillworks.reporting import log, log_table
+from tillworks.session import side_by_side
 from tillworks.sources.frames import materialize
 from tillworks.sources.lakehouse import Lakehouse
 
@@ -61,9 +63,13 @@ def train_churn_model(
 ) -> Training:
     """Fit the model on silver, report how it does, and save it in place of the previous one."""
     training = fit_forest(lake.silver.lines(), holdout_days, horizon_days)
-    log_table("Test measures", training.test_report().collect())
-    log_table("Feature importances", training.model.importances(lake.spark).collect())
-    training.model.save(lake.spark, lake.churn_model_path)
+
+    def report() -> None:
+        log_table("Test measures", training.test_report().collect())
+        log_table("Feature importances", training.model.importances(lake.spark).collect())
+
+    save = partial(training.model.save, lake.spark, lake.churn_model_path)
+    side_by_side(lake.spark, [report, save])
     return training
 
 

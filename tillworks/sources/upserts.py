@@ -12,6 +12,7 @@ from tillworks.sources.frames import as_declared, empty_frame
 from tillworks.sources.tables import Table, create_view
 
 _BUCKETS = 4
+_DAY_WRITERS = 8
 
 
 class KeyedTable:
@@ -59,8 +60,8 @@ class KeyedTable:
 class MergedTable(KeyedTable):
     """A table that holds only its current rows. An upsert rewrites the partitions that it touches.
 
-    It is partitioned by the day of its first key if that is a date or a time, and otherwise by a
-    hash of the keys. It takes one writer at a time.
+    Figures whose first key is a date or a time are partitioned by its day, and all other tables by
+    a hash of the keys. It takes one writer at a time.
     """
 
     def __init__(
@@ -93,13 +94,17 @@ class MergedTable(KeyedTable):
             return
         changes = self._placed(rows).persist()
         try:
-            (partition,) = map(F.col, self.stored.partition_by)
-            values = changes.agg(F.collect_set(partition)).first()[0]
+            self._merge(changes)
+        finally:
+            changes.unpersist()
+
+    def _merge(self, changes: DataFrame) -> None:
+        (partition,) = map(F.col, self.stored.partition_by)
+        count, values = changes.agg(F.count("*"), F.collect_set(partition)).first()
+        if count:
             is_touched = is_one_of(partition, values) if self._by_day else partition.isin(values)
             held = self.stored.read().where(is_touched | partition.isNull())
             self._replace_partitions(merge_upsert(held, changes, self.keys))
-        finally:
-            changes.unpersist()
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         (name,) = self.stored.partition_by
@@ -108,8 +113,12 @@ class MergedTable(KeyedTable):
         return as_declared(rows, self.schema).withColumn(name, partition)
 
     def _replace_partitions(self, rows: DataFrame) -> None:
-        # Without rebalancing, every upsert would leave a partition in more files than it found.
-        self.stored.replace_partitions(rows.hint("rebalance", *self.stored.partition_by))
+        # Ungathered, every upsert would leave a partition in more files than it found. Days are
+        # many and small, and a bucket may be large enough to need several tasks.
+        if self._by_day:
+            self.stored.replace_partitions(rows.repartition(_DAY_WRITERS, "day"))
+        else:
+            self.stored.replace_partitions(rows.hint("rebalance", "bucket"))
 
 
 class AppendedTable(KeyedTable):
