@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, line, lines_frame, payload
 from tests.compare import assert_same_rows, results_of, sql_records
-from tillworks.errors import MissingInputError
+from tillworks.errors import JobError, MissingInputError
 from tillworks.ml.serving import answer_requests
 from tillworks.operators import sales
 from tillworks.operators.events import decode_orders
@@ -202,6 +202,14 @@ def test_customer_features_keep_no_history_in_their_state(spark, lake, topic):
     assert_same_rows(held, zip([None, "1001", "8", "9"]))
 
 
+def test_an_appended_table_is_not_carried_on_without_its_checkpoint(spark, lake, topic):
+    totals = live_tables.INVOICE_TOTALS
+    totals.table(lake).upsert(frame(spark, totals.schema, [{"invoice_id": "1"}]), batch=7)
+    send(topic, "10:00")
+    with pytest.raises(JobError, match="no checkpoint"):
+        totals.catch_up(lake, decode_orders(topic.stream()))
+
+
 def test_deduplication_remembers_a_long_line_by_a_short_key(spark, lake, topic):
     for price in (0.0, -0.0):
         message = {"payload": payload(description="x" * 5000, price=price), "arrived_at": NOON}

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.errors import JobError
 from tillworks.functions.measures import money_sum
 from tillworks.operators.reconcile import prefer_batch
 from tillworks.operators.skew import lookup
@@ -39,6 +40,8 @@ class LiveTable:
         self, lake: Lakehouse, *inputs: object, interval: str | None = runner.REFRESH_INTERVAL
     ) -> StreamingQuery:
         """Start or resume the job that upserts the changed rows after every micro-batch."""
+        if not files.exists(lake.spark, lake.checkpoint_path(self.name)):
+            self._begin(lake)
         writer = self.aggregate(*inputs).writeStream.outputMode("update")
         writer = writer.foreachBatch(partial(self._store, lake))
         return runner.start(lake, self.name, writer, interval, self._settings)
@@ -48,6 +51,9 @@ class LiveTable:
         runner.finish(self.start(lake, *inputs, interval=runner.CATCH_UP))
         return self.table(lake).read()
 
+    def _begin(self, lake: Lakehouse) -> None:
+        """What has to be done before the job's first start."""
+
     def _store(self, lake: Lakehouse, changed: DataFrame, batch: int) -> None:
         self.table(lake).upsert(changed)
 
@@ -60,6 +66,11 @@ class ScatteredLiveTable(LiveTable):
     def table(self, lake: Lakehouse) -> AppendedTable:
         return lake.appended_gold(self.name, self.schema, self.keys)
 
+    def _begin(self, lake: Lakehouse) -> None:
+        # Batches would count from 0 again, and lose to the rows that are there.
+        if not self.table(lake).stored.read().where(F.col("batch") >= 0).isEmpty():
+            raise JobError(f"{self.name} has rows but no checkpoint; move it aside to start anew")
+
     def _store(self, lake: Lakehouse, changed: DataFrame, batch: int) -> None:
         self.table(lake).upsert(changed, batch)
 
@@ -88,14 +99,8 @@ class CustomerFeatures(ScatteredLiveTable):
     def _invoice_index(self, lake: Lakehouse) -> Table:
         return lake.beside_silver("customer_invoices", "customer_id string, invoice_id string")
 
-    def start(
-        self, lake: Lakehouse, *inputs: object, interval: str | None = runner.REFRESH_INTERVAL
-    ) -> StreamingQuery:
-        if not files.exists(lake.spark, lake.checkpoint_path(self.name)):
-            self._freeze_history(lake)
-        return super().start(lake, *inputs, interval=interval)
-
-    def _freeze_history(self, lake: Lakehouse) -> None:
+    def _begin(self, lake: Lakehouse) -> None:
+        super()._begin(lake)
         last_purchase = F.max("last_purchase").alias("last_purchase")
         invoices = self._invoice_index(lake).replace(
             aggregates.purchases(lake.silver.lines())
