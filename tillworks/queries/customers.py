@@ -82,7 +82,7 @@ def analyst_customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     customers.import_accounts(lake, read_extract(spark, data_dir, "crm_customers"))
     customers.publish_customer_mart(lake, "customer_mart")
     customers.merge_corrections(lake, read_extract(spark, data_dir, "customer_updates"))
-    return spark.newSession().table("default.customer_mart")
+    return lake.gold("analyst_copy").replace(spark.newSession().table("default.customer_mart"))
 
 
 ANALYST_CUSTOMER_MART_SQL = f"""
