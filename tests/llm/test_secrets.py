@@ -4,6 +4,7 @@ Every password, key and token here is made up for the tests and opens nothing.
 """
 
 import random
+import tracemalloc
 from functools import cache
 from math import log2
 
@@ -49,7 +50,7 @@ def test_each_pattern_is_recognised(value, expected):
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from("pass word 1999 12 qwe aa z 7".split()), max_size=7).map("".join))
 def test_no_segmentation_is_cheaper(value):
-    known = patterns(value, RANKS)
+    known = list(patterns(value, RANKS))
 
     @cache
     def cheapest(start: int) -> float:
@@ -113,3 +114,15 @@ def test_clashing_columns_and_an_empty_table(spark):
     docs = corpus.with_clashing(table(spark, corpus.odd_documents()), "secrets", "word")
     corpus.assert_clashing_kept(find_secrets(docs))
     assert find_secrets(table(spark, [])).select("secrets").isEmpty()
+
+
+def test_a_long_value_full_of_patterns_needs_little_memory():
+    value = "sd" * 2500
+    tracemalloc.start()
+    try:
+        _, segments = guess_cost(value, RANKS)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [segment[:3] for segment in segments] == [("repeat", 0, len(value))]
+    assert peak_bytes < 50 * len(value)

@@ -4,10 +4,14 @@ Costs are bits, the binary logarithm of a number of guesses. The approach is tha
 "zxcvbn: Low-Budget Password Strength Estimation", 2016.
 """
 
+import heapq
 import re
 import string
-from collections.abc import Iterator, Mapping
+from array import array
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import pairwise
 from math import inf, log2
+from operator import attrgetter
 from typing import NamedTuple
 
 LONGEST_WORD = 24
@@ -33,6 +37,12 @@ _KEYS = {
     if key != " "
 }
 _STEPS = {(0, 1), (0, -1), (1, 0), (1, -1), (-1, 0), (-1, 1)}
+_STEP_BETWEEN = {
+    (key, other): step
+    for key, (row, place) in _KEYS.items()
+    for other, (other_row, other_place) in _KEYS.items()
+    if (step := (other_row - row, other_place - place)) in _STEPS
+}
 _DAY, _MONTH, _YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])", "(?:19|20)?[0-9]{2}"
 _DATE = re.compile(
     rf"{_DAY}([-/._]?){_MONTH}\1{_YEAR}|{_MONTH}([-/._]?){_DAY}\2{_YEAR}"
@@ -57,18 +67,16 @@ def _blind_bits(character: str) -> float:
     return log2(33 if character.isascii() else 100)
 
 
-def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
+def _words(value: str, lowered: str, spelling: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
     """Dictionary words cost their rank, and a bit for each look-alike and unusual capital."""
-    lowered = value.translate(_LOWER_CASE)
-    for spelling in dict.fromkeys((lowered, lowered.translate(_LOOK_ALIKES))):
-        for start in range(len(value)):
-            for end in range(start + 2, min(start + LONGEST_WORD, len(value)) + 1):
-                if rank := ranks.get(spelling[start:end]):
-                    written = value[start:end]
-                    is_usual = written.istitle() or written.isupper()
-                    capitals = 1 if is_usual else sum(map(str.isupper, written))
-                    swaps = sum(a != b for a, b in zip(spelling[start:end], lowered[start:end]))
-                    yield Segment("word", start, end, log2(rank) + capitals + swaps)
+    for start in range(len(value)):
+        for end in range(start + 2, min(start + LONGEST_WORD, len(value)) + 1):
+            if rank := ranks.get(spelling[start:end]):
+                written = value[start:end]
+                is_usual = written.istitle() or written.isupper()
+                capitals = 1 if is_usual else sum(map(str.isupper, written))
+                swaps = sum(a != b for a, b in zip(spelling[start:end], lowered[start:end]))
+                yield Segment("word", start, end, log2(rank) + capitals + swaps)
 
 
 def _dates(value: str) -> Iterator[Segment]:
@@ -83,25 +91,23 @@ def _dates(value: str) -> Iterator[Segment]:
                 yield Segment("date", start, end, log2(366 * len(_YEARS) * separators))
 
 
-def _runs(holds: list[bool]) -> Iterator[tuple[int, int]]:
+def _runs(holds: Iterable[bool]) -> Iterator[tuple[int, int]]:
     """The start and end of each longest run of true values."""
     return (run.span() for run in re.finditer(b"\x01+", bytes(holds)))
 
 
-def _repeats(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
+def _repeats(value: str, width: int, ranks: Mapping[str, int]) -> Iterator[Segment]:
     """A unit written several times in a row costs the unit and the number of times."""
-    for width in range(1, min(_LONGEST_UNIT, len(value) // 2) + 1):
-        for start, end in _runs([a == b for a, b in zip(value, value[width:])]):
-            if (times := (end - start) // width + 1) > 1:
-                bits = guess_cost(value[start : start + width], ranks)[0] + log2(times)
-                yield Segment("repeat", start, start + times * width, bits)
+    for start, end in _runs(a == b for a, b in zip(value, value[width:])):
+        if (times := (end - start) // width + 1) > 1:
+            bits = guess_cost(value[start : start + width], ranks)[0] + log2(times)
+            yield Segment("repeat", start, start + times * width, bits)
 
 
 def _walks(value: str) -> Iterator[Segment]:
     """Three or more neighbouring keys cost the first key, the length and each new direction."""
-    keys = [_KEYS.get(character) for character in value]
-    steps = [a and b and (b[0] - a[0], b[1] - a[1]) for a, b in zip(keys, keys[1:])]
-    for first, last in _runs([step in _STEPS for step in steps]):
+    steps = [_STEP_BETWEEN.get(keys) for keys in pairwise(value)]
+    for first, last in _runs(step is not None for step in steps):
         for start in range(first, last):
             directions = 1
             for step in range(start + 1, min(start + LONGEST_WORD, last)):
@@ -110,32 +116,51 @@ def _walks(value: str) -> Iterator[Segment]:
                 yield Segment("walk", start, step + 2, log2(guesses))
 
 
-def patterns(value: str, ranks: Mapping[str, int]) -> list[Segment]:
-    """Every part of the value that is a word, a date, a repeat or a keyboard walk."""
-    return [*_words(value, ranks), *_dates(value), *_repeats(value, ranks), *_walks(value)]
+def patterns(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
+    """Every part of the value that is a word, a date, a repeat or a keyboard walk, by start."""
+    lowered = value.translate(_LOWER_CASE)
+    spellings = dict.fromkeys((lowered, lowered.translate(_LOOK_ALIKES)))
+    widths = range(1, min(_LONGEST_UNIT, len(value) // 2) + 1)
+    return heapq.merge(
+        *(_words(value, lowered, spelling, ranks) for spelling in spellings),
+        _dates(value),
+        *(_repeats(value, width, ranks) for width in widths),
+        _walks(value),
+        key=attrgetter("start"),
+    )
 
 
 def guess_cost(value: str, ranks: Mapping[str, int]) -> tuple[float, list[Segment]]:
     """The least cost of the whole value and the segments that give it, in time linear in length.
 
     `ranks` numbers the dictionary's lower-case words from 1. What fits no pattern is guessed by
-    brute force, a character at a time. Every segment costs one more bit.
+    brute force, a character at a time. Every segment costs one more bit. Patterns are weighed as
+    they are found, since a long value can have dozens of them for each character.
     """
-    ending_at: dict[int, list[Segment]] = {}
-    for segment in patterns(value, ranks):
-        ending_at.setdefault(segment.end, []).append(segment)
-    least, last = [0.0], [None]
-    span = Segment("brute", 0, 0, inf)
-    for end, character in enumerate(value, 1):
+    # For each length of prefix: its least cost, and the start and pattern of its last segment.
+    places = len(value) + 1
+    least, starts, names = array("d", [inf]) * places, array("q", [0]) * places, [""] * places
+    least[0] = 0.0
+
+    def offer(segment: Segment) -> None:
+        pattern, start, end, bits = segment
+        if (total := least[start] + bits + _SEGMENT_BITS) < least[end]:
+            least[end], starts[end], names[end] = total, start, pattern
+
+    known = patterns(value, ranks)
+    upcoming, span = next(known, None), Segment("brute", 0, 0, inf)
+    for at, character in enumerate(value):
+        while upcoming and upcoming.start == at:
+            offer(upcoming)
+            upcoming = next(known, None)
         # The best brute-force span up to here either goes on or starts after the best so far.
-        if least[end - 1] < least[span.start] + span.bits:
-            span = Segment("brute", end - 1, end - 1, 0.0)
-        span = Segment("brute", span.start, end, span.bits + _blind_bits(character))
-        best = min([*ending_at.get(end, ()), span], key=lambda own: least[own.start] + own.bits)
-        least.append(least[best.start] + best.bits + _SEGMENT_BITS)
-        last.append(best)
+        if least[at] < least[span.start] + span.bits:
+            span = Segment("brute", at, at, 0.0)
+        span = Segment("brute", span.start, at + 1, span.bits + _blind_bits(character))
+        offer(span)
     chosen, end = [], len(value)
     while end:
-        chosen.append(last[end])
-        end = last[end].start
+        start = starts[end]
+        chosen.append(Segment(names[end], start, end, least[end] - least[start] - _SEGMENT_BITS))
+        end = start
     return least[-1], chosen[::-1]
