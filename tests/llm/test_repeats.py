@@ -6,17 +6,20 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm import corpus, plain
 from tests.llm.corpus import bag, prose, table
 from tillworks.llm.phrases import Parsing, suffix_ranks
 from tillworks.llm.repeats import remove_repeats
+from tillworks.operators import skew
 
 
-def assert_exact(docs, rows, parsing: Parsing) -> None:
-    result = remove_repeats(docs, parsing).collect()
+def assert_exact(docs, rows, parsing: Parsing) -> list:
+    result = remove_repeats(docs, parsing).withColumn("task", F.spark_partition_id()).collect()
     found = [(row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), row.kept) for row in result]
     assert bag(found) == bag(plain.without_repeats(rows, parsing.window))
+    return result
 
 
 @settings(deadline=None, database=None)
@@ -73,6 +76,17 @@ def test_a_passage_in_every_document(spark, many_partitions):
     assert_exact(table(spark, rows), rows, Parsing())
 
 
+def test_a_row_that_is_a_third_of_the_table_spreads_over_tasks(
+    spark, configure, monkeypatch, many_partitions
+):
+    configure("spark.sql.shuffle.partitions", "16")
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    rows = [(None, prose("hot"), "a")] * 300 + [(n, prose(n), "a") for n in range(100, 700)]
+    rows += [(700, f"{prose(700)} {prose('hot', 40)}", "a"), *corpus.odd_documents()]
+    result = assert_exact(table(spark, rows), rows, Parsing())
+    assert len({row.task for row in result if row.doc_id is None and row.spans}) > 1
+
+
 def test_an_empty_table(spark):
     assert_exact(table(spark, []), [], Parsing())
 

@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.phrases import BlockOrder, Parsing, shared_with_edges
-from tillworks.llm.rows import column, document_key
+from tillworks.llm.rows import column, document_key, may_be_hot
 from tillworks.llm.text import let, utf8
 from tillworks.llm.workers import small_batches
+from tillworks.operators.ordering import top_per_group
+from tillworks.operators.skew import salted_join
 from tillworks.sources.frames import materialize
 
 _PLACE = ["start", "lead", "windows"]
@@ -199,6 +201,14 @@ def _spans(windows: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _repeated_spans(suspects: DataFrame, texts: DataFrame, parsing: Parsing) -> DataFrame:
+    """The `spans` of each `key`. The `texts` must hold a repeated row at least twice."""
+    stop = (F.col("start") + F.col("windows") * F.col("copies")).alias("stop")
+    whole = suspects.where("is_repeated").select("key", "start", stop)
+    contested = _with_bytes(suspects.where("is_contested"), texts, parsing)
+    return _spans(whole.union(_partly_repeated(contested, parsing)), parsing.window)
+
+
 def _outside(text: Column, spans: Column) -> Column:
     """The bytes between the spans. As strings they are only joined, and never decoded."""
     starts = F.array_prepend(spans["end"], 0)
@@ -221,20 +231,23 @@ def remove_repeats(
 
     Strings never cross documents. They may overlap or lie in one document, are judged on the input,
     and all of their occurrences go. So repeated rows lose all of their text, unless it is shorter
-    than a window. A null text is an empty one, and a long one is parsed whole. The documents are
-    read twice, so pass stored ones.
+    than a window; however many they are, they spread over tasks. A null text is an empty one, and
+    a long one is parsed whole. The documents are read more than once, so pass stored ones.
     """
-    texts = docs.select(
-        document_key(id_column, text_column).alias("key"), utf8(column(text_column)).alias("text")
-    )
+    key = document_key(id_column, text_column)
+    texts = docs.select(key.alias("key"), utf8(column(text_column)).alias("text"))
     suspects = materialize(_suspects(_parsed(texts, parsing)))
-    stop = (F.col("start") + F.col("windows") * F.col("copies")).alias("stop")
-    whole = suspects.where("is_repeated").select("key", "start", stop)
-    contested = _with_bytes(suspects.where("is_contested"), texts, parsing)
-    windows = whole.union(_partly_repeated(contested, parsing))
+    if may_be_hot(docs, key):
+        # Two of a repeated row make all its windows repeats. Every one of them gets the result.
+        at_most_twice = top_per_group(texts, ["key"], ["key"], 2)
+        found = salted_join(
+            texts, _repeated_spans(suspects, at_most_twice, parsing), ["key"], "left"
+        )
+    else:
+        # Both joins with the texts are in this one plan, and read the same shuffle.
+        found = texts.join(_repeated_spans(suspects, texts, parsing).hint("merge"), "key", "left")
     spans = F.coalesce("spans", F.array().cast("array<struct<start: int, end: int>>"))
-    # Both joins with the texts are in this one plan, and read the same shuffle.
-    return texts.join(_spans(windows, parsing.window).hint("merge"), "key", "left").select(
+    return found.select(
         F.col("key.id").alias("doc_id"),
         F.length("text").cast("bigint").alias("n_bytes"),
         spans.alias("spans"),

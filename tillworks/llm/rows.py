@@ -31,6 +31,14 @@ def document_key(id_column: str, *content_columns: str) -> Column:
     return F.struct(*(F.nullif(own, F.lit(None)).alias(name) for name, own in fields.items()))
 
 
+def may_be_hot(rows: DataFrame, key: Column) -> bool:
+    """Whether a `document_key` may be in a large share of the rows.
+
+    It can be only if its id is, and ids can be sampled without reading any text.
+    """
+    return bool(hot_keys(rows, F.xxhash64(key["id"])))
+
+
 def with_findings(
     rows: DataFrame,
     key: Column,
@@ -48,8 +56,7 @@ def with_findings(
         F.col("key").alias(own), F.struct(*findings.drop("key").columns).alias(found)
     )
     keyed, source = rows.withColumn(own, key), rows if source is None else source
-    # A key can be hot only if its id is, and ids can be sampled without reading any text.
-    if hot_keys(source, F.xxhash64(key["id"])):
+    if may_be_hot(source, key):
         joined = salted_join(keyed, packed, [own], "left", source=source.select(key.alias(own)))
     else:
         joined = keyed.join(packed, own, "left")
