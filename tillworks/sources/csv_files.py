@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tillworks.errors import MissingInputError, QualityError
 from tillworks.functions.text import csv_fields, decimal_number, non_empty, whole_number
 from tillworks.functions.times import by_date
 from tillworks.schemas import HEADER, RAW_FIELDS, RAW_LINE
+from tillworks.session import size_setting
 from tillworks.sources import files
 from tillworks.sources.frames import empty_frame, small_frame
 from tillworks.sources.tables import date_folder, stored_dates
@@ -26,6 +28,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A line that is one whole record, and that Spark reads alike whether or not it splits the file.
+_FIELD = r'(?:"(?:[^"\r]++|"")*+"|(?!")[^,\r]*+)'
+_WHOLE_RECORD = rf"^(?:(?![\x00-\x20]*+\z){_FIELD}(?:,{_FIELD})*+)?\r?\z"
+# The endings of compressed files that can be read only from their start.
+_UNSPLITTABLE = (".deflate", ".gz", ".lz4", ".snappy", ".zst")
+
 # How long a part of a file should be to be worth a task, and not too much for one.
 _MIN_PART_LINES = 20_000
 _MAX_PART_LINES = 1_000_000
@@ -56,12 +64,21 @@ def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_DIALECT).csv(path, inferSchema=True)
 
 
+def has_one_record_per_line(spark: SparkSession, folder: str) -> bool:
+    """Whether every line is a whole record and all end alike, told by one parallel scan."""
+    line = F.col("value")
+    is_whole, has_return = line.rlike(_WHOLE_RECORD), line.endswith("\r")
+    is_regular = F.bool_and(is_whole) & (F.bool_and(has_return) == F.bool_or(has_return))
+    return bool(spark.read.text(folder, lineSep="\n").agg(is_regular).first()[0])
+
+
 class LandingZone:
     """Where the source drops each run date's file, whole or in parts, under `ds=YYYY-MM-DD`.
 
-    Quoted fields may hold line breaks. Spark cannot split such a file between tasks, so a large
-    one should come in parts. Unset `multiline` for a source that writes one record per line: its
-    files are then split, and a quote that is left open ends with its line. Unless a `line_end` is
+    Quoted fields may hold line breaks. A file that is too large for one task is scanned for them,
+    and split between tasks if it has none. Spark cannot split one that has, so it should come in
+    parts. Unset `multiline` for a source that writes one record per line: its files are then split
+    without that scan, and a quote that is left open ends with its line. Unless a `line_end` is
     given, that is at any carriage return or line feed.
     """
 
@@ -86,18 +103,10 @@ class LandingZone:
         folders = list(self._folders(run_dates).values())
         if not folders:
             return empty_frame(self.spark, f"{RAW_LINE}, more_fields array<string>, ds date")
-        # Spark hands over the whole text of a record that has other than eight fields.
-        rows = read_raw_csv(
-            self.spark,
-            folders,
-            f"{RAW_LINE}, record string, ds date",
-            basePath=self.path,
-            multiLine=self.multiline,
-            columnNameOfCorruptRecord="record",
-            **({"lineSep": self.line_end} if self.line_end else {}),
-        )
-        more = F.slice(csv_fields(F.col("record")), len(RAW_FIELDS) + 1, F.octet_length("record"))
-        return rows.select(*RAW_FIELDS, more.alias("more_fields"), "ds")
+        by_mode: dict[bool, list[str]] = {}
+        for folder in folders:
+            by_mode.setdefault(self._is_read_whole(folder), []).append(folder)
+        return reduce(DataFrame.union, (self._read(own, whole) for whole, own in by_mode.items()))
 
     def read_snapshots(self, run_dates: Sequence[date]) -> DataFrame:
         """All that the dates' files hold: their rows, each with the file's `header` line."""
@@ -110,6 +119,31 @@ class LandingZone:
         lines = small_frame(self.spark, found.items(), "ds date, line string")
         return dict(lines.select("ds", csv_fields(F.col("line"))).collect())
 
+    def _is_read_whole(self, folder: str) -> bool:
+        if not self.multiline:
+            return False
+        task_bytes = size_setting(self.spark, "spark.sql.files.maxPartitionBytes")
+        return (
+            self.line_end is not None
+            or files.mean_file_bytes(self.spark, folder) <= task_bytes
+            or files.first_data_file(self.spark, folder).endswith(_UNSPLITTABLE)
+            or not has_one_record_per_line(self.spark, folder)
+        )
+
+    def _read(self, folders: Sequence[str], whole: bool) -> DataFrame:
+        # Spark hands over the whole text of a record that has other than eight fields.
+        rows = read_raw_csv(
+            self.spark,
+            folders,
+            f"{RAW_LINE}, record string, ds date",
+            basePath=self.path,
+            multiLine=whole,
+            columnNameOfCorruptRecord="record",
+            **({"lineSep": self.line_end} if self.line_end else {}),
+        )
+        more = F.slice(csv_fields(F.col("record")), len(RAW_FIELDS) + 1, F.octet_length("record"))
+        return rows.select(*RAW_FIELDS, more.alias("more_fields"), "ds")
+
     def _header_lines(self, run_dates: Iterable[date]) -> dict[date, str]:
         found = {}
         for run_date, folder in self._folders(run_dates).items():

@@ -55,6 +55,13 @@ def first_data_file(spark: SparkSession, folder: str) -> str | None:
     return next(data_files(spark, folder), None)
 
 
+def mean_file_bytes(spark: SparkSession, folder: str) -> float:
+    """The mean size of the files in a folder, markers included; 0 if there are none."""
+    system, location = _locate(spark, folder)
+    summary = system.getContentSummary(location)
+    return summary.getLength() / max(summary.getFileCount(), 1)
+
+
 def first_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> set[str]:
     """The first line that is not blank of each of the `data_files`, which may be compressed."""
     system, location = _locate(spark, folder)
