@@ -110,6 +110,13 @@ def test_redaction_hides_overlapping_secrets_once(spark):
     assert [row[0] for row in hidden.collect()] == ["é token=#, pwd: # end", "#", "clean", None]
 
 
+def test_redaction_of_a_long_list_of_keys(spark):
+    keys = "".join(f"é AKIA{n:016}\n" for n in range(40_000))
+    found = find_secrets(table(spark, [(1, keys, "a")]))
+    (hidden,) = found.select(redacted(F.col("text"), F.col("secrets"), "#")).first()
+    assert hidden == "é #\n" * 40_000
+
+
 def test_clashing_columns_and_an_empty_table(spark):
     docs = corpus.with_clashing(table(spark, corpus.odd_documents()), "secrets", "word")
     corpus.assert_clashing_kept(find_secrets(docs))

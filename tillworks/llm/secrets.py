@@ -148,17 +148,26 @@ def find_secrets(
     return docs.withColumn("secrets", scan(F.make_valid_utf8(text)))
 
 
+def _hidden(text: str, secrets: list[dict], mark: str) -> str:
+    shown, at = [], 0
+    for secret in secrets:
+        if secret["start"] >= at:
+            shown.append(text[at : secret["start"]])
+        at = max(at, secret["end"])
+    return mark.join([*shown, text[at:]])
+
+
 def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
-    """The text with one `mark` in place of each secret, or run of overlapping secrets."""
+    """The text with one `mark` in place of each secret, or run of overlapping secrets.
 
-    def hide(state: Column, secret: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, secret["start"] - state["at"])
-        extended = F.concat(state["shown"], before, F.lit(mark))
-        shown = F.when(secret["start"] < state["at"], state["shown"]).otherwise(extended)
-        return F.struct(shown.alias("shown"), F.greatest(state["at"], secret["end"]).alias("at"))
+    A text without secrets, null included, stays as it is. The others are cut in Python, because
+    Spark would walk a text from its start for each secret.
+    """
 
-    def with_rest(state: Column) -> Column:
-        return F.concat(state["shown"], F.substr(text, state["at"] + 1))
+    @F.arrow_udf("string")
+    def hide(texts: pa.Array, findings: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), findings)
+        return pa.array([own and _hidden(own, found.as_py(), mark) for own, found in pairs], "utf8")
 
-    nothing = F.struct(F.lit("").alias("shown"), F.lit(0).alias("at"))
-    return F.aggregate(secrets, nothing, hide, with_rest)
+    exposed = F.when(F.size(secrets) > 0, F.make_valid_utf8(text))
+    return F.coalesce(hide(exposed, secrets), text)
