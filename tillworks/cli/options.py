@@ -46,7 +46,7 @@ OPTIONS = {
     "--history": dict(help="invoice lines loaded before this lakehouse, read in place"),
     "--history-format": dict(default="parquet", help="format of --history, such as delta"),
     "--landing": dict(required=True, help="folder with one ds=YYYY-MM-DD folder per run date"),
-    "--single-line": dict(action="store_true", help="no field holds a line break, so split files"),
+    "--single-line": dict(action="store_true", help="no field holds a line break; skip that scan"),
     "--date": dict(type=date.fromisoformat, nargs="+", help="run dates (default: today)"),
     "--new-lines-only": dict(action="store_true", help="skip lines that silver already holds"),
     "--stop-on-refusal": dict(action="store_true", help="don't train if a file is refused"),

@@ -28,7 +28,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A line that is one whole record, and that Spark reads alike whether or not it splits the file.
 _FIELD = r'(?:"(?:[^"\r]++|"")*+"|(?!")[^,\r]*+)'
 _WHOLE_RECORD = rf"^(?:(?![\x00-\x20]*+\z){_FIELD}(?:,{_FIELD})*+)?\r?\z"
 # The endings of compressed files that can be read only from their start.
@@ -64,10 +63,15 @@ def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_DIALECT).csv(path, inferSchema=True)
 
 
-def has_one_record_per_line(spark: SparkSession, folder: str) -> bool:
+def is_whole_record(line: Column) -> Column:
+    """Whether a line is one record that Spark reads alike whether or not it splits the file."""
+    return line.rlike(_WHOLE_RECORD)
+
+
+def _has_one_record_per_line(spark: SparkSession, folder: str) -> bool:
     """Whether every line is a whole record and all end alike, told by one parallel scan."""
     line = F.col("value")
-    is_whole, has_return = line.rlike(_WHOLE_RECORD), line.endswith("\r")
+    is_whole, has_return = is_whole_record(line), line.endswith("\r")
     is_regular = F.bool_and(is_whole) & (F.bool_and(has_return) == F.bool_or(has_return))
     return bool(spark.read.text(folder, lineSep="\n").agg(is_regular).first()[0])
 
@@ -127,7 +131,7 @@ class LandingZone:
             self.line_end is not None
             or files.mean_file_bytes(self.spark, folder) <= task_bytes
             or files.first_data_file(self.spark, folder).endswith(_UNSPLITTABLE)
-            or not has_one_record_per_line(self.spark, folder)
+            or not _has_one_record_per_line(self.spark, folder)
         )
 
     def _read(self, folders: Sequence[str], whole: bool) -> DataFrame:
