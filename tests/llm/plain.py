@@ -106,7 +106,7 @@ def without_repeats(rows, window: int) -> list[tuple]:
 
 def secrets_by_shape(text: str | None) -> tuple:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in SHAPES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest

@@ -133,3 +133,17 @@ def test_a_long_value_full_of_patterns_needs_little_memory():
         tracemalloc.stop()
     assert [segment[:3] for segment in segments] == [("repeat", 0, len(value))]
     assert peak_bytes < 50 * len(value)
+
+
+def test_an_assignment_spans_its_name_but_only_its_value_is_hidden(spark):
+    texts = ['😀 Token = "abcdef"', f"secret={'1f' * 12}", f"{'1f' * 12}api_key: abcdef"]
+    found = find_secrets(table(spark, [(n, text, "a") for n, text in enumerate(texts)]))
+    rows = found.withColumn("hidden", redacted(F.col("text"), F.col("secrets"), "#"))
+    assert [
+        ([own[:3] for own in row.secrets if own.kind != GUESSED_KIND], row.hidden)
+        for row in rows.orderBy("doc_id").collect()
+    ] == [
+        ([("assign", 2, 17)], '😀 Token = "#"'),
+        ([("assign", 0, 31), ("hex", 7, 31)], "secret=#"),
+        ([("hex", 0, 25), ("assign", 24, 39)], "#pi_key: #"),
+    ]
