@@ -3,10 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import corpus, plain
 from tests.llm.corpus import bag, prose, table
 from tests.llm.plain import all_pairs_components, components, distance, signed
+from tests.work import measured
 from tillworks.llm.simhash import (
     SimHash,
     drop_near_duplicates,
@@ -63,3 +65,12 @@ def test_clashing_columns_and_an_empty_table(spark, operator):
     docs = corpus.with_clashing(table(spark, corpus.odd_documents()), "fingerprint", "root")
     corpus.assert_clashing_kept(operator(docs))
     assert operator(table(spark, [])).isEmpty()
+
+
+def test_signatures_that_no_other_fingerprint_has_are_not_shuffled(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    apart = spark.range(2000).select(F.xxhash64("id").alias("fingerprint"))
+    near = spark.range(5).select(F.xxhash64("id").bitwiseXOR(1 << 40 | 1))
+    with measured(spark) as work:
+        assert len(fingerprint_links(apart.union(near)).collect()) == 5
+    assert 0 < work.shuffled_rows < 16 * 2000

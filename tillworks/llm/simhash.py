@@ -24,6 +24,7 @@ from tillworks.sources.frames import materialize
 
 _BITS = 64
 _HASHES_AT_ONCE = 2**16 - 1
+_PRINTS_PER_TASK = 8192
 
 
 @dataclass(frozen=True)
@@ -81,11 +82,39 @@ def _masks(bit_sets: list) -> Column:
     return F.split(F.lit(",".join(map(str, unsigned.view(np.int64)))), ",").cast("array<bigint>")
 
 
-def _variants(prints: DataFrame, simhash: SimHash) -> DataFrame:
-    """For each fingerprint and `wildcard` bit, the other bits of that bit's segment."""
-    masks = _masks([set(segment) - {bit} for segment in simhash.segments for bit in segment])
-    return prints.select("fingerprint", F.posexplode(masks).alias("wildcard", "mask")).select(
-        "wildcard", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("variant"), "fingerprint"
+def _segment_values(prints: DataFrame, simhash: SimHash) -> DataFrame:
+    """For each fingerprint and `segment`, the `value` of that segment's bits."""
+    cut = prints.select("*", F.posexplode(_masks(simhash.segments)).alias("segment", "mask"))
+    value = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("value")
+    return cut.select("segment", value, "fingerprint")
+
+
+def _shared_signatures(values: DataFrame, simhash: SimHash, tasks: int) -> DataFrame:
+    """Each segment value's `signatures` that several fingerprints have, with their `count`.
+
+    A signature is a `wildcard` bit and the `variant`: the other bits of that bit's segment. Values
+    that share one agree in the half of the segment without the wildcard. So a value is shuffled
+    once for each half, and its many signatures are made and counted where it arrives.
+    """
+    halves = [np.array_split(segment, 2) for segment in simhash.segments]
+    wildcards = F.lit([[half.tolist() for half in own] for own in halves])
+    other_bits = F.array(*(_masks([high.tolist(), low.tolist()]) for low, high in halves))
+    segment, half, value = F.col("segment"), F.col("half"), F.col("value")
+    return (
+        values.groupBy(segment, value)
+        .count()
+        .withColumn("half", F.explode(F.lit([0, 1])))
+        .withColumn("other_half", value.bitwiseAND(other_bits[segment][half]))
+        .repartition(tasks, segment, half, "other_half")
+        .withColumn("wildcard", F.explode(wildcards[segment][half]))
+        .withColumn("variant", F.expr("value & ~shiftleft(1L, wildcard)"))
+        .groupBy(segment, half, "other_half", "wildcard", "variant")
+        # Only two values can have a signature: one with its wildcard bit set, and one without.
+        .agg(F.sum("count").alias("count"), F.array(F.min(value), F.max(value)).alias("values"))
+        .where(F.col("count") > 1)
+        .withColumn("value", F.explode(F.array_distinct("values")))
+        .groupBy(segment, value)
+        .agg(F.collect_list(F.struct("wildcard", "variant", "count")).alias("signatures"))
     )
 
 
@@ -131,11 +160,11 @@ def fingerprint_links(prints: DataFrame, simhash: SimHash = SimHash()) -> DataFr
     Every link is a near pair, and every near pair is connected by links.
     """
     # A fingerprint is a few bytes on disk and gives 64 rows, so its file says little of the work.
-    tasks = shuffle_tasks(prints.sparkSession)
-    variants = _variants(prints.repartition(tasks, "fingerprint"), simhash)
-    signature = ["wildcard", "variant"]
-    buckets = materialize(variants.groupBy(*signature).count().where(F.col("count") > 1))
-    sharing = materialize(lookup(variants, buckets, signature, "inner"))
+    tasks = max(shuffle_tasks(prints.sparkSession), prints.count() // _PRINTS_PER_TASK)
+    values = _segment_values(prints.repartition(tasks, "fingerprint"), simhash)
+    shared = materialize(_shared_signatures(values, simhash, tasks))
+    found = lookup(values, shared, ["segment", "value"], "inner")
+    sharing = materialize(found.select(F.inline("signatures"), "fingerprint"))
     is_crowded = F.col("count") > simhash.max_bucket
     crowd = sharing.where(is_crowded).select("fingerprint").distinct()
     joined = _joined_links(sharing.where(~is_crowded).drop("count"), simhash)
