@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks import schemas
 from tillworks.sources.frames import small_frame
@@ -31,6 +32,17 @@ def lines_frame(spark: SparkSession, lines: Iterable[Mapping]) -> DataFrame:
     return frame(spark, schemas.LOADED_LINE, lines)
 
 
+def invoices_of_five_lines(spark: SparkSession, count: int) -> DataFrame:
+    """So many distinct lines in one partition. Every other invoice is a guest's."""
+    changes = {
+        "invoice_id": "string(id div 5)",
+        "product_id": "string(id % 5)",
+        "customer_id": "if(id div 5 % 2 = 0, string(id div 5), NULL)",
+    }
+    copies = spark.range(count, numPartitions=1).crossJoin(lines_frame(spark, [line()]))
+    return copies.withColumns({name: F.expr(sql) for name, sql in changes.items()}).drop("id")
+
+
 def raw(**changes: str | None) -> dict:
     """The same ordinary line as text fields, with some values changed."""
     values = ("1001", "P1", "mug", "2", "2025-11-24 10:00:00", "5.0", "7", "Norland")

@@ -3,8 +3,9 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import at, frame, line, lines_frame
+from tests.builders import at, frame, invoices_of_five_lines, line, lines_frame
 from tests.compare import UNSCALABLE_OPERATORS, assert_same_rows, physical_plan
 from tillworks.operators import history, skew, star
 from tillworks.schemas import PRODUCT
@@ -78,3 +79,19 @@ def test_the_lines_that_decide_a_product_are_found_without_sorting(spark, lines)
     assert deciding.count() < 12
     expected = star.product_dimension(lines, catalog).collect()
     assert_same_rows(star.product_dimension(deciding, catalog), expected)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
+def test_the_facts_of_a_task_do_not_grow_with_the_lines(
+    spark, configure, monkeypatch, broadcast_limit
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    monkeypatch.setattr(skew, "TASK_ROWS", 1000, raising=False)
+    count = 3000 * spark.sparkContext.defaultParallelism
+    lines = materialize(invoices_of_five_lines(spark, count))
+    versions = history.versions(history.sale_observations(lines))
+    fact = star.order_fact(lines, materialize(star.customer_dimension(versions)))
+    sizes = [size for _, size in fact.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == count and max(sizes) < 1500
+    assert physical_plan(fact).count("Exchange") - physical_plan(fact).count("BroadcastEx") == 2

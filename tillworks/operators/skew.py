@@ -13,6 +13,8 @@ from tillworks.sources.frames import small_frame
 # other key with more than a ten-thousandth of the rows.
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
+# A task can sort or group so many invoice lines in a few hundred megabytes.
+TASK_ROWS = 1_000_000
 
 _HITS_PER_SALT = 100
 _SALTS_PER_TASK = 4
@@ -35,9 +37,18 @@ def fits_broadcast(table: DataFrame) -> bool:
     return limit >= 0 and (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
+def tasks_for(rows: DataFrame) -> int:
+    """The least multiple of the cores that leaves a task at most `TASK_ROWS` of the stored rows.
+
+    Spark sizes tasks by compressed bytes, which says little of the memory that their rows take.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, -(-rows.count() // (cores * TASK_ROWS)))
+
+
+def hot_keys(rows: DataFrame, key_hash: Column, tasks: int | None = None) -> list[tuple[int, int]]:
     """The hashes of the heaviest keys, told from a sample, and the salts that each needs."""
-    tasks = shuffle_tasks(rows.sparkSession)
+    tasks = tasks or shuffle_tasks(rows.sparkSession)
     sample = rows.select(key_hash.alias("key")).sample(_HITS_PER_SALT / HOT_KEY_ROWS, seed=0)
     hits = sample.groupBy("key").count().where(F.col("count") > _HITS_PER_SALT)
     return [
@@ -46,6 +57,10 @@ def hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
     ]
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
+
+
 def _joined(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, where: Column | None
 ) -> DataFrame:
@@ -71,7 +86,7 @@ def salted_join(
     is broadcast is twelve bytes for each of at most `MAX_HOT_KEYS` keys, however long the keys are.
     """
     keys = list(keys)
-    key_hash = F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
+    key_hash = _key_hash(rows, keys)
     hot = hot_keys(rows if source is None else source, key_hash)
     if not hot:
         return _joined(rows, table.hint("merge"), keys, how, where)
@@ -88,6 +103,38 @@ def salted_join(
     return _joined(spread, repeated.hint("merge"), [*keys, salt], how, where).drop(salt)
 
 
+def sized_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    where: Column | None = None,
+    source: DataFrame | None = None,
+    *,
+    spread_by: str,
+) -> DataFrame:
+    """A `salted_join` whose tasks get up to about `TASK_ROWS` rows, however many rows there are.
+
+    A hot key's rows are dealt over consecutive tasks by `spread_by` and by the task that read them,
+    so that the size of the files' splits doesn't matter either.
+    """
+    source, key_hash = rows if source is None else source, _key_hash(rows, keys)
+    tasks = tasks_for(source)
+    hot = [(key, min(needed, tasks)) for key, needed in hot_keys(source, key_hash, tasks)]
+    hot_key, salts, task = (unused_name(rows, stem) for stem in ("_hot_key", "_salts", "_task"))
+    listed = F.broadcast(small_frame(rows.sparkSession, hot, f"{hot_key} bigint, {salts} int"))
+    count = F.coalesce(salts, F.lit(1))
+
+    def dealt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(listed, key_hash == F.col(hot_key), "left").withColumn(task, salt)
+        number = ((F.pmod(key_hash, F.lit(tasks)) + F.col(task)) % tasks).cast("int")
+        return marked.withColumn(task, number).drop(hot_key, salts).repartitionById(tasks, task)
+
+    spread = dealt(rows, F.pmod(F.hash(spread_by, F.spark_partition_id()), count))
+    repeated = dealt(table, F.explode(F.sequence(F.lit(0), count - 1)))
+    return _joined(spread, repeated.hint("merge"), [*keys, task], how, where).drop(task)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -95,15 +142,19 @@ def lookup(
     how: str = "left",
     where: Column | None = None,
     source: DataFrame | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join each row to the one row of a table that has its keys and meets `where`, if given.
 
     `how` is 'left', 'inner' or 'left_semi'. The table is measured, and broadcast if it is small;
-    otherwise this is a `salted_join`. Measuring and sampling read the sides beforehand, so pass
-    stored ones, or name the stored `source` that the rows have their keys from.
+    otherwise this is a `salted_join`, or with `spread_by` a `sized_join`. Measuring and sampling
+    read the sides beforehand, so pass stored ones, or name the stored `source` that the rows have
+    their keys from.
     """
     if fits_broadcast(table):
         return _joined(rows, F.broadcast(table), list(keys), how, where)
+    if spread_by:
+        return sized_join(rows, table, keys, how, where, source, spread_by=spread_by)
     return salted_join(rows, table, keys, how, where, source)
 
 
