@@ -1,7 +1,7 @@
 """Finding and removing repeated invoice lines.
 
 A line has no key, so two lines are the same if all eight columns are equal, null to null. Every
-operator here groups before it shuffles, so that a much-repeated line travels as one row per task.
+operator here groups a much-repeated line before it shuffles, so that it travels as one row a task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from tillworks.functions.measures import line_revenue
 from tillworks.functions.times import date_literal, is_one_of
 from tillworks.operators.conform import empty_as_null, typed_field
-from tillworks.operators.skew import lookup
+from tillworks.operators.skew import hot_keys, lookup, tasks_for
 from tillworks.schemas import LINE_COLUMNS, RAW_FIELDS
 from tillworks.sources.frames import materialize
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per distinct line, with its earliest load time and its number of `copies`."""
+def _counted(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy(*LINE_COLUMNS)
         .agg(F.min("ingested_at").alias("ingested_at"), F.count("*").alias("copies"))
@@ -24,6 +23,20 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per distinct line, with its earliest load time and its number of `copies`.
+
+    Most lines come once, so grouping them where they are read would hold a whole split in memory
+    and save nothing. They are dealt out by invoice first, which also keeps an invoice's lines
+    together, where they compress well. Only the lines of outsize invoices are grouped as read.
+    """
+    invoice, tasks = F.xxhash64("invoice_id"), tasks_for(lines)
+    outsize = [key for key, _ in hot_keys(lines, invoice)]
+    is_outsize = invoice.isin(outsize) if outsize else F.lit(False)
+    dealt = lines.where(~is_outsize).repartition(tasks, "invoice_id")
+    return _counted(dealt).union(_counted(lines.where(is_outsize)))
+
+
 def _sold_on_days_of(lines: DataFrame) -> Column:
     """A filter for undated lines and those of the same days as `lines`; the scan can apply it."""
     sold_at = F.col("invoice_date")
