@@ -6,7 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, line, lines_frame, raw, write_landing_file
+from tests.builders import (
+    at,
+    frame,
+    invoices_of_five_lines,
+    line,
+    lines_frame,
+    raw,
+    write_landing_file,
+)
 from tests.compare import assert_same_rows
 from tillworks.errors import RefusedFileError
 from tillworks.operators import conform, sales
@@ -16,7 +24,7 @@ from tillworks.plans.product_totals import MonthlyProductTotals
 from tillworks.plans.sql_models import SqlModel, build_models, check_models
 from tillworks.schemas import PRODUCT
 from tillworks.sources.csv_files import LandingZone
-from tillworks.sources.frames import small_frame
+from tillworks.sources.frames import materialize, small_frame
 from tillworks.sources.lakehouse import Lakehouse
 from tillworks.streaming import live_tables
 from tillworks.streaming.live_tables import DAILY_METRICS
@@ -150,3 +158,10 @@ def test_sql_models_are_built_in_dependency_order_and_all_are_tested(spark, lake
             ("chosen", "unique", 1, 0, True),
         ],
     )
+
+
+def test_a_refresh_stores_the_lines_of_an_invoice_together(spark, tmp_path, many_partitions):
+    lake = Lakehouse(spark, str(tmp_path), materialize(invoices_of_five_lines(spark, 500)))
+    gold.refresh_star(lake, frame(spark, PRODUCT, []))
+    for table in (lake.beside_silver("distinct_transactions"), gold.fact_table(lake)):
+        assert table.read().select("invoice_id", F.input_file_name()).distinct().count() == 100

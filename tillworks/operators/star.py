@@ -125,32 +125,33 @@ def order_fact(lines: DataFrame, customers: DataFrame, max_versions: int = 512)
 def with_dimensions(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The stored fact with the other columns of the dimension rows that its keys name."""
     described = lookup(fact, products, ["product_key"])
-    return lookup(described, customers, ["customer_key"], source=fact)
+    return lookup(described, customers, ["customer_key"], source=fact, spread_by="invoice_date")
 
 
 def monthly_mart(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Sales of the dated lines by month, product category and the buyer's current country."""
     categories = products.select("product_id", "category")
     homes = customers.where("is_current").select("customer_id", "country")
-    categorised = lookup(dated(fact), categories, ["product_id"])
-    described = lookup(categorised, homes, ["customer_id"], source=fact)
-    grain = {
-        "sale_month": month_of("invoice_date"),
-        "category": or_unknown("category"),
-        "home_country": or_unknown("country"),
-    }
-    return line_totals(described.withColumns(grain), list(grain))
+    monthly = dated(fact).withColumn("sale_month", month_of("invoice_date"))
+    categorised = lookup(monthly, categories, ["product_id"])
+    described = lookup(categorised, homes, ["customer_id"], source=fact, spread_by="invoice_id")
+    labels = {"category": or_unknown("category"), "home_country": or_unknown("country")}
+    return line_totals(described.withColumns(labels), ["sale_month", *labels])
 
 
 def integrity_report(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The rules that tie the stored fact to its dimensions, in the shape of a quality report."""
     periods = customers.select("customer_key", "valid_from", "valid_to")
     listed = products.select("product_key", F.lit(True).alias("is_listed"))
-    linked = with_dimensions(fact, periods, listed)
-    sold_at = F.col("invoice_date")
-    needs_version = F.col("customer_id").isNotNull() & sold_at.isNotNull()
+    sold_at, needs_version = F.col("invoice_date"), F.col("needs_version")
+    # Without their ids an invoice's lines are alike, and take little more room than one of them.
+    needs = {
+        "needs_product": F.col("product_id").isNotNull(),
+        "needs_version": F.col("customer_id").isNotNull() & sold_at.isNotNull(),
+    }
+    linked = with_dimensions(fact.withColumns(needs), periods, listed)
     fact_rules = [
-        Rule("product_exists", F.col("is_listed"), F.col("product_id").isNotNull()),
+        Rule("product_exists", F.col("is_listed"), F.col("needs_product")),
         Rule("version_exists", F.col("valid_from").isNotNull(), needs_version),
         Rule("version_covers_sale", _is_valid_at(sold_at), needs_version),
     ]
