@@ -28,3 +28,12 @@ def test_a_much_repeated_line_is_counted_before_it_is_shuffled(spark, monkeypatc
         found = dedup.distinct_lines(lines).select("invoice_id", "ingested_at", "copies").collect()
     assert_same_rows(found, [(invoice, first, 2000), ("1001", later, 2)])
     assert work.shuffled_rows < 20
+
+
+def test_held_lines_of_other_invoices_are_not_shuffled(spark):
+    held = materialize(invoices_of_five_lines(spark, 5000))
+    resent, new = (line(invoice_id="1", product_id=own, customer_id=None) for own in ("0", "P9"))
+    arriving = lines_frame(spark, [resent, new]).withColumn("ds", F.to_date("ingested_at"))
+    with measured(spark) as work:
+        found = dedup.unseen_lines(arriving, held).select("product_id").collect()
+    assert found == [("P9",)] and work.shuffled_rows < 50

@@ -51,10 +51,14 @@ def unseen_lines(arriving: DataFrame, held: DataFrame) -> DataFrame:
     """Each arriving line that `held` lacks, once, with the first `ds` that carried it and the
     other columns that it had then.
 
-    `held` is the whole history and dwarfs what arrives, so only its lines of the arriving days
+    `held` is the whole history and dwarfs what arrives, so only its lines of the arriving invoices
     are compared. Both sides go through one grouping, in which a held line has no `ds`.
     """
-    candidates = held.where(_sold_on_days_of(arriving)).select(*LINE_COLUMNS)
+    invoice = F.xxhash64("invoice_id", "invoice_date").alias("invoice")
+    invoices = materialize(arriving.select(invoice, "invoice_date").distinct())
+    same_days = held.where(_sold_on_days_of(invoices)).select(*LINE_COLUMNS, invoice)
+    same_invoices = lookup(same_days, invoices.select("invoice"), ["invoice"], "left_semi")
+    candidates = same_invoices.select(*LINE_COLUMNS)
     carried = arriving.drop(*LINE_COLUMNS, "ds").columns
     others = (F.min(F.struct("ds", name))[name].alias(name) for name in carried)
     return (

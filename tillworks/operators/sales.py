@@ -5,6 +5,7 @@ of a dominant day, product or country spread over all tasks.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ def dated(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("invoice_date").isNotNull())
 
 
+def first_month(lines: DataFrame) -> date:
+    """The month of the oldest sale, or the last possible date if no line is dated."""
+    return lines.agg(F.min(month_of("invoice_date"))).first()[0] or date.max
+
+
 def line_totals(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """Lines, distinct orders, units and revenue per group."""
     return lines.groupBy(*by).agg(

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import date_literal, month_of
 from tillworks.operators import conform, dedup, features, history, quality, reconcile, sales, star
 from tillworks.operators.merge import merge_upsert
 from tillworks.plans.customers import AccountHistory, account_table
@@ -153,10 +152,7 @@ def update_star(lake: Lakehouse, catalog: DataFrame, run_dates: Sequence[date])
         build_star(lake, catalog)
         return
     arrived = lake.silver.daily.read_dates(set(run_dates) & set(lake.silver.daily.run_dates()))
-    sold_at = F.col("invoice_date")
-    first_month = arrived.agg(F.min(month_of(sold_at))).first()[0] or date.max
-    since = date_literal(first_month).cast("timestamp_ntz")
-    recent = lake.silver.lines().where(sold_at.isNull() | (sold_at >= since))
+    recent = lake.silver.lines_since(sales.first_month(arrived))
     customers, products = side_by_side(
         lake.spark,
         [
@@ -164,8 +160,11 @@ def update_star(lake: Lakehouse, catalog: DataFrame, run_dates: Sequence[date])
             lambda: _revise_products(lake, arrived, catalog),
         ],
     )
-    _test_keys(customers, products)
-    fact_table(lake).replace_partitions(star.order_fact(recent, customers))
+    _, fact = side_by_side(
+        lake.spark,
+        [lambda: _test_keys(customers, products), lambda: star.order_fact(recent, customers)],
+    )
+    fact_table(lake).replace_partitions(fact)
 
 
 def read_star(lake: Lakehouse) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks.errors import RefusedFileError
 from tillworks.functions.times import is_one_of
-from tillworks.operators import conform, dedup, quality, reconcile
+from tillworks.operators import conform, dedup, quality, reconcile, sales
 from tillworks.operators.events import encode_events
 from tillworks.reporting import log, log_table
 from tillworks.schemas import LINE_COLUMNS, RAW_FIELDS, RAW_LINE
@@ -117,7 +117,8 @@ def merge_into_silver(lake: Lakehouse, raw: DataFrame, headers: Headers | None =
     completed by running it again. Columns that `headers` add are kept, but not compared.
     """
     added = conform.added_columns(headers or {})
-    unseen = dedup.unseen_lines(_typed(raw, added), lake.silver.lines())
+    arriving = _typed(raw, added)
+    unseen = dedup.unseen_lines(arriving, lake.silver.lines_since(sales.first_month(arriving)))
     lake.silver.daily.append(_loaded(unseen, added).hint("rebalance", "ds"))
 
 

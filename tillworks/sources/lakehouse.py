@@ -4,15 +4,16 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks import schemas
 from tillworks.errors import JobError
 from tillworks.functions.measures import line_revenue
 from tillworks.functions.text import canonical_customer_id, csv_fields
+from tillworks.functions.times import date_literal
 from tillworks.sources.files import scratch_folder
-from tillworks.sources.frames import as_declared, empty_frame
+from tillworks.sources.frames import as_declared, empty_frame, materialize
 from tillworks.sources.tables import DatedTable, Table
 from tillworks.sources.upserts import AppendedTable, MergedTable
 
@@ -29,16 +30,22 @@ class Bronze(DatedTable):
         return dict(written.select("ds", csv_fields(F.col("header"))).collect())
 
 
+def _undated_or_since(day: date) -> Column:
+    sold_at = F.col("invoice_date")
+    return sold_at.isNull() | (sold_at >= date_literal(day).cast("timestamp_ntz"))
+
+
 class Silver:
     """The conformed invoice lines, read as one table.
 
     Each way in has its own folder, so that rerunning one never touches the rows of another:
     `daily` for the landing files, `exports` for older CSV exports and `streamed` for the order
-    topic. `history` is what was loaded before this lakehouse; it is read in place, not copied.
+    topic. `history` is what was loaded before this lakehouse; it is read in place, and never changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame | None, file_format: str):
         self.history = history
+        self._history_from: dict[date, DataFrame] = {}
         self.daily = DatedTable(spark, f"{path}/daily", schemas.SILVER_LINE, file_format)
         exported = f"{schemas.SILVER_LINE}, line_no bigint, file_id bigint"
         self.exports = Table(spark, f"{path}/exports", exported, ["file_id"], file_format)
@@ -47,7 +54,8 @@ class Silver:
     def read(self) -> DataFrame:
         """The `lines` with every column that a daily load has added; other rows have null there."""
         daily = self.daily.read_all_columns().drop("ds")
-        others = [part.withColumn("revenue", line_revenue()) for part in self._other_loads()]
+        loads = self._other_loads(self.history)
+        others = [part.withColumn("revenue", line_revenue()) for part in loads]
         parts = [*others, daily.withColumnRenamed(schemas.SOURCE_DS, "ds")]
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
@@ -60,12 +68,16 @@ class Silver:
 
     def lines_with_run_date(self) -> DataFrame:
         """The batch lines with the `ds` of their daily load; it is null for all others."""
-        schema = f"{schemas.LOADED_LINE}, ds date"
-        parts = [part.withColumn("ds", F.lit(None).cast("date")) for part in self._other_loads()]
-        if self.daily.exists():
-            parts.append(as_declared(self.daily.read(), schema))
-        loaded = reduce(DataFrame.union, parts or [empty_frame(self.daily.spark, schema)])
-        return loaded.withColumn("revenue", line_revenue())
+        return self._batch_lines(self.history)
+
+    def lines_since(self, day: date) -> DataFrame:
+        """The `lines` that are undated, or were sold on the day or later.
+
+        A scan cannot skip files by a time without a zone. So the history's lines are set aside in
+        the shared folder when first asked for, and it is scanned again only for an earlier day.
+        """
+        history = None if self.history is None else self._history_since(day)
+        return self._batch_lines(history).where(_undated_or_since(day)).drop("ds")
 
     def lines_with_stream(self) -> DataFrame:
         """Batch and streamed lines, marked by `origin`, with one id per customer on both paths."""
@@ -74,8 +86,28 @@ class Silver:
             self.streamed.read().withColumn("origin", F.lit("stream"))
         )
 
-    def _other_loads(self) -> list[DataFrame]:
-        loads = [] if self.history is None else [self.history]
+    def _history_since(self, day: date) -> DataFrame:
+        """The stretches that reach back to the day. Each ends where the next one starts."""
+        stretches = self._history_from
+        if not stretches or day < min(stretches):
+            is_aside = _undated_or_since(min(stretches)) if stretches else F.lit(False)
+            lines = as_declared(self.history, schemas.LOADED_LINE)
+            lacking = lines.where(_undated_or_since(day) & ~is_aside)
+            # Recent lines lie in few of the history's files, and all cores should read them.
+            stretches[day] = materialize(lacking.hint("rebalance", "invoice_id"))
+        first = max(start for start in stretches if start <= day)
+        return reduce(DataFrame.union, (stretches[start] for start in stretches if start >= first))
+
+    def _batch_lines(self, history: DataFrame | None) -> DataFrame:
+        schema, no_date = f"{schemas.LOADED_LINE}, ds date", F.lit(None).cast("date")
+        parts = [part.withColumn("ds", no_date) for part in self._other_loads(history)]
+        if self.daily.exists():
+            parts.append(as_declared(self.daily.read(), schema))
+        loaded = reduce(DataFrame.union, parts or [empty_frame(self.daily.spark, schema)])
+        return loaded.withColumn("revenue", line_revenue())
+
+    def _other_loads(self, history: DataFrame | None) -> list[DataFrame]:
+        loads = [] if history is None else [history]
         if self.exports.exists():
             loads.append(self.exports.read())
         return [as_declared(load, schemas.LOADED_LINE) for load in loads]
