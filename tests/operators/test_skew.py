@@ -46,6 +46,16 @@ def test_lookup_in_a_large_table_equals_a_join(
         assert len({row.task for row in found if row.key == hot}) == 8
 
 
+def test_one_sample_tells_the_tasks_and_the_hot_keys_with_null_among_them(spark, rows, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    sizing = skew.sizing_for(rows, ["key"])
+    hashes = dict(rows.select("key", F.xxhash64("key")).collect())
+    assert sizing == skew.Sizing(skew.tasks_for(rows), [(hashes[0], 21), (hashes[None], 10)])
+    cores = spark.sparkContext.defaultParallelism
+    assert skew.sizing_for(rows.limit(0), ["key"]) == skew.Sizing(cores, [])
+
+
 def test_salted_stream_lookup_spreads_the_hot_key(rows, table, configure, many_partitions):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     joined = skew.stream_lookup(rows, table, "key", spread_by="id")

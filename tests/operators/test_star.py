@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, invoices_of_five_lines, line, lines_frame
 from tests.compare import UNSCALABLE_OPERATORS, assert_same_rows, physical_plan
+from tests.work import measured
 from tillworks.operators import history, skew, star
 from tillworks.schemas import PRODUCT
 from tillworks.sources.frames import materialize
@@ -95,3 +96,26 @@ def test_the_facts_of_a_task_do_not_grow_with_the_lines(
     sizes = [size for _, size in fact.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == count and max(sizes) < 1500
     assert physical_plan(fact).count("Exchange") - physical_plan(fact).count("BroadcastEx") == 2
+
+
+def test_one_pass_over_the_lines_prepares_each_join_to_the_customers(
+    spark, lines, customers, large_tables
+):
+    with measured(spark) as keying:
+        fact = star.order_fact(lines, customers)
+    fact, products = materialize(fact), frame(spark, "product_key string", [])
+    with measured(spark) as describing:
+        star.with_dimensions(fact, customers, products)
+    count = lines.count()
+    assert count <= keying.read_rows < 2 * count
+    # Without broadcasts, the join to the products takes a pass as well.
+    assert describing.read_rows == 2 * count
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_lines_too_few_to_show_in_the_sample_all_become_facts(spark, configure, customers, copies):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    odd = [sale("calm", 1, 1), sale(None, 1, 1), line(customer_id="calm", invoice_date=None)]
+    fact = star.order_fact(lines_frame(spark, odd * copies), customers)
+    expected = [("calm", START), (None, None), ("calm", None)] * copies
+    assert_same_rows(fact.select("customer_id", "version_from"), expected)

@@ -28,7 +28,8 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         context.clearJobGroup()
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for number in {number for job in jobs for number in job.stageIds}:
+    # In a long session Spark soon forgets the stages that it skipped, which did no work.
+    for number in filter(tracker.getStageInfo, {own for job in jobs for own in job.stageIds}):
         stage = context.statusStore().lastStageAttempt(number)
         work.read_rows += stage.inputRecords()
         work.shuffled_rows += stage.shuffleWriteRecords()

@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import sys
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,13 +39,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return limit >= 0 and (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def tasks_for(rows: DataFrame) -> int:
+def tasks_for(rows: DataFrame, count: int | None = None) -> int:
     """The least multiple of the cores that leaves a task at most `TASK_ROWS` of the stored rows.
 
     Spark sizes tasks by compressed bytes, which says little of the memory that their rows take.
+    The rows are read only if their `count` is not given.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores * max(1, -(-rows.count() // (cores * TASK_ROWS)))
+    count = rows.count() if count is None else count
+    return cores * max(1, -(-count // (cores * TASK_ROWS)))
 
 
 def hot_keys(rows: DataFrame, key_hash: Column, tasks: int | None = None) -> list[tuple[int, int]]:
@@ -103,6 +107,24 @@ def salted_join(
     return _joined(spread, repeated.hint("merge"), [*keys, salt], how, where).drop(salt)
 
 
+@dataclass(frozen=True)
+class Sizing:
+    """The tasks of a `sized_join`, and each hot key's hash with the tasks that it is dealt over."""
+
+    tasks: int
+    hot: list[tuple[int, int]]
+
+
+def sizing_for(rows: DataFrame, keys: Sequence[str], source: DataFrame | None = None) -> Sizing:
+    """Size a join in one pass: the sample that finds the hot keys also tells the number of rows."""
+    source = rows if source is None else source
+    # Every row also counts for null, which is no key's hash.
+    hashes = source.select(F.explode(F.array(_key_hash(rows, keys), F.lit(None))).alias("key"))
+    salts = dict(hot_keys(hashes, F.col("key"), tasks=sys.maxsize))
+    tasks = tasks_for(source, count=salts.pop(None, 0) * HOT_KEY_ROWS)
+    return Sizing(tasks, [(key, min(needed, tasks)) for key, needed in salts.items()])
+
+
 def sized_join(
     rows: DataFrame,
     table: DataFrame,
@@ -112,15 +134,16 @@ def sized_join(
     source: DataFrame | None = None,
     *,
     spread_by: str,
+    sizing: Sizing | None = None,
 ) -> DataFrame:
     """A `salted_join` whose tasks get up to about `TASK_ROWS` rows, however many rows there are.
 
     A hot key's rows are dealt over consecutive tasks by `spread_by` and by the task that read them,
-    so that the size of the files' splits doesn't matter either.
+    so that the size of the files' splits doesn't matter either. Handing on a `sizing` that is known
+    already spares a pass over the rows.
     """
-    source, key_hash = rows if source is None else source, _key_hash(rows, keys)
-    tasks = tasks_for(source)
-    hot = [(key, min(needed, tasks)) for key, needed in hot_keys(source, key_hash, tasks)]
+    sizing = sizing or sizing_for(rows, keys, source)
+    tasks, hot, key_hash = sizing.tasks, sizing.hot, _key_hash(rows, keys)
     hot_key, salts, task = (unused_name(rows, stem) for stem in ("_hot_key", "_salts", "_task"))
     listed = F.broadcast(small_frame(rows.sparkSession, hot, f"{hot_key} bigint, {salts} int"))
     count = F.coalesce(salts, F.lit(1))
@@ -143,6 +166,7 @@ def lookup(
     where: Column | None = None,
     source: DataFrame | None = None,
     spread_by: str | None = None,
+    sizing: Sizing | None = None,
 ) -> DataFrame:
     """Join each row to the one row of a table that has its keys and meets `where`, if given.
 
@@ -154,7 +178,7 @@ def lookup(
     if fits_broadcast(table):
         return _joined(rows, F.broadcast(table), list(keys), how, where)
     if spread_by:
-        return sized_join(rows, table, keys, how, where, source, spread_by=spread_by)
+        return sized_join(rows, table, keys, how, where, source, spread_by=spread_by, sizing=sizing)
     return salted_join(rows, table, keys, how, where, source)
 
 

@@ -13,7 +13,7 @@ from tillworks.operators.features import customer_lines
 from tillworks.operators.ordering import with_max_before
 from tillworks.operators.quality import Rule, quality_report
 from tillworks.operators.sales import dated, line_totals
-from tillworks.operators.skew import MAX_HOT_KEYS, lookup, sized_join, tasks_for
+from tillworks.operators.skew import MAX_HOT_KEYS, lookup, sized_join, sizing_for
 from tillworks.sources.frames import materialize
 
 _PRODUCT_LINE = ("product_id", "invoice_date", "invoice_id", "description", "price")
@@ -109,9 +109,11 @@ def order_fact(lines: DataFrame, customers: DataFrame, max_versions: int = 512)
         periods = periods.where(~is_restless).withColumn("instant", any_time).union(by_instant)
 
     # Storing sorts a task's facts by month, so many lines are dealt out even for few customers.
-    are_many = tasks_for(lines) > lines.sparkSession.sparkContext.defaultParallelism
+    sizing, is_valid = sizing_for(sales, keys), _is_valid_at(sold_at)
+    are_many = sizing.tasks > lines.sparkSession.sparkContext.defaultParallelism
     join = sized_join if are_many else lookup
-    return join(sales, periods, keys, "left", _is_valid_at(sold_at), spread_by="invoice_id").select(
+    joined = join(sales, periods, keys, "left", is_valid, spread_by="invoice_id", sizing=sizing)
+    return joined.select(
         *kept,
         line_revenue().alias("revenue"),
         F.col("valid_from").alias("version_from"),
