@@ -15,7 +15,7 @@ from tillworks.plans.gold import correct_live_days
 from tillworks.plans.training import train_churn_model
 from tillworks.queries import live
 from tillworks.queries.inputs import silver_lake
-from tillworks.schemas import MESSAGE, REQUEST
+from tillworks.schemas import LINE_COLUMNS, MESSAGE, REQUEST
 from tillworks.sources.extracts import read_extract
 from tillworks.sources.lakehouse import Lakehouse
 from tillworks.sources.topics import FileTopic, stream_parquet
@@ -222,6 +222,39 @@ def test_deduplication_remembers_a_long_line_by_a_short_key(spark, lake, topic):
         assert len(entry.key.digest) == 32 and "xxxx" not in repr(entry)
 
 
+def shuffled_columns(query) -> list[set[str]]:
+    """The columns that crossed each shuffle of a query's last batch, from source to sink."""
+    node, found = query._jsq.streamingQuery().lastExecution().executedPlan(), []
+    while node.children().nonEmpty():
+        if node.nodeName() == "Exchange":
+            found.insert(0, set(node.schema().fieldNames()))
+        node = node.children().head()
+    return found
+
+
+def test_deduplication_shuffles_a_digest_only_once_even_after_a_resize(lake, topic, configure):
+    for partitions in ("4", "3"):
+        configure("spark.sql.shuffle.partitions", partitions)
+        send(topic, "10:00")
+        finish(query := jobs.start_order_dedup(lake, decode_orders(topic.stream()), CATCH_UP))
+        carried = [names - set(LINE_COLUMNS) for names in shuffled_columns(query)]
+        assert carried == [{"seen_on", "salt"}, {"seen_on", "digest"}]
+    assert jobs.unique_orders_table(lake).read().count() == 1
+
+
+def test_deduplication_takes_null_for_a_value_of_its_own(spark, lake, topic):
+    # Made-up messages with missing fields, and two that are no orders.
+    kept = [payload(), payload(description=None), payload(description=""), payload(price=None)]
+    sent = [*kept, payload(invoice=None), payload(invoicedate=None), "{", None] * 3
+    messages = ({"message_id": number % 5, "payload": text} for number, text in enumerate(sent))
+    topic.messages.append(frame(spark, MESSAGE, messages))
+    finish(jobs.start_order_dedup(lake, decode_orders(topic.stream()), CATCH_UP))
+    assert_same_rows(
+        jobs.unique_orders_table(lake).read().select("description", "revenue"),
+        [("mug", 10.0), (None, 10.0), ("", 10.0), ("mug", None)],
+    )
+
+
 def test_crashed_serving_answers_and_counts_each_request_once(spark, data_dirs, tmp_path):
     lake, folder = silver_lake(spark, data_dirs["odd"]), str(tmp_path / "requests")
     requests = read_extract(spark, data_dirs["odd"], "predict_requests")

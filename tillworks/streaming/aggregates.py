@@ -128,18 +128,19 @@ def new_lines(orders: DataFrame) -> DataFrame:
     """
     # Adding zero turns a price of -0.0 into 0.0, which it equals.
     line = F.struct(*LINE_COLUMNS).withField("price", F.col("price") + 0.0)
+    digest = F.unhex(F.sha2(F.to_json(line), 256))
+    lines = orders.dropna(subset=["invoice_id", "invoice_date"]).select(
+        *LINE_COLUMNS,
+        F.to_date("arrived_at").alias("seen_on"),
+        F.pmod(F.hash("message_id"), F.lit(_DEDUP_SALTS)).alias("salt"),
+    )
+    # A digest doesn't compress, so lines are dealt out by it before it becomes a column of theirs.
     return (
-        orders.dropna(subset=["invoice_id", "invoice_date"])
-        .select(
-            *LINE_COLUMNS,
-            "revenue",
-            F.to_date("arrived_at").alias("seen_on"),
-            F.unhex(F.sha2(F.to_json(line), 256)).alias("digest"),
-            F.pmod(F.hash("message_id"), F.lit(_DEDUP_SALTS)).alias("salt"),
-        )
+        lines.repartition(digest, "salt")
+        .withColumn("digest", digest)
         .dropDuplicates(["digest", "salt"])
         .dropDuplicates(["digest"])
-        .drop("digest", "salt")
+        .select(*LINE_COLUMNS, line_revenue().alias("revenue"), "seen_on")
     )
 
 

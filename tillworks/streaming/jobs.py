@@ -3,6 +3,7 @@
 `orders` is always a stream of decoded order events.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -58,13 +59,18 @@ def responses_table(lake: Lakehouse) -> Table:
 
 
 def _start_appending(
-    lake: Lakehouse, job: str, rows: DataFrame, table: Table, interval: str | None
+    lake: Lakehouse,
+    job: str,
+    rows: DataFrame,
+    table: Table,
+    interval: str | None,
+    settings: Mapping[str, str] = runner.STATE_ON_DISK,
 ) -> StreamingQuery:
     """Spark's file sink logs the files of each batch, so readers see every row exactly once."""
     writer = rows.writeStream.format(table.file_format).option("path", table.path)
     if table.partition_by:
         writer = writer.partitionBy(*table.partition_by)
-    return runner.start(lake, job, writer, interval, runner.STATE_ON_DISK)
+    return runner.start(lake, job, writer, interval, settings)
 
 
 def start_order_metrics(
@@ -106,8 +112,9 @@ def start_order_dedup(
     lake: Lakehouse, orders: DataFrame, interval: str | None = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Store each line when it is first seen and drop its copies, however late they come."""
-    lines = aggregates.new_lines(orders)
-    return _start_appending(lake, "unique_orders", lines, unique_orders_table(lake), interval)
+    job, lines = "unique_orders", aggregates.new_lines(orders)
+    settings = runner.STATE_ON_DISK | runner.partitions_of_state(lake, job)
+    return _start_appending(lake, job, lines, unique_orders_table(lake), interval, settings)
 
 
 def start_order_volume(

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillworks.sources import files
 from tillworks.sources.lakehouse import Lakehouse
 
 # How often a running job refreshes its table.
@@ -52,6 +53,18 @@ def _query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                     spark.conf.set(key, value)
 
 
+def partitions_of_state(lake: Lakehouse, job: str) -> dict[str, str]:
+    """The settings under which a resumed job shuffles into as many partitions as its state has.
+
+    Rows that a job deals out to any other number are shuffled a second time to reach the state.
+    """
+    path = lake.checkpoint_path(job)
+    if files.first_data_file(lake.spark, f"{path}/commits") is None:
+        return {}
+    operator = lake.spark.read.format("state-metadata").load(path).first()
+    return {"spark.sql.shuffle.partitions": str(operator.numPartitions)} if operator else {}
+
+
 def start(
     lake: Lakehouse,
     job: str,
