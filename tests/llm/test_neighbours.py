@@ -1,13 +1,16 @@
 """The tree search against comparing every query with every vector."""
 
+import heapq
 from collections import defaultdict
 from math import inf, nan
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tests.llm import corpus, plain
 from tests.llm.corpus import bag, table
+from tillworks.llm import kmeans_tree
 from tillworks.llm.kmeans_tree import KMeansTree
 from tillworks.llm.neighbours import TreeIndex, TreeSettings
 
@@ -59,6 +62,29 @@ def test_the_first_leaves_hold_the_querys_own_cluster():
         assert own <= set(order[: tree.leaves // 4])
 
 
+@pytest.mark.parametrize("branching", [2, 32])
+@pytest.mark.parametrize(
+    "vectors",
+    [clustered(600, 0.3), clustered(600, 10.0), (clustered(600, 1.0) > 1) * 1.0, np.ones((9, 2))],
+    ids=["clustered", "shapeless", "with ties", "all the same"],
+)
+def test_queries_routed_together_take_the_leaves_in_their_own_order(vectors, branching):
+    tree = KMeansTree(vectors, len(vectors), branching, leaf_rows=3, seed=0)
+    queries = np.vstack([vectors[::7], 0 * vectors[0]])
+    alone = [list(tree.best_leaves(query)) for query in queries]
+    for visits in (1, tree.leaves):
+        assert list(map(list, tree.best_leaves_of_each(queries, visits))) == alone
+
+
+def test_only_queries_that_visit_few_leaves_walk_the_tree_branch_by_branch(monkeypatch):
+    vectors = clustered(600, 10.0)
+    tree = KMeansTree(vectors, len(vectors), branching=4, leaf_rows=8, seed=0)
+    monkeypatch.setattr(kmeans_tree, "heapq", queue := Mock(wraps=heapq))
+    for visits, walks in ((tree.leaves // 2, False), (1, True)):
+        firsts = [next(order) for order in tree.best_leaves_of_each(vectors[:5], visits)]
+        assert len(firsts) == 5 and queue.heappop.called == walks
+
+
 def test_unusable_rows_take_no_part_and_the_rest_get_all_candidates(spark):
     usable = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [-1.0, 5.0]), (4, [3.0, 0.0])]
     unusable = enumerate([None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [1.0, -inf]], 10)

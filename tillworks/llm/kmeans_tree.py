nearest_neighbours: route queries in batches

Symptom: The neighbour search took 1,158 CPU seconds a GB, over half of them in Python workers.
Evidence: Choosing each query's leaves took 8 task seconds, twice as long as comparing the vectors. Every query walked the tree through a Python heap, with a tiny matrix product per node, and worked out each leaf's shards anew.
Fix: When queries visit many leaves, a batch scores the branches together and gets the same best-bin-first order by sorting. Short searches and tied scores still walk the tree. A leaf's shards are worked out once. The neighbours found are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 357 -> 366 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 4975 -> 2631 s, shuffle 7.17 -> 7.17 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 338 -> 334 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -8,6 +8,8 @@ from math import ceil, log, sqrt
 import numpy as np
 
 _LLOYD_STEPS = 12
+# Walking to a leaf costs several times as much as sorting one, but sorting has to take them all.
+_MAX_WALKED_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,25 @@ def _clusters(vectors: np.ndarray, count: int, random: np.random.Generator) -> l
     return groups
 
 
+def _nodes_and_paths(root: _Node) -> tuple[list[_Node], np.ndarray]:
+    """All nodes, and a column for each leaf with the branches from it up to the root.
+
+    Branches are numbered through the nodes' children. A short path starts with repeats of its leaf.
+    """
+    nodes, paths, waiting, branches = [], {}, [(root, [])], 0
+    while waiting:
+        node, path = waiting.pop()
+        if isinstance(node, int):
+            paths[node] = path
+            continue
+        nodes.append(node)
+        waiting += [(child, [own, *path]) for own, child in enumerate(node.children, branches)]
+        branches += len(node.children)
+    depth = max(map(len, paths.values()))
+    filled = [path[:1] * (depth - len(path)) + path for _, path in sorted(paths.items())]
+    return nodes, np.column_stack(filled)
+
+
 class KMeansTree:
     """Fitted on a sample of `total` vectors, and split until a leaf stands for `leaf_rows` of them.
 
@@ -62,6 +83,7 @@ class KMeansTree:
             return _Node(centres, np.array(reach), [grow(group) for group in groups])
 
         self._root = parent_of([sample])
+        self._nodes, self._paths = _nodes_and_paths(self._root)
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest centre."""
@@ -76,8 +98,34 @@ class KMeansTree:
                 waiting += [(node.children[own], rows[labels == own]) for own in np.unique(labels)]
         return found
 
-    def best_leaves(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, always going on from the most promising branch that wasn't taken yet."""
+    def best_leaves_of_each(self, queries: np.ndarray, visits: int) -> Iterator[Iterator[int]]:
+        """The `best_leaves` of each of a few queries, which will take about `visits` of them."""
+        if visits <= _MAX_WALKED_SHARE * self.leaves:
+            return map(self.best_leaves, queries)
+        lengths = np.array([[np.linalg.norm(query)] for query in queries])
+        columns = queries[:, :, None]
+        promises, end = np.empty((len(queries), self._paths.max() + 1)), 0
+        for node in self._nodes:
+            start, end = end, end + len(node.children)
+            promises[:, start:end] = (node.centres @ columns)[..., 0] + lengths * node.reach
+        return map(self.best_leaves, queries, promises)
+
+    def best_leaves(self, query: np.ndarray, promises: np.ndarray | None = None) -> Iterator[int]:
+        """All leaves, always going on from the most promising branch that wasn't taken yet.
+
+        Of two leaves, the first is the one whose worst branch is better, from where their paths
+        part. So the `promises` of all branches give the order by sorting, unless some are tied.
+        """
+        if promises is not None and np.isfinite(promises).all():
+            distinct, ranks = np.unique(-promises, return_inverse=True)
+            if len(distinct) == len(promises):
+                # NumPy sorts short integers in linear time.
+                ranks = ranks.astype(np.min_scalar_type(len(ranks)))
+                return iter(np.lexsort(np.maximum.accumulate(ranks[self._paths])).tolist())
+        return self._walk(query)
+
+    def _walk(self, query: np.ndarray) -> Iterator[int]:
+        """The `best_leaves` one by one. Of tied branches, the one that was met first is taken."""
         length = np.linalg.norm(query)
         queue, queued = [(0.0, 0, self._root)], 0
         while queue:

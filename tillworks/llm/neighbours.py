@@ -36,6 +36,7 @@ _ROUTE = pa.list_(
 )
 _HITS = "query bigint, query_id bigint, vec_id bigint, leaf int, score double"
 _QUERIES_AT_ONCE = 256
+_ROUTES_AT_ONCE = 16
 _WIDENING = 1.1
 
 
@@ -92,6 +93,12 @@ def _part_of(count: Column) -> Column:
     return F.pmod(F.xxhash64("row"), count)
 
 
+def _runs(first: int, last: int) -> list[tuple[int, int]]:
+    """A leaf may share its first and its last shard with others, and fills those between."""
+    runs = sorted({(first, first), (first + 1, last - 1), (last, last)})
+    return [(low, high) for low, high in runs if low <= high]
+
+
 def _route(leaves: Iterator[int], layout: list, visits: int, candidates: int) -> list[tuple]:
     """Runs of shards, from first to last, with the leaves that a query visits in each of them.
 
@@ -99,11 +106,9 @@ def _route(leaves: Iterator[int], layout: list, visits: int, candidates: int) ->
     """
     runs = defaultdict(list)
     for visited, leaf in enumerate(leaves, 1):
-        size, first, last = layout[leaf]
-        # A leaf may share its first and its last shard with others, and fills those between.
-        for low, high in sorted({(first, first), (first + 1, last - 1), (last, last)}):
-            if size and low <= high:
-                runs[low, high].append(leaf)
+        size, own_runs = layout[leaf]
+        for run in own_runs:
+            runs[run].append(leaf)
         candidates -= size
         if visited >= visits and candidates <= 0:
             break
@@ -189,7 +194,8 @@ class TreeIndex:
         starts = np.cumsum(sizes) - sizes
         stretch = ceil(self.size / ceil(self.size / settings.shard_rows))
         extents = np.c_[sizes, starts // stretch, (starts + sizes - 1) // stretch]
-        self._leaves = spark.sparkContext.broadcast(extents.tolist())
+        runs = [(size, _runs(*shards) if size else []) for size, *shards in extents.tolist()]
+        self._leaves = spark.sparkContext.broadcast(runs)
         layout = counted.append_column("start", pa.array(starts).take(counted["leaf"]))
         place = F.col("start") + _part_of(F.col("count"))
         self._sharded = filed.join(F.broadcast(spark.createDataFrame(layout)), "leaf").select(
@@ -201,12 +207,11 @@ class TreeIndex:
         tree, layout, enough = self._shared_tree, self._leaves, count + self._most_of_one_id
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches, 16):
-                routes = [
-                    _route(tree.value.best_leaves(query), layout.value, visits, enough)
-                    for query in _matrix(batch["vector"])
-                ]
-                yield batch.append_column("route", pa.array(routes, _ROUTE))
+            for batch in small_batches(batches, _ROUTES_AT_ONCE):
+                orders = tree.value.best_leaves_of_each(_matrix(batch["vector"]), visits)
+                routes = (_route(order, layout.value, visits, enough) for order in orders)
+                arrays = [pa.array([own], _ROUTE) for own in routes]
+                yield batch.append_column("route", pa.concat_arrays(arrays))
 
         spread = queries.repartition(shuffle_tasks(queries.sparkSession), "row")
         routed = spread.mapInArrow(route, _ROUTED).select(*queries.columns, F.inline("route"))
@@ -240,10 +245,11 @@ class TreeIndex:
         """Widen the visits until the sample's recall, less two standard errors, is `recall`."""
         exact = self._nearest(sample, count, self.tree.leaves)
         truth = exact.groupBy(F.col("query").alias("row")).agg(F.collect_list("leaf").alias("held"))
-        needs = []
-        for vector, held in sample.join(truth, "row").select("vector", "held").collect():
-            turns = np.argsort(list(self.tree.best_leaves(np.array(vector))))
-            needs.append(turns[held])
+        answered, needs = sample.join(truth, "row").select("vector", "held").toArrow(), []
+        for batch in small_batches(answered.to_batches(), _ROUTES_AT_ONCE):
+            orders = self.tree.best_leaves_of_each(_matrix(batch["vector"]), self.tree.leaves)
+            for order, held in zip(orders, batch["held"].to_pylist()):
+                needs.append(np.argsort(list(order))[held])
         visits = 1
         while needs:
             recalls = np.array([np.mean(turns < visits) for turns in needs])
